@@ -1,0 +1,75 @@
+"""Adding late-arriving customers to the published star, without renumbering it."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.jobs.gold import AWAITING_CUSTOMER, FACT, REPORTS, published_star
+from starmart.operators.joins import enrich
+from starmart.plans import gold
+from starmart.plans.star import Star, StoredStar
+from starmart.sources import feeds
+from starmart.storage.scratch import materialize
+from starmart.storage.table import Table
+from starmart.storage.warehouse import Release, Warehouse
+
+DIMENSION = "gold.dim_customers"
+
+
+def backfill_late_customers(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """Append the silver customers that the dimension lacks, and attach their unmatched sales.
+
+    Existing rows and keys never change; new keys continue after the last one. The dimension, the
+    fact and any published reports change in one release, and a second run finds nothing to do.
+    Returns the new dimension rows, with the fact rows and the sales that each has adopted.
+    """
+    release = warehouse.latest()
+    known = warehouse.read(DIMENSION, release)
+    customers, demographics, locations = (
+        warehouse.read(feed.silver, release)
+        for feed in (feeds.CUSTOMERS, feeds.DEMOGRAPHICS, feeds.LOCATIONS)
+    )
+    known_ids = known.select(F.col("customer_id").alias("cst_id")).distinct()
+    late = materialize(customers.join(known_ids, "cst_id", "left_anti"))
+    last_key = known.agg(F.max("customer_key")).first()[0] or 0
+
+    if not late.isEmpty():
+        numbered = gold.dim_customers(gold.customer_rows(late, demographics, locations))
+        additions = numbered.withColumn("customer_key", F.col("customer_key") + last_key)
+        warehouse.publish(_stage_additions(warehouse, release, additions, as_of))
+    return _adoptions(published_star(warehouse), last_key)
+
+
+def _stage_additions(
+    warehouse: Warehouse, release: Release, additions: DataFrame, as_of: date
+) -> dict[str, Table]:
+    spark = warehouse.spark
+    awaiting = warehouse.table(FACT, release).only([AWAITING_CUSTOMER]).scan(spark)
+    keys = additions.select(F.col("customer_id").alias("_customer_id"), "customer_key")
+    rekeyed = enrich(awaiting.drop("customer_key"), keys, "_customer_id").select(*awaiting.columns)
+    tables = {
+        DIMENSION: warehouse.stage_append(DIMENSION, additions),
+        FACT: warehouse.stage_append(FACT, rekeyed, replacing=[AWAITING_CUSTOMER]),
+    }
+
+    products = warehouse.read("gold.dim_products", release)
+    star = StoredStar(tables[DIMENSION].scan(spark), products, tables[FACT].scan(spark))
+    for name, report in REPORTS.items():
+        if f"gold.{name}" in release.tables:
+            tables[f"gold.{name}"] = warehouse.stage(f"gold.{name}", report(star, as_of))
+    return tables
+
+
+def _adoptions(star: Star, last_old_key: int) -> DataFrame:
+    is_new = F.col("customer_key") > last_old_key
+    adopted = (
+        star.fact_sales.where(is_new)
+        .groupBy("customer_key")
+        .agg(F.count("*").alias("adopted_rows"), F.sum("sales_amount").alias("adopted_sales"))
+    )
+    return (
+        star.dim_customers.where(is_new)
+        .join(adopted, "customer_key", "left")
+        .fillna(0, subset=["adopted_rows", "adopted_sales"])
+    )
