@@ -4,9 +4,6 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Observation
-from pyspark.sql import functions as F
-
 from starmart.jobs.runs import LoadRun, StepResult
 from starmart.plans import silver
 from starmart.sources.feeds import FEEDS, Feed
@@ -27,10 +24,10 @@ def load_silver(
     define_silver(warehouse, tables)
 
     def load_feed(feed: Feed) -> StepResult:
-        seen = Observation()
-        raw = warehouse.read(feed.bronze).observe(seen, F.count("*").alias("rows_read"))
+        raw = warehouse.read(feed.bronze)
         rows = silver.with_load_time(silver.cleanse(feed, raw, as_of), loaded_at)
         table, rows_written = warehouse.stage_counted(feed.silver, rows)
-        return StepResult({feed.silver: table}, seen.get | {"rows_written": rows_written})
+        counts = {"rows_read": raw.count(), "rows_written": rows_written}
+        return StepResult({feed.silver: table}, counts)
 
     run.load("silver", {feed.table: partial(load_feed, feed) for feed in tables})

@@ -16,8 +16,9 @@ Point = Sequence[float]
 
 FEATURES = ("total_sales", "total_orders", "recency_days")
 AXES = tuple(f"_{feature}" for feature in FEATURES)
-# The width of a grid cell, in standard deviations.
-CELL_WIDTH = 0.02
+# Widths of a grid cell in standard deviations; the first that gives enough cells is used.
+CELL_WIDTHS = (0.1, 0.01, 0.001)
+ENOUGH_CELLS = 200
 
 
 def customer_clusters(sales: DataFrame, as_of: date, k: int = 5, starts: int = 8) -> DataFrame:
@@ -60,15 +61,20 @@ def _best_centres(points: DataFrame, k: int, starts: int) -> list[Point]:
     The fits run on the weighted centres of a fine grid. Its size hardly grows with the number of
     customers, who are therefore read once instead of once per iteration and start.
     """
-    cells = (
-        points.groupBy(*(F.floor(F.col(axis) / CELL_WIDTH) for axis in AXES))
-        .agg(F.array(*map(F.avg, AXES)).alias("centre"), F.count("*").alias("weight"))
-        .select("centre", "weight")
-    )
-    training = materialize(cells).select(array_to_vector("centre").alias("features"), "weight")
+    for width in CELL_WIDTHS:
+        cells = materialize(
+            points.groupBy(*(F.floor(F.col(axis) / width) for axis in AXES))
+            .agg(F.array(*map(F.avg, AXES)).alias("centre"), F.count("*").alias("weight"))
+            .select("centre", "weight")
+        )
+        if cells.count() >= ENOUGH_CELLS:
+            break
+    training = cells.select(array_to_vector("centre").alias("features"), "weight")
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, weightCol="weight", maxIter=50, tol=0.005).fit(training)
+        # The default block solver fails on fewer distinct points than groups.
+        settings = {"solver": "row", "weightCol": "weight", "maxIter": 50, "tol": 0.005}
+        return KMeans(k=k, seed=seed, **settings).fit(training)
 
     models = run_concurrently(points.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)

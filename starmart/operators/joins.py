@@ -1,6 +1,6 @@
-"""Left joins that stay balanced when one key holds much of either side."""
+"""Joins that stay balanced when one key holds much of either side."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cache, reduce
 from operator import or_
 from typing import Any
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.skew import fits_broadcast, hot_keys, salt, shuffle_width
+from starmart.storage.scratch import materialize
 
 Lookup = tuple[DataFrame, str]
 
@@ -37,15 +38,42 @@ def enrich_many(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
     return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
 
+def with_key_in(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose key is among the single column ``keys``, where null is a key like any other."""
+    return _flag_listed(rows, {key: keys}).where("_is_listed").drop("_is_listed")
+
+
+def without_key_in(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows that ``with_key_in`` leaves out."""
+    return _flag_listed(rows, {key: keys}).where(~F.col("_is_listed")).drop("_is_listed")
+
+
 def orphans(fact: DataFrame, dimensions: Sequence[Lookup]) -> DataFrame:
-    """Fact rows that miss at least one dimension, with the columns of the dimensions they match."""
-    marks = [f"_has_{key}" for _, key in dimensions]
-    marked = [
-        (dimension.withColumn(mark, F.lit(True)), key)
-        for (dimension, key), mark in zip(dimensions, marks, strict=True)
-    ]
-    misses_any = reduce(or_, (F.col(mark).isNull() for mark in marks))
-    return enrich_many(fact, marked).where(misses_any).drop(*marks)
+    """Fact rows that miss at least one dimension, with the columns of the dimensions they match.
+
+    Only the fact's distinct keys are compared with the dimensions, and only the orphans are
+    joined to them, so a sound fact is never shuffled whole. It is read several times instead.
+    """
+    unknown = {
+        key: materialize(fact.select(key).distinct().join(dimension, key, "left_anti"))
+        for dimension, key in dimensions
+    }
+    unmatched = _flag_listed(fact, unknown).where("_is_listed").drop("_is_listed")
+    return enrich_many(materialize(unmatched), dimensions)
+
+
+def _flag_listed(rows: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``_is_listed``: whether any of the named columns has a value that is in its list."""
+    probes, lookups, hits = {}, [], []
+    for position, (column, values) in enumerate(lists.items()):
+        key, mark = f"_key_{position}", f"_mark_{position}"
+        listed = values.toDF(key)
+        probes[key] = F.col(column)
+        lookups.append((listed.distinct().withColumn(mark, F.lit(True)), key))
+        null_is_listed = listed.agg(F.count_if(F.col(key).isNull()) > 0).scalar()
+        hits.append(F.col(mark).isNotNull() | (F.col(key).isNull() & null_is_listed))
+    flagged = enrich_many(rows.withColumns(probes), lookups)
+    return flagged.select(*rows.columns, reduce(or_, hits).alias("_is_listed"))
 
 
 def _salted_left_join(

@@ -2,12 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import salt
-
-SLICES_PER_DAY = 32
+from starmart.operators.skew import salt, shuffle_width
 
 
 def keep_latest(
@@ -36,22 +34,26 @@ def validity_ranges(
     """Set ``end`` to the day before the key's next version starts, and to null on its last one.
 
     Versions are ordered by ``start`` and then ``ties``, nulls first. One window per key would
-    send a hot key to one task. So each day of a key is first cut into slices, in which all
-    versions but the last are followed on the same day and are finished. Only the last ones meet
-    in the window of their key, whose size is thus bounded by the calendar.
+    send a hot key to one task, so the versions are thinned out first: within slices of a day,
+    and then within the day. A version that is followed there is finished, and stays apart from
+    then on. Only each day's last version reaches its key's window, which the calendar bounds.
     """
     order = [start, *ties]
     day = F.col(start).cast("date")
-    in_slice = Window.partitionBy(key, "_slice").orderBy(*order)
-    in_key = Window.partitionBy(key, "_finished_in").orderBy(*order)
-    is_followed = F.lead(F.lit(True)).over(in_slice).isNotNull()
-    next_day = F.when(F.col("_finished_in").isNotNull(), day).otherwise(F.lead(day).over(in_key))
-    return (
-        rows.withColumn("_slice", F.struct(day, salt(order, SLICES_PER_DAY)))
-        .withColumn("_finished_in", F.when(is_followed, F.col("_slice")))
-        .withColumn(end, F.date_sub(next_day, 1))
-        .drop("_slice", "_finished_in")
+    rows = rows.withColumns(
+        {"_slice": salt(order, shuffle_width(rows.sparkSession)), "_is_finished": F.lit(False)}
     )
+    is_finished = F.col("_is_finished")
+    apart = F.when(is_finished, F.struct(day, "_slice"))
+
+    def among(*scope: Column | str) -> WindowSpec:
+        return Window.partitionBy(key, apart, *scope).orderBy(*order)
+
+    for peers in (among(day, "_slice"), among(day)):
+        is_followed = F.lead(F.lit(True), default=False).over(peers)
+        rows = rows.withColumn("_is_finished", is_finished | is_followed)
+    next_start = F.when(is_finished, day).otherwise(F.lead(day).over(among()))
+    return rows.withColumn(end, F.date_sub(next_start, 1)).drop("_slice", "_is_finished")
 
 
 def current_versions(rows: DataFrame, end: str) -> DataFrame:

@@ -24,11 +24,13 @@ ERP_GENDERS = {"F": "Female", "FEMALE": "Female", "M": "Male", "MALE": "Male"}
 PRODUCT_LINES = {"M": "Mountain", "R": "Road", "S": "Other Sales", "T": "Touring"}
 COUNTRY_ALIASES = {"DE": "Germany", "US": "United States", "USA": "United States"}
 
-# How the source systems spell their keys, and the earliest birthdate that is believed.
+# How the source systems spell their keys.
 PRODUCT_KEY_PARTS = {"cat_id": slice(0, 5), "prd_key": slice(6, None)}
 ERP_ID_PREFIX = "NAS"
 ERP_ID_SEPARATOR = "-"
+
 EARLIEST_BIRTHDATE = date(1925, 1, 1)
+PRODUCT_DEFAULTS = {"prd_cost": 0}
 
 # Raw columns that order records of the same date, so that results do not depend on row order.
 CUSTOMER_TIES = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
@@ -60,21 +62,26 @@ def customer_records(raw: DataFrame) -> DataFrame:
 
 
 def products(raw: DataFrame) -> DataFrame:
-    """Product versions with a split key, a default cost, a decoded line and a derived end date.
-
-    The source's end dates are typed by hand and discarded. Versions belong together by their
-    whole raw key, so a product that changes category starts a second history.
-    """
+    """Product versions with a split key, a default cost, a decoded line and a derived end date."""
     return (
-        raw.transform(validity_ranges, "prd_key", "prd_start_dt", "prd_end_dt", VERSION_TIES)
+        with_derived_end_dates(raw)
         .withColumn("prd_start_dt", F.col("prd_start_dt").cast("date"))
         .transform(cleansing.split_composite_key, "prd_key", PRODUCT_KEY_PARTS)
-        .transform(cleansing.fill_defaults, {"prd_cost": 0})
+        .transform(cleansing.fill_defaults, PRODUCT_DEFAULTS)
         .transform(cleansing.decode_codes, "prd_line", PRODUCT_LINES)
         .select("prd_id", "cat_id", *(name for name in raw.columns if name != "prd_id"))
     )
 
 
+def with_derived_end_dates(raw: DataFrame) -> DataFrame:
+    """Replace the source's hand-typed end dates by the day before each next version.
+
+    Versions belong together by their whole raw key, so a product that changes category starts a
+    second history.
+    """
+    return validity_ranges(raw, "prd_key", "prd_start_dt", "prd_end_dt", VERSION_TIES)
+
+
 def sales(raw: DataFrame) -> DataFrame:
     """Sales lines with real dates and repaired amounts and prices."""
     dated = cleansing.parse_int_dates(raw, SALES_DATES)

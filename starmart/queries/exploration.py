@@ -20,8 +20,8 @@ def customer_age_range(spark: SparkSession, data_dir: str, as_of: date = EXTRACT
     """Birthdates and ages of the oldest and the youngest customer."""
     silver = silver_of(spark, data_dir, as_of)
     numbers = silver(CUSTOMERS).select(F.col("cst_key").alias("cid")).distinct()
-    matched = silver(DEMOGRAPHICS).join(numbers, "cid", "left_semi")
-    return exploration.customer_age_range(matched.withColumnRenamed("bdate", "birthdate"), as_of)
+    birthdates = silver(DEMOGRAPHICS).select("cid", F.col("bdate").alias("birthdate")).distinct()
+    return exploration.customer_age_range(birthdates.join(numbers, "cid", "left_semi"), as_of)
 
 
 def key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,11 +50,6 @@ def bronze_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _bronze(spark, data_dir, feeds.DEMOGRAPHICS)
 
 
-def bronze_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ERP's category files, typed but not cleansed."""
-    return _bronze(spark, data_dir, feeds.CATEGORIES)
-
-
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest record of each customer, with trimmed names and decoded codes."""
     return _silver(spark, data_dir, feeds.CUSTOMERS)

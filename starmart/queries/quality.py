@@ -12,9 +12,11 @@ from starmart.operators import checks
 from starmart.operators.summaries import labelled, stack
 from starmart.plans import quality, reconciliation
 from starmart.plans.silver import Layer
+from starmart.plans.star import StoredStar
 from starmart.queries import inputs
 from starmart.queries.inputs import EXTRACT_DATE, bronze_of, sales_of, silver_of, star_of
 from starmart.sources.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from starmart.storage.scratch import materialize
 
 
 def silver_quality_suite(
@@ -116,7 +118,9 @@ def dq_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows without a customer or a product, with whatever the dimensions do know."""
-    return quality.fact_orphans(star_of(spark, data_dir))
+    star = star_of(spark, data_dir)
+    fact = materialize(star.fact_sales)
+    return quality.fact_orphans(StoredStar(star.dim_customers, star.dim_products, fact))
 
 
 def dq_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:

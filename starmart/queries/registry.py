@@ -13,12 +13,13 @@ from starmart.queries import (
     loads,
     models,
     quality,
+    rules,
     streams,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (loads, layers, exploration, analytics, quality, deliveries, streams, models)
+_MODULES = (loads, layers, exploration, analytics, quality, deliveries, streams, models, rules)
 
 
 def all_queries() -> dict[str, Query]:

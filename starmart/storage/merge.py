@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import with_key_in, without_key_in
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Warehouse
 
@@ -43,14 +44,14 @@ def stage_merge(
     if not stored.folders:
         return warehouse.stage_append(name, _gathered(rows, stored.part_by))
 
-    keys = (rows.select(key) if replaced is None else replaced).toDF("_key").distinct()
-    same_key = F.col(key).eqNullSafe(F.col("_key"))
-    outgoing = stored.scan(warehouse.spark).join(keys, same_key, "left_semi")
-    part = F.expr(stored.part_by)
-    touched = {row[0] for row in outgoing.select(part).union(rows.select(part)).distinct().collect()}
+    keys = rows.select(key) if replaced is None else replaced
+    part = F.expr(stored.part_by).alias("part")
+    located = stored.scan(warehouse.spark).select(F.col(key).alias("key"), part)
+    parts = with_key_in(located, "key", keys).select("part").union(rows.select(part))
+    touched = {row.part for row in parts.distinct().collect()}
     if not touched:
         return stored
 
-    staying = stored.only(touched).scan(warehouse.spark).join(keys, same_key, "left_anti")
+    staying = without_key_in(stored.only(touched).scan(warehouse.spark), key, keys)
     merged = _gathered(staying.unionByName(rows), stored.part_by)
     return warehouse.stage_append(name, merged, replacing=touched)

@@ -132,6 +132,24 @@ class Warehouse:
             if missing:
                 self.publish(missing)
 
+    def superseded_folders(self, keep_releases: int) -> list[str]:
+        """The warehouse's own folders that only releases before the last ``keep_releases`` use.
+
+        The warehouse never deletes anything; this is the list for a retention job.
+        """
+        last = self.latest().number
+        last_use = {
+            folder: number
+            for number in range(1, last + 1)
+            for table in self.release(number).tables.values()
+            for folder in table.folders
+        }
+        return sorted(
+            folder
+            for folder, number in last_use.items()
+            if number <= last - max(keep_releases, 1) and folder.startswith(f"{self.root}/")
+        )
+
     def _release_path(self, number: int) -> str:
         return f"{self.root}/_releases/{number:010d}.json"
 
