@@ -8,8 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs import inventory, refresh, suites
-from starmart.jobs.backfill import backfill_late_customers
+from starmart.jobs import inventory, maintenance, refresh, star_updates, suites
 from starmart.jobs.bronze import MAX_ERRORS
 from starmart.jobs.deliveries import merge_delivery
 from starmart.jobs.gold import publish_gold, published_star
@@ -88,7 +87,15 @@ def _merge(options: Options) -> None:
 
 def _backfill(options: Options) -> None:
     """add merged customers to the published star, keeping all existing keys"""
-    _show(backfill_late_customers(_warehouse(options), options.as_of), options)
+    _show(star_updates.backfill_late_customers(_warehouse(options), options.as_of), options)
+
+
+def _merge_fact(options: Options) -> None:
+    """carry the merged sales deliveries into the published star, keeping all existing keys"""
+    warehouse = _warehouse(options)
+    delivered = Extract(warehouse.spark, options.source).deliveries(SALES)
+    star_updates.merge_fact_orders(warehouse, delivered, options.as_of)
+    _show(inventory.gold_totals(warehouse), options)
 
 
 def _publish(options: Options) -> None:
@@ -142,9 +149,17 @@ def _stream(options: Options) -> None:
         drain(writer)
 
 
+def _compact(options: Options) -> None:
+    """rewrite the small folders that streams and audits have appended to their tables"""
+    warehouse = _warehouse(options)
+    for name in warehouse.latest().tables:
+        if folders := maintenance.compact(warehouse, name):
+            print(f"{name}: {folders} folders rewritten")
+
+
 def _superseded(options: Options) -> None:
-    """list the folders that recent releases no longer use"""
-    for folder in _warehouse(options).superseded_folders(options.keep):
+    """list the folders that recent releases no longer use, and take them out of the catalog"""
+    for folder in maintenance.retire_folders(_warehouse(options), options.keep):
         print(folder)
 
 
@@ -193,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable[[Options], None], *shared) -> argparse.ArgumentParser:
-        name, summary = command.__name__.removeprefix("_"), command.__doc__
+        name, summary = command.__name__.removeprefix("_").replace("_", "-"), command.__doc__
         subparser = commands.add_parser(name, parents=shared, help=summary, description=summary)
         subparser.set_defaults(command=command)
         return subparser
@@ -209,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_merge, source, target, spark)
     add(_backfill, target, as_of, spark)
+    add(_merge_fact, source, target, as_of, spark)
     add(_publish, target, as_of, spark)
 
     option = add(_check, target, as_of, spark).add_argument
@@ -223,6 +239,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--batch-bytes", type=int, help="roughly how much input one batch takes")
     option("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
 
+    add(_compact, target, spark)
+
     option = add(_superseded, target, spark).add_argument
     option("--keep", type=int, default=100, help="how many releases must stay readable")
 

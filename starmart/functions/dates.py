@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 def parse_int_date(number: Column) -> Column:
     """Read an integer as ``yyyymmdd``. Anything but eight digits that name a real day is null.
 
-    Arithmetic is about twice as fast as formatting the number and parsing the text.
+    The days are counted from the first of the month, so an impossible day lands in another month.
+    That is several times faster than Spark's parsers, which catch an error for each bad value.
     """
     year, month, day = (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100
-    midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(number.between(1000_01_01, 9999_12_31), midnight.cast("date"))
+    nearest_month = F.least(F.greatest(month, F.lit(1)), F.lit(12))
+    counted = F.date_add(F.make_date(year, nearest_month, F.lit(1)), day - 1)
+    return F.when(number.between(1000_01_01, 9999_12_31) & (F.month(counted) == month), counted)
 
 
 def month_start(day: Column | str) -> Column:

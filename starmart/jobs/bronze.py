@@ -1,7 +1,6 @@
 """Loading the feeds into the bronze layer: typed, but otherwise exactly as they came."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -25,14 +24,10 @@ LOAD_ORDER = (
     feeds.CATEGORIES,
 )
 
-QUARANTINE = "quarantine.feed_lines"
-QUARANTINE_TABLE = Table(dict.fromkeys(REJECT_COLUMNS, "string"), part_by="feed")
-
 
 def define_bronze(warehouse: Warehouse, tables: Sequence[Feed] = LOAD_ORDER) -> None:
-    """Create the typed bronze tables and the quarantine, empty, where they do not exist."""
-    typed = {feed.bronze: Table(feed.columns) for feed in tables}
-    warehouse.define({**typed, QUARANTINE: QUARANTINE_TABLE})
+    """Create the typed bronze tables, empty, where they do not exist."""
+    warehouse.define({feed.bronze: Table(feed.columns) for feed in tables})
 
 
 def load_bronze(
@@ -44,8 +39,8 @@ def load_bronze(
 ) -> None:
     """Replace the bronze tables with the CSV files under ``source_dir``.
 
-    Lines that do not fit their schema replace the feed's earlier ones in the quarantine. If one
-    file has more than ``max_errors`` of them, the load fails at that table.
+    Lines that do not fit their schema replace the content of ``quarantine.<table>``. If one file
+    has more than ``max_errors`` of them, the load fails at that table.
     """
     lines_of = partial(read_lines, run.warehouse.spark, source_dir, line_end=line_end)
     load_lines(run, lines_of, max_errors, tables)
@@ -76,12 +71,14 @@ def attach_extract(
 
 def stage_parsed(warehouse: Warehouse, name: str, parsed: DataFrame) -> tuple[Table, Table]:
     """Stage the accepted and the rejected among parsed lines as two tables, in a single pass."""
-    written = warehouse.stage(name, parsed, part_by=f"coalesce(feed, '{WHOLE}')")
-    columns = {name: kind for name, kind in written.columns.items() if name not in REJECT_COLUMNS}
-    return (
-        Table(columns, written.only([WHOLE]).folders),
-        replace(QUARANTINE_TABLE, folders=written.without([WHOLE]).folders),
-    )
+    written = warehouse.stage(name, parsed, part_by="if(reason IS NULL, 0, 1)")
+
+    def part(number: str, columns: Sequence[str]) -> Table:
+        folders = dict.fromkeys(written.only([number]).folders, WHOLE)
+        return Table({column: written.columns[column] for column in columns}, folders)
+
+    typed_columns = [column for column in written.columns if column not in REJECT_COLUMNS]
+    return part("0", typed_columns), part("1", REJECT_COLUMNS)
 
 
 def _stage_feed(
@@ -92,7 +89,6 @@ def _stage_feed(
         seen, F.count("*").alias("rows_read"), F.count("reason").alias("rows_rejected")
     )
     accepted, rejected = stage_parsed(warehouse, feed.bronze, parsed)
-    quarantine = {QUARANTINE: warehouse.table(QUARANTINE).without([feed.table]).plus(rejected)}
 
     counts = seen.get
     if max_errors is not None and counts["rows_rejected"] > max_errors:
@@ -101,7 +97,7 @@ def _stage_feed(
         if errors > max_errors:
             raise LoadRejected(
                 f"{file_name} has {errors} rejected lines, and the limit is {max_errors}",
-                StepResult(quarantine, counts),
+                StepResult({feed.quarantine: rejected}, counts),
             )
-    rows_written = counts["rows_read"] - counts["rows_rejected"]
-    return StepResult({feed.bronze: accepted, **quarantine}, counts | {"rows_written": rows_written})
+    counts["rows_written"] = counts["rows_read"] - counts["rows_rejected"]
+    return StepResult({feed.bronze: accepted, feed.quarantine: rejected}, counts)

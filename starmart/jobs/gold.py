@@ -1,34 +1,37 @@
 """Building the star and its reports from silver, and publishing them in one step."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.concurrency import run_concurrently
 from starmart.jobs.runs import LoadRun, StepResult
 from starmart.plans import gold
 from starmart.plans.reports import report_customers, report_products
 from starmart.plans.silver import Layer
 from starmart.plans.star import DerivedStar, Star, StoredStar
 from starmart.sources import feeds
+from starmart.storage.table import Table
 from starmart.storage.warehouse import Release, Warehouse
 
-STAR_OBJECTS = ("dim_customers", "dim_products", "fact_sales")
+DIMENSIONS = ("dim_customers", "dim_products")
+STAR_OBJECTS = (*DIMENSIONS, "fact_sales")
 REPORTS: dict[str, Callable[[Star, date], DataFrame]] = {
     "report_customers": report_customers,
     "report_products": report_products,
 }
 GOLD_OBJECTS = (*STAR_OBJECTS, *REPORTS)
+# Each group is built from those before it.
+BUILD_ORDER = (DIMENSIONS, ("fact_sales",), tuple(REPORTS))
 
 FACT = "gold.fact_sales"
 # Each file of the fact holds one year, so date filters skip the others. Rows without a customer
 # lie apart, so that a late customer's sales can be attached without rewriting the rest.
-AWAITING_CUSTOMER = "awaiting_customer"
-FACT_PARTS = (
-    f"if(customer_key IS NULL, '{AWAITING_CUSTOMER}', coalesce(string(year(order_date)), 'undated'))"
-)
+AWAITING_CUSTOMER = "-1"
+FACT_PARTS = f"if(customer_key IS NULL, {AWAITING_CUSTOMER}, coalesce(year(order_date), 0))"
 
 
 def publish_gold(run: LoadRun, as_of: date, objects: Sequence[str] = GOLD_OBJECTS) -> None:
@@ -47,40 +50,60 @@ def publish_gold_from(
 ) -> None:
     """``publish_gold`` for silver rows from anywhere, which must not change during the run.
 
-    ``objects`` may leave out what the warehouse does not have yet. The fact needs both dimensions
-    before it, and the reports need the fact.
+    ``objects`` may leave out what the warehouse does not have yet. The fact needs both dimensions,
+    and the reports need the fact.
     """
     warehouse = run.warehouse
-    published = warehouse.latest().tables
-    outdated = [name for name in GOLD_OBJECTS if f"gold.{name}" in published and name not in objects]
-    if outdated:
+    omitted = [f"gold.{name}" for name in GOLD_OBJECTS if name not in objects]
+    if outdated := [name for name in omitted if name in warehouse.latest().tables]:
         raise ValueError(f"{', '.join(outdated)} would be left with the keys of an earlier build")
 
     def built(name: str) -> DataFrame:
         return run.held_back(f"gold.{name}")
 
     def rows_of(name: str) -> DataFrame:
+        if name in DIMENSIONS:
+            return getattr(DerivedStar(warehouse.spark, silver), name)
         if name in REPORTS:
             return REPORTS[name](StoredStar(*map(built, STAR_OBJECTS)), as_of)
-        if name == "fact_sales":
-            return storable_fact(silver(feeds.SALES), built("dim_customers"), built("dim_products"))
-        return getattr(DerivedStar(warehouse.spark, silver), name)
+        return storable_fact(silver(feeds.SALES), *map(built, DIMENSIONS))
 
     def build(name: str) -> StepResult:
         part_by = FACT_PARTS if name == "fact_sales" else None
         table, rows_written = warehouse.stage_counted(f"gold.{name}", rows_of(name), part_by)
         return StepResult({f"gold.{name}": table}, {"rows_written": rows_written})
 
-    run.load("gold", {name: partial(build, name) for name in objects}, together=True)
+    waves = [
+        {name: partial(build, name) for name in group if name in objects} for group in BUILD_ORDER
+    ]
+    run.load("gold", *waves, together=True)
+
+
+def publish_star_changes(warehouse: Warehouse, changed: Mapping[str, Table], as_of: date) -> None:
+    """Publish staged tables of the star, and with them new versions of any published reports."""
+    tables = {**warehouse.latest().tables, **changed}
+
+    def restaged(report: str) -> tuple[str, Table]:
+        star = StoredStar(*(tables[f"gold.{name}"].scan(warehouse.spark) for name in STAR_OBJECTS))
+        return f"gold.{report}", warehouse.stage(f"gold.{report}", REPORTS[report](star, as_of))
+
+    reports = [partial(restaged, report) for report in REPORTS if f"gold.{report}" in tables]
+    warehouse.publish({**changed, **dict(run_concurrently(warehouse.spark, reports))})
 
 
 def storable_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Fact rows as they are stored: those without a customer remember the id they are waiting for."""
+    """Fact rows as they are stored: those without a customer keep the id they are waiting for."""
     fact = gold.fact_sales(sales, customers, products, [*gold.FACT_COLUMNS, "customer_id"])
     awaited = F.when(F.col("customer_key").isNull(), F.col("customer_id"))
     return fact.select(*gold.FACT_COLUMNS, awaited.alias("_customer_id"))
 
 
+def with_published_keys(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    """The ``storable_fact`` of silver lines, matched with the dimensions that are published now."""
+    release = warehouse.latest()
+    return storable_fact(sales, *(warehouse.read(f"gold.{name}", release) for name in DIMENSIONS))
+
+
 def published_star(warehouse: Warehouse, release: Release | None = None) -> StoredStar:
     """The star of one release, by default the latest. Later publications do not affect it."""
     release = release or warehouse.latest()

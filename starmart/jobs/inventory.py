@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.jobs.gold import GOLD_OBJECTS
-from starmart.jobs.runs import last_audit
+from starmart.jobs.runs import last_audit, last_progress
 from starmart.operators.summaries import labelled, stack
 from starmart.plans.profiling import column_profile, control_totals, table_size
 from starmart.session import small_table
@@ -40,19 +40,22 @@ def gold_totals(
 
 def refresh_report(warehouse: Warehouse) -> DataFrame:
     """How each object fared in the last refresh, with control totals for those it has in place."""
-    outcomes = last_audit(warehouse).groupBy("layer", "table_name").agg(F.max_by("status", "attempt"))
-    statuses = {(layer, name): status for layer, name, status in outcomes.collect()}
+    outcomes = last_audit(warehouse).groupBy("layer", "table_name")
+    statuses = {
+        f"{layer}.{name}": status
+        for layer, name, status in outcomes.agg(F.max_by("status", "attempt")).collect()
+    }
+    progress = last_progress(warehouse)
+    in_place = progress.finished.keys() - progress.held_back.keys()
     no_totals = small_table(warehouse.spark, [{}], "row_count bigint, sales_total bigint")
 
-    def report(layer: str, name: str) -> DataFrame:
-        # Gold objects are published with the last of them.
-        decisive = GOLD_OBJECTS[-1] if layer == "gold" else name
-        is_in_place = statuses.get((layer, decisive)) in ("loaded", "kept")
-        totals = control_totals(warehouse.published(f"{layer}.{name}")) if is_in_place else no_totals
-        status = statuses.get((layer, name), "skipped")
-        return labelled(totals, layer=layer, object_name=name, status=status)
+    def report(layer: str, table: str) -> DataFrame:
+        name = f"{layer}.{table}"
+        totals = control_totals(warehouse.published(name)) if name in in_place else no_totals
+        status = statuses.get(name, "skipped")
+        return labelled(totals, layer=layer, object_name=table, status=status)
 
-    return stack(report(layer, name) for layer, names in REFRESHED_OBJECTS.items() for name in names)
+    return stack(report(layer, table) for layer in LAYERS for table in REFRESHED_OBJECTS[layer])
 
 
 def _profile_all(

@@ -1,10 +1,12 @@
 """The full refresh: from the feeds through bronze and silver to a checked gold layer."""
 
 from datetime import date
+from functools import partial
 
+from starmart.concurrency import run_concurrently
 from starmart.jobs.bronze import MAX_ERRORS, attach_extract, define_bronze, load_bronze
 from starmart.jobs.gold import publish_gold
-from starmart.jobs.runs import LoadRun
+from starmart.jobs.runs import LoadRun, last_progress
 from starmart.jobs.silver import define_silver, load_silver
 from starmart.jobs.suites import check_gold, check_silver
 from starmart.sources.extract import Extract
@@ -51,11 +53,10 @@ def refresh_from_extract(
 
 
 def resume_refresh(warehouse: Warehouse, **changed_settings) -> None:
-    """Finish the last refresh from what the warehouse has stored, perhaps with new ``max_errors``."""
-    run = LoadRun.resume(warehouse, **changed_settings)
-    if "as_of" not in run.settings:
+    """Finish the last refresh from stored state alone, perhaps under a new ``max_errors``."""
+    if "as_of" not in last_progress(warehouse).settings:
         raise LookupError(f"the last load of {warehouse.root} was not a refresh")
-    _complete(run)
+    _complete(LoadRun.resume(warehouse, **changed_settings))
 
 
 def _complete(run: LoadRun) -> None:
@@ -65,9 +66,10 @@ def _complete(run: LoadRun) -> None:
     define_silver(warehouse)
     warehouse.catalog.create_layer("gold")
     if "source_dir" in settings:
-        load_bronze(run, settings["source_dir"], settings["max_errors"], line_end=settings["line_end"])
+        source_dir, line_end = settings["source_dir"], settings["line_end"]
+        load_bronze(run, source_dir, settings["max_errors"], line_end=line_end)
     load_silver(run, as_of)
     publish_gold(run, as_of)
     if settings["check"]:
-        check_silver(warehouse, as_of)
-        check_gold(warehouse)
+        suites = [partial(check_silver, warehouse, as_of), partial(check_gold, warehouse)]
+        run_concurrently(warehouse.spark, suites)

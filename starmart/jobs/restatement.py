@@ -1,6 +1,6 @@
-"""A stored monthly sales summary that follows merges by recomputing only the months they touched."""
+"""A stored monthly sales summary, of which only the months that merges touch are recomputed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.arithmetic import sum_or_zero
@@ -25,11 +25,12 @@ def restate_monthly_sales(warehouse: Warehouse) -> DataFrame:
     """
     release = warehouse.latest()
     sales = warehouse.table(SALES.silver, release)
-    summarised = warehouse.release(release.notes.get(_SUMMARISED_RELEASE, 0)).tables.get(SALES.silver)
+    earlier = warehouse.release(release.notes.get(_SUMMARISED_RELEASE, 0))
+    summarised = earlier.tables.get(SALES.silver)
 
     if summarised and summarised.part_by == sales.part_by == SALES_PARTS:
         months = sales.parts_changed_since(summarised)
-        is_current = ~F.expr(by_month("order_month")).isin(months)
+        is_current = ~F.expr(by_month("order_month")).cast("string").isin(months)
         recomputed = _summarise(sales.only(months).scan(warehouse.spark))
     else:
         is_current = F.lit(False)
@@ -52,18 +53,15 @@ def _summarise(sales: DataFrame) -> DataFrame:
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """Both versions of every month whose figures differ; a missing month counts as zeros."""
     versions = {"before": before, "after": after}
-    side_by_side = (
+
+    def figure_of(figure: str, version: str) -> Column:
+        value = sum_or_zero(F.when(F.col("version") == version, F.col(figure)))
+        return value.alias(f"{figure}_{version}")
+
+    months = (
         stack(labelled(rows, version=version) for version, rows in versions.items())
         .groupBy("order_month")
-        .agg(
-            *(
-                sum_or_zero(F.when(F.col("version") == version, F.col(figure))).alias(
-                    f"{figure}_{version}"
-                )
-                for figure in FIGURES
-                for version in versions
-            )
-        )
+        .agg(*(figure_of(figure, version) for figure in FIGURES for version in versions))
     )
     old, new = (F.array(*(f"{figure}_{version}" for figure in FIGURES)) for version in versions)
-    return side_by_side.where(old != new)
+    return months.where(old != new)

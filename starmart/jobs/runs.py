@@ -4,15 +4,19 @@ import logging
 import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from functools import partial
+from itertools import chain, takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.concurrency import side_by_side
 from starmart.session import small_table
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Warehouse
@@ -21,23 +25,14 @@ logger = logging.getLogger(__name__)
 
 AUDIT = "audit.loads"
 # A row without a step describes the load of the whole layer.
-AUDIT_TABLE = Table(
-    {
-        "run_id": "string",
-        "attempt": "int",
-        "layer": "string",
-        "step": "int",
-        "table_name": "string",
-        "status": "string",
-        "rows_read": "bigint",
-        "rows_written": "bigint",
-        "rows_rejected": "bigint",
-        "started_at": "timestamp",
-        "seconds": "double",
-        "error": "string",
-    }
-)
-_NOTE = "load"
+AUDIT_SCHEMA = """
+    run_id string, attempt int, layer string, step int, table_name string, status string,
+    rows_read bigint, rows_written bigint, rows_rejected bigint,
+    started_at timestamp, seconds double, error string
+"""
+AuditEntry = dict[str, Any]
+
+_PROGRESS_NOTE = "load"
 
 
 @dataclass(frozen=True)
@@ -48,6 +43,9 @@ class StepResult:
     counts: Mapping[str, int] = field(default_factory=dict)
 
 
+Step = Callable[[], StepResult]
+
+
 class LoadFailed(Exception):
     """A table could not be loaded. It and all later tables keep their former content."""
 
@@ -65,8 +63,14 @@ class LoadStopped(Exception):
 
 
 @dataclass
-class _Progress:
-    """All that a new process needs in order to continue a run."""
+class Progress:
+    """All that a new process needs in order to continue a run.
+
+    Attributes:
+        settings: JSON values that later attempts use again.
+        finished: the row counts of each ``layer.table`` that need not be loaded again.
+        held_back: finished tables that are waiting to be published together with others.
+    """
 
     run_id: str
     attempt: int = 0
@@ -78,66 +82,77 @@ class _Progress:
 class LoadRun:
     """One load of a warehouse, over any number of attempts. A warehouse remembers its last run."""
 
-    def __init__(self, warehouse: Warehouse, progress: _Progress, stop_before: str | None) -> None:
+    def __init__(self, warehouse: Warehouse, progress: Progress, stop_before: str | None) -> None:
         self.warehouse = warehouse
+        self.settings = progress.settings
         self._progress = progress
         self._stop_before = stop_before
         progress.attempt += 1
-        self._publish({})
+        self._save()
 
     @classmethod
     def start(cls, warehouse: Warehouse, stop_before: str | None = None, **settings) -> "LoadRun":
         """Begin a run. It raises ``LoadStopped`` on reaching ``stop_before``, a ``layer.table``."""
-        return cls(warehouse, _Progress(uuid.uuid4().hex, settings=settings), stop_before)
+        return cls(warehouse, Progress(uuid.uuid4().hex, settings=settings), stop_before)
 
     @classmethod
     def resume(cls, warehouse: Warehouse, **changed_settings) -> "LoadRun":
         """Begin another attempt at the warehouse's last run, keeping the tables it has finished."""
-        progress = _last_progress(warehouse)
+        progress = last_progress(warehouse)
         progress.settings.update(changed_settings)
         return cls(warehouse, progress, stop_before=None)
 
-    @property
-    def settings(self) -> dict[str, Any]:
-        """JSON values that are stored with the run's progress, for later attempts."""
-        return self._progress.settings
-
     def held_back(self, name: str) -> DataFrame:
         """The rows of a table that this run has built but will publish together with others."""
         return Table(**self._progress.held_back[name]).scan(self.warehouse.spark)
 
-    def load(
-        self, layer: str, steps: Mapping[str, Callable[[], StepResult]], together: bool = False
-    ) -> None:
-        """Load a layer's tables in order, stop at the first error, and append to the audit.
+    def load(self, layer: str, *waves: Mapping[str, Step], together: bool = False) -> None:
+        """Load a layer's tables, stop at the first error, and append to the audit.
 
-        Each table is published as it is finished or, with ``together``, when the last one is.
+        The waves run one after another. The tables of a wave are written side by side but
+        published in order, so a failure leaves what loading them one by one would have left.
+        With ``together``, none is published until all are written.
         """
-        whole_layer: dict[str, Any] = {}
-        entries = [
-            {"step": step, "table_name": table, "status": "skipped"}
-            for step, table in enumerate(steps, start=1)
-        ]
+        whole_layer: AuditEntry = {"status": "stopped"}
+        entries = {
+            table: {"step": step, "table_name": table, "status": "skipped"}
+            for step, table in enumerate(chain(*waves), start=1)
+        }
         try:
-            with _audited(whole_layer):
-                for entry, (table, step) in zip(entries, steps.items(), strict=True):
-                    hold_back = together and entry is not entries[-1]
-                    self._run_step(f"{layer}.{table}", step, entry, hold_back)
+            with _timed(whole_layer), _recording_outcome(whole_layer):
+                for wave in waves:
+                    steps = {f"{layer}.{table}": (wave[table], entries[table]) for table in wave}
+                    self._load_wave(steps, hold_back=together)
+                if together:
+                    self._publish_held_back()
         finally:
-            self._append_audit(layer, [*entries, whole_layer])
-
-    def _run_step(
-        self, name: str, step: Callable[[], StepResult], entry: dict[str, Any], hold_back: bool
+            self._append_audit(layer, [*entries.values(), whole_layer])
+
+    def _load_wave(self, steps: Mapping[str, tuple[Step, AuditEntry]], hold_back: bool) -> None:
+        finished = self._progress.finished
+        for name in finished.keys() & steps.keys():
+            steps[name][1].update(finished[name], status="kept")
+        unfinished = [name for name in steps if name not in finished]
+        due = list(takewhile(lambda name: name != self._stop_before, unfinished))
+
+        actions = [partial(_run_timed, *steps[name]) for name in due]
+        with side_by_side(self.warehouse.spark, actions) as attempts:
+            for name, attempt in zip(due, attempts, strict=True):
+                self._finish(name, attempt, steps[name][1], hold_back)
+        if due != unfinished:
+            raise LoadStopped(f"stopped before {self._stop_before}")
+
+    def _finish(
+        self, name: str, attempt: Future[StepResult], entry: AuditEntry, hold_back: bool
     ) -> None:
-        if name in self._progress.finished:
-            entry.update(self._progress.finished[name], status="kept")
-            return
-        if name == self._stop_before:
-            raise LoadStopped(f"stopped before {name}")
+        """Wait for a step, and record it in the same release as its tables."""
         try:
-            with _audited(entry):
-                result = step()
-                self._finish(name, result, hold_back)
+            with _recording_outcome(entry):
+                result = attempt.result()
+                self._progress.finished[name] = dict(result.counts)
+                if hold_back:
+                    self._progress.held_back |= asdict(result)["tables"]
+                self._save({} if hold_back else result.tables)
         except LoadRejected as rejection:
             entry.update(rejection.evidence.counts)
             self.warehouse.publish(rejection.evidence.tables)
@@ -147,51 +162,56 @@ class LoadRun:
         entry.update(result.counts)
         logger.info("%s: %s in %.1f s", name, dict(result.counts), entry["seconds"])
 
-    def _finish(self, name: str, result: StepResult, hold_back: bool) -> None:
-        """Record the step in the same release as its tables, so that neither exists alone."""
-        progress = self._progress
-        progress.finished[name] = dict(result.counts)
-        progress.held_back.update({key: asdict(table) for key, table in result.tables.items()})
-        due = {}
-        if not hold_back:
-            due, progress.held_back = progress.held_back, {}
-        self._publish({key: Table(**entry) for key, entry in due.items()})
+    def _publish_held_back(self) -> None:
+        tables = {name: Table(**stored) for name, stored in self._progress.held_back.items()}
+        self._progress.held_back = {}
+        self._save(tables)
 
-    def _publish(self, tables: Mapping[str, Table]) -> None:
-        self.warehouse.publish(tables, {_NOTE: asdict(self._progress)})
+    def _save(self, tables: Mapping[str, Table] | None = None) -> None:
+        self.warehouse.publish(tables, {_PROGRESS_NOTE: asdict(self._progress)})
 
-    def _append_audit(self, layer: str, entries: list[dict[str, Any]]) -> None:
+    def _append_audit(self, layer: str, entries: list[AuditEntry]) -> None:
         run = {"run_id": self._progress.run_id, "attempt": self._progress.attempt, "layer": layer}
-        rows = small_table(self.warehouse.spark, (run | entry for entry in entries), AUDIT_TABLE.ddl)
-        self.warehouse.define({AUDIT: AUDIT_TABLE})
+        rows = small_table(self.warehouse.spark, (run | entry for entry in entries), AUDIT_SCHEMA)
         self.warehouse.publish({AUDIT: self.warehouse.stage_append(AUDIT, rows.coalesce(1))})
 
 
+def last_progress(warehouse: Warehouse) -> Progress:
+    """How far the warehouse's last run has come."""
+    note = warehouse.latest().notes.get(_PROGRESS_NOTE)
+    if note is None:
+        raise LookupError(f"nothing has been loaded into {warehouse.root}")
+    return Progress(**deepcopy(note))
+
+
 def last_audit(warehouse: Warehouse) -> DataFrame:
     """The audit rows of the tables of the last run, from all its attempts."""
-    of_last_run = F.col("run_id") == _last_progress(warehouse).run_id
+    of_last_run = F.col("run_id") == last_progress(warehouse).run_id
     return warehouse.read(AUDIT).where(of_last_run & F.col("step").isNotNull())
 
 
-def _last_progress(warehouse: Warehouse) -> _Progress:
-    note = warehouse.latest().notes.get(_NOTE)
-    if note is None:
-        raise LookupError(f"nothing has been loaded into {warehouse.root}")
-    return _Progress(**deepcopy(note))
+def _run_timed(step: Step, entry: AuditEntry) -> StepResult:
+    with _timed(entry):
+        return step()
 
 
 @contextmanager
-def _audited(entry: dict[str, Any]) -> Iterator[None]:
-    """Note in an audit entry when the enclosed work began, how long it took and how it ended."""
-    entry.update(started_at=datetime.now(UTC), status="stopped")
+def _timed(entry: AuditEntry) -> Iterator[None]:
+    entry["started_at"] = datetime.now(UTC)
     began = time.monotonic()
     try:
         yield
-        entry["status"] = "loaded"
+    finally:
+        entry["seconds"] = time.monotonic() - began
+
+
+@contextmanager
+def _recording_outcome(entry: AuditEntry) -> Iterator[None]:
+    try:
+        yield
     except LoadStopped:
         raise
     except Exception as error:
         entry.update(status="failed", error=str(error))
         raise
-    finally:
-        entry["seconds"] = time.monotonic() - began
+    entry["status"] = "loaded"

@@ -1,23 +1,33 @@
 """Suites that run many checks or analyses on one release, and store every result."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
+from starmart.concurrency import run_concurrently
 from starmart.jobs.gold import STAR_OBJECTS, published_star
 from starmart.operators.summaries import labelled, stack
 from starmart.plans import analytics, exploration, quality
 from starmart.plans.profiling import table_size
 from starmart.plans.star import Star
-from starmart.session import run_concurrently, small_table
+from starmart.session import small_table
 from starmart.sources import feeds
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Warehouse
 
+# How to compute each result of a suite, by the name that it is stored under.
+Suite = Mapping[str, Callable[[], DataFrame]]
+
 SILVER_SUMMARY = "quality.silver_summary"
 GOLD_SUMMARY = "quality.gold_summary"
+SUMMARY_SCHEMAS = {
+    SILVER_SUMMARY: "check_name string, findings bigint, status string",
+    GOLD_SUMMARY: (
+        "check_name string, object_name string, rows_checked bigint, findings bigint, status string"
+    ),
+}
 
 
 def check_silver(warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -41,22 +51,23 @@ def check_silver(warehouse: Warehouse, as_of: date) -> DataFrame:
         }
         for check, count in findings.items()
     ]
-    schema = "check_name string, findings bigint, status string"
-    return _publish_with_summary(warehouse, tables, SILVER_SUMMARY, summary, schema)
+    return _publish_with_summary(warehouse, tables, SILVER_SUMMARY, summary)
 
 
-def check_gold(warehouse: Warehouse) -> DataFrame:
+def check_gold(warehouse: Warehouse, sales: DataFrame | None = None) -> DataFrame:
     """Run the gold checks, store their findings as ``quality.<check>``, and summarise them.
 
-    ``fact_extra_rows`` is the number of rows that repeated natural keys have added to the sales.
+    ``fact_extra_rows`` is the number of rows that repeated natural keys have added to ``sales``,
+    the lines that the fact was built from. By default these are the warehouse's silver sales.
     """
     release = warehouse.latest()
     star = published_star(warehouse, release)
     tables, findings = _stage_all(warehouse, "quality", quality.gold_checks(star))
 
     counted = {name: getattr(star, name) for name in STAR_OBJECTS}
-    counted["sales"] = warehouse.read(feeds.SALES.silver, release)
-    sizes = dict(zip(counted, run_concurrently(warehouse.spark, lambda n: counted[n].count(), counted)))
+    counted["sales"] = warehouse.read(feeds.SALES.silver, release) if sales is None else sales
+    counts = run_concurrently(warehouse.spark, [rows.count for rows in counted.values()])
+    sizes = dict(zip(counted, counts, strict=True))
     findings["fact_extra_rows"] = sizes["fact_sales"] - sizes["sales"]
 
     subjects = {check: dimension for check, (dimension, _) in quality.DIMENSION_KEYS.items()}
@@ -70,14 +81,11 @@ def check_gold(warehouse: Warehouse) -> DataFrame:
         }
         for check, count in findings.items()
     ]
-    schema = (
-        "check_name string, object_name string, rows_checked bigint, findings bigint, status string"
-    )
-    return _publish_with_summary(warehouse, tables, GOLD_SUMMARY, summary, schema)
+    return _publish_with_summary(warehouse, tables, GOLD_SUMMARY, summary)
 
 
-def exploration_suite(star: Star, as_of: date) -> dict[str, DataFrame]:
-    """The exploration results, by name."""
+def exploration_suite(star: Star, as_of: date) -> Suite:
+    """The first questions about a star: its time span, size, magnitudes and rankings."""
     on_whole_star = [
         exploration.key_metrics,
         exploration.order_and_product_counts,
@@ -92,14 +100,14 @@ def exploration_suite(star: Star, as_of: date) -> dict[str, DataFrame]:
         exploration.bottom_products,
     ]
     return {
-        "order_date_range": exploration.order_date_range(star.fact_sales),
-        "customer_age_range": exploration.customer_age_range(star.customers, as_of),
-        **{analysis.__name__: analysis(star) for analysis in on_whole_star},
+        "order_date_range": partial(exploration.order_date_range, star.fact_sales),
+        "customer_age_range": partial(exploration.customer_age_range, star.customers, as_of),
+        **{analysis.__name__: partial(analysis, star) for analysis in on_whole_star},
     }
 
 
-def analytics_suite(star: Star) -> dict[str, DataFrame]:
-    """The analytical results, by name."""
+def analytics_suite(star: Star) -> Suite:
+    """Trends, cumulative figures, performance, shares and segments."""
     analyses = [
         analytics.monthly_sales_trend,
         analytics.cumulative_sales,
@@ -108,34 +116,34 @@ def analytics_suite(star: Star) -> dict[str, DataFrame]:
         analytics.product_cost_segments,
         analytics.customer_segments,
     ]
-    return {analysis.__name__: analysis(star) for analysis in analyses}
+    return {analysis.__name__: partial(analysis, star) for analysis in analyses}
 
 
 def run_analyses(star: Star, target: Warehouse, as_of: date) -> DataFrame:
     """Store both suites' results as ``analysis.<name>``, and return their sizes as read back."""
     suites = {"exploration": exploration_suite(star, as_of), "analytics": analytics_suite(star)}
-    tables, _ = _stage_all(target, "analysis", suites["exploration"] | suites["analytics"])
+    tables, _ = _stage_all(target, "analysis", {**suites["exploration"], **suites["analytics"]})
     target.publish(tables)
     return stack(
         labelled(table_size(target.read(f"analysis.{name}")), suite=suite, analysis=name)
-        for suite, results in suites.items()
-        for name in results
+        for suite, analyses in suites.items()
+        for name in analyses
     ).select("suite", "analysis", "row_count", "column_count")
 
 
 def _stage_all(
-    warehouse: Warehouse, layer: str, results: Mapping[str, DataFrame]
+    warehouse: Warehouse, layer: str, suite: Suite
 ) -> tuple[dict[str, Table], dict[str, int]]:
     """Write all results side by side. Return their tables by full name, and their row counts."""
 
     def stage(name: str) -> tuple[Table, int]:
-        return warehouse.stage_counted(f"{layer}.{name}", results[name])
+        return warehouse.stage_counted(f"{layer}.{name}", suite[name]())
 
-    staged = dict(zip(results, run_concurrently(warehouse.spark, stage, results), strict=True))
-    return (
-        {f"{layer}.{name}": table for name, (table, _) in staged.items()},
-        {name: count for name, (_, count) in staged.items()},
-    )
+    tables, counts = {}, {}
+    staged = run_concurrently(warehouse.spark, [partial(stage, name) for name in suite])
+    for name, (table, count) in zip(suite, staged, strict=True):
+        tables[f"{layer}.{name}"], counts[name] = table, count
+    return tables, counts
 
 
 def _verdict(findings: int) -> str:
@@ -143,8 +151,8 @@ def _verdict(findings: int) -> str:
 
 
 def _publish_with_summary(
-    warehouse: Warehouse, tables: dict[str, Table], name: str, summary: list[dict], schema: str
+    warehouse: Warehouse, tables: dict[str, Table], name: str, summary: list[dict]
 ) -> DataFrame:
-    rows = small_table(warehouse.spark, summary, schema).coalesce(1)
+    rows = small_table(warehouse.spark, summary, SUMMARY_SCHEMAS[name]).coalesce(1)
     warehouse.publish({**tables, name: warehouse.stage(name, rows)})
     return warehouse.read(name)

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.concurrency import run_concurrently
 from starmart.plans.customers import purchase_history
-from starmart.session import run_concurrently
 from starmart.storage.scratch import materialize
 
 Point = Sequence[float]
@@ -76,7 +77,7 @@ def _best_centres(points: DataFrame, k: int, starts: int) -> list[Point]:
         settings = {"solver": "row", "weightCol": "weight", "maxIter": 50, "tol": 0.005}
         return KMeans(k=k, seed=seed, **settings).fit(training)
 
-    models = run_concurrently(points.sparkSession, fit, range(starts))
+    models = run_concurrently(points.sparkSession, [partial(fit, seed) for seed in range(starts)])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 

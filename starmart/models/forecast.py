@@ -20,7 +20,7 @@ def subcategory_sales_forecast(star: Star, year: int, history_years: int = 5) ->
     middle = sum(years) / history_years
     spread = 12 * sum((past - middle) ** 2 for past in years)
 
-    sales, sales_year = F.col("sales_amount"), F.year("order_date")
+    sales, sales_year = F.col("sales"), F.year("order_date")
     levels = [
         sum_or_zero(F.when(F.month("order_date") == month, sales)) / history_years
         for month in range(1, 13)
@@ -28,7 +28,7 @@ def subcategory_sales_forecast(star: Star, year: int, history_years: int = 5) ->
     # Twice the distance from the middle is a whole number, which keeps the sum exact.
     moment = sum_or_zero(sales.cast("decimal(20,0)") * (sales_year * 2 - int(middle * 2)))
     fitted = (
-        star.totals("sales_amount", "category_id", period="month")
+        star.totals("category_id", period="month", sales=(F.sum, "sales_amount"))
         .where(sales_year.between(years[0], years[-1]))
         .groupBy("category_id")
         .agg(

@@ -34,6 +34,7 @@ def is_outside(column: str, low: date | int, high: date | int) -> Column:
 
 
 def is_negative_or_missing(column: str) -> Column:
+    """The value is null or below zero."""
     return F.col(column).isNull() | (F.col(column) < 0)
 
 
@@ -44,7 +45,7 @@ def is_implausible_int_date(column: str, earliest: date, latest: date) -> Column
 
 def is_out_of_order(first: str, *later: str) -> Column:
     """The date ``first`` is after one of the ``later`` ones. A comparison with null passes."""
-    return reduce(or_, (F.col(first) > F.col(column) for column in later))
+    return F.col(first) > reduce(F.least, map(F.col, later))
 
 
 def is_miscalculated(amount: str, quantity: str, price: str) -> Column:

@@ -58,7 +58,7 @@ def parse_int_dates(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def repair_amount_and_price(rows: DataFrame, amount: str, quantity: str, price: str) -> DataFrame:
-    """Recompute a line's amount from its price, and a missing or non-positive price from its amount.
+    """Recompute the amount from the price, and a missing or non-positive price from the amount.
 
     Both repairs read the raw row, never each other's result, which is why they are one step.
     Both results are 64 bits wide, since a mis-scanned quantity can overflow 32.

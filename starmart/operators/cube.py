@@ -1,10 +1,9 @@
-"""A cube with exact distinct counts, without a copy of every row for every subtotal."""
+"""A cube with exact distinct counts, without shuffling a copy of every row for every subtotal."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from itertools import compress, product
+from collections.abc import Mapping
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,52 +13,41 @@ def exact_cube(
     sums: Mapping[str, Column],
     distinct: Mapping[str, str],
 ) -> DataFrame:
-    """Aggregate by every subset of the dimensions.
+    """Aggregate by every subset of the dimensions, in one pass over the rows.
 
     ``dimensions`` maps each grouping column to a flag that is true where it is totalled over.
     ``sums`` names the expressions to sum, and ``distinct`` the columns whose values to count.
 
-    With three dimensions and two distinct counts, ``DataFrame.cube`` expands every row 24 times.
-    Here each value is instead credited to exactly one of its cells per subtotal, which makes the
-    counts additive, so that only the cells are expanded.
+    With three dimensions and two distinct counts, ``DataFrame.cube`` expands every row 24 times
+    before its shuffle. Here the rows are first reduced to one per counted value and cell, which
+    leaves no value hot. A value's cells then meet in one task, and are only expanded there.
     """
-    columns = list(dimensions)
-    # In this order, a subset's position is its grouping id.
-    subsets = [list(compress(columns, kept)) for kept in product([1, 0], repeat=len(columns))]
-
-    cells = [rows.groupBy(*columns).agg(*(F.sum(term).alias(n) for n, term in sums.items()))]
-    cells += [_credits(rows, columns, subsets, value, name) for name, value in distinct.items()]
-
-    def at_own_level(name: str) -> Column:
-        by_level = F.array(*(F.sum(f"{name}_{level}") for level in range(len(subsets))))
-        return F.coalesce(F.get(by_level, F.grouping_id().cast("int")), F.lit(0))
-
+    values, subtotal = list(distinct.values()), [*dimensions, *dimensions.values()]
+    # Every grouping set covers all rows, so the first alone supplies the sums.
+    in_first_set = F.grouping(values[0]) == 0
+    occurrences = rows.groupingSets(
+        [[value, *dimensions] for value in values], *values, *dimensions
+    ).agg(*(F.when(in_first_set, F.sum(term)).alias(name) for name, term in sums.items()))
+
+    totals = [F.sum(name).alias(name) for name in sums]
     return (
-        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), cells)
-        .cube(*columns)
-        .agg(
-            *((F.grouping(column) == 1).alias(flag) for column, flag in dimensions.items()),
-            *(F.sum(name).alias(name) for name in sums),
-            *(at_own_level(name).alias(name) for name in distinct),
-        )
+        occurrences.repartition(*values)
+        .select(*values, *sums, F.inline(_subtotals_of_cell(dimensions)))
+        .groupBy(*values, *subtotal)
+        .agg(*totals)
+        .groupBy(*subtotal)
+        .agg(*totals, *(F.count(value).alias(name) for name, value in distinct.items()))
     )
 
 
-def _credits(
-    rows: DataFrame, columns: Sequence[str], subsets: Sequence[list[str]], value: str, name: str
-) -> DataFrame:
-    """Per cell and subset, how many values are credited to the cell.
+def _subtotals_of_cell(dimensions: Mapping[str, str]) -> Column:
+    """An array of the subtotals that a row counts toward, each as its columns and flags."""
 
-    After the distinct step, even the most frequent value has just one row per cell.
-    """
-    occurrences = rows.where(F.col(value).isNotNull()).select(value, *columns).distinct()
-    is_first = {
-        f"{name}_{level}": F.row_number().over(Window.partitionBy(value, *kept).orderBy(value)) == 1
-        for level, kept in enumerate(subsets)
-    }
-    return (
-        occurrences.repartition(value)
-        .withColumns(is_first)
-        .groupBy(*columns)
-        .agg(*(F.count_if(credit).alias(credit) for credit in is_first))
-    )
+    def subtotal(totalled: tuple[bool, ...]) -> Column:
+        fields = []
+        for (column, flag), is_total in zip(dimensions.items(), totalled, strict=True):
+            fields.append(F.when(F.lit(not is_total), F.col(column)).alias(column))
+            fields.append(F.lit(is_total).alias(flag))
+        return F.struct(*fields)
+
+    return F.array(*map(subtotal, product([False, True], repeat=len(dimensions))))

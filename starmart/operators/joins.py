@@ -1,16 +1,23 @@
-"""Joins that stay balanced when one key holds much of either side."""
+"""Joins that stay balanced when one key holds much of either side.
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import cache, reduce
+None of them forces a broadcast. A side under the session's size limit is broadcast by Spark, and
+then skew cannot hurt. A larger one is shuffled with its hot keys salted; finding those takes one
+more read of the key column.
+"""
+
+from collections.abc import Iterable, Sequence
+from functools import cache, partial, reduce
 from operator import or_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import fits_broadcast, hot_keys, salt, shuffle_width
+from starmart.concurrency import run_concurrently
+from starmart.operators.skew import SALT, fits_broadcast, hot_keys, is_among, with_salt
 from starmart.storage.scratch import materialize
 
+# A table to join, and the column that it shares with the rows it is joined to.
 Lookup = tuple[DataFrame, str]
 
 
@@ -19,33 +26,33 @@ def enrich(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return enrich_many(rows, [(lookup, key)])
 
 
-def enrich_many(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
+def enrich_many(rows: DataFrame, lookups: Iterable[Lookup], aggregated: bool = False) -> DataFrame:
     """Left join several tables, each on a column of ``rows`` that it shares.
 
     Unmatched rows stay, null matches nothing, and a repeated lookup key multiplies its rows.
-    A lookup under the session's size limit is broadcast by Spark, so skew cannot hurt. A larger
-    one is shuffled, with hot keys salted. Finding them reads the key columns once more.
+    ``aggregated`` promises that ``rows`` has only a few rows per key, so it is not sampled.
     """
-    hot_keys_of_rows = cache(lambda key: hot_keys(rows, key))
+    hot_keys_of_rows = cache(lambda key: [] if aggregated else hot_keys(rows, key))
     joined = rows
     for lookup, key in lookups:
         matchable = lookup.where(F.col(key).isNotNull())
         if fits_broadcast(matchable):
             joined = joined.join(matchable, key, "left")
         else:
-            hot_left, hot_right = hot_keys_of_rows(key), hot_keys(matchable, key)
+            searches = [partial(hot_keys_of_rows, key), partial(hot_keys, matchable, key)]
+            hot_left, hot_right = run_concurrently(rows.sparkSession, searches)
             joined = _salted_left_join(joined, matchable, key, hot_left, hot_right)
     return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
 
 def with_key_in(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """The rows whose key is among the single column ``keys``, where null is a key like any other."""
-    return _flag_listed(rows, {key: keys}).where("_is_listed").drop("_is_listed")
+    """The rows whose key is in the single column of ``keys``. Null is a key like any other."""
+    return _filter_by_keys(rows, key, keys, "left_semi")
 
 
 def without_key_in(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """The rows that ``with_key_in`` leaves out."""
-    return _flag_listed(rows, {key: keys}).where(~F.col("_is_listed")).drop("_is_listed")
+    return _filter_by_keys(rows, key, keys, "left_anti")
 
 
 def orphans(fact: DataFrame, dimensions: Sequence[Lookup]) -> DataFrame:
@@ -54,26 +61,16 @@ def orphans(fact: DataFrame, dimensions: Sequence[Lookup]) -> DataFrame:
     Only the fact's distinct keys are compared with the dimensions, and only the orphans are
     joined to them, so a sound fact is never shuffled whole. It is read several times instead.
     """
-    unknown = {
-        key: materialize(fact.select(key).distinct().join(dimension, key, "left_anti"))
-        for dimension, key in dimensions
-    }
-    unmatched = _flag_listed(fact, unknown).where("_is_listed").drop("_is_listed")
-    return enrich_many(materialize(unmatched), dimensions)
 
+    def dangling_keys(dimension: DataFrame, key: str) -> Lookup:
+        unknown = fact.select(key).dropna().distinct().join(dimension, key, "left_anti")
+        return materialize(unknown.withColumn(f"{key}_dangles", F.lit(True))), key
 
-def _flag_listed(rows: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``_is_listed``: whether any of the named columns has a value that is in its list."""
-    probes, lookups, hits = {}, [], []
-    for position, (column, values) in enumerate(lists.items()):
-        key, mark = f"_key_{position}", f"_mark_{position}"
-        listed = values.toDF(key)
-        probes[key] = F.col(column)
-        lookups.append((listed.distinct().withColumn(mark, F.lit(True)), key))
-        null_is_listed = listed.agg(F.count_if(F.col(key).isNull()) > 0).scalar()
-        hits.append(F.col(mark).isNotNull() | (F.col(key).isNull() & null_is_listed))
-    flagged = enrich_many(rows.withColumns(probes), lookups)
-    return flagged.select(*rows.columns, reduce(or_, hits).alias("_is_listed"))
+    searches = [partial(dangling_keys, dimension, key) for dimension, key in dimensions]
+    marked = enrich_many(fact, run_concurrently(fact.sparkSession, searches))
+    misses = [F.col(key).isNull() | F.col(f"{key}_dangles") for _, key in dimensions]
+    unmatched = marked.where(reduce(or_, misses)).select(*fact.columns)
+    return enrich_many(materialize(unmatched), dimensions)
 
 
 def _salted_left_join(
@@ -83,20 +80,20 @@ def _salted_left_join(
     if not hot_left and not hot_right:
         return left.join(right, key, "left")
 
-    slices = shuffle_width(left.sparkSession)
-    right_is_sliced = F.col(key).isNotNull() & F.col(key).isin(hot_right)
-    left_is_sliced = ~right_is_sliced & (F.col(key).isNull() | F.col(key).isin(hot_left))
-
-    def salted(side: DataFrame, is_sliced: Column, is_copied: Column) -> DataFrame:
-        own_slice = F.when(is_sliced, salt(side.columns, slices)).otherwise(0)
-        every_slice = F.sequence(F.lit(0), F.lit(slices - 1))
-        targets = F.when(is_copied, every_slice).otherwise(F.array("_salt"))
-        return side.withColumn("_salt", own_slice).withColumn("_salt", F.explode(targets))
-
-    joined = salted(left, left_is_sliced, right_is_sliced).join(
-        salted(right, right_is_sliced, left_is_sliced).withColumn("_matched", F.lit(True)),
-        [key, "_salt"],
-        "left",
-    )
+    hot_left = [value for value in hot_left if value not in hot_right]
+    left = with_salt(left, key, sliced=hot_left, copied=hot_right)
+    right = with_salt(right, key, sliced=hot_right, copied=hot_left)
+    joined = left.join(right.withColumn("_matched", F.lit(True)), [key, SALT], "left")
     # A key that is hot on the right has matches, so a copy that found none met an empty slice.
-    return joined.where(F.col("_matched").isNotNull() | ~right_is_sliced).drop("_salt", "_matched")
+    return joined.where(F.col("_matched") | ~is_among(key, hot_right)).drop(SALT, "_matched")
+
+
+def _filter_by_keys(rows: DataFrame, key: str, keys: DataFrame, how: str) -> DataFrame:
+    listed = keys.toDF("_listed").distinct()
+    is_listed = F.col(key).eqNullSafe(F.col("_listed"))
+    hot = [] if fits_broadcast(listed) else hot_keys(rows, key)
+    if hot:
+        rows = with_salt(rows, key, sliced=hot, copied=[])
+        listed = with_salt(listed, "_listed", sliced=[], copied=hot).toDF("_listed", "_slice")
+        is_listed &= F.col(SALT) == F.col("_slice")
+    return rows.join(listed, is_listed, how).drop(SALT)

@@ -58,4 +58,5 @@ def number_rows(
         (of_earlier_ranges(total) + F.sum(F.coalesce(measure, F.lit(0))).over(so_far)).alias(total)
         for total, measure in running_totals.items()
     ]
-    return ranged.select((of_earlier_ranges("_rows") + in_range).alias(name), *rows.columns, *totals)
+    number = of_earlier_ranges("_rows") + in_range
+    return ranged.select(number.alias(name), *rows.columns, *totals)

@@ -10,19 +10,52 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
 MAX_HOT_KEYS = 1000
 
+SALT = "_salt"
+
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle feeds."""
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+    """The number of tasks that a shuffle feeds, before small ones are merged."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is under the size up to which this session broadcasts a join side."""
+    """Whether the table is under the size up to which this session broadcasts a join side.
+
+    PySpark has no accessor for the optimizer's size estimate, so it is read from the JVM.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= limit
 
 
+def hot_keys(rows: DataFrame, key: str) -> list[Any]:
+    """The keys, null included, that would each fill more than half of an average shuffle task.
+
+    They are estimated from a sample. That only decides how work is spread: a key that is missed
+    or listed needlessly gives the same result.
+    """
+    counts = (
+        rows.select(F.col(key).alias("key"))
+        .sample(SAMPLE_FRACTION, seed=0)
+        .rollup("key")
+        .agg(F.grouping("key").alias("is_total"), F.count("*").alias("rows"))
+        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .take(1 + MAX_HOT_KEYS)
+    )
+    if not counts:
+        return []
+    sample, *frequent = counts
+    threshold = max(sample.rows / (2 * shuffle_width(rows.sparkSession)), MIN_SAMPLED_ROWS)
+    return [count.key for count in frequent if count.rows >= threshold]
+
+
+def is_among(column: str, keys: Sequence[Any]) -> Column:
+    """Like ``Column.isin``, but null is a key like any other and the answer is never null."""
+    known = [key for key in keys if key is not None]
+    return F.when(F.col(column).isNull(), None in keys).otherwise(F.col(column).isin(known))
+
+
 def salt(columns: Sequence[str], slices: int) -> Column:
     """A number below ``slices`` that spreads rows evenly, also exact copies from different tasks.
 
@@ -32,13 +65,17 @@ def salt(columns: Sequence[str], slices: int) -> Column:
     return F.pmod(F.hash(*columns, F.spark_partition_id()), F.lit(slices))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The keys, null included, that would each fill more than half of an average shuffle task.
+def with_salt(rows: DataFrame, key: str, sliced: Sequence[Any], copied: Sequence[Any]) -> DataFrame:
+    """Prepare one side of a join by adding ``SALT`` as a second key.
 
-    They are estimated from a sample. That only decides how work is spread: a key that is missed
-    or listed needlessly gives the same result.
+    A row with one of the ``sliced`` keys goes to one slice of many, and a row with one of the
+    ``copied`` keys to every slice. The other side of the join swaps the two lists.
     """
-    counts = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    half_a_task = counts.agg(F.sum("count")).scalar() / (2 * shuffle_width(rows.sparkSession))
-    hot = counts.where(F.col("count") >= F.greatest(half_a_task, F.lit(MIN_SAMPLED_ROWS)))
-    return [row[key] for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    slices = shuffle_width(rows.sparkSession)
+    own_slice = F.when(is_among(key, sliced), salt(rows.columns, slices)).otherwise(0)
+    salted = rows.withColumn(SALT, own_slice)
+    if not copied:
+        return salted
+    every_slice = F.sequence(F.lit(0), F.lit(slices - 1))
+    targets = F.when(is_among(key, copied), every_slice).otherwise(F.array(SALT))
+    return salted.withColumn(SALT, F.explode(targets))

@@ -47,17 +47,20 @@ def running_total(periods: DataFrame, period: str, measure: str, name: str) -> D
 
 
 def versus_average(periods: DataFrame, key: str, measure: str, name: str) -> DataFrame:
-    """Add the key's truncated mean over its periods as ``name``, ``diff_avg`` and ``avg_change``."""
+    """Add the key's truncated mean as ``name``, then ``diff_avg`` and ``avg_change``."""
     of_key = Window.partitionBy(key)
+    mean = int_div(F.sum(measure).over(of_key), F.count(measure).over(of_key))
     return (
-        periods.withColumn(name, int_div(F.sum(measure).over(of_key), F.count(measure).over(of_key)))
+        periods.withColumn(name, mean)
         .withColumn("diff_avg", F.col(measure) - F.col(name))
         .withColumn("avg_change", _direction("diff_avg", "Above Avg", "Below Avg", "Avg"))
     )
 
 
-def versus_previous(periods: DataFrame, key: str, period: str, measure: str, name: str) -> DataFrame:
-    """Add the key's value in its previous row as ``name``, ``diff_prev`` and ``prev_change``."""
+def versus_previous(
+    periods: DataFrame, key: str, period: str, measure: str, name: str
+) -> DataFrame:
+    """Add the key's previous value as ``name``, then ``diff_prev`` and ``prev_change``."""
     return (
         periods.withColumn(name, F.lag(measure).over(Window.partitionBy(key).orderBy(period)))
         .withColumn("diff_prev", F.col(measure) - F.col(name))

@@ -47,12 +47,8 @@ def cumulative_sales(star: Star) -> DataFrame:
 def product_yearly_performance(star: Star) -> DataFrame:
     """Each product name's yearly sales against its own average and its previous year of sales."""
     return (
-        star.totals("sales_amount", "product_name", period="year")
-        .select(
-            F.year("order_date").alias("order_year"),
-            "product_name",
-            F.col("sales_amount").alias("current_sales"),
-        )
+        star.totals("product_name", period="year", current_sales=(F.sum, "sales_amount"))
+        .select(F.year("order_date").alias("order_year"), "product_name", "current_sales")
         .transform(summaries.versus_average, "product_name", "current_sales", "avg_sales")
         .transform(
             summaries.versus_previous, "product_name", "order_year", "current_sales", "prev_sales"
@@ -62,7 +58,7 @@ def product_yearly_performance(star: Star) -> DataFrame:
 
 def category_share(star: Star) -> DataFrame:
     """Each category's sales, and their share of all sales."""
-    sales = star.totals("sales_amount", "category").toDF("category", "total_sales")
+    sales = star.totals("category", total_sales=(F.sum, "sales_amount"))
     shares = summaries.share_of_total(sales, "total_sales", "overall_sales", "percentage_total")
     return summaries.largest_first(shares, "total_sales")
 
@@ -79,12 +75,14 @@ def customer_segments(star: Star, rule: SegmentRule = DEFAULT_SEGMENT_RULE) -> D
 
     Undated sales count as spend here but not in the customer report, so the two can differ.
     """
-    lifespan = months_crossed(F.min("order_date"), F.max("order_date"))
-    counts = (
-        star.lines("customer_key", "order_date", "sales_amount")
-        .groupBy("customer_key")
-        .agg(rule.segment(lifespan, F.sum("sales_amount")).alias("customer_segment"))
-        .groupBy("customer_segment")
-        .agg(F.count("customer_key").alias("total_customers"))
+    buyers = star.totals(
+        "customer_key",
+        spend=(F.sum, "sales_amount"),
+        first_order=(F.min, "order_date"),
+        last_order=(F.max, "order_date"),
+    )
+    segment = rule.segment(months_crossed("first_order", "last_order"), F.col("spend"))
+    counts = buyers.groupBy(segment.alias("customer_segment")).agg(
+        F.count("customer_key").alias("total_customers")
     )
     return summaries.largest_first(counts, "total_customers")

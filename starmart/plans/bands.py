@@ -14,6 +14,7 @@ class SegmentRule:
     vip_spend: int = 5000
 
     def segment(self, lifespan: Column, spend: Column) -> Column:
+        """One of ``SEGMENTS``. A customer whose lifespan or spend is unknown is new."""
         established = lifespan >= self.min_months
         return (
             F.when(established & (spend > self.vip_spend), "VIP")
@@ -35,6 +36,7 @@ class Bands:
     missing: str
 
     def label(self, column: str) -> Column:
+        """The label of the range that the column's value falls into."""
         value = F.col(column)
         labels = F.when(value.isNull(), self.missing)
         for highest, label in self.up_to.items():
@@ -52,5 +54,7 @@ COST_RANGES = Bands(
     {99: "below 100", 500: "100-500", 1000: "500-1000"}, above="above 1000", missing="above 1000"
 )
 REVENUE_BANDS = Bands(
-    {9_999: "Low-Performers", 50_000: "Mid-Range"}, above="High-Performers", missing="Low-Performers"
+    {9_999: "Low-Performers", 50_000: "Mid-Range"},
+    above="High-Performers",
+    missing="Low-Performers",
 )

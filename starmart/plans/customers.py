@@ -29,7 +29,7 @@ def purchase_history(sales: DataFrame, as_of: Column, *more: Column) -> DataFram
 
 
 def customer_revenue_concentration(sales: DataFrame) -> DataFrame:
-    """All customers with positive revenue, ranked, with the share that they and their betters hold."""
+    """All customers with positive revenue, ranked, with the running share of that revenue."""
     revenue = (
         sales.where(F.col("sls_cust_id").isNotNull())
         .groupBy("sls_cust_id")

@@ -118,24 +118,18 @@ def revenue_by_category(star: Star) -> DataFrame:
 
 def revenue_by_customer(star: Star) -> DataFrame:
     """Revenue from each buying customer, with their name."""
-    revenue = (
-        star.lines("customer_key", "sales_amount")
-        .groupBy("customer_key")
-        .agg(F.sum("sales_amount").alias("total_revenue"))
-        .join(star.dim_customers, "customer_key", "left")
-        .select("customer_key", "first_name", "last_name", "total_revenue")
-    )
+    revenue = _revenue_by(star, "customer_key", "first_name", "last_name")
     return largest_first(revenue, "total_revenue")
 
 
 def items_sold_by_country(star: Star) -> DataFrame:
     """Units sold, net of returns, by the customer's country."""
-    units = star.totals("quantity", "country").toDF("country", "total_sold_items")
+    units = star.totals("country", total_sold_items=(F.sum, "quantity"))
     return largest_first(units, "total_sold_items")
 
 
 def top_products(star: Star, n: int = 5) -> DataFrame:
-    """The ``n`` product names with the highest revenue, ranked. Sizes of an article share a name."""
+    """The ``n`` product names with the highest revenue, ranked. All sizes share one name."""
     best_first = [F.desc("total_revenue"), "product_name"]
     ranked = rank_top(_revenue_by(star, "product_name"), best_first, n, "rank_products")
     return ranked.orderBy("rank_products")
@@ -150,8 +144,8 @@ def _counted(rows: DataFrame, attribute: str, name: str) -> DataFrame:
     return largest_first(value_counts(rows, attribute, name=name), name)
 
 
-def _revenue_by(star: Star, attribute: str) -> DataFrame:
-    return star.totals("sales_amount", attribute).toDF(attribute, "total_revenue")
+def _revenue_by(star: Star, *attributes: str) -> DataFrame:
+    return star.totals(*attributes, total_revenue=(F.sum, "sales_amount"))
 
 
 def _measure_rows(star: Star, names: Sequence[str]) -> DataFrame:

@@ -59,12 +59,17 @@ CUSTOMER_ORDER = ("customer_id", "country", "gender", "birthdate")
 PRODUCT_ORDER = tuple(dict.fromkeys(["start_date", "product_number", *PRODUCT_COLUMNS]))
 
 
+def narrowed(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with those of the named columns that they have."""
+    return rows.select(*(name for name in rows.columns if name in columns))
+
+
 def _renamed(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     return rows.select(*columns.values()).toDF(*columns)
 
 
 def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """CRM customers with their ERP birthdate and country. The CRM's gender goes before the ERP's."""
+    """CRM customers with their ERP birthdate and country. The CRM's gender wins, if known."""
     number = F.col("cid").alias("cst_key")
     merged = enrich_many(
         customers,
@@ -83,13 +88,15 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     return _renamed(enrich(current, names, "cat_id"), PRODUCT_COLUMNS)
 
 
-def line_rows(sales: DataFrame) -> DataFrame:
+def line_rows(sales: DataFrame, normalize_product_key: bool = True) -> DataFrame:
     """Sales lines under their business names, still with natural keys.
 
     Sales spell product numbers with hyphens and cleansed products with underscores, so the sales
-    side is converted too; otherwise no hyphenated number would ever match.
+    side is converted too. Without ``normalize_product_key``, no hyphenated number ever matches.
     """
-    return _renamed(sales.withColumn("sls_prd_key", underscored("sls_prd_key")), LINE_COLUMNS)
+    if normalize_product_key:
+        sales = sales.withColumn("sls_prd_key", underscored("sls_prd_key"))
+    return _renamed(sales, LINE_COLUMNS)
 
 
 def dim_customers(rows: DataFrame) -> DataFrame:
@@ -107,20 +114,14 @@ def fact_sales(
     customers: DataFrame,
     products: DataFrame,
     columns: Sequence[str] = FACT_COLUMNS,
+    normalize_product_key: bool = True,
 ) -> DataFrame:
     """Match silver sales lines with both dimensions; unmatched lines stay, with null keys.
 
     A sale takes the current product version whatever its date. ``columns`` may name any column
     of the lines or of the dimensions; only those are carried through the joins.
     """
-
-    def needed(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.select(*(name for name in rows.columns if name in (*keys, *columns)))
-
-    return enrich_many(
-        needed(line_rows(sales), "product_number", "customer_id"),
-        [
-            (needed(products, "product_number"), "product_number"),
-            (needed(customers, "customer_id"), "customer_id"),
-        ],
-    ).select(*columns)
+    lines = narrowed(line_rows(sales, normalize_product_key), *SURROGATE_KEYS, *columns)
+    dimensions = {"product_number": products, "customer_id": customers}
+    lookups = [(narrowed(rows, key, *columns), key) for key, rows in dimensions.items()]
+    return enrich_many(lines, lookups).select(*columns)

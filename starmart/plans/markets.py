@@ -28,7 +28,7 @@ def sales_dashboard_cube(star: Star) -> DataFrame:
         "quantity",
     )
     return exact_cube(
-        materialize(lines.withColumn("order_year", F.year("order_date")).drop("order_date")),
+        lines.withColumn("order_year", F.year("order_date")),
         dimensions={
             "order_year": "all_years",
             "country": "all_countries",
@@ -58,7 +58,9 @@ def rolling_category_sales(star: Star) -> DataFrame:
     )
     trailing = Window.partitionBy("category").orderBy("day").rangeBetween(1 - TRAILING_DAYS, 0)
     year_to_date = Window.partitionBy("category", F.year("order_date")).orderBy("day")
-    mean_price = F.try_divide(F.sum("price_sum").over(trailing), F.sum("price_count").over(trailing))
+    mean_price = F.try_divide(
+        F.sum("price_sum").over(trailing), F.sum("price_count").over(trailing)
+    )
     return days.withColumns(
         {"sales_30d": F.sum("day_sales").over(trailing), "avg_price_30d": mean_price}
     ).select(

@@ -1,6 +1,8 @@
 """The warehouse's quality checks. Each returns its findings, so a clean table gives no rows."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +13,17 @@ from starmart.plans.silver import SALES_DATES, SALES_FIGURES, Layer
 from starmart.plans.star import Star
 from starmart.sources import feeds
 
+Check = Callable[[], DataFrame]
+
 # The dates that the checks accept. The birthdate floor is a year below the one in cleansing.
 DUE_DATE_RANGE = (date(1900, 1, 1), date(2050, 1, 1))
 BIRTHDATE_FLOOR = date(1924, 1, 1)
 
 # What is checked, by the name of the check.
-PRIMARY_KEYS = {"customer_id": (feeds.CUSTOMERS, "cst_id"), "product_id": (feeds.PRODUCTS, "prd_id")}
+PRIMARY_KEYS = {
+    "customer_id": (feeds.CUSTOMERS, "cst_id"),
+    "product_id": (feeds.PRODUCTS, "prd_id"),
+}
 UNPADDED_TEXT = {
     "customer_key_spaces": (feeds.CUSTOMERS, ["cst_key"]),
     "product_name_spaces": (feeds.PRODUCTS, ["prd_nm"]),
@@ -116,22 +123,22 @@ def fact_orphans(star: Star) -> DataFrame:
     return orphans(star.fact_sales, dimensions)
 
 
-def silver_checks(silver: Layer, raw_sales: DataFrame, as_of: date) -> dict[str, DataFrame]:
-    """The findings of the sixteen checks that follow a silver load, by name."""
+def silver_checks(silver: Layer, raw_sales: DataFrame, as_of: date) -> dict[str, Check]:
+    """The sixteen checks that follow a silver load, by name."""
     return {
-        **{check: primary_key(silver, check) for check in PRIMARY_KEYS},
-        **{check: padded_text(silver, check) for check in UNPADDED_TEXT},
-        **{check: domain(silver, check) for check in DOMAINS},
-        "product_cost": product_cost(silver(feeds.PRODUCTS)),
-        "product_date_order": product_date_order(silver(feeds.PRODUCTS)),
-        "raw_due_date": raw_due_date(raw_sales),
-        "sales_date_order": sales_date_order(silver(feeds.SALES)),
-        "sales_arithmetic": sales_arithmetic(silver(feeds.SALES)),
-        "birthdate_range": birthdate_range(silver(feeds.DEMOGRAPHICS), as_of),
+        **{check: partial(primary_key, silver, check) for check in PRIMARY_KEYS},
+        **{check: partial(padded_text, silver, check) for check in UNPADDED_TEXT},
+        **{check: partial(domain, silver, check) for check in DOMAINS},
+        "product_cost": partial(product_cost, silver(feeds.PRODUCTS)),
+        "product_date_order": partial(product_date_order, silver(feeds.PRODUCTS)),
+        "raw_due_date": partial(raw_due_date, raw_sales),
+        "sales_date_order": partial(sales_date_order, silver(feeds.SALES)),
+        "sales_arithmetic": partial(sales_arithmetic, silver(feeds.SALES)),
+        "birthdate_range": partial(birthdate_range, silver(feeds.DEMOGRAPHICS), as_of),
     }
 
 
-def gold_checks(star: Star) -> dict[str, DataFrame]:
-    """The findings of the checks on the star's keys, by name."""
-    repeated = {check: dimension_key(star, check) for check in DIMENSION_KEYS}
-    return {**repeated, "fact_orphans": fact_orphans(star)}
+def gold_checks(star: Star) -> dict[str, Check]:
+    """The checks on the star's keys, by name."""
+    repeated = {check: partial(dimension_key, star, check) for check in DIMENSION_KEYS}
+    return {**repeated, "fact_orphans": partial(fact_orphans, star)}

@@ -41,7 +41,7 @@ def layer_reconciliation(raw_sales: DataFrame, star: Star) -> DataFrame:
 
 
 def sales_repair_audit(raw_sales: DataFrame) -> DataFrame:
-    """A row for every sales value that cleansing replaced or discarded, for the source to correct."""
+    """Every sales value that cleansing replaced or discarded, for the source to correct."""
 
     def entry(column: str, is_changed: Column, clean_value: Column) -> Column:
         described = F.struct(
@@ -59,9 +59,10 @@ def sales_repair_audit(raw_sales: DataFrame) -> DataFrame:
         entry(name, F.col(f"raw.{name}").isNotNull() & F.col(name).isNull(), F.lit(None))
         for name in silver.SALES_DATES
     ]
+    entries = F.inline(F.array(*replaced, *discarded))
     return (
         silver.sales_with_raw(raw_sales)
-        .select("sls_ord_num", "sls_prd_key", "sls_cust_id", F.inline(F.array(replaced + discarded)))
+        .select("sls_ord_num", "sls_prd_key", "sls_cust_id", entries)
         .where(F.col("column_name").isNotNull())
     )
 

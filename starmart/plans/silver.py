@@ -139,5 +139,6 @@ def stored_columns(feed: feeds.Feed) -> dict[str, str]:
         columns = {"prd_id": "bigint", "cat_id": "string"} | columns
         columns |= {"prd_start_dt": "date", "prd_end_dt": "date"}
     if feed is feeds.SALES:
-        columns |= dict.fromkeys(SALES_DATES, "date") | {"sls_sales": "bigint", "sls_price": "bigint"}
+        columns |= dict.fromkeys(SALES_DATES, "date")
+        columns |= {"sls_sales": "bigint", "sls_price": "bigint"}
     return columns | {LOAD_TIME: "timestamp_ntz"}

@@ -1,24 +1,29 @@
 """The star schema as analyses see it, whether it has been stored or is derived on demand."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import Lookup, enrich_many
+from starmart.concurrency import run_concurrently
+from starmart.operators.checks import repeated_values
+from starmart.operators.joins import Lookup, enrich_many, with_key_in
+from starmart.operators.skew import fits_broadcast
 from starmart.plans import gold
 from starmart.plans.silver import Layer
-from starmart.session import run_concurrently
 from starmart.sources import feeds
 from starmart.storage.scratch import materialize
 
+# An aggregate that can be applied to its own results (sum, min or max), and its fact column.
+Figure = tuple[Callable[[str], Column], str]
+
 
 class Star(ABC):
     """The sales fact and its two dimensions.
 
-    ``customers`` and ``products`` are the dimensions' rows for analyses that need no surrogate key.
+    ``customers`` and ``products`` are the dimensions' rows, for analyses that need no key.
     """
 
     dim_customers: DataFrame
@@ -27,28 +32,42 @@ class Star(ABC):
     customers: DataFrame
     products: DataFrame
 
-    @abstractmethod
     def lines(self, *columns: str) -> DataFrame:
         """One row per fact row, with the named columns of the fact and of its dimensions."""
+        sales, lookups = self._tables(columns)
+        return enrich_many(sales, lookups).select(*columns)
 
-    @abstractmethod
-    def totals(self, measure: str, attribute: str, period: str | None = None) -> DataFrame:
-        """Sum a fact column for each value of a dimension column. Unmatched rows sum under null.
+    def totals(self, *attributes: str, period: str | None = None, **figures: Figure) -> DataFrame:
+        """Aggregate the fact by columns of one dimension. Unmatched rows fall under null.
 
-        With a ``period`` such as ``"year"``, there is a sum for each period too, whose first day
+        With a ``period`` such as ``"year"``, there is a row for each period too, whose first day
         is given as ``order_date``, and undated rows are left out.
-        """
-
-
-def _in_periods(lines: DataFrame, period: str | None) -> DataFrame:
-    if period is None:
-        return lines.drop("order_date")
-    dated = lines.where(F.col("order_date").isNotNull())
-    return dated.withColumn("order_date", F.trunc("order_date", period))
 
+        The fact is aggregated by the dimension's key before the two meet, so that join is small
+        and has no hot key.
+        """
+        dates = ["order_date"] if period else []
+        sales, lookups = self._tables({*attributes, *dates, *(of for _, of in figures.values())})
+        describing = [(rows, key) for rows, key in lookups if rows.columns != [key]]
+        multiplying = [(rows, key) for rows, key in lookups if rows.columns == [key]]
+
+        lines = enrich_many(sales, multiplying)
+        if period:
+            dated = lines.where(F.col("order_date").isNotNull())
+            lines = dated.withColumn("order_date", F.trunc("order_date", period))
+        grain = {*attributes, *dates, *(key for _, key in describing)}
+        subtotals = lines.groupBy(*(name for name in lines.columns if name in grain)).agg(
+            *(aggregate(column).alias(name) for name, (aggregate, column) in figures.items())
+        )
+        return (
+            enrich_many(subtotals, describing, aggregated=True)
+            .groupBy(*attributes, *dates)
+            .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in figures.items()))
+        )
 
-def _summed(rows: DataFrame, measure: str) -> DataFrame:
-    return rows.groupBy(*rows.drop(measure).columns).agg(F.sum(measure).alias(measure))
+    @abstractmethod
+    def _tables(self, columns: Collection[str]) -> tuple[DataFrame, list[Lookup]]:
+        """Sales rows, and the lookups that turn them into the fact rows with these columns."""
 
 
 class StoredStar(Star):
@@ -59,27 +78,14 @@ class StoredStar(Star):
         self.dim_products = self.products = dim_products
         self.fact_sales = fact_sales.select(*gold.FACT_COLUMNS)
 
-    def lines(self, *columns: str) -> DataFrame:
-        lookups = self._lookups(columns)
-        carried = {*columns, *(key for _, key in lookups)}
-        fact = self.fact_sales.select(*(name for name in gold.FACT_COLUMNS if name in carried))
-        return enrich_many(fact, lookups).select(*columns)
-
-    def totals(self, measure: str, attribute: str, period: str | None = None) -> DataFrame:
-        # Summing by key first leaves the join a row per key and period, so no key is hot.
-        [(dimension, key)] = self._lookups([attribute])
-        fact = _in_periods(self.fact_sales.select(key, "order_date", measure), period)
-        by_key = _summed(fact, measure)
-        described = by_key.join(dimension, key, "left").select(attribute, *by_key.columns[1:])
-        return _summed(described, measure)
-
-    def _lookups(self, columns: Sequence[str]) -> list[Lookup]:
+    def _tables(self, columns: Collection[str]) -> tuple[DataFrame, list[Lookup]]:
         dimensions = {"product_key": self.dim_products, "customer_key": self.dim_customers}
-        return [
-            (dimension.select(key, *wanted), key)
+        lookups = [
+            (gold.narrowed(dimension, key, *columns), key)
             for key, dimension in dimensions.items()
-            if (wanted := [name for name in dimension.columns if name in columns and name != key])
+            if any(name != key and name in columns for name in dimension.columns)
         ]
+        return gold.narrowed(self.fact_sales, *columns, *(key for _, key in lookups)), lookups
 
 
 class DerivedStar(Star):
@@ -113,25 +119,36 @@ class DerivedStar(Star):
     def fact_sales(self) -> DataFrame:
         return self.lines(*gold.FACT_COLUMNS)
 
-    def lines(self, *columns: str) -> DataFrame:
-        # Both dimensions are stored first, because their true size decides how they are joined.
-        def stored(rows: DataFrame, key: str) -> DataFrame:
-            return materialize(rows.select(*(c for c in rows.columns if c in (key, *columns))))
+    def _tables(self, columns: Collection[str]) -> tuple[DataFrame, list[Lookup]]:
+        def sales() -> DataFrame:
+            lines = gold.line_rows(self._silver(feeds.SALES))
+            return gold.narrowed(lines, *gold.SURROGATE_KEYS, *columns)
 
-        def customers() -> DataFrame:
-            keyed = "customer_key" in columns
-            return self.dim_customers if keyed else stored(self.customers, "customer_id")
+        def products() -> Lookup:
+            if "product_key" in columns:
+                return _lookup(self.dim_products, "product_number", columns)
+            return _stored_lookup(self.products, "product_number", columns)
 
-        def products() -> DataFrame:
-            keyed = "product_key" in columns
-            return self.dim_products if keyed else stored(self.products, "product_number")
+        def customers() -> Lookup:
+            if "customer_key" in columns:
+                return _lookup(self.dim_customers, "customer_id", columns)
+            return _stored_lookup(self.customers, "customer_id", columns)
 
-        def sales() -> DataFrame:
-            return self._silver(feeds.SALES)
+        lines, *lookups = run_concurrently(self._spark, [sales, products, customers])
+        return lines, lookups
 
-        inputs = run_concurrently(self._spark, lambda build: build(), [sales, customers, products])
-        return gold.fact_sales(*inputs, columns)
 
-    def totals(self, measure: str, attribute: str, period: str | None = None) -> DataFrame:
-        dates = ["order_date"] if period else []
-        return _summed(_in_periods(self.lines(attribute, *dates, measure), period), measure)
+def _lookup(dimension: DataFrame, key: str, columns: Collection[str]) -> Lookup:
+    return gold.narrowed(dimension, key, *columns), key
+
+
+def _stored_lookup(dimension: DataFrame, key: str, columns: Collection[str]) -> Lookup:
+    """Store what is needed of a dimension, because its true size decides how it is joined.
+
+    A dimension of which no column is asked still multiplies the sales of its repeated keys. The
+    rows of those keys are then enough, and they are often few enough to spare the fact a shuffle.
+    """
+    rows = materialize(gold.narrowed(dimension, key, *columns))
+    if rows.columns == [key] and not fits_broadcast(rows):
+        rows = materialize(with_key_in(rows, key, repeated_values(rows, key).select(key)))
+    return rows, key

@@ -107,5 +107,6 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every raw column, to tell keys, codes and measures apart."""
     bronze = bronze_of(spark, data_dir)
     return stack(
-        labelled(profiling.column_cardinality(bronze(feed)), table_name=feed.table) for feed in FEEDS
+        labelled(profiling.column_cardinality(bronze(feed)), table_name=feed.table)
+        for feed in FEEDS
     )

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs.bronze import QUARANTINE, QUARANTINE_TABLE, load_bronze
+from starmart.jobs.bronze import load_bronze
 from starmart.jobs.gold import REPORTS, STAR_OBJECTS
 from starmart.jobs.runs import LoadRun
 from starmart.operators.summaries import stack
@@ -14,15 +14,17 @@ from starmart.queries.inputs import EXTRACT_DATE
 from starmart.sources import feeds
 from starmart.sources.archive import archived_lines
 from starmart.sources.csv_files import parse_lines, rejected_lines
-from starmart.sources.extract import Extract
+from starmart.sources.extract import ARCHIVE_TABLE, Extract
+
+ARCHIVE_QUARANTINE = f"quarantine.{ARCHIVE_TABLE}"
 
 
 def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every archived line that does not fit its feed's schema, with the reason."""
     archive, warehouse = Extract(spark, data_dir).archive(), inputs.empty_warehouse(spark)
     parsed = (parse_lines(archived_lines(archive, feed), feed) for feed in feeds.FEEDS)
-    warehouse.replace(QUARANTINE, stack(map(rejected_lines, parsed)), QUARANTINE_TABLE.part_by)
-    return warehouse.published(QUARANTINE)
+    warehouse.replace(ARCHIVE_QUARANTINE, stack(map(rejected_lines, parsed)))
+    return warehouse.published(ARCHIVE_QUARANTINE)
 
 
 def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:

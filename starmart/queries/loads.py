@@ -1,7 +1,7 @@
 """Whole loads, their recovery, and descriptions of the warehouse that they leave."""
 
 from contextlib import suppress
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from starmart.jobs import bronze, gold, inventory, refresh, silver, suites
 from starmart.jobs.runs import LoadRejected, LoadRun, LoadStopped, last_audit
 from starmart.operators.summaries import labelled, stack
+from starmart.plans.reports import report_customers
 from starmart.plans.silver import LOAD_TIME
 from starmart.queries import inputs
 from starmart.queries.inputs import EXTRACT_DATE
 from starmart.sources.archive import archived_lines
 from starmart.sources.extract import Extract
-from starmart.sources.feeds import FEEDS
+from starmart.sources.feeds import CUSTOMERS, FEEDS, LOCATIONS
 from starmart.storage.scratch import materialize
 from starmart.storage.warehouse import Warehouse
 
+EXTRACT_TIME = datetime.fromisoformat(EXTRACT_DATE.isoformat())
+
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Rebuild and check all three layers from the CSV feeds; one row for each of the 17 objects."""
@@ -111,6 +114,43 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver customers after a reload: the extract's take the place of the archived ones."""
+    extract, warehouse = Extract(spark, data_dir), inputs.empty_warehouse(spark)
+    first_load, archived = LoadRun.start(warehouse), partial(archived_lines, extract.archive())
+    bronze.load_lines(first_load, archived, max_errors=None, tables=[CUSTOMERS])
+    silver.load_silver(first_load, EXTRACT_DATE, [CUSTOMERS])
+
+    bronze.attach_extract(warehouse, extract, [CUSTOMERS])
+    silver.load_silver(LoadRun.start(warehouse), EXTRACT_DATE, [CUSTOMERS])
+    return warehouse.published(CUSTOMERS.silver).drop(LOAD_TIME)
+
+
+def load_stamp(spark: SparkSession, data_dir: str, loaded_at: datetime = EXTRACT_TIME) -> DataFrame:
+    """Silver locations as they are stored, each row stamped with the given load time."""
+    warehouse = inputs.empty_warehouse(spark)
+    bronze.attach_extract(warehouse, Extract(spark, data_dir), [LOCATIONS])
+    silver.load_silver(LoadRun.start(warehouse), EXTRACT_DATE, [LOCATIONS], loaded_at)
+    return warehouse.published(LOCATIONS.silver)
+
+
+def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and sales per segment and age group, from an analyst's view of the report."""
+    warehouse = inputs.empty_warehouse(spark)
+    report = report_customers(inputs.star_of(spark, data_dir), EXTRACT_DATE)
+    warehouse.replace("gold.report_customers", report)
+
+    layer = warehouse.catalog.sql_name("gold")
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {layer}.segment_sales AS
+        SELECT customer_segment, age_group,
+            count(customer_key) AS total_customers, sum(total_sales) AS total_sales
+        FROM {layer}.report_customers
+        GROUP BY customer_segment, age_group
+    """)
+    return warehouse.published("gold.segment_sales")
+
+
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table and view of the built warehouse, with its width and row count."""
     return inventory.table_inventory(inputs.full_warehouse(spark, data_dir))

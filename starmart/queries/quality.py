@@ -28,7 +28,8 @@ def silver_quality_suite(
 
 def gold_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star, run its six checks and store their findings; one row per check."""
-    return suites.check_gold(inputs.full_warehouse(spark, data_dir, STAR_OBJECTS))
+    warehouse = inputs.gold_warehouse(spark, data_dir, STAR_OBJECTS)
+    return suites.check_gold(warehouse, sales_of(spark, data_dir))
 
 
 def dq_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,9 @@ def dq_untrimmed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer numbers, product names and category texts that keep stray spaces in silver."""
     silver = silver_of(spark, data_dir)
     values = stack(
-        labelled(silver(feed).unpivot([], columns, "column_name", "found_value"), table_name=feed.table)
+        silver(feed)
+        .unpivot([], columns, "column_name", "found_value")
+        .transform(labelled, table_name=feed.table)
         for feed, columns in quality.UNPADDED_TEXT.values()
     )
     return checks.value_counts(values.where(checks.is_padded("found_value")), *values.columns)
@@ -96,9 +99,11 @@ def dq_sales_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_birthdate_range(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
     """Implausible birthdates, before and after cleansing."""
-    return _in_both_layers(
-        spark, data_dir, lambda layer: quality.birthdate_range(layer(DEMOGRAPHICS), as_of), as_of=as_of
-    )
+
+    def findings(layer: Layer) -> DataFrame:
+        return quality.birthdate_range(layer(DEMOGRAPHICS), as_of)
+
+    return _in_both_layers(spark, data_dir, findings, as_of=as_of)
 
 
 def dq_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +169,16 @@ def dq_country_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.orderBy("layer", "cntry")
 
 
+def dq_dim_customer_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surrogate keys that the customer dimension repeats; a sound dimension has none."""
+    return quality.dimension_key(star_of(spark, data_dir), "customer_key_unique")
+
+
+def dq_dim_product_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surrogate keys that the product dimension repeats; a sound dimension has none."""
+    return quality.dimension_key(star_of(spark, data_dir), "product_key_unique")
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and revenue per month in bronze, silver and gold, side by side."""
     raw_sales = bronze_of(spark, data_dir)(SALES)

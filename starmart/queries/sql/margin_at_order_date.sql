@@ -4,7 +4,8 @@ SELECT product_number, year(sls_order_dt)::INTEGER AS order_year, count(*) AS li
     coalesce(sum(sls_quantity::BIGINT * unit_cost) FILTER (is_costed), 0)::BIGINT AS total_cost,
     revenue - total_cost AS margin
 FROM (
-    SELECT *, unit_cost IS NOT NULL AND sls_sales IS NOT NULL AND sls_quantity IS NOT NULL AS is_costed
+    SELECT *,
+        unit_cost IS NOT NULL AND sls_sales IS NOT NULL AND sls_quantity IS NOT NULL AS is_costed
     FROM (
         SELECT *, (
             SELECT prd_cost

@@ -1,4 +1,5 @@
-SELECT year(order_date)::INTEGER AS order_year, date_trunc('month', order_date)::DATE AS order_month,
+SELECT year(order_date)::INTEGER AS order_year,
+    date_trunc('month', order_date)::DATE AS order_month,
     sum(sales_amount)::BIGINT AS total_sales, count(DISTINCT customer_key) AS total_customers,
     sum(quantity)::BIGINT AS total_quantity
 FROM fact_sales

@@ -1,4 +1,5 @@
-SELECT sls_ord_num, sls_prd_key, sls_cust_id, column_name, raw_value::BIGINT AS raw_value, clean_value
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, column_name,
+    raw_value::BIGINT AS raw_value, clean_value
 FROM sales_with_raw, LATERAL (VALUES
     ('sls_sales', raw.sls_sales, sls_sales, sls_sales IS DISTINCT FROM raw.sls_sales),
     ('sls_price', raw.sls_price, sls_price, sls_price IS DISTINCT FROM raw.sls_price),

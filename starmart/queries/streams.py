@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs.gold import FACT
+from starmart.jobs.gold import DIMENSIONS, FACT
 from starmart.plans.silver import LOAD_TIME
 from starmart.queries.inputs import csv_files_of, empty_warehouse, gold_warehouse
 from starmart.sources.csv_files import stream_lines
@@ -22,7 +22,7 @@ def stream_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact, from arriving lines that are matched with the published dimensions."""
-    warehouse = gold_warehouse(spark, data_dir, ["dim_customers", "dim_products"])
+    warehouse = gold_warehouse(spark, data_dir, DIMENSIONS)
     drain(sales.extend_fact(Extract(spark, data_dir).stream(SALES), warehouse))
     return warehouse.published(FACT)
 

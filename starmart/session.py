@@ -1,25 +1,22 @@
-"""Creating a Spark session, and two small conveniences for working with one."""
+"""Creating a Spark session, and handing it a few records of the application's own."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from collections.abc import Iterable, Mapping
+from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-MAX_CONCURRENT_JOBS = 8
-
-# For unattended jobs. Results never depend on these settings.
+# For unattended jobs. They affect speed only; results never depend on them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins the fact without sorting it, if each partition of the dimension proves this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Writes the few parts of the fact, or a feed and its rejects, without sorting by part first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -31,18 +28,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("starmart").config(map=merged).getOrCreate()
 
 
-def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run an independent Spark action per item, so that small jobs fill the gaps of large ones.
-
-    Results keep the order of ``items``. Every action runs to its end before an error is raised.
-    """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in started]
-
-
 def small_table(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str
 ) -> DataFrame:

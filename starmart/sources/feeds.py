@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True, eq=False)
 class Feed:
-    """A source table: its name in bronze and silver, how its files begin, and its typed fields."""
+    """A source table: its name in each layer, how its files begin, and its typed fields."""
 
     table: str
     file_stem: str
@@ -24,6 +24,10 @@ class Feed:
     def silver(self) -> str:
         return f"silver.{self.table}"
 
+    @property
+    def quarantine(self) -> str:
+        return f"quarantine.{self.table}"
+
 
 # Table names, file names and fields, in the order in which the source systems export them.
 CUSTOMERS = Feed(

@@ -8,7 +8,7 @@ Altering that view switches all of them at once.
 """
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +32,10 @@ def _flat(name: str) -> str:
     return name.replace(".", "_")
 
 
+def _partition(folder: str) -> str:
+    return f"PARTITION (_folder = '{_digest(folder)}')"
+
+
 def _needs_view(name: str, table: Table) -> bool:
     in_pieces = table.part_by is not None or len(table.folders) > 1
     return in_pieces or name.startswith(f"{SWITCHED_LAYER}.")
@@ -50,6 +54,7 @@ class Catalog:
         self._shown: dict[str, Table] = {}
 
     def sql_name(self, name: str) -> str:
+        """What a layer or a ``layer.table`` is called in SQL."""
         return self._prefix + name
 
     def create_layer(self, layer: str) -> None:
@@ -88,6 +93,13 @@ class Catalog:
             if not entry.isTemporary
         }
 
+    def forget(self, name: str, folders: Sequence[str]) -> None:
+        """Take folders that a view no longer shows out of the catalog. Their files stay."""
+        store = self.sql_name(f"store.{_flat(name)}")
+        if folders and self._spark.catalog.tableExists(store):
+            partitions = ", ".join(map(_partition, folders))
+            self._spark.sql(f"ALTER TABLE {store} DROP IF EXISTS {partitions}")
+
     def _point_table(self, name: str, table: Table) -> None:
         location = f"LOCATION {_quoted(next(iter(table.folders), self._empty_folder))}"
         if not self._declare("TABLE", name, f"({table.ddl}) USING parquet", location):
@@ -100,7 +112,7 @@ class Catalog:
         former = self._shown.get(name)
         known = former.folders if former and _needs_view(name, former) and not created else {}
         partitions = " ".join(
-            f"PARTITION (_folder = '{_digest(folder)}') LOCATION {_quoted(folder)}"
+            f"{_partition(folder)} LOCATION {_quoted(folder)}"
             for folder in table.folders
             if folder not in known
         )

@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,40 +14,46 @@ class Files:
         self._path = self._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def _locate(self, path: str):
+    def locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """The Hadoop ``FileSystem`` and ``Path`` of a path."""
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
     def absolute(self, path: str) -> str:
         """The path with its scheme, so that it means the same in every process."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.makeQualified(location).toString()
 
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder is missing."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        system, location = self.locate(folder)
+        return system.getContentSummary(location).getLength()
+
     def make_folder(self, folder: str) -> None:
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         system.mkdirs(location)
 
     def make_temporary_folder(self, parent: str, prefix: str) -> str:
         """Create a new, uniquely named folder that is removed when the application ends."""
         folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         system.mkdirs(location)
         system.deleteOnExit(location)
         return self.absolute(folder)
 
     def read_text(self, path: str) -> str:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -55,7 +62,7 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         unfinished = self._path(f"{path}.{uuid.uuid4().hex}.tmp")
         stream = system.create(unfinished, False)
         try:

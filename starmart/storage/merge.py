@@ -11,23 +11,25 @@ DEFAULT_BUCKETS = 16
 
 
 def by_month(column: str) -> str:
-    """Layout with one part per calendar month of a date column."""
-    return f"coalesce(string(trunc({column}, 'month')), 'undated')"
+    """Layout with one part, ``yyyymm``, per month of a date column, and part 0 for no date."""
+    return f"coalesce(year({column}) * 100 + month({column}), 0)"
 
 
 def by_bucket(column: str, buckets: int) -> str:
     """Layout with a fixed number of parts, chosen by the hash of a key."""
-    return f"string(pmod(xxhash64({column}), {buckets}))"
+    return f"pmod(xxhash64({column}), {buckets})"
 
 
-def _gathered(rows: DataFrame, part_by: str) -> DataFrame:
+def gathered(rows: DataFrame, part_by: str | None) -> DataFrame:
     """Bring each part's rows together into full-sized files; Spark splits oversized parts."""
+    if part_by is None:
+        return rows.hint("rebalance")
     return rows.withColumn("_part", F.expr(part_by)).hint("rebalance", "_part").drop("_part")
 
 
 def stage_in_parts(warehouse: Warehouse, name: str, rows: DataFrame, part_by: str) -> Table:
     """Stage a whole table in a layout that later merges can rewrite part by part."""
-    return warehouse.stage(name, _gathered(rows, part_by), part_by)
+    return warehouse.stage(name, gathered(rows, part_by), part_by)
 
 
 def stage_merge(
@@ -42,16 +44,16 @@ def stage_merge(
     if stored.part_by is None:
         raise ValueError(f"{name} is not stored in parts, so it can only be replaced whole")
     if not stored.folders:
-        return warehouse.stage_append(name, _gathered(rows, stored.part_by))
+        return warehouse.stage_append(name, gathered(rows, stored.part_by))
 
     keys = rows.select(key) if replaced is None else replaced
     part = F.expr(stored.part_by).alias("part")
     located = stored.scan(warehouse.spark).select(F.col(key).alias("key"), part)
     parts = with_key_in(located, "key", keys).select("part").union(rows.select(part))
-    touched = {row.part for row in parts.distinct().collect()}
+    touched = {str(row.part) for row in parts.distinct().collect()}
     if not touched:
         return stored
 
     staying = without_key_in(stored.only(touched).scan(warehouse.spark), key, keys)
-    merged = _gathered(staying.unionByName(rows), stored.part_by)
+    merged = gathered(staying.unionByName(rows), stored.part_by)
     return warehouse.stage_append(name, merged, replacing=touched)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +24,6 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@cache
-def _application_folder(application_id: str, parent: str) -> str:
-    files = Files(SparkSession.active())
-    return files.make_temporary_folder(parent, f"starmart-{application_id}-")
-
-
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in a folder that this application creates, and removes when it ends."""
     folder = _application_folder(spark.sparkContext.applicationId, shared_folder(spark))
@@ -40,7 +36,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. Unlike a checkpoint, the table can be read column
     by column, and it tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
+    return _written(rows, scratch_path(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for applications that never end: the table is removed after the block."""
+    path = scratch_path(rows.sparkSession)
+    try:
+        yield _written(rows, path)
+    finally:
+        system, location = Files(rows.sparkSession).locate(path)
+        system.delete(location, True)
+
+
+@cache
+def _application_folder(application_id: str, parent: str) -> str:
+    files = Files(SparkSession.active())
+    return files.make_temporary_folder(parent, f"starmart-{application_id}-")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -19,8 +19,9 @@ class Table:
             analysts do not see.
         folders: the part that each folder belongs to. A part is the unit that is rewritten when
             some of its rows change.
-        part_by: SQL expression that gives a row's part as a plain, non-null name, such as
-            ``2025-03-01``; None for a table that is only ever replaced whole or appended to.
+        part_by: SQL expression that gives a row's part as a number or a plain name, never null.
+            Numbers are quicker to sort by. None for a table that is only ever replaced whole or
+            appended to.
     """
 
     columns: Mapping[str, str]
@@ -45,6 +46,7 @@ class Table:
         return replace(self, folders=kept)
 
     def without(self, parts: Collection[str]) -> "Table":
+        """The table with the given parts left out."""
         return self.only(self.parts.difference(parts))
 
     def plus(self, other: "Table") -> "Table":
@@ -54,9 +56,11 @@ class Table:
         return replace(self, folders={**self.folders, **other.folders})
 
     def parts_changed_since(self, earlier: "Table") -> set[str]:
+        """The parts that have gained or lost a folder."""
         return {part for _, part in self.folders.items() ^ earlier.folders.items()}
 
     def scan(self, spark: SparkSession) -> DataFrame:
+        """The table's rows, read with its declared columns."""
         if not self.folders:
             return small_table(spark, [], self.ddl)
         return spark.read.schema(self.ddl).parquet(*self.folders)

@@ -68,6 +68,7 @@ class Warehouse:
             return self._latest
 
     def table(self, name: str, release: Release | None = None) -> Table:
+        """A table's columns and folders in a release, by default the latest."""
         tables = (release or self.latest()).tables
         if name not in tables:
             raise LookupError(f"{name} has not been published in {self.root}")
@@ -104,8 +105,11 @@ class Warehouse:
         return table, written.get["rows"]
 
     def stage_append(self, name: str, rows: DataFrame, replacing: Collection[str] = ()) -> Table:
-        """Stage a published table with ``rows`` added and the parts in ``replacing`` left out."""
-        stored = self.table(name)
+        """Stage a table with ``rows`` added and the parts in ``replacing`` left out.
+
+        A table that does not exist yet starts with these rows.
+        """
+        stored = self.latest().tables.get(name, Table(dict(rows.dtypes)))
         return stored.without(replacing).plus(self.stage(name, rows, stored.part_by))
 
     def publish(
@@ -132,24 +136,6 @@ class Warehouse:
             if missing:
                 self.publish(missing)
 
-    def superseded_folders(self, keep_releases: int) -> list[str]:
-        """The warehouse's own folders that only releases before the last ``keep_releases`` use.
-
-        The warehouse never deletes anything; this is the list for a retention job.
-        """
-        last = self.latest().number
-        last_use = {
-            folder: number
-            for number in range(1, last + 1)
-            for table in self.release(number).tables.values()
-            for folder in table.folders
-        }
-        return sorted(
-            folder
-            for folder, number in last_use.items()
-            if number <= last - max(keep_releases, 1) and folder.startswith(f"{self.root}/")
-        )
-
     def _release_path(self, number: int) -> str:
         return f"{self.root}/_releases/{number:010d}.json"
 

@@ -1,16 +1,19 @@
 """Streaming jobs on sales lines. They apply the same rules as the batch loads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starmart.concurrency import run_concurrently
 from starmart.functions.dates import month_start
-from starmart.jobs.bronze import QUARANTINE, QUARANTINE_TABLE, stage_parsed
-from starmart.jobs.gold import FACT, FACT_PARTS, storable_fact
+from starmart.jobs.bronze import stage_parsed
+from starmart.jobs.gold import FACT, FACT_PARTS, with_published_keys
 from starmart.jobs.silver import define_silver
 from starmart.operators.skew import salt
 from starmart.plans import quality, silver
-from starmart.sources.csv_files import parse_lines
+from starmart.sources.csv_files import REJECT_COLUMNS, parse_lines
 from starmart.sources.feeds import SALES
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Warehouse
@@ -24,34 +27,29 @@ BUYER_SLICES = 16
 
 
 def ingest_sales_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append arriving CSV lines to silver sales, cleansed and stamped, or else to the quarantine."""
+    """Append arriving CSV lines to silver sales, cleansed and stamped, or to the quarantine."""
     define_silver(warehouse, [SALES])
-    warehouse.define({QUARANTINE: QUARANTINE_TABLE})
+    warehouse.define({SALES.quarantine: Table(dict.fromkeys(REJECT_COLUMNS, "string"))})
 
     def stage(parsed: DataFrame) -> dict[str, Table]:
         cleansed = silver.with_load_time(silver.sales(parsed))
         accepted, rejected = stage_parsed(warehouse, SALES.silver, cleansed)
         return {
             SALES.silver: warehouse.table(SALES.silver).plus(accepted),
-            QUARANTINE: warehouse.table(QUARANTINE).plus(rejected),
+            SALES.quarantine: warehouse.table(SALES.quarantine).plus(rejected),
         }
 
     return publish_batches(parse_lines(lines, SALES), warehouse, SALES.silver, stage)
 
 
 def extend_fact(raw_sales: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append arriving lines to the fact, with their keys in the dimensions published at the time."""
-
-    def fact_rows(sales: DataFrame) -> DataFrame:
-        release = warehouse.latest()
-        dimensions = (warehouse.read(f"gold.dim_{n}", release) for n in ("customers", "products"))
-        return storable_fact(sales, *dimensions)
-
+    """Append arriving lines to the fact, with their keys in the dimensions published by then."""
     no_sales = Table(silver.stored_columns(SALES)).scan(warehouse.spark)
-    warehouse.define({FACT: Table(dict(fact_rows(no_sales).dtypes), part_by=FACT_PARTS)})
+    columns = dict(with_published_keys(warehouse, no_sales).dtypes)
+    warehouse.define({FACT: Table(columns, part_by=FACT_PARTS)})
 
     def stage(sales: DataFrame) -> dict[str, Table]:
-        return {FACT: warehouse.stage_append(FACT, fact_rows(sales))}
+        return {FACT: warehouse.stage_append(FACT, with_published_keys(warehouse, sales))}
 
     return publish_batches(silver.sales(raw_sales), warehouse, FACT, stage)
 
@@ -126,9 +124,10 @@ def monitor_sales_quality(raw_sales: DataFrame, warehouse: Warehouse) -> DataStr
             .groupBy("order_date")
             .agg(*(F.sum(name).alias(name) for name in counts))
         )
-        return {
-            DAILY_VIOLATIONS: warehouse.stage(DAILY_VIOLATIONS, days),
-            OFFENDING_LINES: warehouse.stage_append(OFFENDING_LINES, lines.where(is_bad)),
+        writes = {
+            DAILY_VIOLATIONS: partial(warehouse.stage, DAILY_VIOLATIONS, days),
+            OFFENDING_LINES: partial(warehouse.stage_append, OFFENDING_LINES, lines.where(is_bad)),
         }
+        return dict(zip(writes, run_concurrently(warehouse.spark, writes.values()), strict=True))
 
     return publish_batches(checked, warehouse, DAILY_VIOLATIONS, stage)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.storage.merge import by_bucket, stage_merge
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialized
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Warehouse
 
@@ -21,7 +21,7 @@ def publish_batches(
     """Publish the tables that ``stage`` makes of each batch, in one release with the batch's id.
 
     After a stop, Spark runs its last unconfirmed batch again, and the id shows whether that batch
-    had been published. The checkpoint lies in the warehouse, under ``name``, to stay with its tables.
+    had been published. The checkpoint lies in the warehouse, under ``name``, with its tables.
     """
     last_batch = f"stream {name}"
 
@@ -46,7 +46,8 @@ def upsert_batches(
     warehouse.define({table: Table(dict(updates.dtypes), part_by=by_bucket(key, buckets))})
 
     def stage(batch: DataFrame) -> dict[str, Table]:
-        return {table: stage_merge(warehouse, table, materialize(batch), key)}
+        with materialized(batch) as changed:
+            return {table: stage_merge(warehouse, table, changed, key)}
 
     return publish_batches(updates, warehouse, table, stage, output_mode="update")
 

@@ -5,7 +5,15 @@ from datetime import date, datetime
 import pytest
 
 from starmart.plans import gold, quality, silver
-from starmart.sources.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES
+from starmart.sources.feeds import (
+    CATEGORIES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    FEEDS,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+)
 from tests.support import assert_same_rows, settings, table
 
 AS_OF = date(2002, 1, 1)
@@ -126,8 +134,10 @@ def test_a_repeated_erp_id_multiplies_the_customer_and_their_sales(spark):
         )
     )
     lines = [("A", "XY-1", 5, 0, 0, 0, 1, 1, 1), ("B", "xy-1", 404, 0, 0, 0, 1, 1, 1)]
+    sales = silver.sales(table(spark, SALES.ddl, lines))
 
-    fact = gold.fact_sales(silver.sales(table(spark, SALES.ddl, lines)), customers, products)
+    fact = gold.fact_sales(sales, customers, products)
+    as_spelled = gold.fact_sales(sales, customers, products, normalize_product_key=False)
 
     assert_same_rows(
         customers.select("customer_key", "customer_id", "country", "gender"),
@@ -137,3 +147,4 @@ def test_a_repeated_erp_id_multiplies_the_customer_and_their_sales(spark):
         fact.select("order_number", "product_key", "customer_key"),
         [("A", 1, 1), ("A", 1, 2), ("B", None, None)],
     )
+    assert_same_rows(as_spelled.select("product_key"), [(None,)] * 3)

@@ -1,14 +1,24 @@
 import pytest
 
 from starmart.cli import main
+from starmart.session import RECOMMENDED_SETTINGS
 from tests.made_up import odd_tables, write_csv_feeds
-from tests.support import assert_same_rows, defined, reopen
+from tests.support import assert_same_rows, defined, reopen, settings
+
+
+@pytest.fixture(autouse=True)
+def settings_are_restored(spark):
+    """The command line applies its settings to the session, which other tests share."""
+    modifiable = filter(spark.conf.isModifiable, RECOMMENDED_SETTINGS)
+    with settings(spark, {key: RECOMMENDED_SETTINGS[key] for key in modifiable}):
+        yield
 
 
 @pytest.fixture
 def run(warehouse, capsys):
     def command(*arguments, status=0):
-        assert main([*arguments, "--target", warehouse.root, "--prefix", warehouse.prefix]) == status
+        target = ["--target", warehouse.root, "--prefix", warehouse.prefix]
+        assert main([*arguments, *target]) == status
         printed = capsys.readouterr()
         return printed.out + printed.err
 
@@ -27,8 +37,10 @@ def test_a_week_in_the_life_of_a_warehouse(run, odd_dir, tmp_path, warehouse):
 
     assert "lines_after" in run("merge", "--source", odd_dir)
     assert "adopted_rows" in run("backfill")
+    assert "fact_sales" in run("merge-fact", "--source", odd_dir)
     assert "report_products" in run("publish")
     assert "category_share" in run("analyse")
+    assert "audit.loads" in run("compact")
     assert "/gold/fact_sales/" in run("superseded", "--keep", "1")
 
 

@@ -17,12 +17,10 @@ def parsed(spark, feed, texts):
 
 def test_accepted_lines_keep_their_text_exactly(spark):
     texts = ['+7,"K, 26" ,-0,,2024-02-29,2024-02-29 23:59:59', ",,,,,,", "", "   "]
+    start, end = datetime(2024, 2, 29), datetime(2024, 2, 29, 23, 59, 59)
     assert_same_rows(
         parsed(spark, PRODUCTS, texts).select(*PRODUCTS.columns, "reason"),
-        [
-            (7, '"K', ' 26" ', 0, None, datetime(2024, 2, 29), datetime(2024, 2, 29, 23, 59, 59), None),
-            (None,) * 8,
-        ],
+        [(7, '"K', ' 26" ', 0, None, start, end, None), (None,) * 8],
     )
 
 

@@ -52,7 +52,8 @@ def test_order_value_quantiles(spark, data_dir):
         assert year.total_orders == len(values)
         assert (year.min_value, year.max_value) == (values.min(), values.max())
         for name, share in QUANTILES.items():
-            assert (values < year[name]).mean() - 0.005 <= share <= (values <= year[name]).mean() + 0.005
+            below, at_most = (values < year[name]).mean(), (values <= year[name]).mean()
+            assert below - 0.005 <= share <= at_most + 0.005
 
 
 def test_column_cardinality(spark, data_dir):

@@ -1,6 +1,6 @@
 import math
 import random
-from datetime import date
+from datetime import date, timedelta
 from fractions import Fraction
 
 import pytest
@@ -81,6 +81,17 @@ def test_only_eight_digits_that_name_a_real_day_are_a_date(spark):
     assert_computes(spark, "n int", parse_int_date(F.col("n")), cases)
 
 
+@pytest.mark.parametrize("year", [1900, 2000, 2023, 2024])
+def test_of_all_numbers_within_a_year_exactly_its_days_are_dates(spark, year):
+    numbers = spark.range(year * 10_000, (year + 1) * 10_000).select(F.col("id").cast("int"))
+    days = [date(year, 1, 1) + timedelta(offset) for offset in range(366)]
+
+    assert_same_rows(
+        numbers.withColumn("day", parse_int_date(F.col("id"))).dropna(),
+        [(int(f"{day:%Y%m%d}"), day) for day in days if day.year == year],
+    )
+
+
 def test_differences_count_calendar_boundaries(spark):
     both = F.array(years_crossed("a", "b"), months_crossed("a", "b"))
     cases = [

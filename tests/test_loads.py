@@ -1,14 +1,23 @@
 """Loading the layers, failing, and resuming. Broken CSV lines here are made up for the tests."""
 
 from datetime import date, datetime
+from threading import Event
 
 import pytest
 
 from starmart.jobs import inventory, suites
-from starmart.jobs.bronze import QUARANTINE, attach_extract, load_bronze
+from starmart.jobs.bronze import attach_extract, load_bronze
 from starmart.jobs.gold import FACT, GOLD_OBJECTS, publish_gold, published_star
 from starmart.jobs.refresh import refresh, refresh_from_extract, resume_refresh
-from starmart.jobs.runs import AUDIT, LoadFailed, LoadRejected, LoadRun, LoadStopped, last_audit
+from starmart.jobs.runs import (
+    AUDIT,
+    LoadFailed,
+    LoadRejected,
+    LoadRun,
+    LoadStopped,
+    StepResult,
+    last_audit,
+)
 from starmart.jobs.silver import load_silver
 from starmart.plans import markets
 from starmart.queries import inputs, loads
@@ -49,7 +58,7 @@ def built(spark, odd_dir):
     return inputs.full_warehouse(spark, odd_dir)
 
 
-def test_the_error_limit_applies_to_each_file_and_a_reload_stores_nothing_twice(warehouse, tmp_path):
+def test_the_error_limit_is_per_file_and_a_reload_stores_nothing_twice(warehouse, tmp_path):
     write_locations(tmp_path, "loc_a101_1.csv", good=3, broken=2)
     write_locations(tmp_path, "loc_a101_2.csv", good=3, broken=2)
 
@@ -57,10 +66,11 @@ def test_the_error_limit_applies_to_each_file_and_a_reload_stores_nothing_twice(
         load_bronze(LoadRun.start(warehouse), str(tmp_path), max_errors=2, tables=[LOCATIONS])
 
     assert warehouse.published(LOCATIONS.bronze).count() == 6
-    assert_same_rows(warehouse.published(QUARANTINE).select("line_text"), [("no comma",)] * 4)
+    rejected = warehouse.published(LOCATIONS.quarantine)
+    assert_same_rows(rejected.select("line_text"), [("no comma",)] * 4)
 
 
-def test_a_rejected_table_keeps_its_rows_and_a_resumed_load_skips_finished_ones(warehouse, tmp_path):
+def test_a_rejected_table_keeps_its_rows_and_a_resume_skips_finished_ones(warehouse, tmp_path):
     tables = [CUSTOMERS, LOCATIONS, DEMOGRAPHICS]
     write_locations(tmp_path, "loc_a101.csv", good=1, broken=0)
     load_bronze(LoadRun.start(warehouse), str(tmp_path), tables=[LOCATIONS])
@@ -77,7 +87,7 @@ def test_a_rejected_table_keeps_its_rows_and_a_resumed_load_skips_finished_ones(
     load_bronze(LoadRun.resume(restarted), str(tmp_path), max_errors=3, tables=tables)
 
     assert statuses(restarted, attempt=2) == ["kept", "loaded", "loaded"]
-    counted = [CUSTOMERS.bronze, LOCATIONS.bronze, QUARANTINE]
+    counted = [CUSTOMERS.bronze, LOCATIONS.bronze, LOCATIONS.quarantine]
     assert [restarted.published(name).count() for name in counted] == [1, 5, 3]
     whole_loads = restarted.published(AUDIT).where("step IS NULL AND seconds > 0")
     assert_same_rows(
@@ -101,12 +111,30 @@ def test_silver_stops_at_an_unreadable_table_and_keeps_its_content(spark, wareho
     assert_same_rows(stamps, [(first_load,)])
 
 
+def test_a_table_that_is_ready_early_is_not_published_after_an_earlier_one_fails(spark, warehouse):
+    is_staged = Event()
+
+    def fail_late():
+        assert is_staged.wait(timeout=120)
+        raise OSError("disk full")
+
+    def finish_early():
+        staged = warehouse.stage("silver.second", spark.range(1))
+        is_staged.set()
+        return StepResult({"silver.second": staged})
+
+    with pytest.raises(LoadFailed, match="silver.first: disk full"):
+        LoadRun.start(warehouse).load("silver", {"first": fail_late, "second": finish_early})
+
+    assert statuses(warehouse) == ["failed", "skipped"]
+    assert "silver.second" not in warehouse.latest().tables
+
+
 def test_a_refresh_reports_every_object_as_read_back(spark, odd_dir, archived_dir):
     report = loads.refresh_warehouse(spark, odd_dir)
 
-    [(raw_total, cleansed_total)] = rows_of(
-        defined(archived_dir, "sales_with_raw", "SELECT sum(raw.sls_sales), sum(sls_sales) FROM result")
-    )
+    totals = "SELECT sum(raw.sls_sales), sum(sls_sales) FROM result"
+    [(raw_total, cleansed_total)] = rows_of(defined(archived_dir, "sales_with_raw", totals))
     expected = [
         ("gold", name, "loaded", rows, total)
         for name, rows, _, _, total in rows_of(defined(archived_dir, "publish_gold"))
@@ -125,17 +153,19 @@ def test_a_refresh_that_fails_in_bronze_skips_the_rest_until_it_is_resumed(wareh
     with pytest.raises(LoadRejected):
         refresh(warehouse, source, AS_OF)
     outcomes = inventory.refresh_report(warehouse).selectExpr("status", "row_count IS NULL")
-    assert_same_rows(outcomes, [("loaded", False)] * 3 + [("failed", True)] + [("skipped", True)] * 13)
+    expected = [("loaded", False)] * 3 + [("failed", True)] + [("skipped", True)] * 13
+    assert_same_rows(outcomes, expected)
 
     resume_refresh(warehouse, max_errors=11)
     outcomes = inventory.refresh_report(warehouse).selectExpr("status", "row_count > 0")
     assert_same_rows(outcomes, [("kept", True)] * 3 + [("loaded", True)] * 14)
     for summary in (suites.SILVER_SUMMARY, suites.GOLD_SUMMARY):
-        for check in warehouse.published(summary).where("check_name <> 'fact_extra_rows'").collect():
+        with_stored_findings = warehouse.published(summary).where("check_name <> 'fact_extra_rows'")
+        for check in with_stored_findings.collect():
             assert warehouse.published(f"quality.{check.check_name}").count() == check.findings
 
 
-def test_readers_keep_the_old_star_until_a_stopped_refresh_is_finished(spark, odd_dir, archived_dir):
+def test_readers_keep_the_old_star_until_a_stopped_refresh_ends(spark, odd_dir, archived_dir):
     old, new = (rows_of(defined(d, "publish_gold", STAR_TOTALS)) for d in (archived_dir, odd_dir))
     moments = {"before": old, "stopped": old, "restarted": new}
 

@@ -55,7 +55,8 @@ def lowest_k_means_cost(points, starts=40):
 
 def area_under_curve(scores, outcomes):
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 @pytest.mark.parametrize("extract", ["small_dir", "medium_dir", "odd_dir"])
@@ -66,7 +67,8 @@ def test_clusters_are_close_to_the_best_of_many_k_means_runs(spark, request, ext
 
     logs = np.log1p(found[HISTORY[1:]].clip(lower=0).to_numpy(float))
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
-    gaps = squared_distances(points, np.array([points[found.cluster_id == n].mean(0) for n in range(5)]))
+    means = np.array([points[found.cluster_id == n].mean(axis=0) for n in range(5)])
+    gaps = squared_distances(points, means)
     assert_same_rows(result.select(HISTORY), history_before(data_dir, "2026-01-01"))
     assert set(found.cluster_id) == set(range(5))
     assert np.allclose(found.distance**2, gaps[found.index, found.cluster_id])
@@ -151,7 +153,9 @@ def test_offers_equal_scoring_every_product_for_every_customer(spark, request, e
     alone = Counter(item for basket in orders.values() for item in basket)
     together = Counter(pair for basket in orders.values() for pair in permutations(basket, 2))
 
-    listing = "SELECT product_number, min(category_id) FROM result WHERE product_number <> '' GROUP BY 1"
+    listing = """
+        SELECT product_number, min(category_id) FROM result WHERE product_number <> '' GROUP BY 1
+    """
     category = dict(rows_of(defined(data_dir, "dim_products", listing)))
     catalogue = set(category)
     sold = Counter(category[item] for item in alone.elements() if item in category)
@@ -171,17 +175,17 @@ def test_offers_equal_scoring_every_product_for_every_customer(spark, request, e
 
     with settings(spark, overrides):
         offers = models.product_recommendations(spark, data_dir)
-        assert_same_rows(offers.select("customer_id", "offer_rank", "product_number", "score"), expected)
+        assert_same_rows(offers.drop("reason", "product_name"), expected)
 
 
 def test_offers_find_more_hidden_purchases_than_best_sellers_alone(spark, medium_dir):
-    sales = sales_of(spark, medium_dir)
+    star, sales = star_of(spark, medium_dir), sales_of(spark, medium_dir)
     is_hidden = F.pmod(F.xxhash64("sls_cust_id", "sls_prd_key"), F.lit(5)) == 0
     pair = ["customer_id", "product_number"]
     hidden = set(rows_of(gold.line_rows(sales.where(is_hidden)).select(pair)))
 
     def hits(model):
-        offers = product_recommendations(star_of(spark, medium_dir), sales.where(~is_hidden), 5, model)
+        offers = product_recommendations(star, sales.where(~is_hidden), 5, model)
         return len(hidden.intersection(rows_of(offers.select(pair))))
 
     best_sellers_alone = OfferModel(min_confidence=2.0, prior_purchases=1e18)

@@ -81,6 +81,17 @@ def test_key_filters_split_a_table_and_treat_null_as_a_key(spark, listed):
     assert_same_rows(without_key_in(source, "k", keys), [r for r in rows if r[0] not in listed])
 
 
+@pytest.mark.parametrize("hot", ["7", "NULL"])
+def test_key_filters_spread_a_hot_key_whether_it_is_listed_or_not(spark, hot):
+    rows = keyed(spark, 30_000, f"if(id % 3 = 0, {hot}, id + 10)", "v")
+    is_cold = F.col("v") % 3 == 1
+    cold_keys, other_keys = (rows.where(which).select("k") for which in (is_cold, ~is_cold))
+
+    for kept in (with_key_in(rows, "k", other_keys), without_key_in(rows, "k", cold_keys)):
+        assert_same_rows(kept, rows.where(~is_cold))
+        assert largest_task_share(kept) < 0.3
+
+
 def test_orphans_miss_either_dimension_by_a_null_or_a_dangling_key(spark):
     fact = table(spark, "c int, p int", [(1, 1), (1, 9), (1, 9), (None, 1), (9, None)])
     customers = table(spark, "c int, name string", [(1, "Ana")])
@@ -153,14 +164,15 @@ def test_value_as_of_takes_the_latest_change_on_or_before_the_day(spark):
 def test_exact_cube_equals_the_built_in_one(spark):
     chance = random.Random(9)
     pools = [[None, 1, 2], [None, 1, 2, 3], [None, *range(40)], [None, 5, -7]]
-    rows = table(
-        spark, "x int, y int, who int, v int", (tuple(map(chance.choice, pools)) for _ in range(300))
-    )
+    drawn = [tuple(map(chance.choice, pools)) for _ in range(300)]
+    rows = table(spark, "x int, y int, who int, v int", drawn)
+    distinct = {"people": "who", "values": "v"}
 
-    cube = exact_cube(rows, {"x": "all_x", "y": "all_y"}, {"total": F.col("v")}, {"people": "who"})
+    cube = exact_cube(rows, {"x": "all_x", "y": "all_y"}, {"total": F.col("v")}, distinct)
 
-    totals = [F.grouping("x") == 1, F.grouping("y") == 1, F.sum("v"), F.count_distinct("who")]
-    assert_same_rows(cube, rows.cube("x", "y").agg(*totals))
+    flags = [F.grouping("x") == 1, F.grouping("y") == 1]
+    counts = map(F.count_distinct, distinct.values())
+    assert_same_rows(cube, rows.cube("x", "y").agg(*flags, F.sum("v"), *counts))
 
 
 def test_components_follow_long_chains_stars_and_cycles(spark):

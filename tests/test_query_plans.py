@@ -36,7 +36,7 @@ def test_a_row_check_reaches_the_scan(spark, small_dir, plan_of):
     assert "ReadSchema: struct<sls_ord_num:string,sls_prd_key:string,sls_due_dt:int>" in plan
 
 
-def test_filters_on_parsed_dates_stay_small_enough_for_the_jvm_to_compile(spark, small_dir, plan_of):
+def test_filters_on_parsed_dates_are_small_enough_for_the_jvm_to_compile(spark, small_dir, plan_of):
     code = plan_of(quality.dq_sales_date_order(spark, small_dir), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
@@ -53,7 +53,8 @@ def test_rankings_read_two_columns_of_each_table_and_sort_nothing_whole(star, pl
 def test_no_analysis_forces_a_broadcast_or_needs_python_or_a_cross_join(spark, star, plan_of):
     as_of = inputs.EXTRACT_DATE
     with settings(spark, AT_SCALE):
-        results = suites.exploration_suite(star, as_of) | suites.analytics_suite(star)
+        analyses = {**suites.exploration_suite(star, as_of), **suites.analytics_suite(star)}
+        results = {name: analysis() for name, analysis in analyses.items()}
         results["customers"] = reports.report_customers(star, as_of)
         results["products"] = reports.report_products(star, as_of)
 

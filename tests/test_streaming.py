@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmart.jobs.bronze import QUARANTINE
 from starmart.jobs.gold import FACT
 from starmart.plans.silver import LOAD_TIME
 from starmart.queries import inputs
@@ -88,7 +87,7 @@ def test_every_csv_line_ends_up_once_in_silver_or_in_the_quarantine(spark, wareh
     stamped = warehouse.published(SALES.silver).dropna(subset=LOAD_TIME)
     assert_same_rows(stamped.drop(LOAD_TIME), defined(odd_dir, "stream_sales_files"))
     assert_same_rows(
-        warehouse.published(QUARANTINE),
+        warehouse.published(SALES.quarantine),
         defined(odd_dir, "bronze_rejects", f"FROM result WHERE feed = '{SALES.table}'"),
     )
 

@@ -6,9 +6,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starmart.storage.merge import by_bucket, stage_in_parts, stage_merge
-from starmart.storage.scratch import materialize, shared_folder
+from starmart.storage.scratch import materialize, materialized, shared_folder
 from starmart.storage.table import Table
-from tests.support import assert_same_rows, reopen, rows_of, table
+from tests.support import assert_same_rows, reopen, table
 
 
 def numbers(spark, *values):
@@ -105,23 +105,19 @@ def test_a_merge_rewrites_only_the_parts_of_its_keys(spark, warehouse):
     assert 1 <= len(after.parts_changed_since(before)) <= 3
 
 
-def test_superseded_folders_are_listed_but_not_removed(spark, warehouse, tmp_path):
-    warehouse.publish({"bronze.numbers": Table({"n": "int"}, {f"{tmp_path}/elsewhere": "whole"})})
-    versions = []
-    for value in range(3):
-        warehouse.replace("bronze.numbers", numbers(spark, value))
-        versions += warehouse.table("bronze.numbers").folders
-
-    assert warehouse.superseded_folders(keep_releases=2) == versions[:1]
-    assert rows_of(warehouse.read("bronze.numbers", warehouse.release(2))) == [(0,)]
-
-
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     [file] = materialize(numbers(spark, 1)).inputFiles()
     shared = Path(shared_folder(spark).removeprefix("file:"))
     assert Path(file.removeprefix("file:")).is_relative_to(shared)
 
 
+def test_a_batch_leaves_no_intermediate_table_behind(spark):
+    with materialized(numbers(spark, 1)) as rows:
+        [file] = (Path(name.removeprefix("file:")) for name in rows.inputFiles())
+        assert file.exists()
+    assert not file.parent.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
