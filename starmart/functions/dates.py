@@ -3,17 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The days of each month of a common year, by the month's number.
+MONTH_LENGTHS = [0, 31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
+
 
 def parse_int_date(number: Column) -> Column:
     """Read an integer as ``yyyymmdd``. Anything but eight digits that name a real day is null.
 
-    The days are counted from the first of the month, so an impossible day lands in another month.
-    That is several times faster than Spark's parsers, which catch an error for each bad value.
+    This runs three times per sales line, and arithmetic is several times faster than Spark's
+    lenient parsers.
     """
+
+    def is_february_29(every_years: int) -> Column:
+        return number % (every_years * 10_000) == 229
+
     year, month, day = (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100
-    nearest_month = F.least(F.greatest(month, F.lit(1)), F.lit(12))
-    counted = F.date_add(F.make_date(year, nearest_month, F.lit(1)), day - 1)
-    return F.when(number.between(1000_01_01, 9999_12_31) & (F.month(counted) == month), counted)
+    is_common_day = day.between(1, F.get(F.lit(MONTH_LENGTHS), month))
+    is_leap_day = is_february_29(4) & (~is_february_29(100) | is_february_29(400))
+    is_real = number.between(1000_01_01, 9999_12_31) & (is_common_day | is_leap_day)
+    return F.make_date(year, month, F.when(is_real, day))
 
 
 def month_start(day: Column | str) -> Column:

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Writes the few parts of the fact, or a feed and its rejects, without sorting by part first.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # A refresh, or a stream's batch, generates more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

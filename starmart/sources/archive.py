@@ -30,20 +30,22 @@ def unpack(
     header starts with the feed's column names.
     """
     piece = ["feed", "file_name", "piece"]
-    lines = archive.where(F.col("feed").isin([feed.table for feed in feeds])).withColumns(
-        {
-            "file_name": F.url_encode("file_name"),
-            "piece": F.floor(F.col("line_no") / lines_per_piece),
-        }
+    lines = archive.where(F.col("feed").isin([feed.table for feed in feeds])).withColumn(
+        "piece", F.floor(F.col("line_no") / lines_per_piece)
     )
-    is_header = F.col("line_no") == 1
-    text = F.col("line_text")
-    own_header = F.max(F.when(is_header & text.rlike(r"\w"), text))
+    # The CSV reader passes over a blank header, and would take the first data line for it.
+    is_header = (F.col("line_no") == 1) & F.col("line_text").rlike(r"\w")
     column_names = label_of(F.col("feed"), {feed.table: ",".join(feed.columns) for feed in feeds})
-    headers = lines.groupBy(*piece).agg(F.coalesce(own_header, column_names).alias("line_text"))
+    missing_headers = (
+        lines.groupBy(*piece)
+        .agg(F.bool_or(is_header).alias("has_header"))
+        .where(~F.col("has_header"))
+        .select(*piece, column_names.alias("line_text"))
+    )
     (
-        lines.where(~is_header)
-        .unionByName(headers, allowMissingColumns=True)
+        lines.where(is_header | (F.col("line_no") != 1))
+        .unionByName(missing_headers, allowMissingColumns=True)
+        .withColumn("file_name", F.url_encode("file_name"))
         .repartition(*piece)
         .sortWithinPartitions(*piece, F.asc_nulls_first("line_no"))
         .drop("line_no")
