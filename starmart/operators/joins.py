@@ -1,11 +1,10 @@
 """Joins that stay balanced when one key holds much of either side.
 
-None of them forces a broadcast. A side under the session's size limit is broadcast by Spark, and
-then skew cannot hurt. A larger one is shuffled with its hot keys salted; finding those takes one
-more read of the key column.
+A side that passes the size check is broadcast, and then skew cannot hurt. A larger one is shuffled
+with its hot keys salted; finding those takes one more read of the key column.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache, partial, reduce
 from operator import or_
 from typing import Any
@@ -14,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_concurrently
-from starmart.operators.skew import SALT, fits_broadcast, hot_keys, is_among, with_salt
+from starmart.operators.sizes import fits_broadcast
+from starmart.operators.skew import SALT, hot_keys, is_among, with_salt
 from starmart.storage.scratch import materialize
 
 # A table to join, and the column that it shares with the rows it is joined to.
 Lookup = tuple[DataFrame, str]
+HotKeyFinder = Callable[[DataFrame, str], list[Any]]
 
 
 def enrich(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -26,18 +27,20 @@ def enrich(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return enrich_many(rows, [(lookup, key)])
 
 
-def enrich_many(rows: DataFrame, lookups: Iterable[Lookup], aggregated: bool = False) -> DataFrame:
+def enrich_many(
+    rows: DataFrame, lookups: Iterable[Lookup], find_hot_keys: HotKeyFinder = hot_keys
+) -> DataFrame:
     """Left join several tables, each on a column of ``rows`` that it shares.
 
     Unmatched rows stay, null matches nothing, and a repeated lookup key multiplies its rows.
-    ``aggregated`` promises that ``rows`` has only a few rows per key, so it is not sampled.
+    A caller who knows a cheaper way to find the hot keys of ``rows`` passes ``find_hot_keys``.
     """
-    hot_keys_of_rows = cache(lambda key: [] if aggregated else hot_keys(rows, key))
+    hot_keys_of_rows = cache(partial(find_hot_keys, rows))
     joined = rows
     for lookup, key in lookups:
         matchable = lookup.where(F.col(key).isNotNull())
         if fits_broadcast(matchable):
-            joined = joined.join(matchable, key, "left")
+            joined = joined.join(F.broadcast(matchable), key, "left")
         else:
             searches = [partial(hot_keys_of_rows, key), partial(hot_keys, matchable, key)]
             hot_left, hot_right = run_concurrently(rows.sparkSession, searches)
@@ -91,8 +94,9 @@ def _salted_left_join(
 def _filter_by_keys(rows: DataFrame, key: str, keys: DataFrame, how: str) -> DataFrame:
     listed = keys.toDF("_listed").distinct()
     is_listed = F.col(key).eqNullSafe(F.col("_listed"))
-    hot = [] if fits_broadcast(listed) else hot_keys(rows, key)
-    if hot:
+    if fits_broadcast(listed):
+        listed = F.broadcast(listed)
+    elif hot := hot_keys(rows, key):
         rows = with_salt(rows, key, sliced=hot, copied=[])
         listed = with_salt(listed, "_listed", sliced=[], copied=hot).toDF("_listed", "_slice")
         is_listed &= F.col(SALT) == F.col("_slice")

@@ -19,25 +19,22 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is under the size up to which this session broadcasts a join side.
-
-    PySpark has no accessor for the optimizer's size estimate, so it is read from the JVM.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
-
-
-def hot_keys(rows: DataFrame, key: str) -> list[Any]:
+def hot_keys(rows: DataFrame, key: str, unique_by: str | None = None) -> list[Any]:
     """The keys, null included, that would each fill more than half of an average shuffle task.
 
     They are estimated from a sample. That only decides how work is spread: a key that is missed
     or listed needlessly gives the same result.
+
+    For rows that were deduplicated by the column ``unique_by``, the sample is drawn by its hash.
+    Spark then draws it at the scan, instead of repeating the whole deduplication.
     """
+    if unique_by:
+        sampled = rows.where(F.xxhash64(unique_by).between(0, int(SAMPLE_FRACTION * 2**64)))
+        keys = sampled.select(key)
+    else:
+        keys = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
     counts = (
-        rows.select(F.col(key).alias("key"))
-        .sample(SAMPLE_FRACTION, seed=0)
+        keys.toDF("key")
         .rollup("key")
         .agg(F.grouping("key").alias("is_total"), F.count("*").alias("rows"))
         .orderBy(F.desc("is_total"), F.desc("rows"))

@@ -6,6 +6,7 @@ one build only, since a new row that sorts early renumbers all later ones.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from starmart.functions.text import underscored
 from starmart.operators.cleansing import prefer_source
 from starmart.operators.joins import enrich, enrich_many
 from starmart.operators.numbering import number_rows
+from starmart.operators.skew import hot_keys
 from starmart.operators.versions import current_versions
 
 # The business name of each gold column, and the silver column behind it.
@@ -77,6 +79,7 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
             (demographics.select(number, "bdate", "gen"), "cst_key"),
             (locations.select(number, "cntry"), "cst_key"),
         ],
+        find_hot_keys=partial(hot_keys, unique_by="cst_id"),
     )
     return _renamed(prefer_source(merged, "cst_gndr", "gen"), CUSTOMER_COLUMNS)
 

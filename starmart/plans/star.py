@@ -4,13 +4,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_concurrently
+from starmart.functions.arithmetic import sum_or_zero
 from starmart.operators.checks import repeated_values
-from starmart.operators.joins import Lookup, enrich_many, with_key_in
-from starmart.operators.skew import fits_broadcast
+from starmart.operators.joins import Lookup, enrich_many
 from starmart.plans import gold
 from starmart.plans.silver import Layer
 from starmart.sources import feeds
@@ -19,6 +19,8 @@ from starmart.storage.scratch import materialize
 # An aggregate that can be applied to its own results (sum, min or max), and its fact column.
 Figure = tuple[Callable[[str], Column], str]
 
+MAX_REPEATED_ROWS = 2_000_000
+
 
 class Star(ABC):
     """The sales fact and its two dimensions.
@@ -60,7 +62,7 @@ class Star(ABC):
             *(aggregate(column).alias(name) for name, (aggregate, column) in figures.items())
         )
         return (
-            enrich_many(subtotals, describing, aggregated=True)
+            enrich_many(subtotals, describing, find_hot_keys=lambda rows, key: [])
             .groupBy(*attributes, *dates)
             .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in figures.items()))
         )
@@ -146,9 +148,14 @@ def _stored_lookup(dimension: DataFrame, key: str, columns: Collection[str]) ->
     """Store what is needed of a dimension, because its true size decides how it is joined.
 
     A dimension of which no column is asked still multiplies the sales of its repeated keys. The
-    rows of those keys are then enough, and they are often few enough to spare the fact a shuffle.
+    rows of those keys are then enough, and if they are few, they spare the fact a shuffle.
     """
-    rows = materialize(gold.narrowed(dimension, key, *columns))
-    if rows.columns == [key] and not fits_broadcast(rows):
-        rows = materialize(with_key_in(rows, key, repeated_values(rows, key).select(key)))
-    return rows, key
+    needed = gold.narrowed(dimension, key, *columns)
+    if needed.columns == [key]:
+        total, copies = Observation(), F.col("row_count")
+        counted = repeated_values(needed, key).observe(total, sum_or_zero(copies).alias("rows"))
+        repeated = materialize(counted)
+        if total.get["rows"] <= MAX_REPEATED_ROWS:
+            once_per_copy = F.explode(F.array_repeat(key, copies.cast("int")))
+            return repeated.select(once_per_copy.alias(key)), key
+    return materialize(needed), key

@@ -106,4 +106,6 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that ``parse_lines`` could not type, with their file and the reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    # A filter would be pushed below the parsing, and split each line again for every field.
+    reason_if_any = F.when(F.col("reason").isNotNull(), F.array("reason"))
+    return parsed.select(*REJECT_COLUMNS).withColumn("reason", F.explode(reason_if_any))

@@ -14,7 +14,8 @@ from starmart.operators.cube import exact_cube
 from starmart.operators.joins import enrich, orphans, with_key_in, without_key_in
 from starmart.operators.numbering import number_rows
 from starmart.operators.pairs import frequent_pairs
-from starmart.operators.skew import fits_broadcast, hot_keys
+from starmart.operators.sizes import fits_broadcast, measured_size
+from starmart.operators.skew import hot_keys
 from starmart.operators.versions import keep_latest, validity_ranges, value_as_of
 from starmart.storage.scratch import materialize
 from tests.support import AT_SCALE, assert_same_rows, nulls_first, rows_of, settings, table
@@ -35,9 +36,10 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_hot_keys_are_the_frequent_ones_including_null(spark):
+@pytest.mark.parametrize("unique_by", [None, "v"])
+def test_hot_keys_are_the_frequent_ones_including_null(spark, unique_by):
     rows = keyed(spark, 30_000, "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END", "v")
-    assert set(hot_keys(rows, "k")) == {7, None}
+    assert set(hot_keys(rows, "k", unique_by)) == {7, None}
 
 
 def test_only_tables_under_the_size_limit_count_as_broadcastable(spark):
@@ -46,6 +48,23 @@ def test_only_tables_under_the_size_limit_count_as_broadcastable(spark):
         assert not fits_broadcast(spark.range(10**15))
 
 
+def test_a_table_whose_estimate_leaves_doubt_is_judged_by_its_real_size(spark):
+    def texts(length):
+        return spark.range(100_000).selectExpr("id", f"lpad(id, {length}, '0') AS text")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert fits_broadcast(texts(10))
+        assert not fits_broadcast(texts(1000))
+    assert not fits_broadcast(texts(10))
+
+
+def test_sizes_count_the_bytes_of_text_and_nested_values(spark):
+    rows = table(spark, "n int, s string, a array<int>", [(1, "é", [10]), (None, None, None)])
+
+    assert measured_size(rows) == 2 * 32 + len("é".encode()) + len("[10]")
+    assert measured_size(rows.limit(0)) == 0
+
+
 @pytest.mark.parametrize(
     "left_key, right_key",
     [

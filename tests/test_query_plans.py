@@ -8,8 +8,15 @@ from starmart.jobs import suites
 from starmart.jobs.gold import STAR_OBJECTS, published_star
 from starmart.plans import exploration, reports
 from starmart.queries import inputs, quality
+from starmart.sources.archive import archived_lines
+from starmart.sources.csv_files import parse_lines, rejected_lines
+from starmart.sources.extract import Extract
+from starmart.sources.feeds import FEEDS
 from tests.support import AT_SCALE, settings
 
+# The JVM only ever interprets a longer method, which makes it about ten times slower.
+JIT_LIMIT_BYTES = 8000
+
 
 @pytest.fixture(scope="module")
 def star(spark, small_dir):
@@ -36,9 +43,22 @@ def test_a_row_check_reaches_the_scan(spark, small_dir, plan_of):
     assert "ReadSchema: struct<sls_ord_num:string,sls_prd_key:string,sls_due_dt:int>" in plan
 
 
+def largest_method(code):
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+
+
 def test_filters_on_parsed_dates_are_small_enough_for_the_jvm_to_compile(spark, small_dir, plan_of):
     code = plan_of(quality.dq_sales_date_order(spark, small_dir), "codegen")
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+    assert largest_method(code) < JIT_LIMIT_BYTES
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.table)
+def test_a_line_is_split_once_by_code_that_the_jvm_compiles(spark, small_dir, plan_of, feed):
+    parsed = parse_lines(archived_lines(Extract(spark, small_dir).archive(), feed), feed)
+
+    for rows in (parsed, rejected_lines(parsed)):
+        assert plan_of(rows).count("split(") == 1
+        assert largest_method(plan_of(rows, "codegen")) < JIT_LIMIT_BYTES
 
 
 def test_rankings_read_two_columns_of_each_table_and_sort_nothing_whole(star, plan_of):
