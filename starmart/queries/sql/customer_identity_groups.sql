@@ -4,14 +4,19 @@ WITH RECURSIVE
         FROM crm_cust_info
         WHERE cst_id IS NOT NULL
     ),
-    reached(cst_id, other_id) AS (
-        SELECT cst_id, cst_id FROM holders
+    spokes AS (
+        SELECT cst_id, min(cst_id) OVER (PARTITION BY number) AS first_id
+        FROM holders
+        WHERE number IS NOT NULL
+    ),
+    links(one, other) AS (SELECT * FROM spokes UNION SELECT first_id, cst_id FROM spokes),
+    -- Everything that can be reached from an id that has no smaller neighbour.
+    reached(start_id, cst_id) AS (
+        SELECT cst_id, cst_id
+        FROM holders
+        WHERE cst_id NOT IN (SELECT one FROM links WHERE other < one)
         UNION
-        SELECT reached.cst_id, sharer.cst_id
-        FROM reached
-        JOIN holders AS holder ON holder.cst_id = reached.other_id
-        JOIN holders AS sharer ON sharer.number = holder.number
+        SELECT start_id, other FROM reached JOIN links ON one = cst_id
     )
-SELECT cst_id, min(other_id) AS group_id, count(DISTINCT other_id) AS group_size
-FROM reached
-GROUP BY ALL
+SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
+FROM (SELECT cst_id, min(start_id) AS group_id FROM reached GROUP BY ALL)
