@@ -32,6 +32,21 @@ FACT = "gold.fact_sales"
 # lie apart, so that a late customer's sales can be attached without rewriting the rest.
 AWAITING_CUSTOMER = "-1"
 FACT_PARTS = f"if(customer_key IS NULL, {AWAITING_CUSTOMER}, coalesce(year(order_date), 0))"
+EMPTY_FACT = Table(
+    {
+        "order_number": "string",
+        "product_key": "bigint",
+        "customer_key": "bigint",
+        "order_date": "date",
+        "shipping_date": "date",
+        "due_date": "date",
+        "sales_amount": "bigint",
+        "quantity": "int",
+        "price": "bigint",
+        "_customer_id": "bigint",
+    },
+    part_by=FACT_PARTS,
+)
 
 
 def publish_gold(run: LoadRun, as_of: date, objects: Sequence[str] = GOLD_OBJECTS) -> None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from starmart.functions.arithmetic import sum_or_zero
 
@@ -32,6 +32,6 @@ def measured_size(table: DataFrame) -> int:
     for column in table.schema:
         if isinstance(column.dataType, StringType | BinaryType):
             row_size += F.coalesce(F.octet_length(column.name), F.lit(0))
-        elif not isinstance(column.dataType, AtomicType):
+        elif isinstance(column.dataType, ArrayType | MapType | StructType):
             row_size += F.coalesce(F.octet_length(F.to_json(column.name)), F.lit(0))
     return table.agg(sum_or_zero(row_size)).first()[0]

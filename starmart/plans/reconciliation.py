@@ -27,7 +27,8 @@ def layer_reconciliation(raw_sales: DataFrame, star: Star) -> DataFrame:
         )
     )
     is_unmatched = F.col("customer_key").isNull() | F.col("product_key").isNull()
-    modelled = star.fact_sales.groupBy(month_start("order_date").alias("gold_month")).agg(
+    fact = star.lines("product_key", "customer_key", "order_date", "sales_amount")
+    modelled = fact.groupBy(month_start("order_date").alias("gold_month")).agg(
         F.count("*").alias("gold_rows"),
         F.sum("sales_amount").alias("gold_amount"),
         F.sum(F.when(is_unmatched, F.col("sales_amount"))).alias("unmatched_amount"),

@@ -14,6 +14,15 @@ from starmart.functions.dates import months_crossed, years_crossed
 from starmart.plans.bands import AGE_GROUPS, DEFAULT_SEGMENT_RULE, REVENUE_BANDS, SegmentRule
 from starmart.plans.star import Star
 
+REPORTED_COLUMNS = (
+    "order_number",
+    "product_key",
+    "customer_key",
+    "order_date",
+    "sales_amount",
+    "quantity",
+)
+
 
 def report_customers(
     star: Star, as_of: date, rule: SegmentRule = DEFAULT_SEGMENT_RULE
@@ -84,7 +93,8 @@ def _activity(star: Star, key: str, as_of: date, *own_measures: Column) -> DataF
     """The figures that both reports share. Lifespan and recency count month boundaries."""
     first, last = F.min("order_date"), F.max("order_date")
     return (
-        star.fact_sales.where(F.col("order_date").isNotNull())
+        star.lines(*REPORTED_COLUMNS)
+        .where(F.col("order_date").isNotNull())
         .groupBy(key)
         .agg(
             F.count_distinct("order_number").alias("total_orders"),

@@ -50,6 +50,7 @@ class Star(ABC):
         """
         dates = ["order_date"] if period else []
         sales, lookups = self._tables({*attributes, *dates, *(of for _, of in figures.values())})
+        # A lookup of nothing but its key only multiplies rows, which must precede any sum.
         describing = [(rows, key) for rows, key in lookups if rows.columns != [key]]
         multiplying = [(rows, key) for rows, key in lookups if rows.columns == [key]]
 

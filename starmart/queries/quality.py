@@ -124,8 +124,10 @@ def dq_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows without a customer or a product, with whatever the dimensions do know."""
     star = star_of(spark, data_dir)
-    fact = materialize(star.fact_sales)
-    return quality.fact_orphans(StoredStar(star.dim_customers, star.dim_products, fact))
+    # Keys that have just been looked up cannot dangle, so only rows that lack one are stored.
+    lacks_key = F.col("customer_key").isNull() | F.col("product_key").isNull()
+    suspects = materialize(star.fact_sales.where(lacks_key))
+    return quality.fact_orphans(StoredStar(star.dim_customers, star.dim_products, suspects))
 
 
 def dq_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmart.concurrency import run_concurrently
 from starmart.functions.dates import month_start
 from starmart.jobs.bronze import stage_parsed
-from starmart.jobs.gold import FACT, FACT_PARTS, with_published_keys
+from starmart.jobs.gold import EMPTY_FACT, FACT, with_published_keys
 from starmart.jobs.silver import define_silver
 from starmart.operators.skew import salt
 from starmart.plans import quality, silver
@@ -44,9 +44,7 @@ def ingest_sales_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 
 def extend_fact(raw_sales: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append arriving lines to the fact, with their keys in the dimensions published by then."""
-    no_sales = Table(silver.stored_columns(SALES)).scan(warehouse.spark)
-    columns = dict(with_published_keys(warehouse, no_sales).dtypes)
-    warehouse.define({FACT: Table(columns, part_by=FACT_PARTS)})
+    warehouse.define({FACT: EMPTY_FACT})
 
     def stage(sales: DataFrame) -> dict[str, Table]:
         return {FACT: warehouse.stage_append(FACT, with_published_keys(warehouse, sales))}

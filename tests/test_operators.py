@@ -20,6 +20,8 @@ from starmart.operators.versions import keep_latest, validity_ranges, value_as_o
 from starmart.storage.scratch import materialize
 from tests.support import AT_SCALE, assert_same_rows, nulls_first, rows_of, settings, table
 
+ELIMINATE_SORTS = "org.apache.spark.sql.catalyst.optimizer.EliminateSorts"
+
 
 @pytest.fixture(autouse=True)
 def at_scale(spark):
@@ -82,6 +84,24 @@ def test_enrich_is_a_left_join_that_spreads_a_hot_key(spark, left_key, right_key
     assert largest_task_share(salted) < 0.3 < largest_task_share(plain)
 
 
+def test_a_salted_join_stays_whole_when_its_input_is_lost_and_comes_back_in_another_order(spark):
+    never_twice_the_same = F.java_method(F.lit("java.lang.Math"), F.lit("random"))
+    left = keyed(spark, 30_000, "if(id % 3 = 0, 7, id)", "a")
+    shuffled = left.withColumn("r", never_twice_the_same).sortWithinPartitions("r").drop("r")
+    right = keyed(spark, 30_000, "id", "b")
+    context = spark.sparkContext
+
+    with settings(spark, {"spark.sql.optimizer.excludedRules": ELIMINATE_SORTS}):
+        joined = enrich(shuffled, right, "k").rdd
+    tasks = list(range(joined.getNumPartitions()))
+    before_loss = context.runJob(joined, list, tasks[::2])
+    executors = context._jvm.org.apache.spark.SparkEnv.get()
+    executors.mapOutputTracker().removeOutputsOnExecutor(executors.executorId())
+    after_loss = context.runJob(joined, list, tasks[1::2])
+
+    assert_same_rows(before_loss + after_loss, left.join(right, "k", "left"))
+
+
 def test_enrich_with_a_key_that_is_hot_on_both_sides(spark):
     left = keyed(spark, 1500, "if(id < 1400, 7, id)", "a")
     copies = spark.range(0, 1500, 1, 1).selectExpr("7L AS k", "1 AS b")
