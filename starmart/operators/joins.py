@@ -6,20 +6,20 @@ with its hot keys salted; finding those takes one more read of the key column.
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import cache, partial, reduce
+from math import prod
 from operator import or_
-from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_concurrently
-from starmart.operators.sizes import fits_broadcast
-from starmart.operators.skew import SALT, hot_keys, is_among, with_salt
+from starmart.operators.sizes import fits_broadcast, never_broadcast
+from starmart.operators.skew import SALT, HotKeys, hot_keys, with_salt
 from starmart.storage.scratch import materialize
 
 # A table to join, and the column that it shares with the rows it is joined to.
 Lookup = tuple[DataFrame, str]
-HotKeyFinder = Callable[[DataFrame, str], list[Any]]
+HotKeyFinder = Callable[[DataFrame, str], HotKeys]
 
 
 def enrich(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -32,19 +32,24 @@ def enrich_many(
 ) -> DataFrame:
     """Left join several tables, each on a column of ``rows`` that it shares.
 
-    Unmatched rows stay, null matches nothing, and a repeated lookup key multiplies its rows.
-    A caller who knows a cheaper way to find the hot keys of ``rows`` passes ``find_hot_keys``.
+    Unmatched rows stay, null matches nothing, and a repeated lookup key multiplies its rows, which
+    may make it hot in a later join. A caller who knows a cheaper way to find the hot keys of
+    ``rows`` passes ``find_hot_keys``.
     """
-    hot_keys_of_rows = cache(partial(find_hot_keys, rows))
+    spark = rows.sparkSession
+    matchable = [(lookup.where(F.col(key).isNotNull()), key) for lookup, key in lookups]
+    are_small = run_concurrently(spark, [partial(fits_broadcast, table) for table, _ in matchable])
+    hot_in_rows, hot_in_lookup = cache(partial(find_hot_keys, rows)), cache(hot_keys)
+
     joined = rows
-    for lookup, key in lookups:
-        matchable = lookup.where(F.col(key).isNotNull())
-        if fits_broadcast(matchable):
-            joined = joined.join(F.broadcast(matchable), key, "left")
-        else:
-            searches = [partial(hot_keys_of_rows, key), partial(hot_keys, matchable, key)]
-            hot_left, hot_right = run_concurrently(rows.sparkSession, searches)
-            joined = _salted_left_join(joined, matchable, key, hot_left, hot_right)
+    for position, (lookup, key) in enumerate(matchable):
+        if are_small[position]:
+            joined = joined.join(F.broadcast(lookup), key, "left")
+            continue
+        so_far = [table for table, on in matchable[: position + 1] if on == key]
+        searches = [partial(hot_in_rows, key), *(partial(hot_in_lookup, t, key) for t in so_far)]
+        *hot_before, hot_right = run_concurrently(spark, searches)
+        joined = _salted_left_join(joined, lookup, key, _multiplied(hot_before), hot_right)
     return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
 
@@ -61,43 +66,58 @@ def without_key_in(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
 def orphans(fact: DataFrame, dimensions: Sequence[Lookup]) -> DataFrame:
     """Fact rows that miss at least one dimension, with the columns of the dimensions they match.
 
-    Only the fact's distinct keys are compared with the dimensions, and only the orphans are
-    joined to them, so a sound fact is never shuffled whole. It is read several times instead.
+    One scan gathers the fact's distinct keys, which alone are compared with the dimensions. A
+    second picks out the orphans, so a sound fact is never shuffled whole.
     """
+    keys = [key for _, key in dimensions]
+
+    def alone(key: str) -> Column:
+        blank = {name: F.lit(None).cast(fact.schema[name].dataType) for name in keys}
+        return F.struct(*(value.alias(name) for name, value in (blank | {key: F.col(key)}).items()))
+
+    used = fact.select(F.explode(F.array(*map(alone, keys))).alias("key")).distinct()
+    known = [dimension.select(alone(key).alias("key")) for dimension, key in dimensions]
+    dangling = materialize(used.join(reduce(DataFrame.union, known), "key", "left_anti"))
+    marks = [
+        (dangling.select(f"key.{key}", F.lit(True).alias(f"{key}_dangles")), key) for key in keys
+    ]
+    misses = [F.col(key).isNull() | F.col(f"{key}_dangles") for key in keys]
+    unmatched = enrich_many(fact, marks).where(reduce(or_, misses)).select(*fact.columns)
+    return enrich_many(materialize(unmatched), dimensions)
 
-    def dangling_keys(dimension: DataFrame, key: str) -> Lookup:
-        unknown = fact.select(key).dropna().distinct().join(dimension, key, "left_anti")
-        return materialize(unknown.withColumn(f"{key}_dangles", F.lit(True))), key
 
-    searches = [partial(dangling_keys, dimension, key) for dimension, key in dimensions]
-    marked = enrich_many(fact, run_concurrently(fact.sparkSession, searches))
-    misses = [F.col(key).isNull() | F.col(f"{key}_dangles") for _, key in dimensions]
-    unmatched = marked.where(reduce(or_, misses)).select(*fact.columns)
-    return enrich_many(materialize(unmatched), dimensions)
+def _multiplied(factors: Sequence[HotKeys]) -> HotKeys:
+    return {key: prod(each.get(key, 1) for each in factors) for hot in factors for key in hot}
 
 
 def _salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, hot_left: list[Any], hot_right: list[Any]
+    left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys, hot_right: HotKeys
 ) -> DataFrame:
-    """Slice the side on which a key is hot, and copy the other side's rows to every slice."""
+    """Slice the side that has more rows of a hot key, and copy the other's to every slice."""
+    right = never_broadcast(right)
     if not hot_left and not hot_right:
         return left.join(right, key, "left")
 
-    hot_left = [value for value in hot_left if value not in hot_right]
-    left = with_salt(left, key, sliced=hot_left, copied=hot_right)
-    right = with_salt(right, key, sliced=hot_right, copied=hot_left)
-    joined = left.join(right.withColumn("_matched", F.lit(True)), [key, SALT], "left")
+    larger_right = {value for value, rows in hot_right.items() if rows > hot_left.get(value, 0)}
+    larger_left = hot_left.keys() - larger_right
+    left = with_salt(left, key, sliced=larger_left, copied=larger_right)
+    right = with_salt(right, key, sliced=larger_right, copied=larger_left)
+    joined = left.join(right.withColumnRenamed("_is_copy", "_match"), [key, SALT], "left")
     # A key that is hot on the right has matches, so a copy that found none met an empty slice.
-    return joined.where(F.col("_matched") | ~is_among(key, hot_right)).drop(SALT, "_matched")
+    is_real = F.col("_match").isNotNull() | ~F.col("_is_copy")
+    return joined.where(is_real).drop(SALT, "_is_copy", "_match")
 
 
 def _filter_by_keys(rows: DataFrame, key: str, keys: DataFrame, how: str) -> DataFrame:
     listed = keys.toDF("_listed").distinct()
     is_listed = F.col(key).eqNullSafe(F.col("_listed"))
     if fits_broadcast(listed):
-        listed = F.broadcast(listed)
-    elif hot := hot_keys(rows, key):
+        return rows.join(F.broadcast(listed), is_listed, how)
+
+    listed = never_broadcast(listed)
+    if hot := hot_keys(rows, key):
         rows = with_salt(rows, key, sliced=hot, copied=[])
-        listed = with_salt(listed, "_listed", sliced=[], copied=hot).toDF("_listed", "_slice")
+        listed = with_salt(listed, "_listed", sliced=[], copied=hot)
+        listed = listed.select("_listed", F.col(SALT).alias("_slice"))
         is_listed &= F.col(SALT) == F.col("_slice")
-    return rows.join(listed, is_listed, how).drop(SALT)
+    return rows.join(listed, is_listed, how).drop(SALT, "_is_copy")

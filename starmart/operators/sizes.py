@@ -15,15 +15,21 @@ WORD_BYTES = 8
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within what ``spark.sql.autoBroadcastJoinThreshold`` allows.
 
-    The optimizer's estimate settles clear cases without a job, and the others are measured.
-    PySpark has no accessor for that estimate or the parsed threshold, so both come from the JVM.
+    The optimizer's estimate can only rule a table out, since small files may hold large rows.
     """
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate <= threshold:
-        return True
-    limit = threshold * UNCOMPRESSED_ALLOWANCE
-    return estimate <= limit and measured_size(table) <= limit
+    limit = _threshold(table) * UNCOMPRESSED_ALLOWANCE
+    return _estimated_size(table) <= limit and measured_size(table) <= limit
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting, on the strength of its estimate, a table that does not fit."""
+    is_tempting = _estimated_size(table) <= _threshold(table) * UNCOMPRESSED_ALLOWANCE
+    return table.hint("merge") if is_tempting else table
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The table, marked for the kind of join that its size allows."""
+    return F.broadcast(table) if fits_broadcast(table) else never_broadcast(table)
 
 
 def measured_size(table: DataFrame) -> int:
@@ -35,3 +41,12 @@ def measured_size(table: DataFrame) -> int:
         elif isinstance(column.dataType, ArrayType | MapType | StructType):
             row_size += F.coalesce(F.octet_length(F.to_json(column.name)), F.lit(0))
     return table.agg(sum_or_zero(row_size)).first()[0]
+
+
+# PySpark has no accessor for the parsed threshold or the estimate, so both come from the JVM.
+def _threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_size(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,17 +1,23 @@
 """Finding keys that are too frequent for one task, and spreading their rows."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.session import small_table
+
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
-MAX_HOT_KEYS = 1000
+# Slices reach tasks by their hash, so it takes several per task to fill the tasks evenly.
+SLICES_PER_TASK = 4
 
 SALT = "_salt"
 
+# The estimated number of rows of each hot key.
+HotKeys = dict[Any, float]
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds, before small ones are merged."""
@@ -19,11 +25,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str, unique_by: str | None = None) -> list[Any]:
-    """The keys, null included, that would each fill more than half of an average shuffle task.
+def hot_keys(rows: DataFrame, key: str, unique_by: str | None = None) -> HotKeys:
+    """All keys, null included, that would each fill more than half of an average shuffle task.
 
-    They are estimated from a sample. That only decides how work is spread: a key that is missed
-    or listed needlessly gives the same result.
+    There cannot be more than two per task. They are estimated from a sample, which only decides
+    how work is spread: a key that is missed or listed needlessly gives the same result.
 
     For rows that were deduplicated by the column ``unique_by``, the sample is drawn by its hash.
     Spark then draws it at the scan, instead of repeating the whole deduplication.
@@ -33,24 +39,29 @@ def hot_keys(rows: DataFrame, key: str, unique_by: str | None = None) -> list[An
         keys = sampled.select(key)
     else:
         keys = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
+    half_tasks = 2 * shuffle_width(rows.sparkSession)
     counts = (
         keys.toDF("key")
         .rollup("key")
         .agg(F.grouping("key").alias("is_total"), F.count("*").alias("rows"))
         .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(1 + MAX_HOT_KEYS)
+        .take(1 + half_tasks)
     )
     if not counts:
-        return []
+        return {}
     sample, *frequent = counts
-    threshold = max(sample.rows / (2 * shuffle_width(rows.sparkSession)), MIN_SAMPLED_ROWS)
-    return [count.key for count in frequent if count.rows >= threshold]
+    threshold = max(sample.rows / half_tasks, MIN_SAMPLED_ROWS)
+    return {each.key: each.rows / SAMPLE_FRACTION for each in frequent if each.rows >= threshold}
 
 
-def is_among(column: str, keys: Sequence[Any]) -> Column:
-    """Like ``Column.isin``, but null is a key like any other and the answer is never null."""
-    known = [key for key in keys if key is not None]
-    return F.when(F.col(column).isNull(), None in keys).otherwise(F.col(column).isin(known))
+def with_flag(rows: DataFrame, key: str, keys: Collection[Any], name: str) -> DataFrame:
+    """Add a column that says whether a row has one of some hot keys, of which null may be one."""
+    if not keys:
+        return rows.withColumn(name, F.lit(False))
+    schema = f"_hot_key {rows.schema[key].dataType.simpleString()}, {name} boolean"
+    listed = small_table(rows.sparkSession, ({"_hot_key": k, name: True} for k in keys), schema)
+    flagged = rows.join(F.broadcast(listed), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+    return flagged.drop("_hot_key").withColumn(name, F.col(name).isNotNull())
 
 
 def salt(columns: Sequence[str], slices: int) -> Column:
@@ -59,20 +70,22 @@ def salt(columns: Sequence[str], slices: int) -> Column:
     It does not depend on the order of rows, so a task that is run again after an executor was
     lost sends every row to the same place as before.
     """
-    return F.pmod(F.hash(*columns, F.spark_partition_id()), F.lit(slices))
+    return F.pmod(F.hash(F.lit(0), *columns).cast("bigint") + F.spark_partition_id(), F.lit(slices))
 
 
-def with_salt(rows: DataFrame, key: str, sliced: Sequence[Any], copied: Sequence[Any]) -> DataFrame:
-    """Prepare one side of a join by adding ``SALT`` as a second key.
+def with_salt(
+    rows: DataFrame, key: str, sliced: Collection[Any], copied: Collection[Any]
+) -> DataFrame:
+    """Prepare one side of a join by adding ``SALT`` as a second key, and ``_is_copy``.
 
     A row with one of the ``sliced`` keys goes to one slice of many, and a row with one of the
-    ``copied`` keys to every slice. The other side of the join swaps the two lists.
+    ``copied`` keys to every slice. The other side of the join swaps the two.
     """
-    slices = shuffle_width(rows.sparkSession)
-    own_slice = F.when(is_among(key, sliced), salt(rows.columns, slices)).otherwise(0)
-    salted = rows.withColumn(SALT, own_slice)
+    slices = SLICES_PER_TASK * shuffle_width(rows.sparkSession)
+    flagged = with_flag(with_flag(rows, key, sliced, SALT), key, copied, "_is_copy")
+    salted = flagged.withColumn(SALT, F.when(F.col(SALT), salt(rows.columns, slices)).otherwise(0))
     if not copied:
         return salted
     every_slice = F.sequence(F.lit(0), F.lit(slices - 1))
-    targets = F.when(is_among(key, copied), every_slice).otherwise(F.array(SALT))
+    targets = F.when(F.col("_is_copy"), every_slice).otherwise(F.array(SALT))
     return salted.withColumn(SALT, F.explode(targets))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import salt, shuffle_width
+from starmart.operators.skew import hot_keys, salt, shuffle_width, with_flag
 
 
 def keep_latest(
@@ -33,13 +33,26 @@ def validity_ranges(
 ) -> DataFrame:
     """Set ``end`` to the day before the key's next version starts, and to null on its last one.
 
-    Versions are ordered by ``start`` and then ``ties``, nulls first. One window per key would
-    send a hot key to one task, so the versions are thinned out first: within slices of a day,
-    and then within the day. A version that is followed there is finished, and stays apart from
-    then on. Only each day's last version reaches its key's window, which the calendar bounds.
+    Versions are ordered by ``start`` and then ``ties``, nulls first. That takes one window per key,
+    except for hot keys, whose versions it would send to one task.
     """
-    order = [start, *ties]
-    day = F.col(start).cast("date")
+    order, day = [start, *ties], F.col(start).cast("date")
+    next_day = F.lead(day).over(Window.partitionBy(key).orderBy(*order))
+    hot = hot_keys(rows, key)
+    flagged = with_flag(rows, key, hot, "_is_hot")
+    ranged = flagged.where("NOT _is_hot").withColumn(end, F.date_sub(next_day, 1))
+    if hot:
+        ranged = ranged.union(_ranges_of_hot_keys(flagged.where("_is_hot"), key, order, end))
+    return ranged.drop("_is_hot")
+
+
+def _ranges_of_hot_keys(rows: DataFrame, key: str, order: Sequence[str], end: str) -> DataFrame:
+    """Thin the versions out first: within slices of a day, and then within the day.
+
+    A version that is followed there is finished, and stays apart from then on. Only each day's
+    last version reaches its key's window, which the calendar bounds.
+    """
+    day = F.col(order[0]).cast("date")
     rows = rows.withColumns(
         {"_slice": salt(order, shuffle_width(rows.sparkSession)), "_is_finished": F.lit(False)}
     )

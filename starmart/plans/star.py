@@ -4,13 +4,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_concurrently
-from starmart.functions.arithmetic import sum_or_zero
 from starmart.operators.checks import repeated_values
-from starmart.operators.joins import Lookup, enrich_many
+from starmart.operators.joins import Lookup, enrich, enrich_many
 from starmart.plans import gold
 from starmart.plans.silver import Layer
 from starmart.sources import feeds
@@ -19,7 +18,7 @@ from starmart.storage.scratch import materialize
 # An aggregate that can be applied to its own results (sum, min or max), and its fact column.
 Figure = tuple[Callable[[str], Column], str]
 
-MAX_REPEATED_ROWS = 2_000_000
+_COPIES = "_copies"
 
 
 class Star(ABC):
@@ -49,21 +48,16 @@ class Star(ABC):
         and has no hot key.
         """
         dates = ["order_date"] if period else []
-        sales, lookups = self._tables({*attributes, *dates, *(of for _, of in figures.values())})
-        # A lookup of nothing but its key only multiplies rows, which must precede any sum.
-        describing = [(rows, key) for rows, key in lookups if rows.columns != [key]]
-        multiplying = [(rows, key) for rows, key in lookups if rows.columns == [key]]
-
-        lines = enrich_many(sales, multiplying)
+        lines, lookups = self._tables({*attributes, *dates, *(of for _, of in figures.values())})
         if period:
             dated = lines.where(F.col("order_date").isNotNull())
             lines = dated.withColumn("order_date", F.trunc("order_date", period))
-        grain = {*attributes, *dates, *(key for _, key in describing)}
+        grain = {*attributes, *dates, *(key for _, key in lookups)}
         subtotals = lines.groupBy(*(name for name in lines.columns if name in grain)).agg(
             *(aggregate(column).alias(name) for name, (aggregate, column) in figures.items())
         )
         return (
-            enrich_many(subtotals, describing, find_hot_keys=lambda rows, key: [])
+            enrich_many(subtotals, lookups, find_hot_keys=lambda rows, key: {})
             .groupBy(*attributes, *dates)
             .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in figures.items()))
         )
@@ -95,6 +89,7 @@ class DerivedStar(Star):
     """A star over silver tables, for one-off analyses. It computes only what is asked of it.
 
     The fact is never stored, and a dimension is only sorted and numbered if its key is used.
+    That stores its rows, which from then on are not derived again.
     """
 
     def __init__(self, spark: SparkSession, silver: Layer) -> None:
@@ -112,11 +107,13 @@ class DerivedStar(Star):
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return gold.dim_customers(self.customers)
+        self.customers = gold.dim_customers(self.customers)
+        return self.customers
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return gold.dim_products(self.products)
+        self.products = gold.dim_products(self.products)
+        return self.products
 
     @cached_property
     def fact_sales(self) -> DataFrame:
@@ -138,7 +135,11 @@ class DerivedStar(Star):
             return _stored_lookup(self.customers, "customer_id", columns)
 
         lines, *lookups = run_concurrently(self._spark, [sales, products, customers])
-        return lines, lookups
+        for counts, key in lookups:
+            if _COPIES in counts.columns:
+                copies = F.explode_outer(F.sequence(F.lit(1), _COPIES))
+                lines = enrich(lines, counts, key).withColumn(_COPIES, copies).drop(_COPIES)
+        return lines, [(rows, key) for rows, key in lookups if _COPIES not in rows.columns]
 
 
 def _lookup(dimension: DataFrame, key: str, columns: Collection[str]) -> Lookup:
@@ -148,15 +149,10 @@ def _lookup(dimension: DataFrame, key: str, columns: Collection[str]) -> Lookup:
 def _stored_lookup(dimension: DataFrame, key: str, columns: Collection[str]) -> Lookup:
     """Store what is needed of a dimension, because its true size decides how it is joined.
 
-    A dimension of which no column is asked still multiplies the sales of its repeated keys. The
-    rows of those keys are then enough, and if they are few, they spare the fact a shuffle.
+    A dimension of which no column is asked still multiplies the sales of its repeated keys, so
+    those keys are stored with their number of rows.
     """
     needed = gold.narrowed(dimension, key, *columns)
     if needed.columns == [key]:
-        total, copies = Observation(), F.col("row_count")
-        counted = repeated_values(needed, key).observe(total, sum_or_zero(copies).alias("rows"))
-        repeated = materialize(counted)
-        if total.get["rows"] <= MAX_REPEATED_ROWS:
-            once_per_copy = F.explode(F.array_repeat(key, copies.cast("int")))
-            return repeated.select(once_per_copy.alias(key)), key
+        needed = repeated_values(needed, key, _COPIES)
     return materialize(needed), key

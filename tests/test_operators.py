@@ -4,19 +4,22 @@ import random
 from collections import Counter
 from datetime import date, datetime
 from itertools import accumulate, combinations, pairwise
+from statistics import median
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starmart.operators import joins
 from starmart.operators.components import connected_components
 from starmart.operators.cube import exact_cube
 from starmart.operators.joins import enrich, orphans, with_key_in, without_key_in
 from starmart.operators.numbering import number_rows
 from starmart.operators.pairs import frequent_pairs
 from starmart.operators.sizes import fits_broadcast, measured_size
-from starmart.operators.skew import hot_keys
+from starmart.operators.skew import SALT, SLICES_PER_TASK, hot_keys, with_salt
 from starmart.operators.versions import keep_latest, validity_ranges, value_as_of
+from starmart.plans.gold import customer_rows
 from starmart.storage.scratch import materialize
 from tests.support import AT_SCALE, assert_same_rows, nulls_first, rows_of, settings, table
 
@@ -33,8 +36,12 @@ def keyed(spark, size, key, value):
     return spark.range(0, size, 1, 8).selectExpr(f"{key} AS k", f"id AS {value}")
 
 
+def task_sizes(rows):
+    return [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+
+
 def largest_task_share(rows):
-    sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+    sizes = task_sizes(rows)
     return max(sizes) / sum(sizes)
 
 
@@ -44,6 +51,31 @@ def test_hot_keys_are_the_frequent_ones_including_null(spark, unique_by):
     assert set(hot_keys(rows, "k", unique_by)) == {7, None}
 
 
+def test_a_wide_shuffle_has_all_of_its_many_hot_keys_found_and_sliced(spark):
+    rows = keyed(spark, 6_000_000, "id % 1500", "v")
+    wide = {
+        "spark.sql.shuffle.partitions": "4000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+    with settings(spark, wide):
+        hot = hot_keys(rows, "k")
+        salted = with_salt(rows.where("v < 30000"), "k", sliced=hot, copied=[])
+
+    assert set(hot) == set(range(1500))
+    assert salted.groupBy("k", SALT).count().agg(F.max("count")).first()[0] <= 3
+
+
+def test_a_lookup_that_is_small_on_disk_but_large_in_memory_is_not_broadcast(spark, capsys):
+    lookup = materialize(keyed(spark, 20_000, "id", "v").withColumn("v", F.lit("remark " * 200)))
+    rows = keyed(spark, 10**6, "id", "a")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        rows.join(lookup, "k", "left").explain()
+        assert "Broadcast" in capsys.readouterr().out
+        enrich(rows, lookup, "k").explain()
+        assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_only_tables_under_the_size_limit_count_as_broadcastable(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         assert fits_broadcast(spark.range(1000))
@@ -105,12 +137,41 @@ def test_a_salted_join_stays_whole_when_its_input_is_lost_and_comes_back_in_anot
 def test_enrich_with_a_key_that_is_hot_on_both_sides(spark):
     left = keyed(spark, 1500, "if(id < 1400, 7, id)", "a")
     copies = spark.range(0, 1500, 1, 1).selectExpr("7L AS k", "1 AS b")
-    assert hot_keys(left, "k") == hot_keys(copies, "k") == [7]
+    assert list(hot_keys(left, "k")) == list(hot_keys(copies, "k")) == [7]
 
     totals = enrich(left, copies, "k").agg(F.count("*"), F.count("b"))
     assert_same_rows(totals, [(1400 * 1500 + 100, 1400 * 1500)])
 
 
+@pytest.mark.parametrize("left_rows, right_rows", [(30_000, 2000), (2000, 30_000)])
+def test_of_a_key_that_is_hot_on_both_sides_the_smaller_is_copied(
+    spark, monkeypatch, left_rows, right_rows
+):
+    shuffled = []
+
+    def recorded(*arguments, **keys):
+        shuffled.append(with_salt(*arguments, **keys))
+        return shuffled[-1]
+
+    monkeypatch.setattr(joins, "with_salt", recorded)
+    enrich(keyed(spark, left_rows, "7", "a"), keyed(spark, right_rows, "7", "b"), "k")
+
+    assert sorted(side.count() for side in shuffled) == [30_000, 8 * SLICES_PER_TASK * 2000]
+
+
+def test_a_customer_that_the_demographics_multiply_is_spread_in_the_locations_join_too(spark):
+    ids = spark.range(0, 30_000, 1, 8)
+    blank = ["cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date"]
+    customers = ids.selectExpr("id AS cst_id", "hex(id) AS cst_key", *(f"'' AS {c}" for c in blank))
+    demographics = ids.selectExpr("hex(if(id % 3 = 0, 7, id)) AS cid", "id AS bdate", "'' AS gen")
+    locations = ids.selectExpr("hex(id) AS cid", "'' AS cntry")
+
+    sizes = task_sizes(customer_rows(customers, demographics, locations))
+
+    assert sum(sizes) == 40_000
+    assert max(sizes) < 2 * median(sizes)
+
+
 @pytest.mark.parametrize("listed", [[], [1, 1, 9], [None, 2]])
 def test_key_filters_split_a_table_and_treat_null_as_a_key(spark, listed):
     rows = [(1, "a"), (1, "a"), (2, "b"), (None, "c")]

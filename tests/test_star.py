@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.jobs.gold import STAR_OBJECTS, published_star
-from starmart.plans import star as stars
 from starmart.queries import inputs
 from tests.support import AT_SCALE, assert_same_rows, defined, settings
 
@@ -33,10 +32,3 @@ def test_lines_and_totals_equal_the_fully_joined_star(spark, odd_dir, star, over
             defined(odd_dir, "star_lines", "SELECT order_number, category FROM result"),
         )
         assert_same_rows(units_by_country(star), defined(odd_dir, "star_lines", UNITS_BY_COUNTRY))
-
-
-def test_a_dimension_with_too_many_repeats_is_joined_whole(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(stars, "MAX_REPEATED_ROWS", 1)
-    totals = units_by_country(inputs.star_of(spark, odd_dir))
-
-    assert_same_rows(totals, defined(odd_dir, "star_lines", UNITS_BY_COUNTRY))
