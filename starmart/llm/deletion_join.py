@@ -16,19 +16,20 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starmart.llm.text import using
 from starmart.operators.joins import enrich, enrich_many
 from starmart.storage.scratch import materialize
 
 BLOCKS = 12
-SHORT_CORE = 48
-MAX_EDITS = 3
+# By edit bound, the longest core whose variants are listed. There are about (2 * size) ** bound.
+SHORT_CORE = {1: 48, 2: 12}
 
 
-def coarse_keys(text: Column, length: Column, max_edits: int) -> Column:
+def coarse_keys(text: Column, max_edits: int) -> Column:
     """A few hashes, of which any two strings within ``max_edits`` share at least one."""
     blocks, keys = max_edits + 1, []
     for chosen, growth in _deletions(blocks, max_edits):
-        size = length - sum(growth)
+        size = F.length(text) - sum(growth)
         kept, _, _ = _cut(text, size, blocks, [*map(F.lit, chosen)], [*map(F.lit, growth)])
         keys.append(F.xxhash64(size, F.lit(list(chosen)), *kept))
     return F.array(*keys)
@@ -49,7 +50,31 @@ def with_earlier_neighbour(strings: DataFrame, max_edits: int) -> DataFrame:
 
     others = strings.select("id", "text").toDF("earliest", "other")
     compared = enrich_many(materialize(pairs.distinct()), [(strings, "id"), (others, "earliest")])
-    return compared.where(F.levenshtein("text", "other", max_edits) >= 0).select("place").distinct()
+    is_close = _is_within(F.col("text"), F.col("other"), max_edits)
+    return compared.where(is_close).select("place").distinct()
+
+
+def _is_within(one: Column, other: Column, edits: int) -> Column:
+    """Whether the edit distance is at most ``edits``: try each edit at the first difference.
+
+    Spark's ``levenshtein`` takes quadratic time on a long string, even with a threshold.
+    """
+    if edits == 0:
+        return one == other
+
+    def extended(same: Column, power: Column) -> Column:
+        longer = same + F.pow(F.lit(2), power).cast("int")
+        return F.when(F.left(one, longer) == F.left(other, longer), longer).otherwise(same)
+
+    def after_one_edit(same: Column) -> Column:
+        rests = (
+            (F.substr(one, same + 1 + skip), F.substr(other, same + 1 + other_skip))
+            for skip, other_skip in [(1, 1), (1, 0), (0, 1)]
+        )
+        return F.greatest(*(_is_within(*pair, edits - 1) for pair in rests))
+
+    powers = F.sequence(F.floor(F.log2(F.length(one) + 1)), F.lit(0))
+    return (one == other) | using(F.aggregate(powers, F.lit(0), extended), after_one_edit)
 
 
 def _short_cores(strings: DataFrame, max_edits: int) -> DataFrame:
@@ -63,7 +88,7 @@ def _short_cores(strings: DataFrame, max_edits: int) -> DataFrame:
     cores = strings.select("id", "text", excess.alias("excess")).select(
         "id", F.xxhash64(size).alias("context"), F.col("text").alias("core"), size.alias("size")
     )
-    is_short = F.col("size") <= SHORT_CORE
+    is_short = F.col("size") <= SHORT_CORE[max_edits]
     finished, any_long = cores.where(is_short), True
     while any_long:
         narrowed = _narrowed(cores.where(~is_short), max_edits)
@@ -116,8 +141,8 @@ def _variants(cores: DataFrame, max_edits: int) -> DataFrame:
 
 def _deletions(blocks: int, max_edits: int) -> list[tuple[tuple[int, ...], tuple[int, ...]]]:
     """Which blocks may hold the edits, and how much each may have grown in the longer string."""
-    if not 1 <= max_edits <= MAX_EDITS:
-        raise ValueError(f"the edit bound must be between 1 and {MAX_EDITS}")
+    if max_edits not in SHORT_CORE:
+        raise ValueError("the edit bound must be 1 or 2; beyond that there are too many variants")
     growths = [
         growth
         for growth in product(range(-max_edits, max_edits + 1), repeat=max_edits)
