@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from starmart.llm.deletion_join import coarse_keys, with_earlier_neighbour
 from starmart.llm.text import document_key, has_word, with_text
 from starmart.operators.joins import enrich, with_key_in
-from starmart.operators.sizes import fits_broadcast
 from starmart.storage.scratch import materialize
 
+# A filter of this many 64-bit words is broadcast, whatever the size of the corpus.
+FILTER_WORDS = 2**20
+
 
 def remove_repeated_lines(
     docs: DataFrame, max_edits: int = 1, count_as: str | None = "n_removed_lines"
@@ -42,26 +44,23 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     row are one document, and rows that share only an id are ordered by a hash of their text.
     """
     line = F.col("line")
-    keys = [coarse_keys(line, F.length(line), max_edits).alias("keys")] if max_edits else []
+    keys = (coarse_keys(line, max_edits) if max_edits else F.lit(0)).alias("keys")
     lines = docs.select(
         document_key().alias("document"),
         F.posexplode(F.split("text", "\n")).alias("line_no", "line"),
     )
-    occurrences = materialize(
-        lines.where(has_word(line)).select(_line_id(line), _place(), *keys)
-    )
-    repeated = materialize(
-        occurrences.groupBy("id")
-        .agg(F.min("place").alias("first"), F.count("*").alias("count"))
-        .where("count > 1")
-        .drop("count")
+    occurrences = materialize(lines.where(has_word(line)).select(_line_id(line), _place(), keys))
+    distinct = materialize(
+        occurrences.groupBy("id").agg(
+            F.min("place").alias("first"), F.count("*").alias("count"), F.first("keys").alias("keys")
+        )
     )
-    marked = enrich(occurrences, repeated, "id")
-    is_copy = (F.col("place") > F.col("first")).eqNullSafe(True)
-    places = marked.where(is_copy).select("place")
+    repeated = distinct.where("count > 1").select("id", "first")
+    marked = enrich(_probably_in(occurrences.drop("keys"), repeated, "id"), repeated, "id")
+    places = marked.where("place > first").select("place")
     if max_edits:
-        suspects = _texts_at(_sharing_a_key(marked.where(~is_copy)), docs)
-        places = places.union(with_earlier_neighbour(materialize(suspects), max_edits))
+        suspects = materialize(_texts_at(_sharing_a_key(distinct), docs))
+        places = places.union(with_earlier_neighbour(suspects, max_edits))
     return places.select("place.*")
 
 
@@ -73,18 +72,27 @@ def _place() -> Column:
     return F.struct("document", "line_no").alias("place")
 
 
-def _sharing_a_key(distinct_lines: DataFrame) -> DataFrame:
-    keyed = distinct_lines.select("place", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").count().where("count > 1").select("key")
-    return with_key_in(keyed, "key", materialize(shared)).select("place.*")
+def _probably_in(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """All rows with a listed key, and few others: a Bloom filter that thins the join after it."""
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(FILTER_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    words = listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def _sharing_a_key(distinct: DataFrame) -> DataFrame:
+    keyed = distinct.select("first", F.explode("keys").alias("key"))
+    shared = materialize(keyed.groupBy("key").count().where("count > 1").select("key"))
+    return with_key_in(_probably_in(keyed, shared, "key"), "key", shared).select("first.*")
 
 
 def _texts_at(places: DataFrame, docs: DataFrame) -> DataFrame:
     """Fetch the text of some lines, which spares the shuffles before from carrying all of it."""
     wanted = materialize(places.groupBy("document").agg(F.collect_set("line_no").alias("numbers")))
     lines = (
-        docs.select(document_key().alias("document"), "text")
-        .join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, "document")
+        _probably_in(docs.select(document_key().alias("document"), "text"), wanted, "document")
+        .join(wanted.hint("merge"), "document")
         .select("document", "numbers", F.split("text", "\n").alias("lines"))
         .select("document", "lines", F.explode("numbers").alias("line_no"))
     )
