@@ -7,7 +7,6 @@ None of these expressions needs a shuffle. Batches are encoded on several thread
 import os
 import re
 from collections.abc import Callable
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -27,9 +26,6 @@ BATCH_BYTES = 10 * MEGABYTE
 WORDS_PER_STRING = 32
 DEFAULT_THREADS = 2
 
-BatchEncoder = Callable[[list[str]], list[list[int]]]
-
-_ID_LISTS = pa.list_(pa.int32())
 _MARKER_INSIDE = re.compile(f"[^{MARKER}]{MARKER}")
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -48,9 +44,8 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 def encode_verified(text: Column | str, model: PieceModel) -> Column:
     """A struct of ``ids``, as ``encode`` gives them, and two checks of every text.
 
-    ``has_parity`` says that the ``sentencepiece`` library normalises the text alike and gives each
-    of its words the same ids. ``round_trips`` says that the ids decode to the very text, which
-    fails wherever the model's normaliser changes it.
+    ``has_parity`` says that the ``sentencepiece`` library gives the same ids. ``round_trips`` says
+    that they decode to the very text, which fails wherever the model's normaliser changes it.
     """
     result_type = "struct<ids: array<int>, has_parity: boolean, round_trips: boolean>"
     return _mapped(whole_text(text), model, PieceCodec.encode_verified, result_type)
@@ -79,7 +74,6 @@ class PieceCodec:
         self._normalizer = _normalizer(model)
         self._tokenizer = _tokenizer(model)
         self._original = SentencePieceProcessor(model_proto=model.serialized)
-        self._original_segmenter = SentencePieceProcessor(model_proto=model.without_normalizer())
         self._surfaces = _surfaces(model)
         self._markers = np.array([piece.text.count(MARKER) for piece in model.pieces])
         self._is_wordwise = model.add_dummy_prefix and not any(
@@ -87,52 +81,40 @@ class PieceCodec:
         )
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        chunks = Chunks.of(self._normalize(texts), self._is_wordwise)
-        return _ids_of_texts(chunks, self._segment(chunks, self._encode_batch))
+        normalized = (self._normalizer.normalize_str(text.as_py()) for text in texts)
+        chunks = Chunks.of(pa.array(normalized, pa.string(), size=len(texts)), self._is_wordwise)
+        if self._is_wordwise:
+            ids = pa.concat_arrays([self._segment_words(words) for words in chunks.parts()])
+        else:
+            ids = self._segment(chunks.distinct.to_pylist())
+        offsets = np.concatenate([[0], np.cumsum(chunks.totals(ids.value_lengths().to_numpy()))])
+        return pa.ListArray.from_arrays(offsets, ids.take(chunks.sequence).flatten())
 
     def decode(self, ids: pa.Array) -> pa.Array:
         return pa.array((self._decode_one(row.values) for row in ids), pa.string(), size=len(ids))
 
     def encode_verified(self, texts: pa.Array) -> pa.Array:
-        normalized = self._normalize(texts)
-        chunks = Chunks.of(normalized, self._is_wordwise)
-        ours = self._segment(chunks, self._encode_batch)
-        theirs = self._segment(chunks, partial(self._original_segmenter.encode, num_threads=1))
-        differs = np.zeros(len(ours), bool)
-        if not ours.equals(theirs):
-            differs[:] = [one != other for one, other in zip(ours, theirs)]
-        normalized_alike = [
-            self._original.normalize(text.as_py()) == own.as_py().replace(" ", MARKER)
-            for text, own in zip(texts, normalized)
-        ]
-        ids = _ids_of_texts(chunks, ours)
+        ids = self.encode(texts)
+        original = self._original.encode_as_numpy(texts.to_pylist(), num_threads=1)
         fields = {
             "ids": ids,
-            "has_parity": pa.array((chunks.totals(differs) == 0) & normalized_alike),
+            "has_parity": pa.array(map(np.array_equal, (row.values for row in ids), original)),
             "round_trips": pc.equal(self.decode(ids), texts),
         }
         return pa.StructArray.from_arrays(fields.values(), list(fields))
 
-    def _normalize(self, texts: pa.Array) -> pa.Array:
-        normalized = (self._normalizer.normalize_str(text.as_py()) for text in texts)
-        return pa.array(normalized, pa.string(), size=len(texts))
-
-    def _encode_batch(self, strings: list[str]) -> list[list[int]]:
+    def _segment(self, strings: list[str]) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-    def _segment(self, chunks: Chunks, encode_batch: BatchEncoder) -> pa.Array:
-        """The ids of each distinct chunk."""
-        if not self._is_wordwise:
-            return pa.array(encode_batch(chunks.distinct.to_pylist()), _ID_LISTS)
-        return pa.concat_arrays([self._segment_words(p, encode_batch) for p in chunks.parts()])
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
-    def _segment_words(self, words: pa.Array, encode_batch: BatchEncoder) -> pa.Array:
+    def _segment_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per string, and find where each starts by counting markers."""
         data, offsets = utf8_of(words)
-        cuts = [*offsets[:-1:WORDS_PER_STRING], offsets[-1]]
+        # A text's last word may end in a space, which would merge with the next word's marker.
+        ends_blank = pc.match_substring_regex(words, rf"[ {MARKER}]\z").to_numpy(False)
+        cuts = np.unique([*offsets[::WORDS_PER_STRING], *offsets[1:][ends_blank], offsets[-1]])
         strings = [data[start:end].tobytes().decode() for start, end in pairwise(cuts)]
-        ids = pa.array(encode_batch(strings), _ID_LISTS).flatten()
+        ids = self._segment(strings).flatten()
         markers = pc.add(pc.count_substring(words, " "), pc.count_substring(words, MARKER))
         before_word = np.concatenate([[0], np.cumsum(markers)])
         starts = np.searchsorted(np.cumsum(self._markers[ids.to_numpy()]), before_word, "right")

@@ -73,12 +73,6 @@ class PieceModel:
     def unknown_id(self) -> int:
         return [piece.kind for piece in self.pieces].index(UNKNOWN)
 
-    def without_normalizer(self) -> bytes:
-        """The serialized model for text that is normalised already. Later fields override."""
-        spec = [CHARACTER_MAP * 8 + LENGTH_DELIMITED, 0]
-        spec += [ADD_DUMMY_PREFIX * 8 + VARINT, False, REMOVE_EXTRA_WHITESPACE * 8 + VARINT, False]
-        return self.serialized + bytes([NORMALIZER_SPEC * 8 + LENGTH_DELIMITED, len(spec), *spec])
-
 
 def _piece(message: bytes) -> Piece:
     fields = dict(_fields(message))
