@@ -39,6 +39,15 @@ _SECRET_PHRASES = (
     "the password is {value}",
     "postgres://admin:{value}@db.example.com/main",
 )
+_CODE_LINES = (
+    "{name} = {a}.{b}({c})",
+    "{name} = {a}_{b}",
+    '{a}_{b} = {c}.get("{name}", "{a}_{c}")',
+    "def {a}({name}: {B}, {a}_{c}: {B}) -> {B}:",
+    'if {a}["{B}"] == "n_{b}":',
+    'print(f"{{{name}}} {{{a}:%Y%m%d}}")',
+    "the {name}'s {a} isn't {B}",
+)
 _DIGEST_PHRASES = ("commit {value}", "sha256: {value}", "checksum = {value}", "md5 {value}")
 
 
@@ -90,8 +99,16 @@ class _Maker:
         if draw < 0.1:
             return choice(_DIGEST_PHRASES), self._string(_HEX, choice([7, 32, 40, 64]))
         if draw < 0.2:
-            return self._assignment(_SECRET_NAMES), choice(["", "null", "${SECRET}", "<key>", "***"])
-        return "{value}" if draw < 0.65 else self._assignment(_PLAIN_NAMES), self._look_alike()
+            blank = choice(["", "null", "${SECRET}", "<key>", "***", "[SECRET]"])
+            return self._assignment(_SECRET_NAMES), blank
+        if draw < 0.4:
+            return "{value}", self._code()
+        return "{value}" if draw < 0.75 else self._assignment(_PLAIN_NAMES), self._look_alike()
+
+    def _code(self) -> str:
+        a, b, c = self._random.choices([*_PLAIN_NAMES, *_PLAIN_WORDS, *"fFiknx"], k=3)
+        line, name = self._random.choice(_CODE_LINES), self._random.choice(_SECRET_NAMES)
+        return line.format(name=name, a=a, b=b, c=c, B=b.title() + c.title())
 
     def _assignment(self, names: Sequence[str]) -> str:
         name = self._random.choice(names)

@@ -24,6 +24,7 @@ OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 TAGGED = "tagged"
 BATCH_BYTES = 2 * MEGABYTE
 EXCERPT_CHARS = 2000
+MIN_TAGGED_CHARS = 6
 
 # Patterns by kind, each with the group that is the secret and its least length.
 PATTERNS = {
@@ -86,8 +87,8 @@ class SecretScanner:
     def spans(self, text: Column | str = "text") -> Column:
         """The ``Span``s of a whole text, by start and then kind; none for a null or empty one.
 
-        Every pattern match is listed. The tagger adds spans of kind ``tagged``, unless a match
-        already covers them.
+        Every pattern match is listed. The tagger adds spans of kind ``tagged`` and six or more
+        characters, unless matches already cover them.
         """
         span_type = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
@@ -118,7 +119,7 @@ class SecretScanner:
             found[number] += [
                 Span(TAGGED, start, end)
                 for start, end in _in_code_points(strings[number], ranges)
-                if not is_matched[start:end].all()
+                if end - start >= MIN_TAGGED_CHARS and not is_matched[start:end].all()
             ]
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
