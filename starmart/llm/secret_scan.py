@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import MEGABYTE, map_batches
 from starmart.llm.crf import ChainModel
+from starmart.llm.sampling import bounded_sample
 from starmart.llm.secret_examples import Example, made_up_examples
 from starmart.llm.secret_features import FEATURES, tokenize
 from starmart.llm.text import whole_text, with_text
@@ -77,9 +78,8 @@ class SecretScanner:
 
         That text is an excerpt from each of at most ``sample_documents``, chosen by hash.
         """
-        text = whole_text()
-        excerpts = docs.select(F.xxhash64(text), F.left(text, F.lit(EXCERPT_CHARS)))
-        sample = excerpts.toDF("rank", "text").orderBy("rank").take(sample_documents)
+        excerpts = docs.select("doc_id", F.left(whole_text(), F.lit(EXCERPT_CHARS)).alias("text"))
+        sample = bounded_sample(excerpts, sample_documents).collect()
         lines = [line for row in sample for line in row.text.split("\n") if line.strip()]
         ordinary = [line for line in lines if not pattern_spans(line)]
         return cls.fit(made_up_examples(ordinary, examples))
