@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import MEGABYTE, map_batches
 from starmart.llm.factorisation_machine import FactorisationMachine, SparseRow, Training
 from starmart.llm.quality_features import FEATURES, features_of
+from starmart.llm.sampling import bounded_sample
 from starmart.llm.text import whole_text
 
 BATCH_BYTES = 2 * MEGABYTE
@@ -39,13 +40,11 @@ class QualityClassifier:
         Null labels and unknown ids are passed over, a repeated id counts once with its lowest
         label, and without any label every score is one half.
         """
-        chosen = (
+        usable = (
             labels.where(F.col("label").isNotNull())
             .groupBy("doc_id")
             .agg(F.min(F.col("label").cast("int")).alias("label"))
             .join(docs.select("doc_id"), "doc_id", "left_semi")
-            .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(max_examples)
         )
         features = map_batches(
             F.col("inputs"),
@@ -55,7 +54,7 @@ class QualityClassifier:
         )
         examples = (
             docs.select("doc_id", _inputs(metadata).alias("inputs"))
-            .join(F.broadcast(chosen), "doc_id")
+            .join(F.broadcast(bounded_sample(usable, max_examples)), "doc_id")
             .groupBy("doc_id", "label")
             .agg(F.min("inputs").alias("inputs"))
             .select("doc_id", "label", features.alias("features"))
