@@ -150,6 +150,7 @@ class _Maker:
             f"{number(1990, 2030)}-{number(1, 13):02}-{number(1, 29):02}T{number(24):02}:00:00Z",
             "-".join(self._string(_HEX, size) for size in (8, 4, 4, 4, 12)),
             f"https://www.example.org/{word}/{number(10000)}.html",
+            " ".join(f"{self._string(string.ascii_letters, 1)}{number(12)}" for _ in range(6)),
             f"/usr/lib/{word}_{number(100)}/main.py",
             f"get{word.title()}ByName{self._random.choice(['', 'V2', 'Utf8'])}",
             f"{self._string(string.ascii_uppercase, 2)}-{word.upper()} {number(10)}.{number(10)}",
