@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import label_of
@@ -11,6 +11,8 @@ from starmart.sources.feeds import FEEDS, Feed
 ARCHIVE_SCHEMA = "file_name string, line_no bigint, feed string, line_text string"
 LINES_PER_PIECE = 1_000_000
 
+_NAMES_TABLE = "file_names.parquet"
+
 
 def archived_lines(archive: DataFrame, feed: Feed) -> DataFrame:
     """The lines of one feed without their headers, ready for ``parse_lines``."""
@@ -26,29 +28,28 @@ def unpack(
 ) -> None:
     """Write archived files back as CSV files into a new folder, so that they can be loaded again.
 
-    A long file is written in pieces, by several tasks. A piece that does not hold the file's own
-    header starts with the feed's column names.
+    A file is written in pieces, by several tasks, each piece with the feed's column names as its
+    header. They lie in a folder named by a digest, since a file's own name may be any text.
     """
-    piece = ["feed", "file_name", "piece"]
-    lines = archive.where(F.col("feed").isin([feed.table for feed in feeds])).withColumn(
-        "piece", F.floor(F.col("line_no") / lines_per_piece)
+    lines = archive.where(F.col("feed").isin([feed.table for feed in feeds])).withColumns(
+        {"file_id": F.md5("file_name"), "piece": F.floor(F.col("line_no") / lines_per_piece)}
     )
-    # The CSV reader passes over a blank header, and would take the first data line for it.
-    is_header = (F.col("line_no") == 1) & F.col("line_text").rlike(r"\w")
+    piece = ["feed", "file_id", "piece"]
     column_names = label_of(F.col("feed"), {feed.table: ",".join(feed.columns) for feed in feeds})
-    missing_headers = (
-        lines.groupBy(*piece)
-        .agg(F.bool_or(is_header).alias("has_header"))
-        .where(~F.col("has_header"))
-        .select(*piece, column_names.alias("line_text"))
-    )
+    headers = lines.select(*piece).distinct().withColumn("line_text", column_names)
     (
-        lines.where(is_header | (F.col("line_no") != 1))
-        .unionByName(missing_headers, allowMissingColumns=True)
-        .withColumn("file_name", F.url_encode("file_name"))
+        lines.where(F.col("line_no") != 1)
+        .unionByName(headers, allowMissingColumns=True)
         .repartition(*piece)
         .sortWithinPartitions(*piece, F.asc_nulls_first("line_no"))
-        .drop("line_no")
+        .select(*piece, "line_text")
         .write.partitionBy(*piece)
         .text(target_dir)
     )
+    lines.select("file_id", "file_name").distinct().write.parquet(f"{target_dir}/{_NAMES_TABLE}")
+
+
+def unpacked_file_names(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The ``file_name`` behind each ``file_id`` in a folder that ``unpack`` has written."""
+    reader = spark.read.schema("file_id string, file_name string")
+    return reader.parquet(f"{target_dir}/{_NAMES_TABLE}")

@@ -1,18 +1,22 @@
 """Reading the feeds' CSV files, and checking every line against its feed's declared schema.
 
 The format is strict: one header line, fields bound by position and split at every comma, no
-quoting, and an empty field for null. Spark's typed CSV parsing is more lenient than that, so the
-reader only skips headers and hands over whole lines, which are then typed by expressions.
+quoting, and an empty field for null. Spark's CSV reader is more lenient than that, and passes over
+lines of control characters, so files are read as text and their lines are typed by expressions.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from starmart.operators.sizes import broadcast_if_small
+from starmart.sources.archive import unpacked_file_names
 from starmart.sources.feeds import Feed
 from starmart.storage.files import Files
 
@@ -34,10 +38,10 @@ def read_lines(spark: SparkSession, source_dir: str, feed: Feed, line_end: str =
     """The ``file_name`` and ``line_text`` of all lines of a feed but headers and blank ones.
 
     A feed's files are all those named like ``cust_info*.csv``, at any depth of ``source_dir``.
-    Files that come in pieces lie in folders instead: ``feed=<table>/file_name=<name>/``, with
-    the name URL-encoded and a header in every piece.
+    The folder may also be one that ``archive.unpack`` has written. The header is the very first
+    line of a file, whatever it holds, and a blank line is empty or all spaces.
     """
-    return _lines(spark.read, Files(spark), source_dir, feed, line_end)
+    return _lines(spark.read, spark, source_dir, feed, line_end)
 
 
 def stream_lines(
@@ -49,27 +53,45 @@ def stream_lines(
 ) -> DataFrame:
     """``read_lines`` as a stream. ``options`` size the batches, as ``maxBytesPerTrigger`` does."""
     reader = spark.readStream.options(**(options or {}))
-    return _lines(reader, Files(spark), source_dir, feed, line_end)
+    return _lines(reader, spark, source_dir, feed, line_end)
 
 
 def _lines(
     reader: DataFrameReader | DataStreamReader,
-    files: Files,
+    spark: SparkSession,
     source_dir: str,
     feed: Feed,
     line_end: str,
 ) -> DataFrame:
-    # No line holds a line feed, so as separator and quote it keeps every line in one piece.
-    reader = reader.options(header=True, lineSep=line_end, sep="\n", quote="\n", escape="\n")
+    reader = reader.option("lineSep", line_end)
     pieces = f"{source_dir}/feed={feed.table}"
-    if files.exists(pieces):
-        lines = reader.schema("line_text string, file_name string").csv(pieces)
-        file_name = F.url_decode("file_name")
+    if Files(spark).exists(pieces):
+        lines = reader.schema("line_text string, file_id string").text(pieces).where(~_is_header())
+        lines = lines.join(broadcast_if_small(unpacked_file_names(spark, source_dir)), "file_id")
     else:
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"{feed.file_stem}*.csv")
-        lines = reader.schema("line_text string").csv(source_dir)
-        file_name = F.col("_metadata.file_path")
-    return lines.select(file_name.alias("file_name"), "line_text")
+        lines = reader.schema("line_text string").text(source_dir).where(~_is_header())
+        lines = lines.withColumn("file_name", F.col("_metadata.file_path"))
+    return lines.where(F.trim("line_text") != "").select("file_name", "line_text")
+
+
+def _is_header() -> Column:
+    """Whether a line is the first that a task reads from the first split of a file.
+
+    No built-in expression sees the row before without a shuffle. Python gets one number per line.
+    """
+
+    def starts_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = 0
+        for batch in batches:
+            files = np.concatenate([[last], batch.to_numpy()])
+            yield pa.array((files[1:] != files[:-1]) & (files[1:] != 0))
+            last = files[-1]
+
+    is_first_split = F.col("_metadata.file_block_start") == 0
+    file = F.when(is_first_split, F.xxhash64("_metadata.file_path")).otherwise(0)
+    # As a nondeterministic function, it sees the lines before any other filter does.
+    return F.arrow_udf(starts_file, "boolean").asNondeterministic()(file)
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -152,8 +152,9 @@ def odd_tables(seed: int, sales_lines: int = 2500) -> dict[str, list[tuple]]:
             broken = [f"{lines[0]},more", lines[1].replace(",", ";"), lines[2].replace("2", "2x")]
             if feed.table == "crm_sales_details":
                 broken += ["O,P,1.5,,,,,,", "O,P,,2147483648,,,,,", "O,P, 1,,,,,,", "O,P,,,,,,,1\r"]
-            texts = [",".join(feed.columns).upper(), *lines, *broken, "  ", ""]
-            name = f"{feed.file_stem} ü%{part}.csv"
+            header = "" if part else ",".join(feed.columns).upper()
+            texts = [header, *lines, *broken, "\t", "\r", "  ", ""]
+            name = f"{feed.file_stem} ü%{part}{'売上' * 20}.csv"
             archived += [(name, number, feed.table, text) for number, text in enumerate(texts, 1)]
         return archived
 

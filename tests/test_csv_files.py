@@ -2,12 +2,16 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from starmart.sources.archive import ARCHIVE_SCHEMA, unpack
-from starmart.sources.csv_files import parse_lines, read_lines, rejected_lines
+from starmart.sources.csv_files import parse_lines, read_lines, rejected_lines, stream_lines
 from starmart.sources.feeds import DEMOGRAPHICS, LOCATIONS, PRODUCTS
-from tests.support import assert_same_rows, table
+from starmart.streaming.sink import drain
+from tests.support import assert_same_rows, rows_of, settings, table
 
 AWKWARD_LINES = ['"a,b', " a , b ", "a,b\r", "a\rb,c", "#a,b", '\\,\\"', ",", "\0,é", "x" * 50_000]
+AWKWARD_LINES += ["\t", "\r", "\x01", " \t "]
 
 
 def parsed(spark, feed, texts):
@@ -47,26 +51,51 @@ def test_a_wrong_field_count_goes_before_a_bad_value(spark):
     )
 
 
-def test_files_are_found_by_name_and_lose_only_their_header(spark, tmp_path):
+@pytest.fixture(params=["batch", "stream"])
+def texts_in(request, spark, tmp_path_factory):
+    def read(folder, feed=LOCATIONS, line_end="\n"):
+        if request.param == "batch":
+            return rows_of(read_lines(spark, str(folder), feed, line_end).select("line_text"))
+        texts, lines = [], stream_lines(spark, str(folder), feed, line_end).select("line_text")
+        writer = lines.writeStream.foreachBatch(lambda batch, _: texts.extend(rows_of(batch)))
+        drain(writer.option("checkpointLocation", str(tmp_path_factory.mktemp("checkpoint"))))
+        return texts
+
+    return read
+
+
+def test_files_are_found_by_name_and_lose_only_their_header(texts_in, tmp_path):
     (tmp_path / "erp").mkdir()
     (tmp_path / "erp" / "loc_a101.csv").write_bytes("\n".join(["B,A", *AWKWARD_LINES, ""]).encode())
     (tmp_path / "loc_a101_2.csv").write_text("cid,cntry\ncid,cntry\n")
+    (tmp_path / "loc_a101_3.csv").write_text("\nK1,DE\n")
+    (tmp_path / "loc_a101_4.csv").write_text("")
     (tmp_path / "cust_az12.csv").write_text("cid,bdate,gen\nanother,,feed\n")
 
-    lines = read_lines(spark, str(tmp_path), LOCATIONS)
+    assert_same_rows(texts_in(tmp_path), zip([*AWKWARD_LINES, "cid,cntry", "K1,DE"]))
+    assert texts_in(tmp_path, PRODUCTS) == []
+
+
+def test_a_file_of_several_splits_loses_one_header(spark, texts_in, tmp_path):
+    lines = [f"K{number % 700},DE" for number in range(3000)]
+    (tmp_path / "loc_a101.csv").write_text("\n".join(lines))
+    small = {
+        "spark.sql.files.maxPartitionBytes": "5000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
+    }
 
-    assert_same_rows(lines.select("line_text"), zip([*AWKWARD_LINES, "cid,cntry"]))
-    assert read_lines(spark, str(tmp_path), PRODUCTS).isEmpty()
+    with settings(spark, small):
+        assert read_lines(spark, str(tmp_path), LOCATIONS).rdd.getNumPartitions() >= 4
+        assert_same_rows(texts_in(tmp_path), zip(lines[1:]))
 
 
-def test_windows_line_ends(spark, tmp_path):
+def test_windows_line_ends(texts_in, tmp_path):
     (tmp_path / "loc_a101.csv").write_bytes(b"cid,cntry\r\nK1,DE\r\n\r\n")
-    lines = read_lines(spark, str(tmp_path), LOCATIONS, line_end="\r\n")
-    assert_same_rows(lines.select("line_text"), [("K1,DE",)])
+    assert texts_in(tmp_path, line_end="\r\n") == [("K1,DE",)]
 
 
 def test_an_archive_survives_being_unpacked_in_pieces(spark, tmp_path):
-    names = ["a b/ü%20=.csv", "second.csv"]
+    names = ["a b/ü%20=.csv", "売上明細" * 40 + ".csv"]
     archived = [
         (name, number, LOCATIONS.table, text)
         for name, header in zip(names, ["CID,CNTRY", ""], strict=True)
@@ -77,5 +106,5 @@ def test_an_archive_survives_being_unpacked_in_pieces(spark, tmp_path):
     unpack(table(spark, ARCHIVE_SCHEMA, archived), folder, lines_per_piece=4)
 
     lines = read_lines(spark, folder, LOCATIONS)
-    assert len(lines.inputFiles()) == 6
+    assert sum(file.endswith(".txt") for file in lines.inputFiles()) == 8
     assert_same_rows(lines, [(name, text) for name in names for text in AWKWARD_LINES])
