@@ -17,9 +17,6 @@ Point = Sequence[float]
 
 FEATURES = ("total_sales", "total_orders", "recency_days")
 AXES = tuple(f"_{feature}" for feature in FEATURES)
-# Widths of a grid cell in standard deviations; the first that gives enough cells is used.
-CELL_WIDTHS = (0.1, 0.01, 0.001)
-ENOUGH_CELLS = 200
 
 
 def customer_clusters(sales: DataFrame, as_of: date, k: int = 5, starts: int = 8) -> DataFrame:
@@ -57,25 +54,12 @@ def _standardized(history: DataFrame) -> DataFrame:
 
 
 def _best_centres(points: DataFrame, k: int, starts: int) -> list[Point]:
-    """The best of several k-means fits, since a single one may stop at a poor local optimum.
-
-    The fits run on the weighted centres of a fine grid. Its size hardly grows with the number of
-    customers, who are therefore read once instead of once per iteration and start.
-    """
-    for width in CELL_WIDTHS:
-        cells = materialize(
-            points.groupBy(*(F.floor(F.col(axis) / width) for axis in AXES))
-            .agg(F.array(*map(F.avg, AXES)).alias("centre"), F.count("*").alias("weight"))
-            .select("centre", "weight")
-        )
-        if cells.count() >= ENOUGH_CELLS:
-            break
-    training = cells.select(array_to_vector("centre").alias("features"), "weight")
+    """The best of several k-means fits on all customers; one may stop at a poor local optimum."""
+    training = points.select(array_to_vector(F.array(*AXES)).alias("features"))
 
     def fit(seed: int) -> KMeansModel:
         # The default block solver fails on fewer distinct points than groups.
-        settings = {"solver": "row", "weightCol": "weight", "maxIter": 50, "tol": 0.005}
-        return KMeans(k=k, seed=seed, **settings).fit(training)
+        return KMeans(k=k, seed=seed, solver="row", maxIter=50, tol=0.005).fit(training)
 
     models = run_concurrently(points.sparkSession, [partial(fit, seed) for seed in range(starts)])
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -19,11 +19,12 @@ COEFFICIENT_PLACES = 5
 def repeat_purchase_model(sales: DataFrame, cutoff: date) -> DataFrame:
     """Score every customer as of ``cutoff``, next to whether they did order in the year after.
 
-    A logistic regression learns from the same question asked a year earlier, whose answers lie
-    before the cutoff. Later sales therefore never affect ``probability``, and ``ordered_again``
+    A logistic regression learns from the same question asked on an earlier day, with the answers
+    up to the cutoff. Later sales therefore never affect ``probability``, and ``ordered_again``
     is a fair test of it.
     """
-    training = materialize(_customers_at(sales, F.add_months(F.lit(cutoff), -HORIZON_MONTHS)))
+    history = sales.where(F.col("sls_order_dt") < cutoff)
+    training = materialize(_customers_at(history, _training_day(history, cutoff)))
     probability = 1 / (1 + F.exp(-_learn_log_odds(training)))
     return _customers_at(sales, F.lit(cutoff)).select(
         "sls_cust_id",
@@ -35,6 +36,13 @@ def repeat_purchase_model(sales: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _training_day(history: DataFrame, cutoff: date) -> Column:
+    """A year before the cutoff, or in a short history the day that half of its lines precede."""
+    [middle] = history.agg(F.median(F.unix_date("sls_order_dt")).cast("int")).first()
+    a_year_before = F.add_months(F.lit(cutoff), -HORIZON_MONTHS)
+    return F.greatest(a_year_before, F.date_from_unix_date(F.lit(middle)))
+
+
 def _customers_at(sales: DataFrame, cutoff: Column) -> DataFrame:
     """What was known about each customer on a day, and whether they ordered in the next year."""
     day = F.col("sls_order_dt")

@@ -1,7 +1,7 @@
 """The models against brute force, and against sales that they have not seen."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import permutations
 
 import numpy as np
@@ -98,6 +98,33 @@ def test_repeat_purchases_are_predicted_for_the_held_out_year(spark, request, ex
     assert ((found.probability - outcomes) ** 2).mean() <= 0.7 * outcomes.var(ddof=0)
 
 
+def test_one_year_of_history_is_enough_to_learn_from(spark):
+    # Made-up customers who order about monthly until they leave.
+    chance, lines = np.random.default_rng(3), []
+    for customer in range(600):
+        joined = chance.integers(300)
+        days = joined + np.cumsum(chance.exponential(30, 40)).astype(int)
+        for day in days[days < joined + chance.exponential(300)]:
+            number = int(f"{date(2024, 1, 1) + timedelta(int(day)):%Y%m%d}")
+            lines.append((f"O{len(lines)}", "P", customer, number, 0, 0, 5, 1, 5))
+
+    found = repeat_purchase_model(silver.sales(table(spark, SALES.ddl, lines)), CUTOFF).toPandas()
+
+    outcomes = found.ordered_again
+    by_recency = area_under_curve(-found.recency_days, outcomes)
+    assert by_recency >= 0.8
+    assert area_under_curve(found.probability, outcomes) >= by_recency - 0.03
+    assert ((found.probability - outcomes) ** 2).mean() <= 0.8 * outcomes.var(ddof=0)
+
+
+def test_the_sample_sales_of_one_year_rank_customers_as_well_as_recency(spark, medium_dir):
+    recent = sales_of(spark, medium_dir).where("sls_order_dt >= '2024-01-01'")
+    found = repeat_purchase_model(recent, CUTOFF).toPandas()
+
+    by_recency = area_under_curve(-found.recency_days, found.ordered_again)
+    assert area_under_curve(found.probability, found.ordered_again) >= by_recency - 0.03
+
+
 def test_sales_after_the_cutoff_change_the_outcome_but_no_probability(spark, odd_dir):
     sales = sales_of(spark, odd_dir)
     scored = repeat_purchase_model(sales, CUTOFF)
