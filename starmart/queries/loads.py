@@ -68,8 +68,8 @@ def load_silver(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE)
 
 
 def publish_gold(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
-    """Publish the star and both reports together; control totals of what SQL readers then get."""
-    warehouse = inputs.gold_warehouse(spark, data_dir, as_of=as_of)
+    """Load silver and publish gold from it; control totals of what SQL readers then get."""
+    warehouse = inputs.full_warehouse(spark, data_dir, as_of=as_of)
     return inventory.gold_totals(warehouse, count_keys=True)
 
 

@@ -70,7 +70,7 @@ def test_rankings_read_two_columns_of_each_table_and_sort_nothing_whole(star, pl
     assert "rangepartitioning" not in plan
 
 
-def test_no_analysis_forces_a_broadcast_or_needs_python_or_a_cross_join(spark, star, plan_of):
+def test_analyses_broadcast_only_hot_keys_and_need_no_python_or_cross_join(spark, star, plan_of):
     as_of = inputs.EXTRACT_DATE
     with settings(spark, AT_SCALE):
         analyses = {**suites.exploration_suite(star, as_of), **suites.analytics_suite(star)}
@@ -79,4 +79,7 @@ def test_no_analysis_forces_a_broadcast_or_needs_python_or_a_cross_join(spark, s
         results["products"] = reports.report_products(star, as_of)
 
         for name, rows in results.items():
-            assert not re.search("Broadcast|Python|Cartesian|NestedLoop", plan_of(rows)), name
+            plan = plan_of(rows, "simple")
+            broadcasts = re.findall("BroadcastExchange.*\n(.*)", plan)
+            assert all("LocalTableScan [_hot_key" in sent for sent in broadcasts), name
+            assert not re.search("Python|Cartesian|NestedLoop", plan), name
