@@ -2,10 +2,12 @@ SELECT row_number() OVER (
         ORDER BY customer_id, country NULLS FIRST, gender, birthdate NULLS FIRST
     ) AS customer_key, *
 FROM (
-    SELECT cst_id, cst_key, cst_firstname, cst_lastname, cntry, cst_marital_status,
-        coalesce(nullif(cst_gndr, 'n/a'), gen, 'n/a'), bdate, cst_create_date
+    SELECT cst_id AS customer_id, cst_key AS customer_number,
+        cst_firstname AS first_name, cst_lastname AS last_name,
+        cntry AS country, cst_marital_status AS marital_status,
+        coalesce(nullif(cst_gndr, 'n/a'), gen, 'n/a') AS gender,
+        bdate AS birthdate, cst_create_date AS create_date
     FROM silver_customers
     LEFT JOIN silver_demographics ON silver_demographics.cid = cst_key
     LEFT JOIN silver_locations ON silver_locations.cid = cst_key
-) AS merged(customer_id, customer_number, first_name, last_name, country, marital_status,
-    gender, birthdate, create_date)
+)

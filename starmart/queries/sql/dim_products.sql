@@ -4,10 +4,10 @@ SELECT row_number() OVER (
             subcategory NULLS FIRST, maintenance NULLS FIRST, cost, product_line
     ) AS product_key, *
 FROM (
-    SELECT prd_id, prd_key, prd_nm, cat_id, cat, subcat, maintenance,
-        prd_cost, prd_line, prd_start_dt
+    SELECT prd_id AS product_id, prd_key AS product_number, prd_nm AS product_name,
+        cat_id AS category_id, cat AS category, subcat AS subcategory, maintenance,
+        prd_cost AS cost, prd_line AS product_line, prd_start_dt AS start_date
     FROM silver_products
     LEFT JOIN erp_px_cat_g1v2 ON id = cat_id
     WHERE prd_end_dt IS NULL
-) AS merged(product_id, product_number, product_name, category_id, category, subcategory,
-    maintenance, cost, product_line, start_date)
+)

@@ -1,9 +1,6 @@
-SELECT *
-FROM (
-    SELECT sls_ord_num, product_key, customer_key, sls_order_dt, sls_ship_dt, sls_due_dt,
-        sls_sales, sls_quantity, sls_price
-    FROM silver_sales
-    LEFT JOIN dim_products ON product_number = translate(sls_prd_key, '-', '_')
-    LEFT JOIN dim_customers ON customer_id = sls_cust_id
-) AS keyed(order_number, product_key, customer_key, order_date, shipping_date, due_date,
-    sales_amount, quantity, price)
+SELECT sls_ord_num AS order_number, product_key, customer_key,
+    sls_order_dt AS order_date, sls_ship_dt AS shipping_date, sls_due_dt AS due_date,
+    sls_sales AS sales_amount, sls_quantity AS quantity, sls_price AS price
+FROM silver_sales
+LEFT JOIN dim_products ON product_number = translate(sls_prd_key, '-', '_')
+LEFT JOIN dim_customers ON customer_id = sls_cust_id

@@ -1,6 +1,10 @@
 SELECT
-    ['below 100', '100-500', '500-1000', 'above 1000'][
-        1 + (cost >= 100)::INTEGER + (cost > 500)::INTEGER + (cost > 1000)::INTEGER] AS cost_range,
+    CASE
+        WHEN cost < 100 THEN 'below 100'
+        WHEN cost <= 500 THEN '100-500'
+        WHEN cost <= 1000 THEN '500-1000'
+        ELSE 'above 1000'
+    END AS cost_range,
     count(*) AS total_products
 FROM dim_products
 GROUP BY ALL

@@ -1,7 +1,9 @@
 SELECT order_year, product_name, current_sales, avg_sales, current_sales - avg_sales AS diff_avg,
-    ['Below Avg', 'Avg', 'Above Avg'][coalesce(sign(diff_avg), 0) + 2] AS avg_change,
+    CASE WHEN diff_avg > 0 THEN 'Above Avg' WHEN diff_avg < 0 THEN 'Below Avg' ELSE 'Avg' END
+        AS avg_change,
     prev_sales, current_sales - prev_sales AS diff_prev,
-    ['Decrease', 'No Change', 'Increase'][coalesce(sign(diff_prev), 0) + 2] AS prev_change
+    CASE WHEN diff_prev > 0 THEN 'Increase' WHEN diff_prev < 0 THEN 'Decrease' ELSE 'No Change' END
+        AS prev_change
 FROM (
     SELECT *,
         (sum(current_sales) OVER product // nullif(count(current_sales) OVER product, 0))::BIGINT

@@ -1,8 +1,13 @@
 SELECT customer_key, customer_number,
     concat(first_name, ' ', last_name) AS customer_name,
     (2026 - year(birthdate))::INTEGER AS age,
-    coalesce(['Under 20', 'Under 20', '20-29', '30-39', '40-49'][age // 10 + 1], '50 and above')
-        AS age_group,
+    CASE
+        WHEN age < 20 THEN 'Under 20'
+        WHEN age < 30 THEN '20-29'
+        WHEN age < 40 THEN '30-39'
+        WHEN age < 50 THEN '40-49'
+        ELSE '50 and above'
+    END AS age_group,
     if(months >= 12 AND amount IS NOT NULL, if(amount > 5000, 'VIP', 'Regular'), 'New')
         AS customer_segment,
     latest AS last_order_date,
