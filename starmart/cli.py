@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs import inventory, maintenance, refresh, star_updates, suites
+from starmart.jobs import inventory, maintenance, refresh, reports, star_updates, suites
 from starmart.jobs.bronze import MAX_ERRORS
 from starmart.jobs.deliveries import merge_delivery
 from starmart.jobs.gold import publish_gold, published_star
@@ -19,7 +19,7 @@ from starmart.session import build_session
 from starmart.sources.csv_files import stream_lines
 from starmart.sources.extract import DELIVERY_TABLES, Extract
 from starmart.sources.feeds import CUSTOMERS, SALES
-from starmart.storage.warehouse import Warehouse
+from starmart.storage.warehouse import StaleChange, Warehouse
 from starmart.streaming import customers, sales
 from starmart.streaming.sink import drain
 
@@ -47,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("starmart").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (LoadFailed, LoadStopped, ChecksFailed) as problem:
+    except (LoadFailed, LoadStopped, StaleChange, ChecksFailed) as problem:
         print(f"starmart: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -60,9 +60,8 @@ def _refresh(options: Options) -> None:
         extract = Extract(warehouse.spark, options.source)
         refresh.refresh_from_extract(warehouse, extract, as_of, stop_before=stop)
     else:
-        line_end = "\r\n" if options.crlf else "\n"
         refresh.refresh(
-            warehouse, options.source, as_of, options.max_errors, line_end, stop_before=stop
+            warehouse, options.source, as_of, options.max_errors, options.line_end, stop_before=stop
         )
     _show(inventory.refresh_report(warehouse), options)
 
@@ -75,6 +74,14 @@ def _resume(options: Options) -> None:
     _show(inventory.refresh_report(warehouse), options)
 
 
+def _apply(options: Options) -> None:
+    """carry each of the CRM's later deliveries through silver and gold, and check the star"""
+    warehouse = _warehouse(options)
+    for delivery in Extract(warehouse.spark, options.source).deliveries_by_day().values():
+        star_updates.apply_delivery(warehouse, delivery, options.as_of)
+    _show(suites.check_gold(warehouse), options)
+
+
 def _merge(options: Options) -> None:
     """merge the CRM's later deliveries into silver, and restate the monthly summary"""
     warehouse = _warehouse(options)
@@ -94,7 +101,7 @@ def _merge_fact(options: Options) -> None:
     """carry the merged sales deliveries into the published star, keeping all existing keys"""
     warehouse = _warehouse(options)
     delivered = Extract(warehouse.spark, options.source).deliveries(SALES)
-    star_updates.merge_fact_orders(warehouse, delivered, options.as_of)
+    star_updates.update_star(warehouse, options.as_of, dimensions=[], delivered_sales=delivered)
     _show(inventory.gold_totals(warehouse), options)
 
 
@@ -105,6 +112,13 @@ def _publish(options: Options) -> None:
     _show(inventory.gold_totals(warehouse), options)
 
 
+def _reports(options: Options) -> None:
+    """compute both reports anew from the published star"""
+    warehouse = _warehouse(options)
+    reports.refresh_reports(warehouse, options.as_of)
+    _show(inventory.gold_totals(warehouse), options)
+
+
 def _check(options: Options) -> None:
     """run the silver and gold quality suites, and store their findings"""
     warehouse = _warehouse(options)
@@ -138,7 +152,7 @@ def _stream(options: Options) -> None:
     warehouse = _warehouse(options)
     batching = {"maxBytesPerTrigger": str(options.batch_bytes)} if options.batch_bytes else {}
     if options.job == FILE_STREAM:
-        lines = stream_lines(warehouse.spark, options.source, SALES, options=batching)
+        lines = stream_lines(warehouse.spark, options.source, SALES, options.line_end, batching)
         writer = sales.ingest_sales_files(lines, warehouse)
     else:
         job, feed = TABLE_STREAMS[options.job]
@@ -150,19 +164,13 @@ def _stream(options: Options) -> None:
 
 
 def _compact(options: Options) -> None:
-    """rewrite the small folders that streams and audits have appended to their tables"""
+    """rewrite the parts of tables that streams, deliveries and audits have added to"""
     warehouse = _warehouse(options)
     for name in warehouse.latest().tables:
         if folders := maintenance.compact(warehouse, name):
             print(f"{name}: {folders} folders rewritten")
 
 
-def _superseded(options: Options) -> None:
-    """list the folders that recent releases no longer use, and take them out of the catalog"""
-    for folder in maintenance.retire_folders(_warehouse(options), options.keep):
-        print(folder)
-
-
 def _query(options: Options) -> None:
     """run a ready-made query on a folder of Parquet tables"""
     result = all_queries()[options.name](_session(options), options.source)
@@ -191,7 +199,7 @@ def _show(rows: DataFrame, options: Options) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    spark, target, source, as_of = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    spark, target, source, as_of, crlf = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     spark.add_argument("--conf", action="append", default=[], help="a Spark setting, key=value")
     spark.add_argument("--rows", type=int, default=200, help="how many result rows to print")
     target.add_argument("--target", required=True, help="the warehouse's root folder")
@@ -203,6 +211,14 @@ def _parser() -> argparse.ArgumentParser:
         default=date.today(),
         help="the day for ages and recency, yyyy-mm-dd (default: today)",
     )
+    crlf.add_argument(
+        "--crlf",
+        action="store_const",
+        dest="line_end",
+        const="\r\n",
+        default="\n",
+        help="the CSV files have Windows line ends",
+    )
 
     parser = argparse.ArgumentParser(prog="starmart", description="A sales warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -213,19 +229,20 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    option = add(_refresh, source, target, as_of, spark).add_argument
+    option = add(_refresh, source, target, as_of, crlf, spark).add_argument
     option("--max-errors", type=int, default=MAX_ERRORS, help="rejected lines allowed per file")
-    option("--crlf", action="store_true", help="the CSV files have Windows line ends")
     option("--parquet", action="store_true", help="the source holds typed tables, not CSV files")
     option("--stop-before", metavar="LAYER.TABLE", help="leave the rest for a later resume")
 
     option = add(_resume, target, spark).add_argument
     option("--max-errors", type=int, help="a new limit on rejected lines per file")
 
+    add(_apply, source, target, as_of, spark)
     add(_merge, source, target, spark)
     add(_backfill, target, as_of, spark)
     add(_merge_fact, source, target, as_of, spark)
     add(_publish, target, as_of, spark)
+    add(_reports, target, as_of, spark)
 
     option = add(_check, target, as_of, spark).add_argument
     option("--strict", action="store_true", help="exit with 1 if any check has findings")
@@ -234,16 +251,13 @@ def _parser() -> argparse.ArgumentParser:
     add(_inventory, target, spark).add_argument("--columns", action="store_true")
     add(_sql, target, spark).add_argument("statement")
 
-    option = add(_stream, source, target, spark).add_argument
+    option = add(_stream, source, target, crlf, spark).add_argument
     option("job", choices=[FILE_STREAM, *TABLE_STREAMS])
     option("--batch-bytes", type=int, help="roughly how much input one batch takes")
     option("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
 
     add(_compact, target, spark)
 
-    option = add(_superseded, target, spark).add_argument
-    option("--keep", type=int, default=100, help="how many releases must stay readable")
-
     option = add(_query, source, spark).add_argument
     option("name", choices=all_queries(), metavar="name")
     option("--output", help="write the result as Parquet to this new folder")

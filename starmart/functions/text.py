@@ -1,6 +1,7 @@
 """Text expressions. Trimming removes plain spaces only; tabs and other blanks are data."""
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ def label_of(code: Column, labels: Mapping[str, str]) -> Column:
     return F.try_element_at(F.create_map(*entries), F.upper(F.trim(code)))
 
 
+def ascii_upper(text: Column) -> Column:
+    """The text with a to z in upper case, and all other letters as they are."""
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+
 def underscored(key: Column | str) -> Column:
     """A key with its hyphens written as underscores, the form that the category list uses."""
     return F.replace(key, F.lit("-"), F.lit("_"))

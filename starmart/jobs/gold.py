@@ -1,19 +1,19 @@
 """Building the star and its reports from silver, and publishing them in one step."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.concurrency import run_concurrently
 from starmart.jobs.runs import LoadRun, StepResult
 from starmart.plans import gold
 from starmart.plans.reports import report_customers, report_products
 from starmart.plans.silver import Layer
 from starmart.plans.star import DerivedStar, Star, StoredStar
 from starmart.sources import feeds
+from starmart.storage.merge import by_month, gathered
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Release, Warehouse
 
@@ -28,10 +28,12 @@ GOLD_OBJECTS = (*STAR_OBJECTS, *REPORTS)
 BUILD_ORDER = (DIMENSIONS, ("fact_sales",), tuple(REPORTS))
 
 FACT = "gold.fact_sales"
-# Each file of the fact holds one year, so date filters skip the others. Rows without a customer
-# lie apart, so that a late customer's sales can be attached without rewriting the rest.
-AWAITING_CUSTOMER = "-1"
-FACT_PARTS = f"if(customer_key IS NULL, {AWAITING_CUSTOMER}, coalesce(year(order_date), 0))"
+# Each file of the fact holds one month, so date filters skip the others. Rows that lack a key lie
+# apart, so that a late customer's or product's sales can be attached without rewriting the rest.
+UNMATCHED = "-1"
+FACT_PARTS = (
+    f"if(customer_key IS NULL OR product_key IS NULL, {UNMATCHED}, {by_month('order_date')})"
+)
 EMPTY_FACT = Table(
     {
         "order_number": "string",
@@ -43,11 +45,15 @@ EMPTY_FACT = Table(
         "sales_amount": "bigint",
         "quantity": "int",
         "price": "bigint",
+        "_product_number": "string",
         "_customer_id": "bigint",
     },
     part_by=FACT_PARTS,
 )
 
+# Notes of a release: the day that the reports describe, and by dimension the last key given out.
+REPORT_DAY, LAST_KEYS = "report_day", "last_keys"
+
 
 def publish_gold(run: LoadRun, as_of: date, objects: Sequence[str] = GOLD_OBJECTS) -> None:
     """Build the gold objects from one state of silver, and publish them together.
@@ -81,7 +87,7 @@ def publish_gold_from(
             return getattr(DerivedStar(warehouse.spark, silver), name)
         if name in REPORTS:
             return REPORTS[name](StoredStar(*map(built, STAR_OBJECTS)), as_of)
-        return storable_fact(silver(feeds.SALES), *map(built, DIMENSIONS))
+        return gathered(storable_fact(silver(feeds.SALES), *map(built, DIMENSIONS)), FACT_PARTS)
 
     def build(name: str) -> StepResult:
         part_by = FACT_PARTS if name == "fact_sales" else None
@@ -91,26 +97,17 @@ def publish_gold_from(
     waves = [
         {name: partial(build, name) for name in group if name in objects} for group in BUILD_ORDER
     ]
-    run.load("gold", *waves, together=True)
-
-
-def publish_star_changes(warehouse: Warehouse, changed: Mapping[str, Table], as_of: date) -> None:
-    """Publish staged tables of the star, and with them new versions of any published reports."""
-    tables = {**warehouse.latest().tables, **changed}
-
-    def restaged(report: str) -> tuple[str, Table]:
-        star = StoredStar(*(tables[f"gold.{name}"].scan(warehouse.spark) for name in STAR_OBJECTS))
-        return f"gold.{report}", warehouse.stage(f"gold.{report}", REPORTS[report](star, as_of))
-
-    reports = [partial(restaged, report) for report in REPORTS if f"gold.{report}" in tables]
-    warehouse.publish({**changed, **dict(run_concurrently(warehouse.spark, reports))})
+    run.load("gold", *waves, together=True, notes={REPORT_DAY: as_of.isoformat(), LAST_KEYS: {}})
 
 
 def storable_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Fact rows as they are stored: those without a customer keep the id they are waiting for."""
-    fact = gold.fact_sales(sales, customers, products, [*gold.FACT_COLUMNS, "customer_id"])
-    awaited = F.when(F.col("customer_key").isNull(), F.col("customer_id"))
-    return fact.select(*gold.FACT_COLUMNS, awaited.alias("_customer_id"))
+    """Fact rows as they are stored: one that lacks a key keeps the natural key it is waiting for."""
+    fact = gold.fact_sales(sales, customers, products, [*gold.FACT_COLUMNS, *gold.SURROGATE_KEYS])
+    awaited = (
+        F.when(F.col(key).isNull(), F.col(natural)).alias(f"_{natural}")
+        for natural, key in gold.SURROGATE_KEYS.items()
+    )
+    return fact.select(*gold.FACT_COLUMNS, *awaited)
 
 
 def with_published_keys(warehouse: Warehouse, sales: DataFrame) -> DataFrame:

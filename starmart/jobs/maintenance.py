@@ -1,4 +1,4 @@
-"""Housekeeping for a warehouse that has been appended to and refreshed for a while."""
+"""Housekeeping for tables that streams and deliveries have added to for a while."""
 
 from collections import Counter
 from dataclasses import replace
@@ -12,14 +12,15 @@ SMALL_FOLDER_BYTES = 2**30
 def compact(warehouse: Warehouse, name: str, small_bytes: int = SMALL_FOLDER_BYTES) -> int:
     """Rewrite the small folders of each part of a table as one, and return how many there were.
 
-    Every batch of a stream adds folders, and readers must list them all. Large folders stay as
-    they are, so the cost follows what was appended and not the size of the table.
+    Large folders stay as they are, except in a table that has had upserts. That is rewritten whole,
+    so that its readers no longer have to skip replaced rows.
     """
-    table = warehouse.table(name)
+    base = warehouse.latest()
+    table = warehouse.table(name, base)
     small = {
         folder: part
         for folder, part in table.folders.items()
-        if warehouse.files.size(folder) < small_bytes
+        if table.key or warehouse.files.size(folder) < small_bytes
     }
     per_part = Counter(small.values())
     scattered = {folder: part for folder, part in small.items() if per_part[part] > 1}
@@ -27,27 +28,5 @@ def compact(warehouse: Warehouse, name: str, small_bytes: int = SMALL_FOLDER_BYT
         rows = replace(table, folders=scattered).scan(warehouse.spark)
         rewritten = warehouse.stage(name, gathered(rows, table.part_by), table.part_by)
         kept = {folder: part for folder, part in table.folders.items() if folder not in scattered}
-        warehouse.publish({name: replace(table, folders=kept).plus(rewritten)})
+        warehouse.publish({name: rewritten.plus(replace(table, folders=kept))}, base=base)
     return len(scattered)
-
-
-def retire_folders(warehouse: Warehouse, keep_releases: int) -> list[str]:
-    """List the warehouse's own folders that none of its last ``keep_releases`` releases uses.
-
-    They are taken out of the SQL catalog but stay on disk: the warehouse never deletes data, and
-    leaves that to whoever owns the retention policy.
-    """
-    last = warehouse.latest().number
-    last_use = {
-        (name, folder): number
-        for number in range(1, last + 1)
-        for name, table in warehouse.release(number).tables.items()
-        for folder in table.folders
-    }
-    superseded: dict[str, list[str]] = {}
-    for (name, folder), number in last_use.items():
-        if number <= last - max(keep_releases, 1) and folder.startswith(f"{warehouse.root}/"):
-            superseded.setdefault(name, []).append(folder)
-    for name, folders in superseded.items():
-        warehouse.catalog.forget(name, folders)
-    return sorted(folder for folders in superseded.values() for folder in folders)

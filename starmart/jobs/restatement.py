@@ -38,7 +38,7 @@ def restate_monthly_sales(warehouse: Warehouse) -> DataFrame:
 
     before = warehouse.read(SUMMARY, release) if summarised else recomputed.limit(0)
     summary = warehouse.stage(SUMMARY, before.where(is_current).unionByName(recomputed))
-    warehouse.publish({SUMMARY: summary}, {_SUMMARISED_RELEASE: release.number})
+    warehouse.publish({SUMMARY: summary}, {_SUMMARISED_RELEASE: release.number}, release)
     return _differences(before, summary.scan(warehouse.spark))
 
 

@@ -106,12 +106,18 @@ class LoadRun:
         """The rows of a table that this run has built but will publish together with others."""
         return Table(**self._progress.held_back[name]).scan(self.warehouse.spark)
 
-    def load(self, layer: str, *waves: Mapping[str, Step], together: bool = False) -> None:
+    def load(
+        self,
+        layer: str,
+        *waves: Mapping[str, Step],
+        together: bool = False,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
         """Load a layer's tables, stop at the first error, and append to the audit.
 
         The waves run one after another. The tables of a wave are written side by side but
         published in order, so a failure leaves what loading them one by one would have left.
-        With ``together``, none is published until all are written.
+        With ``together``, none is published until all are written, and then with ``notes``.
         """
         whole_layer: AuditEntry = {"status": "stopped"}
         entries = {
@@ -124,7 +130,7 @@ class LoadRun:
                     steps = {f"{layer}.{table}": (wave[table], entries[table]) for table in wave}
                     self._load_wave(steps, hold_back=together)
                 if together:
-                    self._publish_held_back()
+                    self._publish_held_back(notes or {})
         finally:
             self._append_audit(layer, [*entries.values(), whole_layer])
 
@@ -162,18 +168,20 @@ class LoadRun:
         entry.update(result.counts)
         logger.info("%s: %s in %.1f s", name, dict(result.counts), entry["seconds"])
 
-    def _publish_held_back(self) -> None:
+    def _publish_held_back(self, notes: Mapping[str, Any]) -> None:
         tables = {name: Table(**stored) for name, stored in self._progress.held_back.items()}
         self._progress.held_back = {}
-        self._save(tables)
+        self._save(tables, **notes)
 
-    def _save(self, tables: Mapping[str, Table] | None = None) -> None:
-        self.warehouse.publish(tables, {_PROGRESS_NOTE: asdict(self._progress)})
+    def _save(self, tables: Mapping[str, Table] | None = None, **notes: Any) -> None:
+        self.warehouse.publish(tables, {_PROGRESS_NOTE: asdict(self._progress), **notes})
 
     def _append_audit(self, layer: str, entries: list[AuditEntry]) -> None:
         run = {"run_id": self._progress.run_id, "attempt": self._progress.attempt, "layer": layer}
         rows = small_table(self.warehouse.spark, (run | entry for entry in entries), AUDIT_SCHEMA)
-        self.warehouse.publish({AUDIT: self.warehouse.stage_append(AUDIT, rows.coalesce(1))})
+        base = self.warehouse.latest()
+        audit = self.warehouse.stage_append(AUDIT, rows.coalesce(1))
+        self.warehouse.publish({AUDIT: audit}, base=base)
 
 
 def last_progress(warehouse: Warehouse) -> Progress:

@@ -1,13 +1,18 @@
 """Explaining the differences between sources, and between layers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.arithmetic import sum_or_zero
 from starmart.functions.dates import month_start
-from starmart.operators.summaries import stack
+from starmart.functions.text import ascii_upper, underscored
+from starmart.operators.summaries import labelled, stack
+from starmart.operators.versions import current_versions
 from starmart.plans import silver
 from starmart.plans.star import Star
+from starmart.sources.feeds import CUSTOMERS, PRODUCTS, SALES
 
 
 def layer_reconciliation(raw_sales: DataFrame, star: Star) -> DataFrame:
@@ -92,3 +97,47 @@ def source_match_report(
         )
         .where(~is_once_in_each | F.col("gender_conflict"))
     )
+
+
+def unmatched_key_causes(now: silver.Layer, later: silver.Layer) -> DataFrame:
+    """The keys of sales that match no customer or no current product, with lines and revenue.
+
+    The ``cause`` is ``missing`` for null, ``late`` if the key matches in ``later``, the layer after
+    further deliveries, ``spelling`` if a product number differs only in case or padding, which is
+    then suggested, and otherwise ``unknown``. Sales are summed by key first, so none is multiplied.
+    """
+
+    def customer_ids(layer: silver.Layer) -> DataFrame:
+        return layer(CUSTOMERS).select(F.col("cst_id").alias("key"))
+
+    def product_numbers(layer: silver.Layer) -> DataFrame:
+        current = current_versions(layer(PRODUCTS), "prd_end_dt")
+        return current.select(F.col("prd_key").alias("key")).distinct()
+
+    def unmatched(column: str, key: Column, known: Callable[[silver.Layer], DataFrame]) -> DataFrame:
+        return (
+            now(SALES)
+            .groupBy(column)
+            .agg(F.count("*").alias("line_count"), sum_or_zero("sls_sales").alias("sales_total"))
+            .withColumns({"key": key, "source_key": F.col(column).cast("string")})
+            .join(known(now), "key", "left_anti")
+            .join(known(later).withColumn("is_late", F.lit(True)), "key", "left")
+        )
+
+    loosely = ascii_upper(F.trim("key")).alias("loose_key")
+    suggestions = product_numbers(now).groupBy(loosely).agg(F.min("key").alias("suggested"))
+    products = unmatched("sls_prd_key", underscored("sls_prd_key"), product_numbers)
+    customers = unmatched("sls_cust_id", F.col("sls_cust_id"), customer_ids)
+    by_dimension = {
+        "customer": customers.withColumn("suggested", F.lit(None).cast("string")),
+        "product": products.select("*", loosely).join(suggestions, "loose_key", "left"),
+    }
+    cause = (
+        F.when(F.col("source_key").isNull(), "missing")
+        .when(F.col("is_late"), "late")
+        .when(F.col("suggested").isNotNull(), "spelling")
+        .otherwise("unknown")
+    )
+    suggested = F.when(cause == "spelling", F.col("suggested")).alias("suggested_number")
+    columns = ["source_key", cause.alias("cause"), suggested, "line_count", "sales_total"]
+    return stack(labelled(rows.select(columns), dimension=d) for d, rows in by_dimension.items())

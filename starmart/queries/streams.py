@@ -1,10 +1,14 @@
 """Streaming an extract through each streaming job, and reading the table that it leaves."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.jobs.gold import DIMENSIONS, FACT
+from starmart.jobs.gold import DIMENSIONS, EMPTY_FACT, FACT, REPORTS
+from starmart.jobs.reports import refresh_reports
+from starmart.operators.summaries import labelled
 from starmart.plans.silver import LOAD_TIME
-from starmart.queries.inputs import csv_files_of, empty_warehouse, gold_warehouse
+from starmart.queries.inputs import EXTRACT_DATE, csv_files_of, empty_warehouse, gold_warehouse
 from starmart.sources.csv_files import stream_lines
 from starmart.sources.extract import Extract
 from starmart.sources.feeds import CUSTOMERS, SALES
@@ -27,6 +31,16 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.published(FACT)
 
 
+def stream_reports(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+    """Both reports in one table, after they have followed a fact that started empty."""
+    warehouse = gold_warehouse(spark, data_dir, DIMENSIONS, as_of)
+    warehouse.define({FACT: EMPTY_FACT})
+    refresh_reports(warehouse, as_of)
+    drain(sales.extend_fact(Extract(spark, data_dir).stream(SALES), warehouse))
+    one, other = (labelled(warehouse.published(f"gold.{r}"), object_name=r) for r in REPORTS)
+    return one.unionByName(other, allowMissingColumns=True)
+
+
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals, in which a late line still counts toward its own month."""
     warehouse = empty_warehouse(spark)

@@ -15,8 +15,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins the fact without sorting it, if each partition of the dimension proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Writes the few parts of the fact, or a feed and its rejects, without sorting by part first.
+    # Writes a task's few parts of the fact, or a feed and its rejects, without sorting by part.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # Lists the monthly folders of the sales and the fact without starting a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    # Streams keep a row per customer, or per customer and month, which outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A refresh, or a stream's batch, generates more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.sources.archive import ARCHIVE_SCHEMA
 from starmart.sources.feeds import CUSTOMERS, PRODUCTS, SALES, Feed
+from starmart.storage.files import Files
 
 ARCHIVE_TABLE = "feed_lines"
 DELIVERY_TABLES = {CUSTOMERS: "crm_cust_delta", PRODUCTS: "crm_prd_delta", SALES: "crm_sales_delta"}
@@ -37,6 +40,16 @@ class Extract:
         reader = self.spark.read.schema(f"{feed.ddl}, delivered_on date")
         return reader.parquet(self.path(DELIVERY_TABLES[feed]))
 
+    def deliveries_by_day(self) -> dict[date, dict[Feed, DataFrame]]:
+        """Each delivery, oldest first, with the rows of those feeds that it has any of."""
+        files, by_day = Files(self.spark), {}
+        for feed, table in DELIVERY_TABLES.items():
+            if files.exists(self.path(table)):
+                rows = self.deliveries(feed)
+                for [day] in rows.select("delivered_on").distinct().collect():
+                    by_day.setdefault(day, {})[feed] = rows.where(F.col("delivered_on") == day)
+        return dict(sorted(by_day.items()))
+
     def archive(self) -> DataFrame:
         """The archived CSV files, one row per line."""
         return self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self.path(ARCHIVE_TABLE))

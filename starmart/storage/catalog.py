@@ -8,7 +8,7 @@ Altering that view switches all of them at once.
 """
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -37,7 +37,7 @@ def _partition(folder: str) -> str:
 
 
 def _needs_view(name: str, table: Table) -> bool:
-    in_pieces = table.part_by is not None or len(table.folders) > 1
+    in_pieces = bool(table.part_by or table.key) or len(table.folders) > 1
     return in_pieces or name.startswith(f"{SWITCHED_LAYER}.")
 
 
@@ -76,6 +76,10 @@ class Catalog:
             else:
                 self._point_table(name, table)
         changed_views = changed.keys() & views.keys()
+        # A view that is in use must hide replaced rows before it is shown their replacements.
+        for name in changed_views & self._shown.keys():
+            if views[name].key and _needs_view(name, self._shown[name]):
+                self._declare_view(name, views[name])
         if changed_views:
             self._switch(views)
         for name in changed_views:
@@ -93,13 +97,6 @@ class Catalog:
             if not entry.isTemporary
         }
 
-    def forget(self, name: str, folders: Sequence[str]) -> None:
-        """Take folders that a view no longer shows out of the catalog. Their files stay."""
-        store = self.sql_name(f"store.{_flat(name)}")
-        if folders and self._spark.catalog.tableExists(store):
-            partitions = ", ".join(map(_partition, folders))
-            self._spark.sql(f"ALTER TABLE {store} DROP IF EXISTS {partitions}")
-
     def _point_table(self, name: str, table: Table) -> None:
         location = f"LOCATION {_quoted(next(iter(table.folders), self._empty_folder))}"
         if not self._declare("TABLE", name, f"({table.ddl}) USING parquet", location):
@@ -107,7 +104,7 @@ class Catalog:
 
     def _add_folders(self, name: str, table: Table) -> None:
         store = f"store.{_flat(name)}"
-        shape = f"({table.ddl}, _folder string) USING parquet PARTITIONED BY (_folder)"
+        shape = f"({table.stored_ddl}, _folder string) USING parquet PARTITIONED BY (_folder)"
         created = self._declare("TABLE", store, shape, f"LOCATION {_quoted(self._empty_folder)}")
         former = self._shown.get(name)
         known = former.folders if former and _needs_view(name, former) and not created else {}
@@ -132,8 +129,9 @@ class Catalog:
         columns = ", ".join(f"`{column}`" for column in table.public_columns)
         store = self.sql_name(f"store.{_flat(name)}")
         published = f"(SELECT {_flat(name)} FROM {self.sql_name(_PUBLISHED)})"
-        query = f"AS SELECT {columns} FROM {store} WHERE array_contains({published}, _folder)"
-        self._declare("VIEW", name, f"({columns})", query)
+        stored = f"(SELECT * FROM {store} WHERE array_contains({published}, _folder))"
+        query = f"AS SELECT {columns} FROM {table.current_rows(stored)}"
+        self._declare("VIEW", name, f"({columns}) /* by {table.key} */", query)
 
     def _declare(self, kind: str, name: str, shape: str, content: str) -> bool:
         """Create a table or view unless it exists in this shape. Return whether it was created.
@@ -143,11 +141,11 @@ class Catalog:
         comment = f"{_OWNER} {kind} {_digest(shape)}"
         found = self._definitions.get(name) or self._comment_of(name)
         if found != comment:
-            if found:
-                self._spark.sql(f"DROP {found.split()[1]} {self.sql_name(name)}")
-            self._spark.sql(
-                f"CREATE {kind} {self.sql_name(name)} {shape} COMMENT '{comment}' {content}"
-            )
+            former_kind = found and found.split()[1]
+            if former_kind and "TABLE" in (former_kind, kind):
+                self._spark.sql(f"DROP {former_kind} {self.sql_name(name)}")
+            create = "CREATE OR REPLACE VIEW" if kind == "VIEW" else "CREATE TABLE"
+            self._spark.sql(f"{create} {self.sql_name(name)} {shape} COMMENT '{comment}' {content}")
         self._definitions[name] = comment
         return found != comment
 

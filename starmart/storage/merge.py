@@ -1,25 +1,25 @@
-"""Changing some rows of a stored table by rewriting only the parts that hold them."""
+"""Changing some rows of a stored table without writing all of it again.
+
+Sales change in recent months, so ``stage_merge`` rewrites just those parts. Changed customers and
+products lie everywhere, so ``stage_upsert`` appends them, and readers take the newest of each key.
+"""
+
+from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import with_key_in, without_key_in
-from starmart.storage.table import Table
+from starmart.storage.table import EDITION, IS_CLEARED, Table
 from starmart.storage.warehouse import Warehouse
 
-DEFAULT_BUCKETS = 16
-
 
 def by_month(column: str) -> str:
     """Layout with one part, ``yyyymm``, per month of a date column, and part 0 for no date."""
     return f"coalesce(year({column}) * 100 + month({column}), 0)"
 
 
-def by_bucket(column: str, buckets: int) -> str:
-    """Layout with a fixed number of parts, chosen by the hash of a key."""
-    return f"pmod(xxhash64({column}), {buckets})"
-
-
 def gathered(rows: DataFrame, part_by: str | None) -> DataFrame:
     """Bring each part's rows together into full-sized files; Spark splits oversized parts."""
     if part_by is None:
@@ -27,33 +27,47 @@ def gathered(rows: DataFrame, part_by: str | None) -> DataFrame:
     return rows.withColumn("_part", F.expr(part_by)).hint("rebalance", "_part").drop("_part")
 
 
+def parts_of(rows: DataFrame, part_by: str) -> Collection[str]:
+    """The parts that the rows lie in."""
+    return {str(part) for [part] in rows.select(F.expr(part_by)).distinct().collect()}
+
+
 def stage_in_parts(warehouse: Warehouse, name: str, rows: DataFrame, part_by: str) -> Table:
     """Stage a whole table in a layout that later merges can rewrite part by part."""
     return warehouse.stage(name, gathered(rows, part_by), part_by)
 
 
-def stage_merge(
-    warehouse: Warehouse, name: str, rows: DataFrame, key: str, replaced: DataFrame | None = None
-) -> Table:
+def stage_merge(warehouse: Warehouse, name: str, rows: DataFrame, key: str) -> Table:
     """Stage a table in which ``rows`` take the place of all stored rows with the same key.
 
-    Null is a key like any other. ``replaced``, a single column, lists the keys to remove where
-    these are more than those of ``rows``. Both are read repeatedly, so store or cache them.
+    Only the parts that lose rows are rewritten. Null is a key like any other. ``rows`` is read
+    repeatedly, so store or cache it.
     """
-    stored = warehouse.table(name)
+    stored, keys = warehouse.table(name), rows.select(key)
     if stored.part_by is None:
-        raise ValueError(f"{name} is not stored in parts, so it can only be replaced whole")
-    if not stored.folders:
-        return warehouse.stage_append(name, gathered(rows, stored.part_by))
-
-    keys = rows.select(key) if replaced is None else replaced
-    part = F.expr(stored.part_by).alias("part")
-    located = stored.scan(warehouse.spark).select(F.col(key).alias("key"), part)
-    parts = with_key_in(located, "key", keys).select("part").union(rows.select(part))
-    touched = {str(row.part) for row in parts.distinct().collect()}
-    if not touched:
+        raise ValueError(f"{name} is not stored in parts")
+    losing = parts_of(with_key_in(stored.scan(warehouse.spark), key, keys), stored.part_by)
+    if not losing and rows.isEmpty():
         return stored
-
-    staying = without_key_in(stored.only(touched).scan(warehouse.spark), key, keys)
+    staying = without_key_in(stored.only(losing).scan(warehouse.spark), key, keys)
     merged = gathered(staying.unionByName(rows), stored.part_by)
-    return warehouse.stage_append(name, merged, replacing=touched)
+    return warehouse.stage_append(name, merged, replacing=losing)
+
+
+def stage_upsert(
+    warehouse: Warehouse, name: str, rows: DataFrame, key: str, cleared: DataFrame | None = None
+) -> Table:
+    """``stage_merge`` that writes nothing but ``rows``, and creates the table if it is missing.
+
+    The keys in ``cleared`` lose their stored rows too, even if ``rows`` has none for them.
+    """
+    release, columns = warehouse.latest(), dict(rows.dtypes)
+    stored = release.tables.get(name, Table(columns))
+    if stored.key not in (None, key):
+        raise ValueError(f"{name} has had upserts by {stored.key}, not by {key}")
+    if cleared is not None:
+        marks = cleared.withColumn(IS_CLEARED, F.lit(True))
+        rows = rows.unionByName(marks, allowMissingColumns=True)
+    edition = F.lit(release.number + 1).cast("bigint")
+    added, count = warehouse.stage_counted(name, gathered(rows.withColumn(EDITION, edition), None))
+    return replace(stored, key=key).plus(replace(added, columns=columns)) if count else stored

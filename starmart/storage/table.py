@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.session import small_table
 
 WHOLE = "whole"
+# Null except on rows that an upsert has added: its number, and whether a row only clears its key.
+EDITION, IS_CLEARED = "_edition", "_is_cleared"
 
 
 @dataclass(frozen=True)
@@ -22,16 +24,22 @@ class Table:
         part_by: SQL expression that gives a row's part as a number or a plain name, never null.
             Numbers are quicker to sort by. None for a table that is only ever replaced whole or
             appended to.
+        key: for a table that has had upserts, the column by which later rows replace earlier ones.
     """
 
     columns: Mapping[str, str]
     folders: Mapping[str, str] = field(default_factory=dict)
     part_by: str | None = None
+    key: str | None = None
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    @property
+    def stored_ddl(self) -> str:
+        return f"{self.ddl}, {EDITION} bigint, {IS_CLEARED} boolean"
+
     @property
     def public_columns(self) -> list[str]:
         return [name for name in self.columns if not name.startswith("_")]
@@ -50,10 +58,11 @@ class Table:
         return self.only(self.parts.difference(parts))
 
     def plus(self, other: "Table") -> "Table":
-        """The table with the rows of ``other`` appended."""
-        if dict(other.columns) != dict(self.columns):
+        """The table with the rows of ``other`` appended. Columns that either lacks are null."""
+        if any(self.columns.get(name, kind) != kind for name, kind in other.columns.items()):
             raise ValueError(f"cannot append rows of ({other.ddl}) to a table of ({self.ddl})")
-        return replace(self, folders={**self.folders, **other.folders})
+        columns, folders = {**self.columns, **other.columns}, {**self.folders, **other.folders}
+        return replace(self, columns=columns, folders=folders)
 
     def parts_changed_since(self, earlier: "Table") -> set[str]:
         """The parts that have gained or lost a folder."""
@@ -63,4 +72,21 @@ class Table:
         """The table's rows, read with its declared columns."""
         if not self.folders:
             return small_table(spark, [], self.ddl)
-        return spark.read.schema(self.ddl).parquet(*self.folders)
+        if self.key is None:
+            return spark.read.schema(self.ddl).parquet(*self.folders)
+        stored = spark.read.schema(self.stored_ddl).parquet(*self.folders)
+        current = spark.sql(f"SELECT * FROM {self.current_rows('{stored}')}", stored=stored)
+        return current.drop(EDITION, IS_CLEARED)
+
+    def current_rows(self, stored: str) -> str:
+        """The SQL relation of those rows of ``stored`` that no upsert has replaced."""
+        if self.key is None:
+            return stored
+        return f"""(
+            SELECT * FROM {stored}
+            ANTI JOIN (
+                SELECT {self.key} AS _key, max({EDITION}) AS _newest
+                FROM {stored} WHERE {EDITION} IS NOT NULL GROUP BY ALL
+            ) ON {self.key} <=> _key AND coalesce({EDITION}, 0) < _newest
+            WHERE {IS_CLEARED} IS NULL
+        )"""

@@ -31,11 +31,16 @@ class Release:
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
+class StaleChange(Exception):
+    """A table was published anew while a change to it was prepared. Run the job again."""
+
+
 class Warehouse:
     """The tables under one root folder, named ``layer.table``.
 
     Opening a warehouse registers its tables in the session catalog, under the same names behind
-    ``prefix``. Any number of processes may read it, but only one at a time may write.
+    ``prefix``. Any number of processes may read it. Of two that change one table at the same
+    time, the later fails and loses nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
@@ -113,11 +118,21 @@ class Warehouse:
         return stored.without(replacing).plus(self.stage(name, rows, stored.part_by))
 
     def publish(
-        self, tables: Mapping[str, Table] | None = None, notes: Mapping[str, Any] | None = None
+        self,
+        tables: Mapping[str, Table] | None = None,
+        notes: Mapping[str, Any] | None = None,
+        base: Release | None = None,
     ) -> None:
-        """Replace the given tables and notes, all in one release."""
+        """Replace the given tables and notes, all in one release.
+
+        A job that builds on stored rows passes the release that it started from as ``base``, and
+        gets ``StaleChange`` if one of its tables has changed since.
+        """
         with self._lock:
             last = self.latest()
+            for name in tables or {}:
+                if base and base.tables.get(name) != last.tables.get(name):
+                    raise StaleChange(f"{name} has changed since release {base.number}")
             release = Release(
                 last.number + 1, {**last.tables, **(tables or {})}, {**last.notes, **(notes or {})}
             )

@@ -8,31 +8,32 @@ from starmart.functions.dates import months_crossed
 from starmart.plans import silver
 from starmart.plans.bands import DEFAULT_SEGMENT_RULE, SegmentRule
 from starmart.sources.feeds import CUSTOMERS
-from starmart.storage.merge import DEFAULT_BUCKETS
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.sink import upsert_batches
 
 CUSTOMER_SEGMENTS = "live.customer_segments"
 
 
-def track_latest_customers(
-    raw_customers: DataFrame, warehouse: Warehouse, buckets: int = DEFAULT_BUCKETS
-) -> DataStreamWriter:
+def track_latest_customers(raw_customers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Maintain silver customers from CRM records that arrive in any order, counting the records.
 
-    The record's own date decides, never its arrival. This job takes the place of the batch load
-    of that table, so its stream must begin with the CRM's full history.
+    The record's own date decides, never its arrival. So a customer whom a load or a delivery has
+    stored with a later date stays as they are.
     """
+
+    def not_outdated(batch: DataFrame) -> DataFrame:
+        dated = F.struct("cst_create_date")
+        stored = warehouse.read(CUSTOMERS.silver).select("cst_id", dated.alias("stored"))
+        is_outdated = (dated < F.col("stored")).eqNullSafe(True)
+        return batch.join(stored, "cst_id", "left").where(~is_outdated).drop("stored")
+
     latest = silver.latest_customer_records(raw_customers, count_as="records_seen")
     rows = silver.with_load_time(silver.customer_records(latest))
-    return upsert_batches(rows, warehouse, CUSTOMERS.silver, "cst_id", buckets)
+    return upsert_batches(rows, warehouse, CUSTOMERS.silver, "cst_id", not_outdated)
 
 
 def track_customer_segments(
-    raw_sales: DataFrame,
-    warehouse: Warehouse,
-    rule: SegmentRule = DEFAULT_SEGMENT_RULE,
-    buckets: int = DEFAULT_BUCKETS,
+    raw_sales: DataFrame, warehouse: Warehouse, rule: SegmentRule = DEFAULT_SEGMENT_RULE
 ) -> DataStreamWriter:
     """Keep every buyer's spend, lifespan and segment current as sales arrive."""
     customers = (
@@ -48,4 +49,4 @@ def track_customer_segments(
         .withColumn("lifespan", months_crossed("first_order", "last_order"))
         .withColumn("customer_segment", rule.segment(F.col("lifespan"), F.col("total_spending")))
     )
-    return upsert_batches(customers, warehouse, CUSTOMER_SEGMENTS, "sls_cust_id", buckets)
+    return upsert_batches(customers, warehouse, CUSTOMER_SEGMENTS, "sls_cust_id")

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.concurrency import run_concurrently
+from starmart.functions.arithmetic import sum_or_zero
 from starmart.functions.dates import month_start
 from starmart.jobs.bronze import stage_parsed
-from starmart.jobs.gold import EMPTY_FACT, FACT, with_published_keys
+from starmart.jobs.gold import EMPTY_FACT, FACT, FACT_PARTS, with_published_keys
+from starmart.jobs.reports import REPORT_KEYS, report_day, stage_report_changes
 from starmart.jobs.silver import define_silver
-from starmart.operators.skew import salt
 from starmart.plans import quality, silver
 from starmart.sources.csv_files import REJECT_COLUMNS, parse_lines
 from starmart.sources.feeds import SALES
+from starmart.storage.merge import stage_in_parts
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming.sink import publish_batches
@@ -23,8 +25,6 @@ MONTHLY_SALES = "live.monthly_sales"
 DAILY_VIOLATIONS = "live.sales_violations"
 OFFENDING_LINES = "live.sales_findings"
 
-BUYER_SLICES = 16
-
 
 def ingest_sales_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append arriving CSV lines to silver sales, cleansed and stamped, or to the quarantine."""
@@ -34,6 +34,9 @@ def ingest_sales_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     def stage(parsed: DataFrame) -> dict[str, Table]:
         cleansed = silver.with_load_time(silver.sales(parsed))
         accepted, rejected = stage_parsed(warehouse, SALES.silver, cleansed)
+        if part_by := warehouse.table(SALES.silver).part_by:
+            rows = accepted.scan(warehouse.spark)
+            accepted = stage_in_parts(warehouse, SALES.silver, rows, part_by)
         return {
             SALES.silver: warehouse.table(SALES.silver).plus(accepted),
             SALES.quarantine: warehouse.table(SALES.quarantine).plus(rejected),
@@ -43,11 +46,17 @@ def ingest_sales_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 
 
 def extend_fact(raw_sales: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append arriving lines to the fact, with their keys in the dimensions published by then."""
+    """Append arriving lines to the fact, with their keys in the dimensions published by then.
+
+    Any published reports change in the same release, for the customers and products of the batch.
+    """
     warehouse.define({FACT: EMPTY_FACT})
 
     def stage(sales: DataFrame) -> dict[str, Table]:
-        return {FACT: warehouse.stage_append(FACT, with_published_keys(warehouse, sales))}
+        added = stage_in_parts(warehouse, FACT, with_published_keys(warehouse, sales), FACT_PARTS)
+        star = {FACT: warehouse.table(FACT).plus(added)}
+        changed = dict.fromkeys(REPORT_KEYS.values(), added.scan(warehouse.spark))
+        return star | stage_report_changes(warehouse, star, changed, report_day(warehouse))
 
     return publish_batches(silver.sales(raw_sales), warehouse, FACT, stage)
 
@@ -55,38 +64,42 @@ def extend_fact(raw_sales: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def track_monthly_sales(raw_sales: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep lines, sales, units and the exact number of customers of every month current.
 
-    A stream cannot count distinct values, so a customer passes only on their first line of a
-    month. That takes two steps, the first in slices, to keep a busy account off a single task.
+    One aggregate keeps a row per month, and one per customer and month. Of the rows that a batch
+    updates, those that no earlier batch has seen are the months' new customers.
     """
-    lines = (
+    month_and_customer = F.array_distinct(F.array(F.lit(None), "sls_cust_id"))
+    sums = {
+        "line_count": F.count("*"),
+        "total_sales": F.sum("sls_sales"),
+        "total_quantity": F.sum("sls_quantity"),
+    }
+    updates = (
         silver.sales(raw_sales)
-        .withColumn("order_month", month_start("sls_order_dt"))
-        .where(F.col("order_month").isNotNull())
-    )
-    first_visits = (
-        lines.where(F.col("sls_cust_id").isNotNull())
-        .select("order_month", "sls_cust_id", salt([], BUYER_SLICES).alias("slice"))
-        .dropDuplicates()
-        .drop("slice")
-        .dropDuplicates()
-    )
-    totals = (
-        lines.select("order_month", "sls_sales", "sls_quantity", F.lit(True).alias("is_line"))
-        .unionByName(first_visits, allowMissingColumns=True)
-        .groupBy("order_month")
+        .where(F.col("sls_order_dt").isNotNull())
+        .withColumn("customer", F.explode(month_and_customer))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(month_start("sls_order_dt").alias("order_month"), "customer")
         .agg(
-            F.count("is_line").alias("line_count"),
-            F.sum("sls_sales").alias("total_sales"),
-            F.sum("sls_quantity").alias("total_quantity"),
-            F.count("sls_cust_id").alias("total_customers"),
+            *(total.alias(name) for name, total in sums.items()),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
     )
-    warehouse.define({MONTHLY_SALES: Table(dict(totals.dtypes))})
-
-    def stage(months: DataFrame) -> dict[str, Table]:
+    figures = dict.fromkeys([*sums, "total_customers"], "bigint")
+    warehouse.define({MONTHLY_SALES: Table({"order_month": "date", **figures})})
+
+    def stage(updated: DataFrame) -> dict[str, Table]:
+        is_month = F.col("customer").isNull()
+        # A month's line count only grows, so its greatest row is its latest.
+        latest = F.max(F.when(is_month, F.struct(*sums)))
+        customers = sum_or_zero("total_customers") + F.count_if(~is_month & F.col("is_new"))
+        months = (
+            updated.unionByName(warehouse.read(MONTHLY_SALES), allowMissingColumns=True)
+            .groupBy("order_month")
+            .agg(*(latest[name].alias(name) for name in sums), customers.alias("total_customers"))
+        )
         return {MONTHLY_SALES: warehouse.stage(MONTHLY_SALES, months)}
 
-    return publish_batches(totals, warehouse, MONTHLY_SALES, stage, output_mode="complete")
+    return publish_batches(updates, warehouse, MONTHLY_SALES, stage, output_mode="update")
 
 
 def monitor_sales_quality(raw_sales: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

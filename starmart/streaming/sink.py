@@ -5,8 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.storage.merge import by_bucket, stage_merge
-from starmart.storage.scratch import materialized
+from starmart.storage.merge import stage_upsert
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Warehouse
 
@@ -26,11 +25,12 @@ def publish_batches(
     last_batch = f"stream {name}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= warehouse.latest().notes.get(last_batch, -1):
+        base = warehouse.latest()
+        if batch_id <= base.notes.get(last_batch, -1):
             # The batch must still be computed, so that Spark's own state catches up.
             batch.write.format("noop").mode("append").save()
         else:
-            warehouse.publish(stage(batch), {last_batch: batch_id})
+            warehouse.publish(stage(batch), {last_batch: batch_id}, base)
 
     return (
         rows.writeStream.foreachBatch(publish)
@@ -40,14 +40,17 @@ def publish_batches(
 
 
 def upsert_batches(
-    updates: DataFrame, warehouse: Warehouse, table: str, key: str, buckets: int
+    updates: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    key: str,
+    choose: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataStreamWriter:
-    """Keep a table equal to a streaming aggregate, rewriting only the buckets of changed keys."""
-    warehouse.define({table: Table(dict(updates.dtypes), part_by=by_bucket(key, buckets))})
+    """Keep a table up with a streaming aggregate, writing the rows ``choose`` takes of a batch."""
+    warehouse.define({table: Table(dict(updates.dtypes))})
 
     def stage(batch: DataFrame) -> dict[str, Table]:
-        with materialized(batch) as changed:
-            return {table: stage_merge(warehouse, table, changed, key)}
+        return {table: stage_upsert(warehouse, table, choose(batch), key)}
 
     return publish_batches(updates, warehouse, table, stage, output_mode="update")
 

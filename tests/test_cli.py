@@ -2,7 +2,7 @@ import pytest
 
 from starmart.cli import main
 from starmart.session import RECOMMENDED_SETTINGS
-from tests.made_up import odd_tables, write_csv_feeds
+from tests.made_up import DELIVERY_DAYS, odd_tables, write_csv_feeds, write_extract
 from tests.support import assert_same_rows, defined, reopen, settings
 
 
@@ -27,6 +27,8 @@ def run(warehouse, capsys):
 
 def test_a_week_in_the_life_of_a_warehouse(run, odd_dir, tmp_path, warehouse):
     feeds = write_csv_feeds(tmp_path / "feeds", odd_tables(4, sales_lines=200))
+    new_customer = (999, "K999", "Ana", None, None, None, None, DELIVERY_DAYS[-1])
+    one_delivery = write_extract(tmp_path / "delivery", {"crm_cust_delta": [new_customer]})
 
     stopped = run("refresh", "--source", feeds, "--stop-before", "gold.fact_sales", status=1)
     assert "stopped before gold.fact_sales" in stopped
@@ -38,10 +40,11 @@ def test_a_week_in_the_life_of_a_warehouse(run, odd_dir, tmp_path, warehouse):
     assert "lines_after" in run("merge", "--source", odd_dir)
     assert "adopted_rows" in run("backfill")
     assert "fact_sales" in run("merge-fact", "--source", odd_dir)
+    assert "fact_extra_rows" in run("apply", "--source", one_delivery)
+    assert "report_products" in run("reports", "--as-of", "2030-01-01")
     assert "report_products" in run("publish")
     assert "category_share" in run("analyse")
     assert "audit.loads" in run("compact")
-    assert "/gold/fact_sales/" in run("superseded", "--keep", "1")
 
 
 def test_a_stream_runs_until_it_has_caught_up(run, odd_dir, warehouse):
@@ -51,6 +54,15 @@ def test_a_stream_runs_until_it_has_caught_up(run, odd_dir, warehouse):
     assert_same_rows(segments, defined(odd_dir, "stream_customer_segments"))
 
 
+def test_sales_files_may_have_windows_line_ends(run, tmp_path, warehouse):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "sales_details.csv").write_bytes(b"header\r\nA,P,1,0,0,0,5,1,5\r\n")
+
+    run("stream", "sales-files", "--source", str(tmp_path / "landing"), "--crlf")
+
+    assert_same_rows(warehouse.read("silver.crm_sales_details").select("sls_price"), [(5,)])
+
+
 def test_queries_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "revenue_by_category" in capsys.readouterr().out

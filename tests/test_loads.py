@@ -7,7 +7,7 @@ import pytest
 
 from starmart.jobs import inventory, suites
 from starmart.jobs.bronze import attach_extract, load_bronze
-from starmart.jobs.gold import FACT, GOLD_OBJECTS, publish_gold, published_star
+from starmart.jobs.gold import EMPTY_FACT, FACT, GOLD_OBJECTS, publish_gold, published_star
 from starmart.jobs.refresh import refresh, refresh_from_extract, resume_refresh
 from starmart.jobs.runs import (
     AUDIT,
@@ -19,12 +19,22 @@ from starmart.jobs.runs import (
     last_audit,
 )
 from starmart.jobs.silver import load_silver
-from starmart.plans import markets
+from starmart.operators.summaries import stack
+from starmart.plans import markets, quality
+from starmart.plans.silver import LOAD_TIME
 from starmart.queries import inputs, loads
 from starmart.sources.extract import Extract
-from starmart.sources.feeds import CUSTOMERS, DEMOGRAPHICS, FEEDS, LOCATIONS, PRODUCTS, SALES
+from starmart.sources.feeds import (
+    CATEGORIES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    FEEDS,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+)
 from tests.made_up import odd_tables, write_csv_feeds, write_extract
-from tests.support import assert_same_rows, defined, reopen, rows_of
+from tests.support import assert_same_rows, defined, reopen, rows_of, table
 
 AS_OF = date(2026, 1, 1)
 BRONZE_DEFINITIONS = ["customers", "products", "sales", "demographics", "locations", "categories"]
@@ -70,6 +80,64 @@ def test_the_error_limit_is_per_file_and_a_reload_stores_nothing_twice(warehouse
     assert_same_rows(rejected.select("line_text"), [("no comma",)] * 4)
 
 
+def test_eleven_lines_of_tabs_fail_their_table(warehouse, tmp_path):
+    (tmp_path / "loc_a101.csv").write_text("cid,cntry\nK1,DE\n" + "\t\n" * 11)
+
+    with pytest.raises(LoadRejected, match="has 11 rejected lines"):
+        load_bronze(LoadRun.start(warehouse), str(tmp_path), tables=[LOCATIONS, DEMOGRAPHICS])
+
+    assert statuses(warehouse) == ["failed", "skipped"]
+    assert_same_rows(warehouse.published(LOCATIONS.quarantine).select("line_text"), [("\t",)] * 11)
+
+
+def test_the_category_list_and_all_rejects_are_stored_as_defined(spark, warehouse, odd_dir):
+    run = LoadRun.start(warehouse)
+    load_bronze(run, inputs.csv_files_of(spark, odd_dir))
+    load_silver(run, AS_OF, [CATEGORIES])
+
+    quarantined = stack(warehouse.published(feed.quarantine) for feed in FEEDS)
+    assert_same_rows(quarantined, defined(odd_dir, "bronze_rejects"))
+    categories = rows_of(defined(odd_dir, "bronze_categories"))
+    cleansed = warehouse.published(CATEGORIES.silver).drop(LOAD_TIME)
+    assert_same_rows(warehouse.published(CATEGORIES.bronze), categories)
+    assert_same_rows(cleansed, categories)
+    assert_same_rows(
+        quality.padded_text(lambda feed: cleansed, "category_spaces"),
+        [("AA_CC", "Apparel ", None, "yes"), (None, "Lost", "Lost", "No ")],
+    )
+
+
+def test_the_gold_suite_reports_the_very_rows_of_a_corrupted_star(spark, warehouse):
+    # The star is made up, with repeated and dangling keys.
+    customers = [(1, 10), (1, 11), (2, 12), (3, 12)]
+    products = [(5, "P"), (5, "Q"), (5, "R"), (6, "S")]
+    lines = [("sound", 6, 2), ("no customer", 6, 9), ("no product", 9, 2), ("null", None, 3)]
+    fact = table(spark, EMPTY_FACT.ddl, [(*line, *[None] * 8) for line in lines])
+    warehouse.replace(FACT, fact)
+    for name, schema, rows in [
+        ("gold.dim_customers", "customer_key bigint, customer_id bigint", customers),
+        ("gold.dim_products", "product_key bigint, product_number string", products),
+    ]:
+        warehouse.replace(name, table(spark, schema, rows))
+
+    summary = suites.check_gold(warehouse, sales=fact.limit(3))
+
+    assert dict(rows_of(summary.select("check_name", "findings"))) == {
+        "customer_key_unique": 1,
+        "customer_id_unique": 1,
+        "product_key_unique": 1,
+        "product_number_unique": 0,
+        "fact_orphans": 3,
+        "fact_extra_rows": 1,
+    }
+    assert_same_rows(warehouse.published("quality.customer_key_unique"), [(1, 2)])
+    assert_same_rows(warehouse.published("quality.product_key_unique"), [(5, 3)])
+    assert_same_rows(
+        warehouse.published("quality.fact_orphans")["order_number", "customer_id", "product_number"],
+        [("no customer", None, "S"), ("no product", 12, None), ("null", 12, None)],
+    )
+
+
 def test_a_rejected_table_keeps_its_rows_and_a_resume_skips_finished_ones(warehouse, tmp_path):
     tables = [CUSTOMERS, LOCATIONS, DEMOGRAPHICS]
     write_locations(tmp_path, "loc_a101.csv", good=1, broken=0)

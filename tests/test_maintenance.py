@@ -1,39 +1,59 @@
 import pytest
 
-from starmart.jobs.maintenance import compact, retire_folders
-from starmart.storage.table import WHOLE, Table
-from tests.support import assert_same_rows, table
+from starmart.jobs.maintenance import compact
+from starmart.storage.merge import stage_upsert
+from starmart.storage.warehouse import StaleChange
+from tests.support import assert_same_rows, reopen, table
+
+NAME = "live.numbers"
 
 
 def numbers(spark, values):
     return table(spark, "n int", zip(values)).coalesce(1)
 
 
+def append(warehouse, values):
+    warehouse.publish({NAME: warehouse.stage_append(NAME, numbers(warehouse.spark, values))})
+
+
 @pytest.mark.parametrize("part_by, parts", [(None, 1), ("n % 2", 2)])
 def test_compacting_merges_small_folders_and_leaves_large_ones(spark, warehouse, part_by, parts):
-    name = "live.numbers"
-    warehouse.replace(name, numbers(spark, range(20_000)), part_by)
-    large = warehouse.table(name).folders
+    warehouse.replace(NAME, numbers(spark, range(20_000)), part_by)
+    large = warehouse.table(NAME).folders
     for _ in range(3):
-        warehouse.publish({name: warehouse.stage_append(name, numbers(spark, [1, 2]))})
+        append(warehouse, [1, 2])
 
-    assert compact(warehouse, name, small_bytes=10_000) == 3 * parts
+    assert compact(warehouse, NAME, small_bytes=10_000) == 3 * parts
 
-    folders = warehouse.table(name).folders
+    folders = warehouse.table(NAME).folders
     assert len(folders) == 2 * parts
     assert large.items() <= folders.items()
-    assert_same_rows(warehouse.published(name), zip([*range(20_000), *[1, 2] * 3]))
-    assert compact(warehouse, name, small_bytes=10_000) == 0
+    assert_same_rows(warehouse.published(NAME), zip([*range(20_000), *[1, 2] * 3]))
+    assert compact(warehouse, NAME, small_bytes=10_000) == 0
+
+
+def test_compacting_folds_upserts_into_a_plain_table(spark, warehouse):
+    append(warehouse, [1, 2, 2, 3])
+    upserted = stage_upsert(warehouse, NAME, numbers(spark, [2]), "n", cleared=numbers(spark, [3]))
+    warehouse.publish({NAME: upserted})
+
+    assert compact(warehouse, NAME, small_bytes=0) == 2
+
+    assert warehouse.table(NAME).key is None
+    assert_same_rows(warehouse.published(NAME), [(1,), (2,)])
+
+
+def test_a_batch_that_lands_while_compacting_is_not_lost(spark, warehouse, monkeypatch):
+    for value in (1, 2):
+        append(warehouse, [value])
+    stage = warehouse.stage
 
+    def stage_while_a_batch_lands(*arguments):
+        append(reopen(warehouse), [3])
+        return stage(*arguments)
 
-@pytest.mark.parametrize("name", ["bronze.numbers", "gold.numbers"])
-def test_superseded_folders_are_listed_but_not_removed(spark, warehouse, tmp_path, name):
-    warehouse.publish({name: Table({"n": "int"}, {f"{tmp_path}/elsewhere": WHOLE})})
-    versions = []
-    for value in range(3):
-        warehouse.replace(name, numbers(spark, [value]))
-        versions += warehouse.table(name).folders
+    monkeypatch.setattr(warehouse, "stage", stage_while_a_batch_lands)
+    with pytest.raises(StaleChange):
+        compact(warehouse, NAME)
 
-    assert retire_folders(warehouse, keep_releases=2) == versions[:1]
-    assert_same_rows(warehouse.read(name, warehouse.release(2)), [(0,)])
-    assert_same_rows(warehouse.published(name), [(2,)])
+    assert_same_rows(warehouse.published(NAME), [(1,), (2,), (3,)])

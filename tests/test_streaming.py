@@ -1,11 +1,15 @@
 """Each streaming job gives the batch result, over several batches and two kinds of crash."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmart.jobs.gold import FACT
+from starmart.jobs.deliveries import merge_delivery
+from starmart.jobs.gold import DIMENSIONS, EMPTY_FACT, FACT, REPORTS, published_star
+from starmart.jobs.reports import refresh_reports
+from starmart.plans import quality
 from starmart.plans.silver import LOAD_TIME
 from starmart.queries import inputs
 from starmart.sources.csv_files import stream_lines
@@ -13,7 +17,8 @@ from starmart.sources.extract import Extract
 from starmart.sources.feeds import CUSTOMERS, SALES
 from starmart.streaming import customers, sales
 from starmart.streaming.sink import drain
-from tests.support import assert_same_rows, defined, reopen
+from tests.made_up import write_extract
+from tests.support import assert_same_rows, defined, reopen, rows_of
 
 FILE_BY_FILE = {"maxFilesPerTrigger": "1"}
 
@@ -30,10 +35,10 @@ def run_with_crashes(warehouse, job):
 
 
 def crashing_at_second_batch(publish, after_publishing):
-    def publish_or_crash(tables, notes=None):
+    def publish_or_crash(tables, notes=None, base=None):
         is_second_batch = notes is not None and 1 in notes.values()
         if after_publishing or not is_second_batch:
-            publish(tables, notes)
+            publish(tables, notes, base)
         if is_second_batch:
             raise OSError("power cut")
 
@@ -68,6 +73,65 @@ def test_the_fact_gets_every_line_once(spark, odd_dir):
     assert_same_rows(warehouse.published(FACT), defined(odd_dir, "fact_sales"))
 
 
+def test_the_reports_describe_the_fact_of_every_release(spark, odd_dir):
+    warehouse = inputs.gold_warehouse(spark, odd_dir, DIMENSIONS)
+    warehouse.define({FACT: EMPTY_FACT})
+    refresh_reports(warehouse, inputs.EXTRACT_DATE)
+    before = warehouse.latest().number
+    stream = Extract(spark, odd_dir).stream(SALES, FILE_BY_FILE)
+
+    run_with_crashes(warehouse, lambda target: sales.extend_fact(stream, target))
+
+    assert warehouse.latest().number == before + 3
+    for name, report in REPORTS.items():
+        assert_same_rows(warehouse.published(f"gold.{name}"), defined(odd_dir, name))
+        for release in map(warehouse.release, (before + 1, before + 2)):
+            expected = report(published_star(warehouse, release), inputs.EXTRACT_DATE)
+            assert_same_rows(warehouse.read(f"gold.{name}", release), expected)
+
+
+def test_monthly_sales_keep_one_state_row_per_customer_and_month(spark, warehouse, odd_dir):
+    writer = sales.track_monthly_sales(Extract(spark, odd_dir).stream(SALES), warehouse)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    with_totals = "SELECT sum(total_customers + 1)::BIGINT FROM result"
+    state_rows = [(state.numRowsTotal,) for state in query.lastProgress.stateOperators]
+    assert state_rows == rows_of(defined(odd_dir, "stream_monthly_sales", with_totals))
+
+
+def test_loads_merges_and_streams_share_the_silver_tables(spark, odd_dir, tmp_path):
+    warehouse, extract = inputs.silver_warehouse(spark, odd_dir), Extract(spark, odd_dir)
+    [(dated,)] = rows_of(
+        defined(odd_dir, "upsert_customers", "SELECT max_by(cst_id, cst_create_date) FROM result")
+    )
+    records = [(dated, "stale", None), (777, "new", None), (dated + 1, "changed", date(2027, 1, 1))]
+    arriving = [(id_, "K", name, None, None, None, day) for id_, name, day in records]
+    landing = write_extract(tmp_path / "landing", {CUSTOMERS.table: arriving})
+    Path(landing, "sales_details.csv").write_text("header\nSTREAMED,P,1,20260105,0,0,5,1,5\n")
+
+    def merge(which):
+        for feed in (CUSTOMERS, SALES):
+            merge_delivery(warehouse, feed, extract.deliveries(feed).where(which))
+
+    merge("delivered_on < '2026-01-20'")
+    drain(customers.track_latest_customers(Extract(spark, landing).stream(CUSTOMERS), warehouse))
+    drain(sales.ingest_sales_files(stream_lines(spark, landing, SALES), warehouse))
+    merge("true")
+
+    names = dict(rows_of(defined(odd_dir, "upsert_customers").select(["cst_id", "cst_firstname"])))
+    assert_same_rows(
+        warehouse.published(CUSTOMERS.silver).select("cst_id", "cst_firstname"),
+        (names | {777: "new", dated + 1: "changed"}).items(),
+    )
+    assert quality.primary_key(lambda feed: warehouse.read(feed.silver), "customer_id").isEmpty()
+    streamed = ("STREAMED", "P", 1, date(2026, 1, 5), None, None, 5, 1, 5, None)
+    assert_same_rows(
+        warehouse.published(SALES.silver).drop(LOAD_TIME),
+        [*rows_of(defined(odd_dir, "merge_sales_orders")), streamed],
+    )
+
+
 def test_violation_counts_and_findings_stay_in_step(spark, warehouse, odd_dir):
     stream = Extract(spark, odd_dir).stream(SALES, FILE_BY_FILE)
     run_with_crashes(warehouse, lambda target: sales.monitor_sales_quality(stream, target))

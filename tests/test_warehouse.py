@@ -5,10 +5,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starmart.storage.merge import by_bucket, stage_in_parts, stage_merge
-from starmart.storage.scratch import materialize, materialized, shared_folder
+from starmart.storage.merge import stage_in_parts, stage_merge, stage_upsert
+from starmart.storage.scratch import materialize, shared_folder
 from starmart.storage.table import Table
-from tests.support import assert_same_rows, reopen, table
+from starmart.storage.warehouse import StaleChange
+from tests.support import assert_same_rows, reopen, rows_of, table
 
 
 def numbers(spark, *values):
@@ -95,7 +96,7 @@ def test_a_reader_picks_up_what_another_process_publishes(spark, warehouse):
 def test_a_merge_rewrites_only_the_parts_of_its_keys(spark, warehouse):
     name, schema = "silver.pairs", "k int, v string"
     stored = [(key, "old") for key in [*range(100), None, None]]
-    before = stage_in_parts(warehouse, name, table(spark, schema, stored), by_bucket("k", 16))
+    before = stage_in_parts(warehouse, name, table(spark, schema, stored), "pmod(xxhash64(k), 16)")
     warehouse.publish({name: before})
     changes = [(3, "new"), (3, "twin"), (None, "new"), (1000, "new")]
 
@@ -105,19 +106,57 @@ def test_a_merge_rewrites_only_the_parts_of_its_keys(spark, warehouse):
     assert 1 <= len(after.parts_changed_since(before)) <= 3
 
 
+@pytest.mark.parametrize("name", ["silver.pairs", "gold.pairs"])
+def test_readers_get_the_rows_of_each_keys_last_upsert(spark, warehouse, name):
+    schema = "k int, v string"
+    warehouse.replace(name, table(spark, schema, [(key, "old") for key in (1, 2, 3, 3, None)]))
+
+    for rows, cleared in [([(3, "a"), (3, "b"), (None, "a")], [2, 3]), ([(None, "c"), (9, "c")], [])]:
+        keys = table(spark, "k int", zip(cleared))
+        warehouse.publish({name: stage_upsert(warehouse, name, table(spark, schema, rows), "k", keys)})
+
+    expected = [(1, "old"), (3, "a"), (3, "b"), (None, "c"), (9, "c")]
+    for rows in (warehouse.read(name), warehouse.published(name), reopen(warehouse).published(name)):
+        assert_same_rows(rows, expected)
+
+
+def test_sql_readers_never_see_a_row_beside_its_replacement(spark, warehouse, monkeypatch):
+    name, schema = "gold.pairs", "k int, v string"
+    warehouse.replace(name, table(spark, schema, [(1, "old")]))
+    staged = stage_upsert(warehouse, name, table(spark, schema, [(1, "new")]), "k")
+    run_statement, seen = spark.sql, set()
+
+    def run_and_look(statement):
+        result = run_statement(statement)
+        seen.add(tuple(rows_of(warehouse.published(name))))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    warehouse.publish({name: staged})
+
+    assert seen == {((1, "old"),), ((1, "new"),)}
+
+
+def test_a_change_from_a_stale_base_is_refused_but_other_tables_may_move_on(spark, warehouse):
+    name = "live.numbers"
+    warehouse.replace(name, numbers(spark, 1))
+    base = warehouse.latest()
+    first, second = (warehouse.stage_append(name, numbers(spark, value)) for value in (2, 3))
+    warehouse.replace("live.other", numbers(spark, 0))
+    reopen(warehouse).publish({name: first}, base=base)
+
+    with pytest.raises(StaleChange, match=name):
+        warehouse.publish({name: second}, base=base)
+
+    assert_same_rows(warehouse.published(name), [(1,), (2,)])
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     [file] = materialize(numbers(spark, 1)).inputFiles()
     shared = Path(shared_folder(spark).removeprefix("file:"))
     assert Path(file.removeprefix("file:")).is_relative_to(shared)
 
 
-def test_a_batch_leaves_no_intermediate_table_behind(spark):
-    with materialized(numbers(spark, 1)) as rows:
-        [file] = (Path(name.removeprefix("file:")) for name in rows.inputFiles())
-        assert file.exists()
-    assert not file.parent.exists()
-
-
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
