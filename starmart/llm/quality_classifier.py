@@ -22,14 +22,14 @@ class QualityClassifier:
     """A fitted model, and the ``metadata`` columns that it reads beside the text."""
 
     machine: FactorisationMachine
-    metadata: Sequence[str] = ()
+    metadata: Sequence[Column | str] = ()
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         labels: DataFrame,
-        metadata: Sequence[str] = (),
+        metadata: Sequence[Column | str] = (),
         max_examples: int = MAX_EXAMPLES,
         training: Training = Training(),
     ) -> "QualityClassifier":
@@ -82,7 +82,7 @@ class QualityClassifier:
         return docs.where(self.score() >= threshold)
 
 
-def _inputs(metadata: Sequence[str]) -> Column:
+def _inputs(metadata: Sequence[Column | str]) -> Column:
     return F.struct(whole_text().cast("binary").alias("text"), *metadata)
 
 

@@ -110,7 +110,7 @@ def fitted_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
     """A classifier from three quarters of the folder's labels. Its only metadata is the length."""
     labels = docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet").where(~_is_held_out())
     known = labels.select("doc_id", F.col("quality").alias("label"))
-    return QualityClassifier.fit(docs, known, metadata=["n_chars"])
+    return QualityClassifier.fit(docs, known, metadata=[F.length(whole_text()).alias("n_chars")])
 
 
 def _is_held_out() -> Column:
