@@ -52,7 +52,9 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     occurrences = materialize(lines.where(has_word(line)).select(_line_id(line), _place(), keys))
     distinct = materialize(
         occurrences.groupBy("id").agg(
-            F.min("place").alias("first"), F.count("*").alias("count"), F.first("keys").alias("keys")
+            F.min("place").alias("first"),
+            F.count("*").alias("count"),
+            F.first("keys").alias("keys"),
         )
     )
     repeated = distinct.where("count > 1").select("id", "first")

@@ -31,10 +31,10 @@ class Packing:
 def plan_batches(lengths: DataFrame, packing: Packing = Packing()) -> DataFrame:
     """Assign every token of a table of ``doc_id`` and ``n_tokens`` to a batch.
 
-    A document longer than ``max_length`` is cut into several sequences. Each gets a row: ``doc_id``,
-    its ``first_token`` from 0, ``n_tokens``, its bucket's ``padded_length``, ``batch_id`` and
-    ``slot``. Sequences are shuffled within their bucket by ``seed``, and all batches but a bucket's
-    last are full. A document with a null or zero length keeps one row with no bucket or batch.
+    A document longer than ``max_length`` is cut into several sequences. Each gets a row with
+    ``doc_id``, its ``first_token`` from 0, ``n_tokens``, its bucket's ``padded_length``,
+    ``batch_id`` and ``slot``. Sequences are shuffled within their bucket by ``seed``, and all
+    batches but a bucket's last are full. A null or zero length keeps one row without a batch.
     Repeated rows are packed as often as they occur.
 
     Only the histogram of lengths is collected. A bucket is numbered by many tasks, however large.
@@ -124,7 +124,8 @@ def _with_another_bucket(
         totals = cost[tried] + (shorter[end] - shorter[tried]) * padded[end]
         start = first_start + int(totals.argmin())
         best[end], starts[end] = totals[start - first_start], start
-        pending += [(first_end, end - 1, first_start, start), (end + 1, last_end, start, last_start)]
+        pending.append((first_end, end - 1, first_start, start))
+        pending.append((end + 1, last_end, start, last_start))
     return best, starts
 
 
@@ -134,9 +135,8 @@ def _bucket_layout(
     layout, number, batch = [], 1, 0
     for lower, upper in zip([0, *boundaries], boundaries):
         rows = batch_tokens // upper
-        layout.append(
-            {"padded_length": upper, "first_number": number, "first_batch": batch, "batch_rows": rows}
-        )
+        starts = {"first_number": number, "first_batch": batch}
+        layout.append({"padded_length": upper, "batch_rows": rows, **starts})
         size = sum(count for length, count in histogram.items() if lower < length <= upper)
         number, batch = number + size, batch + -(-size // rows)
     return layout

@@ -37,7 +37,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
     A revisit is matched with the latest strictly earlier full response, status 200 and not
     truncated, of its ``canonical_url``; of several at one instant, the greatest record id wins.
-    The row has the revisit's ``record_id``, ``url``, ``canonical_url`` and ``date``, that response's
+    The row has the revisit's ``record_id``, ``url``, ``canonical_url`` and ``date``, the match's
     ``response_id`` and ``response_date``, and an ``outcome``:
 
     - ``resolved``: the entity tags agree, weak or not, or without them the modification dates do.
@@ -130,10 +130,10 @@ def _merged_headers(stored: Column, fresh: Column) -> Column:
     connection = F.split(F.lower(F.array_join(_values(fresh, "connection"), ",")), r"\s*,\s*")
 
     def except_named(headers: Column, names: Column) -> Column:
-        return using(
-            names,
-            lambda listed: F.filter(headers, lambda h: ~F.array_contains(listed, F.lower(h["name"]))),
-        )
+        def unlisted(listed: Column) -> Column:
+            return F.filter(headers, lambda each: ~F.array_contains(listed, F.lower(each["name"])))
+
+        return using(names, unlisted)
 
     def updated(updates: Column) -> Column:
         names = F.transform(updates, lambda header: F.lower(header["name"]))

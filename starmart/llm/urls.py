@@ -18,8 +18,8 @@ def canonical_url(url: Column | str) -> Column:
     """
     trimmed = F.trim(url)
     scheme, user, host, path, query = (F.regexp_extract(trimmed, _PARTS, n) for n in range(1, 6))
-    default_port = F.when(F.lower(scheme) == "https://", ":443").otherwise(":80")
-    host = F.regexp_replace(F.lower(host), F.concat(F.lit(r"\.?("), default_port, F.lit("|:)?$")), "")
+    needless = F.when(F.lower(scheme) == "https://", r"\.?(:443|:)?$").otherwise(r"\.?(:80|:)?$")
+    host = F.regexp_replace(F.lower(host), needless, "")
     parameters = F.filter(
         F.split(_upper_case_escapes(query), "&"),
         lambda parameter: (parameter != "") & ~parameter.rlike(TRACKING_PARAMETER),

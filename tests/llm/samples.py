@@ -29,7 +29,7 @@ ODD_TEXTS = [
     LONG_TEXT,
 ]
 # Names that the operators use for columns of their own.
-CLASHING = ("row", "document", "lines", "numbers", "words", "fingerprint", "n_tokens", "_salt", "a.b")
+CLASHING = "row document lines numbers words fingerprint n_tokens _salt a.b".split()
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Line dedup against brute force. The lines and their typos are made up for the tests."""
 
 import random
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from tests.support import assert_same_rows, rows_of
 def is_within(one, other, edits):
     if one == other or abs(len(one) - len(other)) > edits or edits == 0:
         return one == other
-    same = next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
+    same = len(commonprefix([one, other]))
     return any(
         is_within(one[same + skip :], other[same + other_skip :], edits - 1)
         for skip, other_skip in [(1, 1), (1, 0), (0, 1)]
@@ -65,10 +66,9 @@ def test_every_edit_bound_equals_brute_force(spark, at_scale, edits, longest):
     chance = random.Random(edits)
     lengths = [1, 2, 3, 8, 47, 48, 49, longest]
     originals = ["".join(chance.choices("aab cé", k=length)) for length in lengths]
-    texts = [
-        "\n".join(with_typos(chance.choice(originals), chance.randint(0, 4), chance) for _ in "abcde")
-        for _ in range(50 if edits < 2 else 25)
-    ]
+    drawn = chance.choices(originals, k=250 if edits < 2 else 125)
+    lines = [with_typos(line, chance.randint(0, 4), chance) for line in drawn]
+    texts = ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]
     cut = remove_repeated_lines(documents(spark, texts), edits)
 
     assert_same_rows(outcome(cut), brute_force(enumerate(texts), edits))

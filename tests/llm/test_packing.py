@@ -76,7 +76,7 @@ def test_a_hot_length_and_the_order_of_rows_change_nothing(spark, at_scale):
 
 
 def test_filled_batches_hold_the_tokens_and_their_padding(spark):
-    tokens = table(spark, "doc_id bigint, ids array<int>", [(1, [1, 2, 3, 4, 5]), (2, [6]), (3, [])])
+    tokens = table(spark, "doc_id bigint, ids array<int>", enumerate([[1, 2, 3, 4, 5], [6], []]))
     plan = plan_batches(tokens.selectExpr("doc_id", "size(ids) AS n_tokens"), Packing(3, 1, 6))
 
     batches = fill_batches(plan, tokens, pad_id=0).collect()

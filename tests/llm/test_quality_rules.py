@@ -23,7 +23,7 @@ def base_figures(text):
     all_words = words(text)
     windows = list(zip(all_words, all_words[1:], all_words[2:]))
     seen = Counter(windows)
-    repeats = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeats = {i + n for i, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
     lines = [line for line in (text or "").split("\n") if words(line)]
     return (
         len(all_words),
@@ -50,7 +50,8 @@ def test_the_query_counts_as_brute_force_does(spark, medium_dir, corpus):
 
 def test_labelled_junk_goes_and_labelled_prose_stays(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
-    judged = queries.quality_verdicts(spark, medium_dir).where("n_words >= 50").join(labels, "doc_id")
+    long_enough = queries.quality_verdicts(spark, medium_dir).where("n_words >= 50")
+    judged = long_enough.join(labels, "doc_id")
 
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98

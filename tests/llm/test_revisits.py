@@ -49,7 +49,7 @@ def test_urls_get_one_spelling(spark):
         (" HTTP://Example.COM:80 ", "http://example.com/"),
         ("https://example.com.:443/a/./b/../C#top", "https://example.com/a/C"),
         ("https://User@example.com:80/a/b/..", "https://User@example.com:80/a/"),
-        ("http://example.com/../%c3%a9x?b=%2f&utm_source=x&&a", "http://example.com/%C3%A9x?a&b=%2F"),
+        ("http://example.com/../%c3%a9x?b=%2f&utm_id=x&&a", "http://example.com/%C3%A9x?a&b=%2F"),
         ("http://www.example.com/.hidden/?gclid=1", "http://www.example.com/.hidden/"),
         ("/relative", None),
         ("", None),
@@ -120,8 +120,8 @@ def test_a_hot_url_that_spans_many_ranges_equals_brute_force(spark, at_scale):
     chance = random.Random(6)
 
     def visits(kind, count):
-        urls = (URL + chance.choice(["hot", "hot", str(chance.randrange(40))]) for _ in range(count))
-        return [kind(f"{n:05}", chance.randrange(900), url=url) for n, url in enumerate(urls)]
+        paths = chance.choices(["hot"] * 80 + [*map(str, range(40))], k=count)
+        return [kind(f"{n:05}", chance.randrange(900), url=URL + p) for n, p in enumerate(paths)]
 
     responses, revisits = visits(response, 12), visits(revisit, 6000)
 

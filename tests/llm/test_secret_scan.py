@@ -41,7 +41,7 @@ def scored_paths(model, chains):
     """For each chain, the score of every possible sequence of tags."""
     for scores in np.split(model.emissions(chains), np.cumsum(chains.lengths)[:-1], axis=1):
         yield {
-            path: scores[path, range(len(path))].sum() + model.transitions[path[:-1], path[1:]].sum()
+            path: sum(scores[path, range(len(path))]) + sum(model.transitions[path[:-1], path[1:]])
             for path in product(range(3), repeat=scores.shape[1])
         }
 
@@ -119,7 +119,8 @@ def test_unseen_examples_are_tagged_well(scanner, corpus):
     for number, (example, spans) in enumerate(zip(examples, found)):
         secret |= {(number, at) for span in example.secrets for at in range(*span)}
         for kind, start, end in spans:
-            (tagged if kind == "tagged" else covered).update((number, at) for at in range(start, end))
+            marked = tagged if kind == "tagged" else covered
+            marked.update((number, at) for at in range(start, end))
     assert len(secret & (covered | tagged)) > 0.97 * len(secret)
     assert len(secret & tagged) > 0.97 * len(tagged)
 

@@ -76,8 +76,9 @@ def test_a_dense_group_gives_far_fewer_links_than_pairs(spark):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(7, "A b c d"), (3, "a  b c D"), (3, "a  b c D"), (None, "a b c d"), (9, None), (8, " ")]
-    docs = with_clashing_columns(documents_by_id(spark, [*rows, (None, "all by itself")]))
+    rows = [(7, "A b c d"), (3, "a  b c D"), (3, "a  b c D"), (None, "a b c d")]
+    rows += [(9, None), (8, " "), (None, "all by itself")]
+    docs = with_clashing_columns(documents_by_id(spark, rows))
 
     kept = remove_near_duplicates(docs)
 

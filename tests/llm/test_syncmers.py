@@ -61,7 +61,8 @@ def test_anchors_are_never_far_apart(spark):
 
 def test_a_moved_passage_keeps_all_its_anchors_on_one_diagonal(spark):
     shared = passage(1, 80)
-    one, other = f"{passage(2, 30)} {shared}", f"{passage(3, 100)} {shared} {passage(4, 9)} {shared}"
+    one = f"{passage(2, 30)} {shared}"
+    other = f"{passage(3, 100)} {shared} {passage(4, 9)} {shared}"
 
     own = [anchor["position"] for anchor in brute_force(shared, Syncmers())]
     assert compared(spark, one, other, matches) == [(at + 30, at + 100) for at in own]
@@ -84,7 +85,8 @@ def test_likeness(spark, one, other, expected):
 
 def test_the_text_form_and_an_empty_table(spark):
     text = passage(1, 20)
-    spelled = [f"{a['position']:X}:{a['hash'] % 2**64 >> 32:X}" for a in brute_force(text, Syncmers())]
+    expected = brute_force(text, Syncmers())
+    spelled = [f"{each['position']:X}:{each['hash'] % 2**64 >> 32:X}" for each in expected]
 
     assert documents(spark, [text]).select(as_text(anchors("text"))).first()[0] == " ".join(spelled)
     assert documents(spark, []).select(anchors("text")).collect() == []
