@@ -114,7 +114,9 @@ def unmatched_key_causes(now: silver.Layer, later: silver.Layer) -> DataFrame:
         current = current_versions(layer(PRODUCTS), "prd_end_dt")
         return current.select(F.col("prd_key").alias("key")).distinct()
 
-    def unmatched(column: str, key: Column, known: Callable[[silver.Layer], DataFrame]) -> DataFrame:
+    def unmatched(
+        column: str, key: Column, known: Callable[[silver.Layer], DataFrame]
+    ) -> DataFrame:
         return (
             now(SALES)
             .groupBy(column)

@@ -131,8 +131,9 @@ def test_the_gold_suite_reports_the_very_rows_of_a_corrupted_star(spark, warehou
     }
     assert_same_rows(warehouse.published("quality.customer_key_unique"), [(1, 2)])
     assert_same_rows(warehouse.published("quality.product_key_unique"), [(5, 3)])
+    orphans = warehouse.published("quality.fact_orphans")
     assert_same_rows(
-        warehouse.published("quality.fact_orphans")["order_number", "customer_id", "product_number"],
+        orphans.select("order_number", "customer_id", "product_number"),
         [("no customer", None, "S"), ("no product", 12, None), ("null", 12, None)],
     )
 

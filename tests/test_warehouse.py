@@ -111,13 +111,16 @@ def test_readers_get_the_rows_of_each_keys_last_upsert(spark, warehouse, name):
     schema = "k int, v string"
     warehouse.replace(name, table(spark, schema, [(key, "old") for key in (1, 2, 3, 3, None)]))
 
-    for rows, cleared in [([(3, "a"), (3, "b"), (None, "a")], [2, 3]), ([(None, "c"), (9, "c")], [])]:
-        keys = table(spark, "k int", zip(cleared))
-        warehouse.publish({name: stage_upsert(warehouse, name, table(spark, schema, rows), "k", keys)})
+    def upsert(rows, cleared):
+        changes, keys = table(spark, schema, rows), table(spark, "k int", zip(cleared))
+        warehouse.publish({name: stage_upsert(warehouse, name, changes, "k", keys)})
+
+    upsert([(3, "a"), (3, "b"), (None, "a")], cleared=[2, 3])
+    upsert([(None, "c"), (9, "c")], cleared=[])
 
     expected = [(1, "old"), (3, "a"), (3, "b"), (None, "c"), (9, "c")]
-    for rows in (warehouse.read(name), warehouse.published(name), reopen(warehouse).published(name)):
-        assert_same_rows(rows, expected)
+    for read in (warehouse.read, warehouse.published, reopen(warehouse).published):
+        assert_same_rows(read(name), expected)
 
 
 def test_sql_readers_never_see_a_row_beside_its_replacement(spark, warehouse, monkeypatch):
