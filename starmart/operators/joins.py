@@ -109,10 +109,11 @@ def _salted_left_join(
 
 
 def _filter_by_keys(rows: DataFrame, key: str, keys: DataFrame, how: str) -> DataFrame:
-    listed = keys.toDF("_listed").distinct()
     is_listed = F.col(key).eqNullSafe(F.col("_listed"))
-    if fits_broadcast(listed):
-        return rows.join(F.broadcast(listed), is_listed, how)
+    # Repeats do no harm in a broadcast, so they are only shuffled away if that is needed.
+    for listed in (keys.toDF("_listed"), keys.toDF("_listed").distinct()):
+        if fits_broadcast(listed):
+            return rows.join(F.broadcast(listed), is_listed, how)
 
     listed = never_broadcast(listed)
     if hot := hot_keys(rows, key):

@@ -5,8 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from starmart.session import small_table
+from pyspark.sql.types import ArrayType
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 5
@@ -58,8 +57,8 @@ def with_flag(rows: DataFrame, key: str, keys: Collection[Any], name: str) -> Da
     """Add a column that says whether a row has one of some hot keys, of which null may be one."""
     if not keys:
         return rows.withColumn(name, F.lit(False))
-    schema = f"_hot_key {rows.schema[key].dataType.simpleString()}, {name} boolean"
-    listed = small_table(rows.sparkSession, ({"_hot_key": k, name: True} for k in keys), schema)
+    values = F.lit(list(keys)).cast(ArrayType(rows.schema[key].dataType))
+    listed = rows.sparkSession.tvf.explode(values).toDF("_hot_key").withColumn(name, F.lit(True))
     flagged = rows.join(F.broadcast(listed), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
     return flagged.drop("_hot_key").withColumn(name, F.col(name).isNotNull())
 

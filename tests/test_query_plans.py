@@ -81,5 +81,5 @@ def test_analyses_broadcast_only_hot_keys_and_need_no_python_or_cross_join(spark
         for name, rows in results.items():
             plan = plan_of(rows, "simple")
             broadcasts = re.findall("BroadcastExchange.*\n(.*)", plan)
-            assert all("LocalTableScan [_hot_key" in sent for sent in broadcasts), name
+            assert all(" AS _hot_key" in sent for sent in broadcasts), name
             assert not re.search("Python|Cartesian|NestedLoop", plan), name
