@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.llm.text import using
-from starmart.operators.joins import enrich, enrich_many
+from starmart.operators.joins import enrich, enrich_many, with_key_in
 from starmart.storage.scratch import materialize
 
 BLOCKS = 12
@@ -94,7 +94,7 @@ def _short_cores(strings: DataFrame, max_edits: int) -> DataFrame:
         narrowed = _narrowed(cores.where(~is_short), max_edits)
         shared = narrowed.groupBy("context").count().where("count > 1").select("context")
         progress = Observation()
-        matched = narrowed.join(shared, "context", "left_semi")
+        matched = with_key_in(narrowed, "context", materialize(shared))
         cores = materialize(matched.observe(progress, F.count_if(~is_short).alias("long")))
         finished = finished.unionByName(cores.where(is_short))
         any_long = progress.get["long"] > 0
