@@ -38,7 +38,8 @@ def _partition(folder: str) -> str:
 
 def _needs_view(name: str, table: Table) -> bool:
     in_pieces = bool(table.part_by or table.key) or len(table.folders) > 1
-    return in_pieces or name.startswith(f"{SWITCHED_LAYER}.")
+    has_bookkeeping = table.public_columns != list(table.columns)
+    return in_pieces or has_bookkeeping or name.startswith(f"{SWITCHED_LAYER}.")
 
 
 class Catalog:
