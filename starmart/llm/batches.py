@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ def map_batches(
         for batch in batches:
             transform = transform or prepare()
             yield from map(transform, _bounded_slices(batch, max_bytes))
+        # A worker outlives its task, and should not hold memory while other stages run.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(column)
 
@@ -64,13 +67,10 @@ class Chunks:
     def of(cls, texts: pa.Array, at_spaces: bool) -> "Chunks":
         """Cut before each space that follows a visible character, or else keep the texts whole."""
         data, offsets = utf8_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        if at_spaces:
-            is_cut[_spaces_after_words(data)] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _cuts(data, offsets, at_spaces)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        coded = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
+        coded = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers).dictionary_encode()
+        pa.default_memory_pool().release_unused()
         return cls(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
     def parts(self) -> Iterator[pa.Array]:
@@ -80,14 +80,24 @@ class Chunks:
 
     def totals(self, figures: np.ndarray) -> np.ndarray:
         """Given a figure for each distinct chunk, its sum over each text."""
-        running = np.zeros(len(self.sequence) + 1, np.int64)
-        np.cumsum(figures[self.sequence], out=running[1:])
-        return np.diff(running[self.bounds])
+        sums = (figures[self.sequence[start:end]].sum() for start, end in pairwise(self.bounds))
+        return np.fromiter(sums, np.int64)
+
+
+def _cuts(data: np.ndarray, offsets: np.ndarray, at_spaces: bool) -> np.ndarray:
+    found = []
+    for start in range(0, len(data) + 1, MEGABYTE):
+        is_cut = np.zeros(MEGABYTE, bool)
+        is_cut[offsets[(offsets >= start) & (offsets < start + MEGABYTE)] - start] = True
+        if at_spaces:
+            spaces = np.flatnonzero(data[start : start + MEGABYTE] == SPACE)
+            is_cut[spaces[_follows_word(data, start + spaces)]] = True
+        found.append((start + np.flatnonzero(is_cut)).astype(np.int32))
+    return np.concatenate(found)
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    spaces = np.flatnonzero(data == SPACE)
-    last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
+def _follows_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    last, second_last, third_last = (data.take(places - back, mode="clip") for back in (1, 2, 3))
     # White space outside ASCII, and the SentencePiece marker, start with C2, E1, E2 or E3.
     may_be_blank = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    return spaces[(last > SPACE) & ~may_be_blank]
+    return (last > SPACE) & ~may_be_blank

@@ -23,7 +23,7 @@ from starmart.llm.text import whole_text, with_text
 
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 TAGGED = "tagged"
-BATCH_BYTES = 2 * MEGABYTE
+BATCH_BYTES = MEGABYTE
 EXCERPT_CHARS = 2000
 MIN_TAGGED_CHARS = 6
 

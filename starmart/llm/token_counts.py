@@ -17,7 +17,7 @@ from starmart.llm.batches import MEGABYTE, Chunks, map_batches
 from starmart.llm.text import whole_text
 
 BATCH_BYTES = 20 * MEGABYTE
-REMEMBERED_PRE_TOKENS = 2**18
+REMEMBERED_PRE_TOKENS = 2**17
 
 # The split pattern of byte-level BPE. Python applies it faster than the library does, but may know
 # another version of Unicode, so it only gets text in the long-settled blocks up to Cyrillic.
