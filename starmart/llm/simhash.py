@@ -52,9 +52,9 @@ def remove_near_duplicates(
 ) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``: that with the smallest ``doc_id``."""
     members = _with_leaders(docs, shingle_words, grid)
-    leaders = members.where(F.col("document") == F.col("leader")).select("document")
+    leaders = members.where(F.col("document") == F.col("leader")).select("document").distinct()
     keyed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    return keyed.join(leaders, "document", "left_semi").dropDuplicates(["document"]).select("row.*")
+    return keyed.join(leaders, "document").dropDuplicates(["document"]).select("row.*")
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, grid: Grid) -> DataFrame:
