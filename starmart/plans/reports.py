@@ -89,23 +89,26 @@ def report_products(star: Star, as_of: date) -> DataFrame:
     )
 
 
-def _activity(star: Star, key: str, as_of: date, *own_measures: Column) -> DataFrame:
-    """The figures that both reports share. Lifespan and recency count month boundaries."""
+def _activity(
+    star: Star, key: str, as_of: date, partners: Column, *own_measures: Column
+) -> DataFrame:
+    """The figures that both reports share. Lifespan and recency count month boundaries.
+
+    ``partners`` is a second distinct count. In the same aggregate it would triple the rows.
+    """
     first, last = F.min("order_date"), F.max("order_date")
-    return (
-        star.lines(*REPORTED_COLUMNS)
-        .where(F.col("order_date").isNotNull())
-        .groupBy(key)
-        .agg(
-            F.count_distinct("order_number").alias("total_orders"),
-            F.sum("sales_amount").alias("total_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            last.alias("last_date"),
-            months_crossed(first, last).alias("lifespan"),
-            months_crossed(last, F.lit(as_of)).alias("recency"),
-            *own_measures,
-        )
+    groups = star.lines(*REPORTED_COLUMNS).where(F.col("order_date").isNotNull()).groupBy(key)
+    figures = groups.agg(
+        F.count_distinct("order_number").alias("total_orders"),
+        F.sum("sales_amount").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        last.alias("last_date"),
+        months_crossed(first, last).alias("lifespan"),
+        months_crossed(last, F.lit(as_of)).alias("recency"),
+        *own_measures,
     )
+    counted = groups.agg(partners).withColumnRenamed(key, "_key")
+    return figures.join(counted, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
 
 
 def _sales_per(unit: str, if_zero: Column | int) -> Column:
