@@ -54,7 +54,8 @@ def remove_near_duplicates(
     members = _with_leaders(docs, shingle_words, grid)
     leaders = members.where(F.col("document") == F.col("leader")).select("document").distinct()
     keyed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    return keyed.join(leaders, "document").dropDuplicates(["document"]).select("row.*")
+    # With the stored key on the left, copies of a row are dropped without another shuffle.
+    return leaders.join(keyed, "document").dropDuplicates(["document"]).select("row.*")
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, grid: Grid) -> DataFrame:

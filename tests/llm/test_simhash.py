@@ -86,6 +86,13 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept["doc_id", "text"], [(3, "a  b c D"), (8, " "), (None, "all by itself")])
 
 
+def test_the_texts_are_not_shuffled_again_after_their_join(spark, at_scale, capsys):
+    remove_near_duplicates(documents(spark, ["a b c", "a b c"]).repartition(2)).explain()
+
+    after_join, join, _ = capsys.readouterr().out.partition("SortMergeJoin")
+    assert join and "Exchange" not in after_join
+
+
 def test_a_third_of_the_corpus_in_one_group(spark, at_scale):
     text = F.when(F.col("id") % 3 == 1, "the very same text").otherwise(F.sha2(F.hex("id"), 256))
     docs = spark.range(0, 9000, 1, 8).select(F.col("id").alias("doc_id"), text.alias("text"))
