@@ -30,7 +30,7 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def document_key() -> Column:
     """Identifies and orders documents, also if ids are null or repeat. Copies of a row share it."""
-    return F.struct("doc_id", F.hash("text").alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def with_text(docs: DataFrame, text: Column) -> DataFrame:

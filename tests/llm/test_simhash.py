@@ -86,6 +86,16 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept["doc_id", "text"], [(3, "a  b c D"), (8, " "), (None, "all by itself")])
 
 
+def test_rows_without_an_id_stay_apart_though_a_short_hash_of_their_texts_is_equal(spark):
+    texts = spark.range(300_000).select(F.sha2(F.hex("id"), 256).alias("text"))
+    groups = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts"))
+    twins = groups.where("size(texts) > 1").first().texts
+
+    kept = remove_near_duplicates(documents_by_id(spark, [(None, text) for text in twins]))
+
+    assert_same_rows(kept.select("text"), zip(twins))
+
+
 def test_the_texts_are_not_shuffled_again_after_their_join(spark, at_scale, capsys):
     remove_near_duplicates(documents(spark, ["a b c", "a b c"]).repartition(2)).explain()
 
