@@ -8,6 +8,8 @@ from starmart.llm.text import using
 TRACKING_PARAMETER = r"(?i)\A(utm_\w+|gclid|fbclid|msclkid)(=|\z)"
 
 _PARTS = r"(?s)\A([A-Za-z][\w+.-]*://)([^/?#@]*@)?([^/?#]*)([^?#]*)\??([^#]*)"
+# The escapes of "-", ".", digits, letters, "_" and "~", which mean the same as those characters.
+_NEEDLESS_ESCAPE = r"(?i)\A%(2[DE]|3\d|[46][1-9A-F]|[57][\dA]|5F|7E)"
 
 
 def canonical_url(url: Column | str) -> Column:
@@ -21,20 +23,26 @@ def canonical_url(url: Column | str) -> Column:
     needless = F.when(F.lower(scheme) == "https://", r"\.?(:443|:)?$").otherwise(r"\.?(:80|:)?$")
     host = F.regexp_replace(F.lower(host), needless, "")
     parameters = F.filter(
-        F.split(_upper_case_escapes(query), "&"),
+        F.split(_normal_escapes(query), "&"),
         lambda parameter: (parameter != "") & ~parameter.rlike(TRACKING_PARAMETER),
     )
-    location = F.concat(F.lower(scheme), user, host, _without_dots(_upper_case_escapes(path)))
+    location = F.concat(F.lower(scheme), user, host, _without_dots(_normal_escapes(path)))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return F.when(scheme != "", F.concat_ws("?", location, query))
 
 
-def _upper_case_escapes(text: Column) -> Column:
-    def upper(piece: Column) -> Column:
-        escaped = F.concat(F.upper(F.left(piece, F.lit(3))), F.substr(piece, F.lit(4)))
-        return F.when(piece.startswith("%"), escaped).otherwise(piece)
+def _normal_escapes(text: Column) -> Column:
+    """Decode needless escapes, and put the others in upper case. A stray "%" stays as it is."""
 
-    return F.array_join(F.transform(F.split(text, "(?=%)"), upper), "")
+    def normal(piece: Column) -> Column:
+        digits, rest = F.substring(piece, 2, 2), F.substr(piece, F.lit(4))
+        return (
+            F.when(piece.rlike(_NEEDLESS_ESCAPE), F.concat(F.unhex(digits).cast("string"), rest))
+            .when(piece.rlike(r"\A%\p{XDigit}{2}"), F.concat(F.lit("%"), F.upper(digits), rest))
+            .otherwise(piece)
+        )
+
+    return F.array_join(F.transform(F.split(text, "(?=%)"), normal), "")
 
 
 def _without_dots(path: Column) -> Column:

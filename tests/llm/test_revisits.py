@@ -3,6 +3,7 @@
 import gzip
 import random
 from datetime import UTC, datetime, timedelta
+from urllib.parse import quote
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,13 @@ def test_urls_get_one_spelling(spark):
     assert_same_rows(urls.select("url", canonical_url("url")), spellings)
 
 
+def test_only_the_escapes_of_unreserved_characters_are_decoded(spark):
+    spellings = [(f"{URL}a%{code:02x}", f"{URL}a{quote(bytes([code]), '')}") for code in range(256)]
+    spellings += [(f"{URL}a/%2e%2E/b?%75tm_x=1&q=%7e", f"{URL}b?q=~"), (f"{URL}5%off",) * 2]
+    urls = table(spark, "url string, canonical string", spellings)
+    assert_same_rows(urls.select("url", canonical_url("url")), spellings)
+
+
 def test_the_latest_strictly_earlier_full_response_is_taken(spark):
     found = resolved(
         spark,
