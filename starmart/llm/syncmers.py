@@ -7,10 +7,12 @@ k - s neighbouring k-mers include one. Fingerprints need no shuffle.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.text import using, whole_text, words_of
+from starmart.llm.text import document_key, using, whole_text, words_of
+from starmart.operators.joins import enrich
+from starmart.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,51 @@ def matches(one: Column, other: Column) -> Column:
     return using(F.sort_array(F.concat(tagged(other, 0), tagged(one, 1))), pairs)
 
 
+def corpus_matches(
+    docs: DataFrame, scheme: Syncmers = Syncmers(), min_length: int = 40, max_gap: int = 20
+) -> DataFrame:
+    """The stretches of each document whose anchors line up with those of an earlier document.
+
+    A row has ``doc_id``, ``position`` and ``length``, in the scheme's words or characters, and the
+    ``source_id`` and ``source_position`` where those anchors occur first in the corpus. A stretch
+    runs from one anchor to another, so it may lack up to k - s - 1 units at either end of a
+    passage. It goes on past an edit if the next anchor is within ``max_gap`` and on its diagonal.
+
+    Documents are ordered by ``doc_id``, null first, and copies of a row are one document. Texts of
+    at most k units, null and empty included, match nothing. An anchor meets only its first
+    occurrence, so a passage that n documents share gives n - 1 rows, never all pairs.
+    """
+    placed = materialize(
+        docs.select(document_key().alias("document"), F.inline(anchors("text", scheme)))
+    )
+    occurrences = placed.groupBy("hash").agg(
+        F.min(F.struct("document", "position")).alias("first"), F.max("document").alias("last")
+    )
+    shared = materialize(occurrences.where("first.document != last").drop("last"))
+    diagonals = (
+        enrich(placed, shared, "hash")
+        .where("document != first.document")
+        .groupBy(
+            "document",
+            F.col("first.document").alias("source"),
+            F.expr("first.position - position").alias("offset"),
+        )
+        .agg(F.sort_array(F.collect_set("position")).alias("positions"))
+    )
+    return (
+        diagonals.select("*", F.inline(_runs(F.col("positions"), max_gap)))
+        .where("end > start")
+        .select(
+            "document.doc_id",
+            F.col("start").alias("position"),
+            (F.col("end") - F.col("start") + scheme.k).alias("length"),
+            F.col("source.doc_id").alias("source_id"),
+            (F.col("start") + F.col("offset")).alias("source_position"),
+        )
+        .where(F.col("length") >= min_length)
+    )
+
+
 def as_text(found: Column) -> Column:
     """Anchors as ``position:hash`` in hex, with the upper half of each hash, joined by spaces."""
 
@@ -129,3 +176,16 @@ def _pairs_in_runs(merged: Column, starts: Column) -> Column:
 
     ends = F.slice(starts, 2, F.size(starts))
     return F.sort_array(F.flatten(F.zip_with(starts, ends, of_run)))
+
+
+def _runs(positions: Column, max_gap: int) -> Column:
+    """The ``start`` and ``end`` of each run of sorted positions at most ``max_gap`` apart."""
+
+    def without_neighbour(step: int) -> Column:
+        def is_alone(position: Column, index: Column) -> Column:
+            gap = F.abs(F.get(positions, index + step) - position)
+            return gap.isNull() | (gap > max_gap)
+
+        return F.filter(positions, is_alone)
+
+    return F.arrays_zip(without_neighbour(-1).alias("start"), without_neighbour(1).alias("end"))

@@ -4,9 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from starmart.llm.syncmers import Syncmers, anchors, as_text, likeness, matches
-from tests.llm.samples import ODD_TEXTS, documents, runs_python, with_clashing_columns, words
-from tests.support import rows_of, table
+from starmart.llm.syncmers import Syncmers, anchors, as_text, corpus_matches, likeness, matches
+from tests.llm.samples import (
+    ODD_TEXTS,
+    documents,
+    documents_by_id,
+    runs_python,
+    with_clashing_columns,
+    words,
+)
+from tests.support import assert_same_rows, rows_of, table
 
 
 def chained_hash(hashes):
@@ -90,3 +97,41 @@ def test_the_text_form_and_an_empty_table(spark):
 
     assert documents(spark, [text]).select(as_text(anchors("text"))).first()[0] == " ".join(spelled)
     assert documents(spark, []).select(anchors("text")).collect() == []
+
+
+def anchored_stretch(text):
+    first, *_, last = (anchor["position"] for anchor in brute_force(text, Syncmers()))
+    return first, last - first + Syncmers().k
+
+
+def test_a_passage_in_a_third_of_the_corpus_is_traced_to_its_first_place(spark, at_scale):
+    shared = passage(0, 51)
+    texts = [f"{passage(n, n)} {shared if n % 3 == 2 else ''} end{n}" for n in range(1, 301)]
+
+    found = corpus_matches(documents_by_id(spark, enumerate(texts, 1)))
+
+    start, length = anchored_stretch(shared)
+    assert_same_rows(found, [(n, n + start, length, 2, 2 + start) for n in range(5, 301, 3)])
+    assert not runs_python(found)
+
+
+def test_a_stretch_survives_a_replaced_word_but_not_a_long_gap(spark):
+    head, tail = passage(1, 60), passage(2, 60)
+    source, edited = f"{head} {passage(3, 30)} {tail}", f"{head} {passage(3, 29)} other {tail}"
+
+    found = corpus_matches(documents(spark, [source, edited, f"{head} {passage(4, 30)} {tail}"]))
+
+    stretches = [(row.doc_id, row.position, row.position + row.length) for row in found.collect()]
+    assert [id_ for id_, _, _ in sorted(stretches)] == [1, 2, 2]
+    expected = [(0, 150), (0, 60), (90, 150)]
+    assert [each[1:] for each in sorted(stretches)] == [pytest.approx(e, abs=3) for e in expected]
+
+
+def test_corpus_matches_of_odd_and_repeated_rows_and_of_an_empty_table(spark):
+    shared = passage(1, 80)
+    rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS[:-1], 100), (None, shared), (200, shared)]
+    docs = with_clashing_columns(documents_by_id(spark, 2 * rows))
+
+    start, length = anchored_stretch(shared)
+    assert_same_rows(corpus_matches(docs), [(200, start, length, None, start)])
+    assert corpus_matches(documents(spark, [])).collect() == []
