@@ -24,7 +24,6 @@ from starmart.llm.text import whole_text, with_text
 OUTSIDE, BEGIN, INSIDE = TAGS = range(3)
 TAGGED = "tagged"
 BATCH_BYTES = MEGABYTE
-EXCERPT_CHARS = 2000
 MIN_TAGGED_CHARS = 6
 
 # Patterns by kind, each with the group that is the secret and its least length.
@@ -72,13 +71,21 @@ class SecretScanner:
 
     @classmethod
     def for_corpus(
-        cls, docs: DataFrame, sample_documents: int = 500, examples: int = 1500
+        cls,
+        docs: DataFrame,
+        sample_documents: int = 500,
+        examples: int = 1500,
+        excerpt_chars: int = 2000,
     ) -> "SecretScanner":
         """Learn without labels, from made-up secrets set among the corpus's own ordinary text.
 
-        That text is an excerpt from each of at most ``sample_documents``, chosen by hash.
+        That text is at most ``excerpt_chars`` from each of at most ``sample_documents``. A hash
+        chooses both the documents and the place of the excerpt. Scanning always takes whole texts.
         """
-        excerpts = docs.select("doc_id", F.left(whole_text(), F.lit(EXCERPT_CHARS)).alias("text"))
+        places = F.greatest(F.length(whole_text()) - excerpt_chars, F.lit(0)) + 1
+        start = (F.pmod(F.hash("doc_id"), places) + 1).cast("int")
+        excerpt = F.substr(whole_text(), start, F.lit(excerpt_chars))
+        excerpts = docs.select("doc_id", excerpt.alias("text"))
         sample = bounded_sample(excerpts, sample_documents).collect()
         lines = [line for row in sample for line in row.text.split("\n") if line.strip()]
         ordinary = [line for line in lines if not pattern_spans(line)]
