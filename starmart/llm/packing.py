@@ -72,14 +72,14 @@ def plan_batches(lengths: DataFrame, packing: Packing = Packing()) -> DataFrame:
 def fill_batches(plan: DataFrame, tokens: DataFrame, pad_id: int) -> DataFrame:
     """One row per ``batch_id``, with its padded matrix ``input_ids`` and the true ``lengths``.
 
-    ``tokens`` has the ``ids`` of each ``doc_id`` once.
+    ``tokens`` has the ``ids`` of each ``doc_id`` once. Null is an id like any other.
     """
     own = F.slice("ids", F.col("first_token").cast("int") + 1, F.col("n_tokens").cast("int"))
     padding = F.array_repeat(F.lit(pad_id), F.expr("int(padded_length - n_tokens)"))
     row = F.struct("slot", "n_tokens", F.concat(own, padding).alias("ids"))
     return (
         plan.where(F.col("batch_id").isNotNull())
-        .join(tokens.select("doc_id", "ids"), "doc_id")
+        .join(tokens.selectExpr("doc_id AS owner", "ids"), F.expr("doc_id <=> owner"))
         .groupBy("batch_id")
         .agg(F.sort_array(F.collect_list(row)).alias("rows"))
         .selectExpr("batch_id", "rows.ids AS input_ids", "rows.n_tokens AS lengths")

@@ -90,3 +90,10 @@ def test_an_empty_table_and_a_budget_that_holds_no_sequence(spark):
     assert plan_batches(table(spark, LENGTHS, [])).collect() == []
     with pytest.raises(ValueError, match="must hold"):
         Packing(max_length=10, batch_tokens=9)
+
+
+def test_the_tokens_of_a_document_without_an_id_reach_their_batch(spark):
+    tokens = table(spark, "doc_id bigint, ids array<int>", [(None, [7, 8, 9])])
+    plan = plan_batches(tokens.selectExpr("doc_id", "size(ids) AS n_tokens"))
+
+    assert fill_batches(plan, tokens, pad_id=0).collect() == [(0, [[7, 8, 9]], [3])]
