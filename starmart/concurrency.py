@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,7 +28,10 @@ def side_by_side(
         return action()
 
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(tagged), each) for each in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(tagged), action)
+            for action in actions
+        ]
         try:
             yield futures
         finally:

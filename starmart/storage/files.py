@@ -1,6 +1,8 @@
 """Small metadata operations on whichever Hadoop file system a path names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -52,6 +54,17 @@ class Files:
         system.deleteOnExit(location)
         return self.absolute(folder)
 
+    @contextmanager
+    def short_lived_folder(self, parent: str) -> Iterator[str]:
+        """Create a new, uniquely named folder that is removed when the block ends."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        system, location = self.locate(folder)
+        system.mkdirs(location)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)
+
     def read_text(self, path: str) -> str:
         system, location = self.locate(path)
         stream = system.open(location)

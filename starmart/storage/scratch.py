@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from starmart.storage.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -24,8 +29,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in a folder that this application creates, and removes when it ends."""
-    folder = _application_folder(spark.sparkContext.applicationId, shared_folder(spark))
-    return f"{folder}/{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the block materializes as soon as it ends. None may be read later."""
+    with Files(spark).short_lived_folder(_current_folder(spark)) as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,11 +49,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage as a checkpoint does. Unlike a checkpoint, the table can be read column
     by column, and it tells the optimizer its true size.
     """
-    path = scratch_path(rows.sparkSession)
+    return _stored(rows, scratch_path(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize(compute())``, without keeping the tables that it needed on the way."""
+    path = scratch_path(spark)
+    with discarding_intermediates(spark):
+        return _stored(compute(), path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _current_folder(spark: SparkSession) -> str:
+    application_id = spark.sparkContext.applicationId
+    return _block_folder.get() or _application_folder(application_id, shared_folder(spark))
+
+
 @cache
 def _application_folder(application_id: str, parent: str) -> str:
     files = Files(SparkSession.active())

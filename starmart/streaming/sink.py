@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.storage.merge import stage_upsert
+from starmart.storage.scratch import discarding_intermediates
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Warehouse
 
@@ -30,7 +31,8 @@ def publish_batches(
             # The batch must still be computed, so that Spark's own state catches up.
             batch.write.format("noop").mode("append").save()
         else:
-            warehouse.publish(stage(batch), {last_batch: batch_id}, base)
+            with discarding_intermediates(warehouse.spark):
+                warehouse.publish(stage(batch), {last_batch: batch_id}, base)
 
     return (
         rows.writeStream.foreachBatch(publish)

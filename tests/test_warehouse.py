@@ -5,8 +5,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starmart.concurrency import run_concurrently
 from starmart.storage.merge import stage_in_parts, stage_merge, stage_upsert
-from starmart.storage.scratch import materialize, shared_folder
+from starmart.storage.scratch import (
+    discarding_intermediates,
+    materialize,
+    materialize_result,
+    shared_folder,
+)
 from starmart.storage.table import Table
 from starmart.storage.warehouse import StaleChange
 from tests.support import assert_same_rows, reopen, rows_of, table
@@ -160,6 +166,33 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(shared)
 
 
+def is_on_disk(rows):
+    [file] = rows.inputFiles()
+    return Path(file.removeprefix("file:")).exists()
+
+
+def test_only_the_result_of_a_computation_stays_even_if_it_uses_threads(spark):
+    earlier, steps = materialize(numbers(spark, 1)), []
+
+    def compute():
+        steps.append(materialize(numbers(spark, 2)))
+        steps.extend(run_concurrently(spark, [lambda: materialize(numbers(spark, 3))]))
+        return earlier.union(steps[0]).union(steps[1])
+
+    assert_same_rows(materialize_result(spark, compute), [(1,), (2,), (3,)])
+    assert is_on_disk(earlier) and not any(map(is_on_disk, steps))
+
+
+def test_a_failed_block_discards_its_own_tables_only(spark):
+    with discarding_intermediates(spark):
+        outer = materialize(numbers(spark, 1))
+        with pytest.raises(OSError), discarding_intermediates(spark):
+            inner = materialize(numbers(spark, 2))
+            raise OSError("disk full")
+        assert is_on_disk(outer) and not is_on_disk(inner)
+    assert not is_on_disk(outer) and is_on_disk(materialize(numbers(spark, 3)))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
