@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 ``documents`` and ``labels``. All but the last return the columns of the documents.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.line_dedup import remove_repeated_lines
@@ -12,7 +14,7 @@ from starmart.llm.popcount_grid import Grid
 from starmart.llm.queries import QUALITY_THRESHOLD, fitted_classifier, token_lengths
 from starmart.llm.secret_scan import SecretScanner
 from starmart.llm.simhash import remove_near_duplicates
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
