@@ -4,20 +4,21 @@ import codecs
 import json
 import re
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from starmart.llm.batches import MEGABYTE, Chunks, map_batches
+from starmart.llm.batches import MEGABYTE, Chunks, map_batches, utf8_of
 from starmart.llm.text import whole_text
 
 BATCH_BYTES = 20 * MEGABYTE
-REMEMBERED_PRE_TOKENS = 2**17
 
 # The split pattern of byte-level BPE. Python applies it faster than the library does, but may know
 # another version of Unicode, so it only gets text in the long-settled blocks up to Cyrillic.
@@ -25,6 +26,8 @@ _BYTE_LEVEL_SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 _BEYOND_CYRILLIC = re.compile(r"[^\x00-\u04ff]")
+# Most chunks: Latin, Greek or Cyrillic letters and any punctuation, which are one pre-token each.
+_PLAIN_CHUNK = r"^(?P<word> ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+)(?P<marks>[[:punct:]]*)$"
 
 
 @dataclass(frozen=True)
@@ -73,12 +76,11 @@ class TokenCounter:
         self._normalizer = self._tokenizer.normalizer
         self._pre_tokenizer = self._tokenizer.pre_tokenizer
         self._whole_tokens = vocabulary.whole_tokens
-        merge = self._tokenizer.model.tokenize
-        self._merged_length = lru_cache(REMEMBERED_PRE_TOKENS)(lambda piece: len(merge(piece)))
+        self._merge = self._tokenizer.model.tokenize
 
         settings = json.loads(vocabulary.definition)
         added = [re.escape(token["content"]) for token in settings["added_tokens"]]
-        self._added_token = re.compile("|".join(added) or "(?!)")
+        self._added_token = re.compile("|".join(added) or r"[^\s\S]")
         self._is_byte_level = _is_plain_byte_level(settings)
         self._alphabet = _byte_alphabet()
         self._has_shortcut = self._pre_tokenizer is not None and not (
@@ -87,23 +89,43 @@ class TokenCounter:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         chunks = Chunks.of(texts, at_spaces=self._is_byte_level)
-        strings = (chunk for part in chunks.parts() for chunk in part.to_numpy(False))
-        return pa.array(chunks.totals(np.fromiter(map(self._count, strings), np.int32)))
+        count = self._count_in_bulk if self._is_byte_level else self._count_singly
+        return pa.array(chunks.totals(count(chunks.distinct)))
+
+    def _count_in_bulk(self, chunks: pa.Array) -> np.ndarray:
+        """Split the plain chunks in Arrow, so that Python sees each of their words only once."""
+        split = pc.extract_regex(chunks, _PLAIN_CHUNK)
+        has_added_token = pc.match_substring_regex(chunks, self._added_token.pattern)
+        is_plain = pc.and_not(split.is_valid(), has_added_token).to_numpy(False)
+        counts = np.empty(len(chunks), np.int32)
+        counts[is_plain] = sum(map(self._lengths, split.filter(is_plain).flatten()))
+        counts[~is_plain] = self._count_singly(chunks.filter(~is_plain))
+        return counts
+
+    def _count_singly(self, chunks: pa.Array) -> np.ndarray:
+        return np.fromiter((self._count(chunk.as_py()) for chunk in chunks), np.int32)
 
     def _count(self, chunk: str) -> int:
         if not self._has_shortcut or self._added_token.search(chunk):
             return len(self._tokenizer.encode(chunk, add_special_tokens=False))
-        count = 0
-        for piece in self._pre_tokens(chunk):
-            count += 1 if piece in self._whole_tokens else self._merged_length(piece)
-        return count
+        return sum(map(self._length, self._pre_tokens(chunk)))
+
+    def _lengths(self, pre_tokens: pa.Array) -> np.ndarray:
+        coded = pre_tokens.dictionary_encode()
+        data, offsets = utf8_of(coded.dictionary)
+        spelled = self._spelled(data.tobytes())
+        pieces = (spelled[start:end] for start, end in pairwise(offsets.tolist()))
+        return np.fromiter(map(self._length, pieces), np.int32)[coded.indices.to_numpy()]
+
+    def _length(self, pre_token: str) -> int:
+        return 1 if pre_token in self._whole_tokens else len(self._merge(pre_token))
+
+    def _spelled(self, data: bytes) -> str:
+        return codecs.charmap_decode(data, "strict", self._alphabet)[0]
 
     def _pre_tokens(self, chunk: str) -> list[str]:
         if self._is_byte_level and not _BEYOND_CYRILLIC.search(chunk):
-            return [
-                codecs.charmap_decode(piece.encode(), "strict", self._alphabet)[0]
-                for piece in _BYTE_LEVEL_SPLIT.findall(chunk)
-            ]
+            return [self._spelled(piece.encode()) for piece in _BYTE_LEVEL_SPLIT.findall(chunk)]
         if self._normalizer:
             chunk = self._normalizer.normalize_str(chunk)
         return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(chunk)]

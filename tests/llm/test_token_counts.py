@@ -61,6 +61,23 @@ def test_every_character_that_python_splits_is_split_as_in_the_library(counter,
     assert counter(pa.array(texts)).to_pylist() == counts_by(library, texts)
 
 
+def test_every_character_in_and_after_a_word_counts_as_in_the_library(counter, library):
+    texts = [f"ab{c} {c}ab ab{c}. ab.{c} ab{c}{c}" for c in map(chr, range(0x600))]
+    assert counter(pa.array(texts)).to_pylist() == counts_by(library, texts)
+
+
+@pytest.mark.parametrize("added", [[], ["zorp", "?!?"]])
+def test_added_tokens_that_look_like_plain_text(vocabulary, added):
+    definition = json.loads(vocabulary.definition) | {"added_tokens": []}
+    tokenizer = Tokenizer.from_str(json.dumps(definition))
+    tokenizer.add_tokens(added)
+    texts = ["a zorp unzorped?!? what?!?! <|endoftext|>"]
+
+    counter = TokenCounter(Vocabulary.prove(tokenizer.to_str()))
+
+    assert counter(pa.array(texts)).to_pylist() == counts_by(tokenizer, texts)
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.text(st.sampled_from(" \n\t'sae1.é  語") | st.characters(codec="utf-8"))))
 def test_any_batch_counts_as_in_the_library(counter, library, texts):
