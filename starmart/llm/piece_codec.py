@@ -142,11 +142,6 @@ class PieceCodec:
         return count
 
 
-def _ids_of_texts(chunks: Chunks, ids: pa.Array) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(chunks.totals(ids.value_lengths().to_numpy()))])
-    return pa.ListArray.from_arrays(offsets, ids.take(chunks.sequence).flatten())
-
-
 def _normalizer(model: PieceModel) -> normalizers.Normalizer:
     steps = []
     if model.character_map:
