@@ -15,8 +15,9 @@ from starmart.queries import inputs
 from starmart.sources.csv_files import stream_lines
 from starmart.sources.extract import Extract
 from starmart.sources.feeds import CUSTOMERS, SALES
+from starmart.storage.scratch import materialize
 from starmart.streaming import customers, sales
-from starmart.streaming.sink import drain
+from starmart.streaming.sink import drain, publish_batches
 from tests.made_up import write_extract
 from tests.support import assert_same_rows, defined, reopen, rows_of
 
@@ -132,6 +133,21 @@ def test_loads_merges_and_streams_share_the_silver_tables(spark, odd_dir, tmp_pa
     )
 
 
+def test_a_batch_leaves_no_intermediate_table_behind(spark, warehouse, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/numbers")
+    numbers, files = spark.readStream.schema("id bigint").parquet(f"{tmp_path}/numbers"), []
+
+    def stage(batch):
+        stored = materialize(batch)
+        files.extend(stored.inputFiles())
+        return {"live.numbers": warehouse.stage_append("live.numbers", stored)}
+
+    drain(publish_batches(numbers, warehouse, "live.numbers", stage))
+
+    assert_same_rows(warehouse.read("live.numbers"), [(0,), (1,), (2,)])
+    assert files and not any(map(warehouse.files.exists, files))
+
+
 def test_violation_counts_and_findings_stay_in_step(spark, warehouse, odd_dir):
     stream = Extract(spark, odd_dir).stream(SALES, FILE_BY_FILE)
     run_with_crashes(warehouse, lambda target: sales.monitor_sales_quality(stream, target))
