@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from starmart.queries.definitions import sql_definition
 from starmart.session import small_table
+from starmart.storage.files import Files
+from starmart.storage.scratch import scratch_path
 from starmart.storage.warehouse import Warehouse
 
 # Makes small tables behave like large ones: nothing is broadcast, and no shuffle is merged.
@@ -74,6 +76,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def intermediate_tables(spark: SparkSession) -> set[str]:
+    """The names in the application's own part of the shared folder."""
+    return set(Files(spark).children(scratch_path(spark).rpartition("/")[0]))
+
+
 def reopen(warehouse: Warehouse) -> Warehouse:
     """The warehouse as a new process would find it, knowing nothing but its folder."""
     return Warehouse(warehouse.spark, warehouse.root, f"{warehouse.prefix}again_")
