@@ -15,7 +15,15 @@ from starmart.plans import gold, silver
 from starmart.queries import models
 from starmart.queries.inputs import sales_of, star_of
 from starmart.sources.feeds import SALES
-from tests.support import AT_SCALE, assert_same_rows, defined, rows_of, settings, table
+from tests.support import (
+    AT_SCALE,
+    assert_same_rows,
+    defined,
+    intermediate_tables,
+    rows_of,
+    settings,
+    table,
+)
 
 HISTORY = ["sls_cust_id", "recency_days", "total_orders", "total_sales"]
 CUTOFF = date(2025, 1, 1)
@@ -200,9 +208,11 @@ def test_offers_equal_scoring_every_product_for_every_customer(spark, request, e
         ranked = sorted((-score(customer, p), -alone[p], p) for p in catalogue - owned[customer])
         expected += [(customer, n, p, -value) for n, (value, _, p) in enumerate(ranked[:5], 1)]
 
+    earlier_tables = intermediate_tables(spark)
     with settings(spark, overrides):
         offers = models.product_recommendations(spark, data_dir)
         assert_same_rows(offers.drop("reason", "product_name"), expected)
+    assert len(intermediate_tables(spark) - earlier_tables) == 1
 
 
 def test_offers_find_more_hidden_purchases_than_best_sellers_alone(spark, medium_dir):
