@@ -91,16 +91,17 @@ class SecretScanner:
         ordinary = [line for line in lines if not pattern_spans(line)]
         return cls.fit(made_up_examples(ordinary, examples))
 
-    def spans(self, text: Column | str = "text") -> Column:
+    def spans(self, text: Column | str = "text", whole_matches: bool = False) -> Column:
         """The ``Span``s of a whole text, by start and then kind; none for a null or empty one.
 
         Every pattern match is listed. The tagger adds spans of kind ``tagged`` and six or more
-        characters, unless matches already cover them.
+        characters, unless matches already cover them. An assignment's span is its value alone,
+        or with ``whole_matches`` everything from its keyword on.
         """
         span_type = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 
         def spans_of(texts: pa.Array) -> pa.Array:
-            return pa.array(self.scan(texts), pa.list_(span_type))
+            return pa.array(self.scan(texts, whole_matches), pa.list_(span_type))
 
         result_type = "array<struct<kind: string, start: int, end: int>>"
         return map_batches(whole_text(text), lambda: spans_of, result_type, BATCH_BYTES)
@@ -115,10 +116,10 @@ class SecretScanner:
         text = map_batches(whole_text(), lambda: redacted, "string", BATCH_BYTES)
         return with_text(docs, F.when(F.col("text").isNotNull(), text))
 
-    def scan(self, texts: pa.Array) -> list[list[Span]]:
+    def scan(self, texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
         """The spans of a batch of texts, within one task."""
         strings = texts.to_pylist()
-        found = [pattern_spans(text) for text in strings]
+        found = [pattern_spans(text, whole_matches) for text in strings]
         for number, ranges in self._tagged_bytes(texts).items():
             is_matched = np.zeros(len(strings[number]), bool)
             for span in found[number]:
@@ -145,10 +146,10 @@ class SecretScanner:
         return ranges
 
 
-def pattern_spans(text: str) -> list[Span]:
+def pattern_spans(text: str, whole_matches: bool = False) -> list[Span]:
     """For each of the ``PATTERNS`` in turn, its leftmost matches that are long enough."""
     return [
-        Span(kind, *match.span(group))
+        Span(kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, min_length) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[group]) >= min_length

@@ -24,8 +24,8 @@ def scanner(spark, medium_dir):
     return SecretScanner.for_corpus(spark.read.parquet(f"{medium_dir}/documents.parquet"))
 
 
-def base_spans(text):
-    spans = [("assign", *m.span(2)) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 6]
+def base_spans(text, group=2):
+    spans = [("assign", *m.span(group)) for m in re.finditer(ASSIGN, text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -75,7 +75,7 @@ def test_the_query_lists_every_pattern_match_and_little_else(spark, medium_dir,
 
     assert len(found) == len(corpus)
     for row in found:
-        spans = base_spans(corpus[row.doc_id])
+        spans = base_spans(corpus[row.doc_id], group=0)
         listed = [":".join(map(str, span)) for span in spans]
         kinds = [kind for kind, _, _ in spans]
         assert row[1:4] == tuple(map(kinds.count, ["assign", "access", "hex"]))
@@ -144,3 +144,13 @@ def test_an_empty_table_and_a_null_text(spark):
 
     assert scanner.redact(documents(spark, [])).collect() == []
     assert_same_rows(documents(spark, [None]).select(scanner.spans()), [([],)])
+
+
+def test_the_query_lists_an_assignment_from_its_keyword_on(spark, tmp_path):
+    # The token is made up for the test.
+    documents(spark, [f'é token = "{HEX}"']).write.parquet(f"{tmp_path}/documents.parquet")
+
+    [row] = queries.secret_findings(spark, str(tmp_path)).collect()
+
+    assert row.spans == "assign:2:35,hex:11:35"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
