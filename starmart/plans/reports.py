@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.arithmetic import int_div, mean_ratio
 from starmart.functions.dates import months_crossed, years_crossed
+from starmart.operators.sizes import never_broadcast
 from starmart.plans.bands import AGE_GROUPS, DEFAULT_SEGMENT_RULE, REVENUE_BANDS, SegmentRule
 from starmart.plans.star import Star
 
@@ -33,7 +34,7 @@ def report_customers(
     )
     sales = F.col("total_sales")
     return (
-        activity.join(star.dim_customers, "customer_key", "left")
+        activity.join(never_broadcast(star.dim_customers), "customer_key", "left")
         .withColumn("age", years_crossed("birthdate", F.lit(as_of)))
         .select(
             "customer_key",
@@ -68,7 +69,7 @@ def report_products(star: Star, as_of: date) -> DataFrame:
         F.count_distinct("customer_key").alias("total_customers"),
         mean_ratio(F.col("sales_amount"), F.col("quantity"), places=1).alias("avg_selling_price"),
     )
-    return activity.join(star.dim_products, "product_key", "left").select(
+    return activity.join(never_broadcast(star.dim_products), "product_key", "left").select(
         "product_key",
         "product_number",
         "product_name",
@@ -97,7 +98,7 @@ def _activity(
     ``partners`` is a second distinct count. In the same aggregate it would triple the rows.
     """
     first, last = F.min("order_date"), F.max("order_date")
-    groups = star.lines(*REPORTED_COLUMNS).where(F.col("order_date").isNotNull()).groupBy(key)
+    groups = star.stored_lines(*REPORTED_COLUMNS).dropna(subset="order_date").groupBy(key)
     figures = groups.agg(
         F.count_distinct("order_number").alias("total_orders"),
         F.sum("sales_amount").alias("total_sales"),

@@ -38,6 +38,10 @@ class Star(ABC):
         sales, lookups = self._tables(columns)
         return enrich_many(sales, lookups).select(*columns)
 
+    def stored_lines(self, *columns: str) -> DataFrame:
+        """``lines`` of the fact's own columns, which can be read repeatedly without any join."""
+        return self.lines(*columns)
+
     def totals(self, *attributes: str, period: str | None = None, **figures: Figure) -> DataFrame:
         """Aggregate the fact by columns of one dimension. Unmatched rows fall under null.
 
@@ -88,7 +92,7 @@ class StoredStar(Star):
 class DerivedStar(Star):
     """A star over silver tables, for one-off analyses. It computes only what is asked of it.
 
-    The fact is never stored, and a dimension is only sorted and numbered if its key is used.
+    The fact is not stored whole, and a dimension is only sorted and numbered if its key is used.
     That stores its rows, which from then on are not derived again.
     """
 
@@ -119,6 +123,9 @@ class DerivedStar(Star):
     def fact_sales(self) -> DataFrame:
         return self.lines(*gold.FACT_COLUMNS)
 
+    def stored_lines(self, *columns: str) -> DataFrame:
+        return materialize(self.lines(*columns))
+
     def _tables(self, columns: Collection[str]) -> tuple[DataFrame, list[Lookup]]:
         def sales() -> DataFrame:
             lines = gold.line_rows(self._silver(feeds.SALES))
