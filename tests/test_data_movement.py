@@ -4,9 +4,11 @@ from datetime import date
 
 import pytest
 
-from starmart.queries import layers
+from starmart.jobs.star_updates import apply_delivery
+from starmart.queries import inputs, layers
+from starmart.sources import feeds
 from tests.made_up import write_extract
-from tests.support import written_plans
+from tests.support import shuffled_rows, table, written_plans
 
 DAY = date(2026, 1, 1)
 CUSTOMERS, PRODUCTS, LINES = 2000, 400, 8000
@@ -41,3 +43,19 @@ def test_a_report_sends_each_dimension_to_the_executors_once(spark, shop_dir):
     for key in ("customer_id", "product_number"):
         assert "".join(plans).count(f"BroadcastHashJoin [{key}#") == 1
     assert "BroadcastHashJoin [product_key#" not in plans[-1]
+
+
+def rows_shuffled_by_delivery(warehouse, record):
+    rows = table(warehouse.spark, f"{feeds.CUSTOMERS.ddl}, delivered_on date", [(*record, DAY)])
+    delivery = {feeds.CUSTOMERS: rows}
+    return shuffled_rows(warehouse.spark, lambda: apply_delivery(warehouse, delivery, DAY))
+
+
+@pytest.fixture(scope="module")
+def shop(spark, shop_dir):
+    return inputs.full_warehouse(spark, shop_dir, ["dim_customers", "dim_products", "fact_sales"])
+
+
+def test_a_delivery_of_one_customer_does_not_shuffle_the_others(shop):
+    assert rows_shuffled_by_delivery(shop, customer(1, "Bo")) < CUSTOMERS / 4
+    assert shop.published("gold.dim_customers").where("first_name = 'Bo'").count() == 1
