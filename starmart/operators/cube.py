@@ -6,6 +6,11 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.arithmetic import sum_or_zero
+from starmart.operators.numbering import number_rows
+from starmart.operators.sizes import broadcast_if_small
+from starmart.storage.scratch import materialize
+
 
 def exact_cube(
     rows: DataFrame,
@@ -13,30 +18,51 @@ def exact_cube(
     sums: Mapping[str, Column],
     distinct: Mapping[str, str],
 ) -> DataFrame:
-    """Aggregate by every subset of the dimensions, in one pass over the rows.
+    """Aggregate by every subset of the dimensions. The rows are computed once.
 
     ``dimensions`` maps each grouping column to a flag that is true where it is totalled over.
     ``sums`` names the expressions to sum, and ``distinct`` the columns whose values to count.
 
     With three dimensions and two distinct counts, ``DataFrame.cube`` expands every row 24 times
-    before its shuffle. Here the rows are first reduced to one per counted value and cell, which
-    leaves no value hot. A value's cells then meet in one task, and are only expanded there.
+    before its shuffle. Here the sums come from the finest cells, whose subtotals are numbered. Each
+    counted value then gathers the numbers of its cells in one row, and counts once toward each.
+    A hot value shrinks to one row per task before that shuffle.
     """
-    values, subtotal = list(distinct.values()), [*dimensions, *dimensions.values()]
-    # Every grouping set covers all rows, so the first alone supplies the sums.
-    in_first_set = F.grouping(values[0]) == 0
-    occurrences = rows.groupingSets(
-        [[value, *dimensions] for value in values], *values, *dimensions
-    ).agg(*(F.when(in_first_set, F.sum(term)).alias(name) for name, term in sums.items()))
+    columns = dict.fromkeys([*dimensions, *distinct.values()])
+    terms = {name: f"_term_{position}" for position, name in enumerate(sums)}
+    stored = materialize(rows.select(*columns, *(sums[name].alias(terms[name]) for name in sums)))
+    in_cells = stored.withColumn("_cell", F.struct(*dimensions))
+
+    cells = stored.groupBy(*dimensions).agg(
+        F.struct(*dimensions).alias("_cell"), *(F.sum(terms[name]).alias(name) for name in sums)
+    )
+    toward = F.explode(_subtotals_of_cell(dimensions)).alias("_subtotal")
+    shares = materialize(cells.select("_cell", toward, *sums))
+    numbers = number_rows(shares.select("_subtotal").distinct(), ["_subtotal"], "_number")
+    numbered = shares.join(numbers, "_subtotal")
+    listed = F.collect_list(F.col("_number").cast("int")).alias("_numbers")
+    of_cells = broadcast_if_small(materialize(numbered.groupBy("_cell").agg(listed)))
+
+    def counted(name: str, value: str) -> DataFrame:
+        return (
+            in_cells.where(F.col(value).isNotNull())
+            .join(of_cells, "_cell")
+            .groupBy(value)
+            .agg(F.array_distinct(F.flatten(F.collect_set("_numbers"))).alias("_numbers"))
+            .select(F.explode("_numbers").alias("_number"))
+            .groupBy("_number")
+            .agg(F.count("*").alias(name))
+        )
 
+    figures = numbered.select("_number", *sums)
+    for name, value in distinct.items():
+        figures = figures.unionByName(counted(name, value), allowMissingColumns=True)
     totals = [F.sum(name).alias(name) for name in sums]
     return (
-        occurrences.repartition(*values)
-        .select(*values, *sums, F.inline(_subtotals_of_cell(dimensions)))
-        .groupBy(*values, *subtotal)
-        .agg(*totals)
-        .groupBy(*subtotal)
-        .agg(*totals, *(F.count(value).alias(name) for name, value in distinct.items()))
+        figures.groupBy("_number")
+        .agg(*totals, *(sum_or_zero(name).alias(name) for name in distinct))
+        .join(numbers, "_number")
+        .select(*(f"_subtotal.{n}" for n in (*dimensions, *dimensions.values())), *sums, *distinct)
     )
 
 

@@ -3,8 +3,10 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.jobs.star_updates import apply_delivery
+from starmart.operators.cube import exact_cube
 from starmart.queries import inputs, layers
 from starmart.sources import feeds
 from tests.made_up import write_extract
@@ -59,3 +61,13 @@ def shop(spark, shop_dir):
 def test_a_delivery_of_one_customer_does_not_shuffle_the_others(shop):
     assert rows_shuffled_by_delivery(shop, customer(1, "Bo")) < CUSTOMERS / 4
     assert shop.published("gold.dim_customers").where("first_name = 'Bo'").count() == 1
+
+
+def test_a_cube_shuffles_a_counted_value_once_and_not_once_per_cell(spark):
+    rows = spark.range(0, 20_000, 1, 4).selectExpr("id % 4 AS x", "id % 5 AS y", "id div 20 AS who")
+
+    def count():
+        cube = exact_cube(rows, {"x": "all_x", "y": "all_y"}, {"n": F.lit(1)}, {"people": "who"})
+        assert [row.people for row in cube.collect()] == [1000] * 30
+
+    assert shuffled_rows(spark, count) < 4000
