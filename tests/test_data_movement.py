@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.jobs.star_updates import apply_delivery
+from starmart.models import recommendations
 from starmart.operators.cube import exact_cube
-from starmart.queries import inputs, layers
+from starmart.queries import inputs, layers, models
 from starmart.sources import feeds
 from tests.made_up import write_extract
-from tests.support import shuffled_rows, table, written_plans
+from tests.support import assert_same_rows, rows_of, shuffled_rows, table, written_plans
 
 DAY = date(2026, 1, 1)
 CUSTOMERS, PRODUCTS, LINES = 2000, 400, 8000
@@ -71,3 +72,18 @@ def test_a_cube_shuffles_a_counted_value_once_and_not_once_per_cell(spark):
         assert [row.people for row in cube.collect()] == [1000] * 30
 
     assert shuffled_rows(spark, count) < 4000
+
+
+def test_candidate_offers_are_not_shuffled_and_equal_those_of_large_accounts(
+    spark, shop_dir, monkeypatch
+):
+    offers = []
+
+    def offer():
+        offers.append(rows_of(models.product_recommendations(spark, shop_dir)))
+
+    assert shuffled_rows(spark, offer) < 10 * LINES
+    monkeypatch.setattr(recommendations, "LARGE_ACCOUNT_LINES", 0)
+    offer()
+    assert len(offers[0]) == 5 * CUSTOMERS
+    assert_same_rows(*offers)
