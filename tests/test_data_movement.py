@@ -10,6 +10,8 @@ from starmart.models import recommendations
 from starmart.operators.cube import exact_cube
 from starmart.queries import inputs, layers, models
 from starmart.sources import feeds
+from starmart.storage import merge
+from starmart.storage.merge import stage_in_parts, stage_merge
 from tests.made_up import write_extract
 from tests.support import assert_same_rows, rows_of, shuffled_rows, table, written_plans
 
@@ -87,3 +89,17 @@ def test_candidate_offers_are_not_shuffled_and_equal_those_of_large_accounts(
     offer()
     assert len(offers[0]) == 5 * CUSTOMERS
     assert_same_rows(*offers)
+
+
+@pytest.mark.parametrize("bytes_per_core", [1, 2**24])
+def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, warehouse, monkeypatch, bytes_per_core):
+    monkeypatch.setattr(merge, "REWRITTEN_BYTES_PER_CORE", bytes_per_core, raising=False)
+    name, stored = "silver.lines", spark.range(5000).withColumn("v", F.lit(0))
+    warehouse.publish({name: stage_in_parts(warehouse, name, stored, "id % 4")})
+    resent = spark.range(3).withColumn("v", F.lit(1))
+
+    def publish():
+        warehouse.publish({name: stage_merge(warehouse, name, resent, "id")})
+
+    assert shuffled_rows(spark, publish) < 200
+    assert_same_rows(warehouse.published(name), [(n, int(n < 3)) for n in range(5000)])
