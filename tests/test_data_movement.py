@@ -103,3 +103,8 @@ def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, warehouse, monkeypat
 
     assert shuffled_rows(spark, publish) < 200
     assert_same_rows(warehouse.published(name), [(n, int(n < 3)) for n in range(5000)])
+
+
+def test_matching_one_customer_anew_does_not_shuffle_the_months_of_their_sales(shop):
+    assert rows_shuffled_by_delivery(shop, (2, "TWICE", *customer(2)[2:])) < LINES / 8
+    assert shop.published("gold.fact_sales").count() == LINES + LINES // CUSTOMERS
