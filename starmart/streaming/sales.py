@@ -49,13 +49,15 @@ def extend_fact(raw_sales: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append arriving lines to the fact, with their keys in the dimensions published by then.
 
     Any published reports change in the same release, for the customers and products of the batch.
+    A batch that is larger than the fact so far has them computed whole, which is cheaper then.
     """
     warehouse.define({FACT: EMPTY_FACT})
 
     def stage(sales: DataFrame) -> dict[str, Table]:
         added = stage_in_parts(warehouse, FACT, with_published_keys(warehouse, sales), FACT_PARTS)
-        star = {FACT: warehouse.table(FACT).plus(added)}
-        changed = dict.fromkeys(REPORT_KEYS.values(), added.scan(warehouse.spark))
+        star, lines = {FACT: warehouse.table(FACT).plus(added)}, added.scan(warehouse.spark)
+        is_most = lines.count() > warehouse.read(FACT).count()
+        changed = None if is_most else dict.fromkeys(REPORT_KEYS.values(), lines)
         return star | stage_report_changes(warehouse, star, changed, report_day(warehouse))
 
     return publish_batches(silver.sales(raw_sales), warehouse, FACT, stage)

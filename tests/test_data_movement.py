@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.jobs.star_updates import apply_delivery
 from starmart.models import recommendations
 from starmart.operators.cube import exact_cube
-from starmart.queries import inputs, layers, models
+from starmart.queries import inputs, layers, models, streams
 from starmart.sources import feeds
 from starmart.storage import merge
 from starmart.storage.merge import stage_in_parts, stage_merge
@@ -108,3 +108,11 @@ def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, warehouse, monkeypat
 def test_matching_one_customer_anew_does_not_shuffle_the_months_of_their_sales(shop):
     assert rows_shuffled_by_delivery(shop, (2, "TWICE", *customer(2)[2:])) < LINES / 8
     assert shop.published("gold.fact_sales").count() == LINES + LINES // CUSTOMERS
+
+
+def test_a_batch_that_outweighs_the_fact_is_not_filtered_by_its_own_keys(spark, shop_dir):
+    with written_plans() as plans:
+        reports = streams.stream_reports(spark, shop_dir)
+
+    assert "LeftSemi" not in "".join(plans)
+    assert reports.agg(F.sum("total_sales")).first()[0] == 2 * 10 * LINES
