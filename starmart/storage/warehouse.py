@@ -20,6 +20,8 @@ from starmart.storage.files import Files
 from starmart.storage.table import WHOLE, Table
 
 _PART = "part"
+# Superseded folders are kept for their readers, so stored tables are worth compressing well.
+_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -91,9 +93,10 @@ class Warehouse:
         """Write rows to new folders. Nobody sees them until the returned table is published."""
         folder = f"{self.root}/{name.replace('.', '/')}/{uuid.uuid4().hex}"
         if part_by is None:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression=_COMPRESSION)
             return Table(dict(rows.dtypes), {folder: WHOLE})
-        rows.withColumn(_PART, F.expr(part_by)).write.partitionBy(_PART).parquet(folder)
+        in_parts = rows.withColumn(_PART, F.expr(part_by))
+        in_parts.write.parquet(folder, partitionBy=_PART, compression=_COMPRESSION)
         folders = {
             f"{folder}/{child}": child.removeprefix(f"{_PART}=")
             for child in self.files.children(folder)

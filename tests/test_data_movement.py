@@ -116,3 +116,9 @@ def test_a_batch_that_outweighs_the_fact_is_not_filtered_by_its_own_keys(spark,
 
     assert "LeftSemi" not in "".join(plans)
     assert reports.agg(F.sum("total_sales")).first()[0] == 2 * 10 * LINES
+
+
+@pytest.mark.parametrize("part_by", [None, "id % 2"])
+def test_stored_tables_are_compressed_with_zstandard(spark, warehouse, part_by):
+    files = warehouse.stage("silver.lines", spark.range(4), part_by).scan(spark).inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
