@@ -33,11 +33,21 @@ def mean_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     fractions as 26-place decimals. Their total is then cut back to 14 places, which makes
     recurring fractions such as three thirds add up exactly.
     """
+    return mean_of_ratio_sums(*ratio_sums(numerator, denominator), places)
+
+
+def ratio_sums(numerator: Column, denominator: Column) -> tuple[Column, Column, Column]:
+    """Aggregates behind ``mean_ratio`` that add up over groups: whole parts, fractions and rows."""
     whole = int_div(numerator, denominator)
     remainder = F.try_mod(numerator, denominator)
     fraction = F.when(remainder != 0, F.try_divide(remainder.cast("decimal(25,15)"), denominator))
-    total = F.sum(whole) + sum_or_zero(fraction).cast("decimal(26,14)")
-    return rounded_div(total * 10**places, F.count(whole)) / 10**places
+    return F.sum(whole), F.sum(fraction), F.count(whole)
+
+
+def mean_of_ratio_sums(wholes: Column, fractions: Column, rows: Column, places: int) -> Column:
+    """The ``mean_ratio`` that some ``ratio_sums`` stand for."""
+    total = wholes + F.coalesce(fractions, F.lit(0)).cast("decimal(26,14)")
+    return rounded_div(total * 10**places, rows) / 10**places
 
 
 def percent_text(part: Column, whole: Column) -> Column:

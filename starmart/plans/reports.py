@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.arithmetic import int_div, mean_ratio
+from starmart.functions.arithmetic import int_div, mean_of_ratio_sums, ratio_sums
 from starmart.functions.dates import months_crossed, years_crossed
+from starmart.operators.distinct import distinct_subtotals
 from starmart.operators.sizes import never_broadcast
 from starmart.plans.bands import AGE_GROUPS, DEFAULT_SEGMENT_RULE, REVENUE_BANDS, SegmentRule
 from starmart.plans.star import Star
@@ -29,9 +30,7 @@ def report_customers(
     star: Star, as_of: date, rule: SegmentRule = DEFAULT_SEGMENT_RULE
 ) -> DataFrame:
     """Age group, segment, recency, totals and average spend of every buying customer."""
-    activity = _activity(
-        star, "customer_key", as_of, F.count_distinct("product_key").alias("total_products")
-    )
+    activity = _activity(star, "customer_key", as_of, {"total_products": "product_key"})
     sales = F.col("total_sales")
     return (
         activity.join(never_broadcast(star.dim_customers), "customer_key", "left")
@@ -62,13 +61,9 @@ def report_products(star: Star, as_of: date) -> DataFrame:
     A product that sold in one month only has a monthly revenue of 0, whereas such a customer's
     monthly spend is their whole spend.
     """
-    activity = _activity(
-        star,
-        "product_key",
-        as_of,
-        F.count_distinct("customer_key").alias("total_customers"),
-        mean_ratio(F.col("sales_amount"), F.col("quantity"), places=1).alias("avg_selling_price"),
-    )
+    sums = ratio_sums(F.col("sales_amount"), F.col("quantity"))
+    prices = dict(zip(("price_wholes", "price_fractions", "priced_rows"), sums, strict=True))
+    activity = _activity(star, "product_key", as_of, {"total_customers": "customer_key"}, **prices)
     return activity.join(never_broadcast(star.dim_products), "product_key", "left").select(
         "product_key",
         "product_number",
@@ -84,32 +79,36 @@ def report_products(star: Star, as_of: date) -> DataFrame:
         F.col("last_date").alias("last_sale_date"),
         "lifespan",
         "recency",
-        "avg_selling_price",
+        mean_of_ratio_sums(*map(F.col, prices), places=1).alias("avg_selling_price"),
         _sales_per("total_orders", if_zero=0).alias("avg_order_revenue"),
         _sales_per("lifespan", if_zero=0).alias("avg_monthly_revenue"),
     )
 
 
 def _activity(
-    star: Star, key: str, as_of: date, partners: Column, *own_measures: Column
+    star: Star, key: str, as_of: date, partners: dict[str, str], **own_sums: Column
 ) -> DataFrame:
     """The figures that both reports share. Lifespan and recency count month boundaries.
 
-    ``partners`` is a second distinct count. In the same aggregate it would triple the rows.
+    ``partners`` names a second distinct count and its column.
     """
-    first, last = F.min("order_date"), F.max("order_date")
-    groups = star.stored_lines(*REPORTED_COLUMNS).dropna(subset="order_date").groupBy(key)
-    figures = groups.agg(
-        F.count_distinct("order_number").alias("total_orders"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
+    distinct = {"total_orders": "order_number", **partners}
+    sums = {"total_sales": F.sum("sales_amount"), "total_quantity": F.sum("quantity"), **own_sums}
+    subtotals = distinct_subtotals(
+        star.stored_lines(*REPORTED_COLUMNS).where(F.col("order_date").isNotNull()),
+        key,
+        distinct,
+        F.min("order_date").alias("earliest"),
+        F.max("order_date").alias("latest"),
+        *(total.alias(name) for name, total in sums.items()),
+    )
+    first, last = F.min("earliest"), F.max("latest")
+    return subtotals.groupBy(key).agg(
+        *(F.sum(name).alias(name) for name in (*distinct, *sums)),
         last.alias("last_date"),
         months_crossed(first, last).alias("lifespan"),
         months_crossed(last, F.lit(as_of)).alias("recency"),
-        *own_measures,
     )
-    counted = groups.agg(partners).withColumnRenamed(key, "_key")
-    return figures.join(counted, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
 
 
 def _sales_per(unit: str, if_zero: Column | int) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from starmart.jobs.star_updates import apply_delivery
 from starmart.models import recommendations
 from starmart.operators.cube import exact_cube
+from starmart.plans.reports import report_products
+from starmart.plans.star import StoredStar
 from starmart.queries import inputs, layers, models, streams
 from starmart.sources import feeds
 from starmart.storage import merge
@@ -122,3 +124,21 @@ def test_a_batch_that_outweighs_the_fact_is_not_filtered_by_its_own_keys(spark,
 def test_stored_tables_are_compressed_with_zstandard(spark, warehouse, part_by):
     files = warehouse.stage("silver.lines", spark.range(4), part_by).scan(spark).inputFiles()
     assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_a_report_shuffles_the_fact_once_and_counts_a_hot_product_exactly(spark, shop):
+    fact = spark.range(0, 30_000, 1, 4).selectExpr(
+        "string(id div 20) AS order_number",
+        "if(id % 5 = 0, 0, id % 100) + 1 AS product_key",
+        "nullif(id % 3001, 0) AS customer_key",
+        *(f"DATE '2025-01-05' AS {day}_date" for day in ("order", "shipping", "due")),
+        *("10L AS sales_amount", "3 AS quantity", "3L AS price"),
+    )
+    star = StoredStar(shop.read("gold.dim_customers"), shop.read("gold.dim_products"), fact)
+
+    def report():
+        [hot] = (row for row in report_products(star, DAY).collect() if row.product_key == 1)
+        assert (hot.total_orders, hot.total_customers, hot.total_sales) == (1500, 3000, 60_000)
+        assert hot.avg_selling_price == 3.3
+
+    assert shuffled_rows(spark, report) < 40_000
