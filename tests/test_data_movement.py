@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.jobs.star_updates import apply_delivery
 from starmart.models import recommendations
 from starmart.operators.cube import exact_cube
+from starmart.operators.pairs import frequent_pairs
 from starmart.plans.reports import report_products
 from starmart.plans.star import StoredStar
 from starmart.queries import inputs, layers, models, streams
@@ -15,7 +16,7 @@ from starmart.sources import feeds
 from starmart.storage import merge
 from starmart.storage.merge import stage_in_parts, stage_merge
 from tests.made_up import write_extract
-from tests.support import assert_same_rows, rows_of, shuffled_rows, table, written_plans
+from tests.support import assert_same_rows, rows_of, settings, shuffled_rows, table, written_plans
 
 DAY = date(2026, 1, 1)
 CUSTOMERS, PRODUCTS, LINES = 2000, 400, 8000
@@ -142,3 +143,13 @@ def test_a_report_shuffles_the_fact_once_and_counts_a_hot_product_exactly(spark,
         assert hot.avg_selling_price == 3.3
 
     assert shuffled_rows(spark, report) < 40_000
+
+
+def test_the_members_of_small_baskets_are_shuffled_once(spark):
+    members = spark.range(0, 20_000, 1, 4).selectExpr("id div 10 AS basket", "id % 10 AS item")
+
+    def count():
+        assert [pair.shared for pair in frequent_pairs(members, 3).collect()] == [2000] * 45
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert shuffled_rows(spark, count) < 25_000
