@@ -4,12 +4,9 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Observation
-from pyspark.sql import functions as F
-
 from starmart.jobs.runs import LoadRun, StepResult
 from starmart.plans import silver
-from starmart.sources.feeds import CUSTOMERS, FEEDS, PRODUCTS, Feed
+from starmart.sources.feeds import FEEDS, Feed
 from starmart.storage.table import Table
 from starmart.storage.warehouse import Warehouse
 
@@ -27,14 +24,11 @@ def load_silver(
     define_silver(warehouse, tables)
 
     def load_feed(feed: Feed) -> StepResult:
-        raw, read = warehouse.read(feed.bronze), Observation()
-        # Before a shuffle, a task that is run again would be observed twice.
-        is_shuffled = feed in (CUSTOMERS, PRODUCTS)
-        watched = raw if is_shuffled else raw.observe(read, F.count("*").alias("rows"))
-        rows = silver.with_load_time(silver.cleanse(feed, watched, as_of), loaded_at)
+        raw = warehouse.read(feed.bronze)
+        rows = silver.with_load_time(silver.cleanse(feed, raw, as_of), loaded_at)
         table, rows_written = warehouse.stage_counted(feed.silver, rows)
-        rows_read = raw.count() if is_shuffled else read.get["rows"]
-        counts = {"rows_read": rows_read, "rows_written": rows_written}
+        # Counting Parquet rows reads no column, and is quicker than observing each of them.
+        counts = {"rows_read": raw.count(), "rows_written": rows_written}
         return StepResult({feed.silver: table}, counts)
 
     run.load("silver", {feed.table: partial(load_feed, feed) for feed in tables})

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import SALT, SLICES_PER_TASK, hot_keys, shuffle_width, with_flag
+from starmart.operators.skew import SALT, SLICES_PER_TASK, hot_keys, shuffle_width
 
 
 def distinct_subtotals(
@@ -15,28 +15,44 @@ def distinct_subtotals(
 
     ``distinct`` names the columns whose values to count. ``figures`` are further aggregates, which
     must skip nulls and read none of those columns.
+    """
+    hot = hot_keys(rows, key)
+    is_listed = F.col(key).isin([value for value in hot if value is not None])
+    is_hot = (F.isnull(key) | is_listed) if None in hot else (F.isnotnull(key) & is_listed)
+    # Spark rebuilds a set at each phase of an aggregate, whereas a list is hashed once, at the end.
+    counts = (
+        F.size(F.array_distinct(F.collect_list(column))).alias(name)
+        for name, column in distinct.items()
+    )
+    # Aggregating before the shuffle would hardly shrink the rows, and would spill most of them.
+    # Grouped by a single number, without a slice beside it, they are sorted by radix.
+    subtotals = rows.where(~is_hot).repartition(key).groupBy(key).agg(*counts, *figures)
+    if not hot:
+        return subtotals
+    return subtotals.union(_sliced_subtotals(rows.where(is_hot), key, distinct, *figures))
 
-    A row of a hot key is sent once for each counted column, to the slice of its value there, so no
-    value lies in two slices. Only the first of these copies carries the row's other columns.
+
+def _sliced_subtotals(
+    rows: DataFrame, key: str, distinct: Mapping[str, str], *figures: Column
+) -> DataFrame:
+    """Send a row once for each counted column, to the slice of its value there.
+
+    So no value lies in two slices. Only the first of these copies carries the row's other columns.
     """
     counted, width = list(distinct.values()), shuffle_width(rows.sparkSession)
     others = [name for name in rows.columns if name != key and name not in counted]
-    groups, is_cold = [key], ~F.col("_is_hot")
-    if hot := hot_keys(rows, key):
-        copies = F.when(is_cold, F.lit([0])).otherwise(F.lit(list(range(len(counted)))))
-        carriers = dict.fromkeys(others, 0) | {name: copy for copy, name in enumerate(counted)}
-        carried = (
-            F.when(is_cold | (F.col("_copy") == copy), F.col(name)).alias(name)
-            for name, copy in carriers.items()
-        )
-        own_slice = F.pmod(F.xxhash64(*counted), F.lit(SLICES_PER_TASK * width))
-        rows = (
-            with_flag(rows, key, hot, "_is_hot")
-            .withColumn("_copy", F.explode(copies))
-            .select(key, "_is_hot", *carried)
-            .withColumn(SALT, F.when(is_cold, 0).otherwise(own_slice))
-        )
-        groups.append(SALT)
+    carriers = dict.fromkeys(others, 0) | {name: copy for copy, name in enumerate(counted)}
+    carried = (
+        F.when(F.col("_copy") == copy, F.col(name)).alias(name) for name, copy in carriers.items()
+    )
+    # One value may fill a slice with its repeats, which only a set keeps small.
     counts = (F.size(F.collect_set(column)).alias(name) for name, column in distinct.items())
-    # Aggregating before the shuffle would hardly shrink the rows, and would spill most of them.
-    return rows.repartition(*groups).groupBy(*groups).agg(*counts, *figures).drop(SALT)
+    return (
+        rows.withColumn("_copy", F.explode(F.lit(list(range(len(counted))))))
+        .select(key, *carried)
+        .withColumn(SALT, F.pmod(F.xxhash64(*counted), F.lit(SLICES_PER_TASK * width)))
+        .repartition(key, SALT)
+        .groupBy(key, SALT)
+        .agg(*counts, *figures)
+        .drop(SALT)
+    )

@@ -20,8 +20,14 @@ from starmart.storage.files import Files
 from starmart.storage.table import WHOLE, Table
 
 _PART = "part"
-# Superseded folders are kept for their readers, so stored tables are worth compressing well.
-_COMPRESSION = "zstd"
+_PARQUET_OPTIONS = {
+    # Superseded folders are kept for their readers, so stored tables are worth compressing well.
+    "compression": "zstd",
+    # A row group is the least that a task can read.
+    "parquet.block.size": 16 * 2**20,
+    # Dates and codes fit. Keys outgrow any dictionary, and are slow to write until they have.
+    "parquet.dictionary.page.size": 64 * 2**10,
+}
 
 
 @dataclass(frozen=True)
@@ -93,10 +99,10 @@ class Warehouse:
         """Write rows to new folders. Nobody sees them until the returned table is published."""
         folder = f"{self.root}/{name.replace('.', '/')}/{uuid.uuid4().hex}"
         if part_by is None:
-            rows.write.parquet(folder, compression=_COMPRESSION)
+            rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
             return Table(dict(rows.dtypes), {folder: WHOLE})
         in_parts = rows.withColumn(_PART, F.expr(part_by))
-        in_parts.write.parquet(folder, partitionBy=_PART, compression=_COMPRESSION)
+        in_parts.write.options(**_PARQUET_OPTIONS).parquet(folder, partitionBy=_PART)
         folders = {
             f"{folder}/{child}": child.removeprefix(f"{_PART}=")
             for child in self.files.children(folder)

@@ -1,13 +1,16 @@
 """How much the large jobs broadcast, shuffle and write. All rows are made up for the tests."""
 
+import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.jobs.star_updates import apply_delivery
 from starmart.models import recommendations
 from starmart.operators.cube import exact_cube
+from starmart.operators.distinct import distinct_subtotals
 from starmart.operators.pairs import frequent_pairs
 from starmart.plans.reports import report_products
 from starmart.plans.star import StoredStar
@@ -153,3 +156,31 @@ def test_the_members_of_small_baskets_are_shuffled_once(spark):
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         assert shuffled_rows(spark, count) < 25_000
+
+
+@pytest.mark.parametrize("frequent", ["id", "7", "NULL", "if(id % 2 = 0, 7, NULL)"])
+def test_ordinary_keys_are_grouped_without_a_slice_and_all_are_counted_exactly(
+    spark, capsys, frequent
+):
+    rows = spark.range(0, 9000, 1, 4).selectExpr(
+        f"if(id % 3 = 0, {frequent}, nullif(id % 1000, 1)) AS k",
+        "string(nullif(id % 7, 0)) AS a",
+        "nullif(id div 2000, 0) AS b",
+        "id AS v",
+    )
+    subtotals = distinct_subtotals(rows, "k", {"x": "a", "y": "b"}, F.sum("v").alias("total"))
+
+    subtotals.explain()
+    assert re.search(r"Aggregate\(keys=\[k#\d+L\]", capsys.readouterr().out)
+    assert_same_rows(
+        subtotals.groupBy("k").sum("x", "y", "total"),
+        rows.groupBy("k").agg(F.count_distinct("a"), F.count_distinct("b"), F.sum("v")),
+    )
+
+
+def test_codes_are_stored_in_a_dictionary_but_keys_soon_give_it_up(spark, warehouse):
+    rows = spark.range(0, 120_000, 1, 1).selectExpr("id % 50 AS code", "id div 3 AS key")
+    [file] = warehouse.stage("silver.lines", rows).scan(spark).inputFiles()
+
+    stored = pq.read_metadata(file.removeprefix("file://")).row_group(0)
+    assert ["PLAIN" in stored.column(n).encodings for n in range(2)] == [False, True]
