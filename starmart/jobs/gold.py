@@ -1,6 +1,7 @@
 """Building the star and its reports from silver, and publishing them in one step."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.jobs.runs import LoadRun, StepResult
+from starmart.operators.sizes import estimated_size, reading_at_most, shuffling_at_least
 from starmart.plans import gold
 from starmart.plans.reports import report_customers, report_products
 from starmart.plans.silver import Layer
@@ -35,6 +37,10 @@ UNMATCHED = "-1"
 FACT_PARTS = (
     f"if(customer_key IS NULL OR product_key IS NULL, {UNMATCHED}, {by_month('order_date')})"
 )
+# A task sorts its lines, by month or by key. Those of this many stored bytes sort in memory.
+SALES_BYTES_PER_TASK = 32 * 2**20
+# Sales that come from a join may be estimated at any size, so only the session can ask for more.
+WIDEST_OWN_SHUFFLE = 1000
 EMPTY_FACT = Table(
     {
         "order_number": "string",
@@ -81,25 +87,41 @@ def publish_gold_from(
     if outdated := [name for name in omitted if name in warehouse.latest().tables]:
         raise ValueError(f"{', '.join(outdated)} would be left with the keys of an earlier build")
 
+    spark, wider_shuffles = warehouse.spark, ExitStack()
+
     def built(name: str) -> DataFrame:
         return run.held_back(f"gold.{name}")
 
-    def rows_of(name: str) -> DataFrame:
+    def stage_fact() -> tuple[Table, int]:
+        sales = silver(feeds.SALES)
+        tasks = min(estimated_size(sales) // SALES_BYTES_PER_TASK + 1, WIDEST_OWN_SHUFFLE)
+        # The reports shuffle the same lines, so this lasts until the build ends.
+        wider_shuffles.enter_context(shuffling_at_least(spark, tasks))
+        with reading_at_most(spark, SALES_BYTES_PER_TASK):
+            fact = storable_fact(sales, *map(built, DIMENSIONS))
+            # A large fact is written where it lies. That would scatter a small one over tiny files.
+            rows = fact if tasks > 1 else gathered(fact, FACT_PARTS)
+            return warehouse.stage_counted(FACT, rows, FACT_PARTS)
+
+    def stage(name: str) -> tuple[Table, int]:
         if name in DIMENSIONS:
-            return getattr(DerivedStar(warehouse.spark, silver), name)
-        if name in REPORTS:
-            return REPORTS[name](StoredStar(*map(built, STAR_OBJECTS)), as_of)
-        return gathered(storable_fact(silver(feeds.SALES), *map(built, DIMENSIONS)), FACT_PARTS)
+            rows = getattr(DerivedStar(spark, silver), name)
+        elif name in REPORTS:
+            rows = REPORTS[name](StoredStar(*map(built, STAR_OBJECTS)), as_of)
+        else:
+            return stage_fact()
+        return warehouse.stage_counted(f"gold.{name}", rows)
 
     def build(name: str) -> StepResult:
-        part_by = FACT_PARTS if name == "fact_sales" else None
-        table, rows_written = warehouse.stage_counted(f"gold.{name}", rows_of(name), part_by)
+        table, rows_written = stage(name)
         return StepResult({f"gold.{name}": table}, {"rows_written": rows_written})
 
     waves = [
         {name: partial(build, name) for name in group if name in objects} for group in BUILD_ORDER
     ]
-    run.load("gold", *waves, together=True, notes={REPORT_DAY: as_of.isoformat(), LAST_KEYS: {}})
+    notes = {REPORT_DAY: as_of.isoformat(), LAST_KEYS: {}}
+    with wider_shuffles:
+        run.load("gold", *waves, together=True, notes=notes)
 
 
 def storable_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

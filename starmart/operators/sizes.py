@@ -1,10 +1,14 @@
-"""Deciding whether a table is small enough to send to every executor."""
+"""Deciding whether a table is small enough to send to every executor, and sizing its tasks."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from starmart.functions.arithmetic import sum_or_zero
+from starmart.operators.skew import shuffle_width
 
 # Spark's broadcast threshold is compared with compressed file sizes. A table whose rows have been
 # measured uncompressed may be this many times larger: 160 MB with Spark's default.
@@ -18,12 +22,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     The optimizer's estimate can only rule a table out, since small files may hold large rows.
     """
     limit = _threshold(table) * UNCOMPRESSED_ALLOWANCE
-    return _estimated_size(table) <= limit and measured_size(table) <= limit
+    return estimated_size(table) <= limit and measured_size(table) <= limit
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
     """Keep Spark from broadcasting, on the strength of its estimate, a table that does not fit."""
-    is_tempting = _estimated_size(table) <= _threshold(table) * UNCOMPRESSED_ALLOWANCE
+    is_tempting = estimated_size(table) <= _threshold(table) * UNCOMPRESSED_ALLOWANCE
     return table.hint("merge") if is_tempting else table
 
 
@@ -43,10 +47,42 @@ def measured_size(table: DataFrame) -> int:
     return table.agg(sum_or_zero(row_size)).first()[0]
 
 
-# PySpark has no accessor for the parsed threshold or the estimate, so both come from the JVM.
+def shuffling_at_least(spark: SparkSession, tasks: int) -> AbstractContextManager:
+    """Widen the session's shuffles to ``tasks`` for a block. Spark still merges small ones."""
+    if shuffle_width(spark) >= tasks:
+        return nullcontext()
+    return _setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", tasks)
+
+
+def reading_at_most(spark: SparkSession, task_bytes: int) -> AbstractContextManager:
+    """Split the session's file scans into tasks of no more than ``task_bytes`` for a block."""
+    if _split_size(spark) <= task_bytes:
+        return nullcontext()
+    return _setting(spark, "spark.sql.files.maxPartitionBytes", task_bytes)
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    former = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if former is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, former)
+
+
+# PySpark has no accessor for parsed sizes or for the estimate, so these come from the JVM.
+def _split_size(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def _threshold(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _estimated_size(table: DataFrame) -> int:
+def estimated_size(table: DataFrame) -> int:
+    """The optimizer's guess at a table's bytes; for a stored table, the size of its files."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.jobs import gold
 from starmart.jobs.star_updates import apply_delivery
 from starmart.models import recommendations
 from starmart.operators.cube import exact_cube
@@ -19,7 +20,15 @@ from starmart.sources import feeds
 from starmart.storage import merge
 from starmart.storage.merge import stage_in_parts, stage_merge
 from tests.made_up import write_extract
-from tests.support import assert_same_rows, rows_of, settings, shuffled_rows, table, written_plans
+from tests.support import (
+    assert_same_rows,
+    defined,
+    rows_of,
+    settings,
+    shuffled_rows,
+    table,
+    written_plans,
+)
 
 DAY = date(2026, 1, 1)
 CUSTOMERS, PRODUCTS, LINES = 2000, 400, 8000
@@ -184,3 +193,20 @@ def test_codes_are_stored_in_a_dictionary_but_keys_soon_give_it_up(spark, wareho
 
     stored = pq.read_metadata(file.removeprefix("file://")).row_group(0)
     assert ["PLAIN" in stored.column(n).encodings for n in range(2)] == [False, True]
+
+
+def test_a_large_fact_is_stored_by_month_without_a_shuffle(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr(gold, "SALES_BYTES_PER_TASK", 4096, raising=False)
+    session_settings = spark.conf.getAll
+
+    with written_plans() as plans:
+        warehouse = inputs.gold_warehouse(spark, shop_dir, gold.STAR_OBJECTS)
+
+    [plan] = (plan for plan in plans if "_customer_id" in plan)
+    assert "Exchange hashpartitioning" not in plan
+    assert spark.conf.getAll == session_settings
+    assert_same_rows(warehouse.published(gold.FACT), defined(shop_dir, "fact_sales"))
+    fact = warehouse.table(gold.FACT)
+    assert fact.parts == {"202501", "202502", "202503"}
+    days = fact.only(["202502"]).scan(spark).select("order_date").distinct()
+    assert_same_rows(days, [(date(2025, 2, 5),)])
