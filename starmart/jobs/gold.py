@@ -126,11 +126,9 @@ def publish_gold_from(
 
 def storable_fact(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Fact rows as they are stored: one that lacks a key keeps the natural key it waits for."""
-    fact = gold.fact_sales(sales, customers, products, [*gold.FACT_COLUMNS, *gold.SURROGATE_KEYS])
-    awaited = (
-        F.when(F.col(key).isNull(), F.col(natural)).alias(f"_{natural}")
-        for natural, key in gold.SURROGATE_KEYS.items()
-    )
+    columns = [*gold.FACT_COLUMNS, *gold.SURROGATE_KEYS]
+    fact = gold.fact_sales(sales, customers, products, columns, clear_matched_keys=True)
+    awaited = (F.col(natural).alias(f"_{natural}") for natural in gold.SURROGATE_KEYS)
     return fact.select(*gold.FACT_COLUMNS, *awaited)
 
 

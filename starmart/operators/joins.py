@@ -4,7 +4,7 @@ A side that passes the size check is broadcast, and then skew cannot hurt. A lar
 with its hot keys salted; finding those takes one more read of the key column.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache, partial, reduce
 from math import prod
 from operator import or_
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_concurrently
-from starmart.operators.sizes import fits_broadcast, never_broadcast
+from starmart.operators.sizes import fits_broadcast, fits_hash_join, never_broadcast
 from starmart.operators.skew import SALT, HotKeys, hot_keys, with_salt
 from starmart.storage.scratch import materialize
 
@@ -28,13 +28,21 @@ def enrich(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 
 def enrich_many(
-    rows: DataFrame, lookups: Iterable[Lookup], find_hot_keys: HotKeyFinder = hot_keys
+    rows: DataFrame,
+    lookups: Iterable[Lookup],
+    find_hot_keys: HotKeyFinder = hot_keys,
+    replaced_by: Mapping[str, str] | None = None,
+    prefer_hash: bool = False,
 ) -> DataFrame:
     """Left join several tables, each on a column of ``rows`` that it shares.
 
     Unmatched rows stay, null matches nothing, and a repeated lookup key multiplies its rows, which
     may make it hot in a later join. A caller who knows a cheaper way to find the hot keys of
     ``rows`` passes ``find_hot_keys``.
+
+    ``replaced_by`` maps a key to a column of its lookup. Where the join fills that column, the key
+    becomes null, so that later shuffles do not carry both. With ``prefer_hash``, stored ``rows``
+    are not sorted for a shuffled join if the tasks can hold the lookup in memory.
     """
     spark = rows.sparkSession
     matchable = [(lookup.where(F.col(key).isNotNull()), key) for lookup, key in lookups]
@@ -45,11 +53,14 @@ def enrich_many(
     for position, (lookup, key) in enumerate(matchable):
         if are_small[position]:
             joined = joined.join(F.broadcast(lookup), key, "left")
-            continue
-        so_far = [table for table, on in matchable[: position + 1] if on == key]
-        searches = [partial(hot_in_rows, key), *(partial(hot_in_lookup, t, key) for t in so_far)]
-        *hot_before, hot_right = run_concurrently(spark, searches)
-        joined = _salted_left_join(joined, lookup, key, _multiplied(hot_before), hot_right)
+        else:
+            so_far = [table for table, on in matchable[: position + 1] if on == key]
+            searches = [partial(hot_in_lookup, table, key) for table in so_far]
+            *hot_before, hot_right = run_concurrently(spark, [partial(hot_in_rows, key), *searches])
+            hot_left, hashed = _multiplied(hot_before), prefer_hash and fits_hash_join(lookup, rows)
+            joined = _salted_left_join(joined, lookup, key, hot_left, hot_right, hashed)
+        if replaced_by and key in replaced_by:
+            joined = joined.withColumn(key, F.when(F.isnull(replaced_by[key]), F.col(key)))
     return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
 
@@ -91,18 +102,22 @@ def _multiplied(factors: Sequence[HotKeys]) -> HotKeys:
 
 
 def _salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys, hot_right: HotKeys
+    left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys, hot_right: HotKeys, hashed: bool
 ) -> DataFrame:
     """Slice the side that has more rows of a hot key, and copy the other's to every slice."""
-    right = never_broadcast(right)
+
+    def hinted(side: DataFrame) -> DataFrame:
+        # Exact copies under a hot key of the lookup stay together, and may not fit a hash table.
+        return side.hint("shuffle_hash") if hashed and not hot_right else never_broadcast(side)
+
     if not hot_left and not hot_right:
-        return left.join(right, key, "left")
+        return left.join(hinted(right), key, "left")
 
     larger_right = {value for value, rows in hot_right.items() if rows > hot_left.get(value, 0)}
     larger_left = hot_left.keys() - larger_right
     left = with_salt(left, key, sliced=larger_left, copied=larger_right)
     right = with_salt(right, key, sliced=larger_right, copied=larger_left)
-    joined = left.join(right.withColumnRenamed("_is_copy", "_match"), [key, SALT], "left")
+    joined = left.join(hinted(right.withColumnRenamed("_is_copy", "_match")), [key, SALT], "left")
     # A key that is hot on the right has matches, so a copy that found none met an empty slice.
     is_real = F.col("_match").isNotNull() | ~F.col("_is_copy")
     return joined.where(is_real).drop(SALT, "_is_copy", "_match")

@@ -14,6 +14,10 @@ from starmart.operators.skew import shuffle_width
 # measured uncompressed may be this many times larger: 160 MB with Spark's default.
 UNCOMPRESSED_ALLOWANCE = 16
 WORD_BYTES = 8
+# A hash table cannot spill, so a task builds one from no more than this, measured uncompressed.
+HASHED_BYTES_PER_TASK = 64 * 2**20
+# Spark merges small tasks by the size of both sides, which leaves a much smaller side small.
+HASHED_SIZE_RATIO = 3
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -25,6 +29,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_size(table) <= limit and measured_size(table) <= limit
 
 
+def fits_hash_join(lookup: DataFrame, rows: DataFrame) -> bool:
+    """Whether each task of a shuffled join with stored ``rows`` can hold its part of ``lookup``."""
+    limit = HASHED_BYTES_PER_TASK * shuffle_width(lookup.sparkSession)
+    is_much_smaller = HASHED_SIZE_RATIO * estimated_size(lookup) <= estimated_size(rows)
+    return is_much_smaller and measured_size(lookup) <= limit
+
+
 def never_broadcast(table: DataFrame) -> DataFrame:
     """Keep Spark from broadcasting, on the strength of its estimate, a table that does not fit."""
     is_tempting = estimated_size(table) <= _threshold(table) * UNCOMPRESSED_ALLOWANCE

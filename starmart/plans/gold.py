@@ -118,13 +118,16 @@ def fact_sales(
     products: DataFrame,
     columns: Sequence[str] = FACT_COLUMNS,
     normalize_product_key: bool = True,
+    clear_matched_keys: bool = False,
 ) -> DataFrame:
     """Match silver sales lines with both dimensions; unmatched lines stay, with null keys.
 
     A sale takes the current product version whatever its date. ``columns`` may name any column
-    of the lines or of the dimensions; only those are carried through the joins.
+    of the lines or of the dimensions; only those are carried through the joins. With
+    ``clear_matched_keys``, a natural key is kept only where its surrogate key is null.
     """
     lines = narrowed(line_rows(sales, normalize_product_key), *SURROGATE_KEYS, *columns)
     dimensions = {"product_number": products, "customer_id": customers}
     lookups = [(narrowed(rows, key, *columns), key) for key, rows in dimensions.items()]
-    return enrich_many(lines, lookups).select(*columns)
+    replaced_by = SURROGATE_KEYS if clear_matched_keys else None
+    return enrich_many(lines, lookups, replaced_by=replaced_by, prefer_hash=True).select(*columns)

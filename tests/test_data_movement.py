@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.jobs import gold
 from starmart.jobs.star_updates import apply_delivery
 from starmart.models import recommendations
+from starmart.operators import sizes
 from starmart.operators.cube import exact_cube
 from starmart.operators.distinct import distinct_subtotals
 from starmart.operators.pairs import frequent_pairs
@@ -21,6 +22,7 @@ from starmart.storage import merge
 from starmart.storage.merge import stage_in_parts, stage_merge
 from tests.made_up import write_extract
 from tests.support import (
+    AT_SCALE,
     assert_same_rows,
     defined,
     rows_of,
@@ -210,3 +212,39 @@ def test_a_large_fact_is_stored_by_month_without_a_shuffle(spark, shop_dir, monk
     assert fact.parts == {"202501", "202502", "202503"}
     days = fact.only(["202502"]).scan(spark).select("order_date").distinct()
     assert_same_rows(days, [(date(2025, 2, 5),)])
+
+
+@pytest.mark.parametrize(("room", "join"), [(2**26, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_shuffled_sales_drop_matched_product_numbers_and_are_sorted_only_if_need_be(
+    spark, capsys, monkeypatch, room, join
+):
+    monkeypatch.setattr(sizes, "HASHED_BYTES_PER_TASK", room, raising=False)
+    sales = spark.range(0, 6000, 1, 4).selectExpr(
+        "string(id) AS sls_ord_num",
+        "'P-' || nullif(id % 300, 0) AS sls_prd_key",
+        "if(id % 3 = 0, 7, nullif(id % 500, 1)) AS sls_cust_id",
+        *(f"DATE '2025-01-05' AS sls_{day}_dt" for day in ("order", "ship", "due")),
+        *("10L AS sls_sales", "1 AS sls_quantity", "10L AS sls_price"),
+    )
+    customers = spark.range(410).selectExpr("id AS customer_key", "id % 400 AS customer_id")
+    products = spark.range(250).selectExpr("id AS product_key", "'P_' || id AS product_number")
+
+    with settings(spark, AT_SCALE):
+        fact = gold.storable_fact(sales, customers, products)
+        fact.explain()
+        stored = rows_of(fact)
+
+    plan = capsys.readouterr().out
+    assert re.findall("ShuffledHashJoin|SortMergeJoin", plan) == [join, join]
+    assert "WHEN isnull(product_key" in plan.partition("hashpartitioning(customer_id")[2]
+    plain = (
+        sales.withColumn("product_number", F.translate("sls_prd_key", "-", "_"))
+        .join(products, "product_number", "left")
+        .join(customers, F.col("sls_cust_id") == F.col("customer_id"), "left")
+    )
+    expected = plain.selectExpr(
+        *("sls_ord_num", "product_key", "customer_key", *sales.columns[3:]),
+        "if(product_key IS NULL, product_number, NULL)",
+        "if(customer_key IS NULL, sls_cust_id, NULL)",
+    )
+    assert_same_rows(stored, expected)
