@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.llm.text import using
-from starmart.operators.joins import enrich, enrich_many, with_key_in
+from starmart.operators.joins import UniqueLookup, enrich
 from starmart.storage.scratch import materialize
 
 BLOCKS = 12
@@ -35,21 +35,29 @@ def coarse_keys(text: Column, max_edits: int) -> Column:
     return F.array(*keys)
 
 
+def shared_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that more than one row has."""
+    return rows.groupBy(key).count().where("count > 1").select(key)
+
+
 def with_earlier_neighbour(strings: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of every string that is within ``max_edits`` of one at an earlier place.
 
-    ``strings`` is a stored table of a unique ``id``, a unique ``place`` to order by, and ``text``.
+    ``strings`` is a table of a unique ``id``, a unique ``place`` to order by, and ``text``.
     Edits are insertions, deletions and replacements of code points.
     """
-    variants = materialize(_variants(_short_cores(strings, max_edits), max_edits))
-    shared = variants.groupBy("key").count().where("count > 1").select("key")
-    matched = materialize(variants.join(shared, "key", "left_semi"))
-    placed = materialize(enrich(matched, strings.select("id", "place"), "id"))
+    by_id = UniqueLookup.store(strings, "id")
+    variants = materialize(_variants(_short_cores(by_id.table, max_edits), max_edits))
+    matched = materialize(variants.join(shared_keys(variants, "key"), "key", "left_semi"))
+    placed = materialize(enrich(matched, by_id.table.select("id", "place"), "id"))
     earliest = placed.groupBy("key").agg(F.min_by("id", "place").alias("earliest"))
-    pairs = enrich(placed, earliest, "key").where("id != earliest").select("id", "earliest")
+    later = UniqueLookup.store(earliest, "key").enrich(placed).where("id != earliest")
+    pairs = materialize(later.select("id", "earliest").distinct())
 
-    others = strings.select("id", "text").toDF("earliest", "other")
-    compared = enrich_many(materialize(pairs.distinct()), [(strings, "id"), (others, "earliest")])
+    others = by_id.table.select("id", "text").toDF("earliest", "other")
+    paired = UniqueLookup(others, "earliest", by_id.is_small).enrich(pairs)
+    # A string is the later one in no more pairs than it has variants, so its id is never hot.
+    compared = paired.join(by_id.table.hint("broadcast" if by_id.is_small else "merge"), "id")
     is_close = _is_within(F.col("text"), F.col("other"), max_edits)
     return compared.where(is_close).select("place").distinct()
 
@@ -92,9 +100,9 @@ def _short_cores(strings: DataFrame, max_edits: int) -> DataFrame:
     finished, any_long = cores.where(is_short), True
     while any_long:
         narrowed = _narrowed(cores.where(~is_short), max_edits)
-        shared = narrowed.groupBy("context").count().where("count > 1").select("context")
+        shared = UniqueLookup.store(shared_keys(narrowed, "context"), "context")
         progress = Observation()
-        matched = with_key_in(narrowed, "context", materialize(shared))
+        matched = shared.matching(narrowed)
         cores = materialize(matched.observe(progress, F.count_if(~is_short).alias("long")))
         finished = finished.unionByName(cores.where(is_short))
         any_long = progress.get["long"] > 0

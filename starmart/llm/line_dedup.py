@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.deletion_join import coarse_keys, with_earlier_neighbour
+from starmart.llm.deletion_join import coarse_keys, shared_keys, with_earlier_neighbour
 from starmart.llm.text import document_key, has_word, with_text
-from starmart.operators.joins import enrich, with_key_in
+from starmart.operators.joins import UniqueLookup
 from starmart.storage.scratch import materialize
 
 # A filter of this many 64-bit words is broadcast, whatever the size of the corpus.
@@ -57,11 +57,11 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
             F.first("keys").alias("keys"),
         )
     )
-    repeated = distinct.where("count > 1").select("id", "first")
-    marked = enrich(_probably_in(occurrences.drop("keys"), repeated, "id"), repeated, "id")
+    repeated = UniqueLookup.store(distinct.where("count > 1").select("id", "first"), "id")
+    marked = repeated.enrich(_thinned_for(repeated, occurrences.drop("keys")))
     places = marked.where("place > first").select("place")
     if max_edits:
-        suspects = materialize(_texts_at(_sharing_a_key(distinct), docs))
+        suspects = _texts_at(_sharing_a_key(distinct), docs)
         places = places.union(with_earlier_neighbour(suspects, max_edits))
     return places.select("place.*")
 
@@ -83,10 +83,15 @@ def _probably_in(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
+def _thinned_for(lookup: UniqueLookup, rows: DataFrame) -> DataFrame:
+    """Only a join that shuffles ``rows`` is worth building and broadcasting a filter for."""
+    return rows if lookup.is_small else _probably_in(rows, lookup.table, lookup.key)
+
+
 def _sharing_a_key(distinct: DataFrame) -> DataFrame:
     keyed = distinct.select("first", F.explode("keys").alias("key"))
-    shared = materialize(keyed.groupBy("key").count().where("count > 1").select("key"))
-    return with_key_in(_probably_in(keyed, shared, "key"), "key", shared).select("first.*")
+    shared = UniqueLookup.store(shared_keys(keyed, "key"), "key")
+    return shared.matching(_thinned_for(shared, keyed)).select("first.*")
 
 
 def _texts_at(places: DataFrame, docs: DataFrame) -> DataFrame:

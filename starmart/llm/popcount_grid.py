@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import enrich
-from starmart.storage.scratch import materialize
+from starmart.operators.joins import UniqueLookup
 
 BITS = 64
 PAIRS_AT_ONCE = 2**20
@@ -66,7 +65,8 @@ def spanning_links(fingerprints: DataFrame, grid: Grid = Grid()) -> DataFrame:
     # A tile holds two shares of a cell's points, so that every two points meet in some tile.
     tile = F.xxhash64("cell", F.least(own, across), F.greatest(own, across))
     return (
-        enrich(placed, materialize(crowded), "cell")
+        UniqueLookup.store(crowded, "cell")
+        .enrich(placed)
         .withColumn("across", F.explode(F.sequence(F.lit(0), side - 1)))
         .select(tile.alias("tile"), "is_visitor", "fingerprint")
         .repartition("tile")

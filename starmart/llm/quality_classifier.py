@@ -59,13 +59,14 @@ class QualityClassifier:
             .agg(F.min("inputs").alias("inputs"))
             .select("doc_id", "label", features.alias("features"))
             .toArrow()
-            .sort_by("doc_id")
         )
+        # Sorting the table itself would copy all features twice, into memory that Arrow keeps.
+        order, stored = examples["doc_id"].to_numpy().argsort(), examples["features"]
         rows = [
             (row["indices"].values.to_numpy(), row["values"].values.to_numpy())
-            for row in examples["features"]
+            for row in (stored[index] for index in order)
         ]
-        targets = examples["label"].to_numpy()
+        targets = examples["label"].to_numpy()[order]
         return cls(FactorisationMachine.fit(rows, targets, FEATURES, training), tuple(metadata))
 
     def score(self) -> Column:

@@ -13,7 +13,7 @@ from starmart.llm.batches import MEGABYTE, map_batches
 from starmart.llm.popcount_grid import BITS, Grid, spanning_links
 from starmart.llm.text import document_key, whole_text
 from starmart.operators.components import connected_components
-from starmart.operators.joins import enrich
+from starmart.operators.joins import UniqueLookup
 from starmart.storage.scratch import materialize
 
 SEED = 42
@@ -76,8 +76,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, grid: Grid) -> DataFrame:
         )
     )
     leaders = rooted.groupBy("root").agg(first.alias("leader"))
-    led = enrich(rooted, materialize(leaders), "root").select("fingerprint", "leader")
-    return enrich(members, materialize(led), "fingerprint")
+    led = UniqueLookup.store(leaders, "root").enrich(rooted).select("fingerprint", "leader")
+    return UniqueLookup.store(led, "fingerprint").enrich(members)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

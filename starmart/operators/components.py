@@ -9,7 +9,8 @@ from itertools import cycle
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import enrich
+from starmart.operators.joins import UniqueLookup
+from starmart.operators.sizes import broadcast_limit, total_size
 from starmart.storage.scratch import materialize
 
 
@@ -25,31 +26,35 @@ def connected_components(links: DataFrame) -> DataFrame:
     steps = cycle([_relink_larger_neighbours, _relink_smaller_neighbours])
     idle_steps = 0
     while idle_steps < 2:
-        links, new_weight = _stored(next(steps)(links))
+        # A step looks up one link per node, which is no more than all links.
+        is_small = weight["size"] <= broadcast_limit(links)
+        links, new_weight = _stored(next(steps)(links, is_small))
         idle_steps = idle_steps + 1 if new_weight == weight else 0
         weight = new_weight
     return links
 
 
 def _stored(links: DataFrame) -> tuple[DataFrame, dict]:
-    """Store the distinct links, and weigh them by their number and the sum of their ends.
+    """Store the distinct links, and weigh them by their size and the sum of their ends.
 
     A step only ever merges links or lowers their ends, so equal weights mean equal links.
     """
     weight = Observation()
     ends = F.col("node").cast("decimal(20,0)") + F.col("root")
-    observed = links.distinct().observe(weight, F.count("*").alias("n"), F.sum(ends).alias("ends"))
-    return materialize(observed), weight.get
+    figures = total_size(links).alias("size"), F.sum(ends).alias("ends")
+    return materialize(links.distinct().observe(weight, *figures)), weight.get
 
 
-def _relink_larger_neighbours(links: DataFrame) -> DataFrame:
+def _relink_larger_neighbours(links: DataFrame, is_small: bool) -> DataFrame:
     """Move every link from its root to that root's own lowest neighbour."""
     lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return enrich(links, lowest, "root").select("node", F.coalesce("lowest", "root").alias("root"))
+    joined = UniqueLookup(lowest, "root", is_small).enrich(links)
+    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
-def _relink_smaller_neighbours(links: DataFrame) -> DataFrame:
+def _relink_smaller_neighbours(links: DataFrame, is_small: bool) -> DataFrame:
     """Leave each node only its lowest root, and link its other roots to that one."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return enrich(links, lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root"))
+    joined = UniqueLookup(lowest, "node", is_small).enrich(links)
+    return joined.select(moved.alias("node"), F.col("lowest").alias("root"))

@@ -17,7 +17,7 @@ from tests.llm.samples import (
     with_clashing_columns,
     words,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, collected_results, rows_of
 
 
 def is_within(one, other, edits):
@@ -111,3 +111,8 @@ def test_an_empty_table_and_too_wide_a_bound(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="edit bound"):
         remove_repeated_lines(documents(spark, []), 3)
+
+
+def test_lookups_are_measured_while_they_are_written(spark):
+    docs = documents(spark, ["a" * 900, "a" * 901])
+    assert collected_results(spark, lambda: remove_repeated_lines(docs)) <= 1

@@ -2,6 +2,7 @@ import zlib
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +110,15 @@ def test_without_labels_every_score_is_one_half(spark):
 
     assert_same_rows(documents(spark, ["any"]).select(classifier.score()), [(0.5,)])
     assert classifier.keep_good(documents(spark, []), 0.7).collect() == []
+
+
+def test_fitting_does_not_copy_the_collected_features(spark):
+    examples, words = 200, 1000
+    docs = documents(spark, [" ".join(map(str, range(words)))] * examples)
+    labels = table(spark, LABELS, [(id_, id_ % 2) for id_ in range(examples)])
+    pool = pa.default_memory_pool()
+    before = pool.total_bytes_allocated()
+
+    QualityClassifier.fit(docs, labels, training=BRIEFLY)
+
+    assert pool.total_bytes_allocated() - before < examples * words

@@ -9,7 +9,7 @@ from starmart.llm import queries
 from starmart.llm.popcount_grid import Grid, spanning_links
 from starmart.llm.simhash import near_duplicate_groups, remove_near_duplicates
 from tests.llm.samples import ODD_TEXTS, documents, documents_by_id, with_clashing_columns, words
-from tests.support import assert_same_rows, rows_of, settings, table
+from tests.support import assert_same_rows, collected_results, rows_of, settings, table
 
 
 def simhash(text):
@@ -114,3 +114,8 @@ def test_a_third_of_the_corpus_in_one_group(spark, at_scale):
 
 def test_an_empty_table(spark):
     assert remove_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_grouping_runs_no_query_just_to_measure_a_lookup(spark):
+    docs = documents(spark, ["one two three", "one two three", "four five six"])
+    assert collected_results(spark, lambda: remove_near_duplicates(docs)) == 0

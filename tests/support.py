@@ -90,6 +90,14 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def collected_results(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many queries an action runs to fetch rows, such as a table's size or its hot keys."""
+    frame = type(spark.range(0))
+    with patch.object(frame, "collect", autospec=True, side_effect=frame.collect) as collect:
+        action()
+    return collect.call_count
+
+
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows all shuffles of an action write."""
     context = spark.sparkContext._jsc.sc()

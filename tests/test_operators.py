@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.operators import joins
 from starmart.operators.components import connected_components
 from starmart.operators.cube import exact_cube
-from starmart.operators.joins import enrich, orphans, with_key_in, without_key_in
+from starmart.operators.joins import UniqueLookup, enrich, orphans, with_key_in, without_key_in
 from starmart.operators.numbering import number_rows
 from starmart.operators.pairs import frequent_pairs
 from starmart.operators.sizes import fits_broadcast, measured_size
@@ -275,6 +275,20 @@ def test_exact_cube_equals_the_built_in_one(spark):
     assert_same_rows(cube, rows.cube("x", "y").agg(*flags, F.sum("v"), *counts))
 
 
+@pytest.mark.parametrize("threshold, is_small", [("150", True), ("149", False)])
+def test_a_unique_lookup_knows_its_size_and_takes_hot_and_null_keys(spark, threshold, is_small):
+    rows = keyed(spark, 20_000, "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 200 END", "v")
+    others = keyed(spark, 100, "id", "w")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        lookup = UniqueLookup.store(others, "k")
+
+    assert lookup.is_small == is_small
+    assert_same_rows(lookup.enrich(rows), rows.join(others, "k", "left"))
+    assert_same_rows(lookup.matching(rows), rows.join(others, "k", "left_semi"))
+    assert max(task_sizes(lookup.enrich(rows))) < 6000
+
+
 def test_components_follow_long_chains_stars_and_cycles(spark):
     shuffled = random.Random(11).sample(range(1000, 1100), 100)
     groups = [list(range(-50, 50)), shuffled, [500, 501, 502, 500], [900, 900]]
